@@ -1,0 +1,131 @@
+"""Tables that take appends and upserts in batches, each exactly once, without being rewritten.
+
+This is the usual base-plus-changes arrangement for Parquet: every batch becomes a partition of
+`<name>_changes`, the view `<name>` shows the current rows, and partitions are folded together from
+time to time. A batch and the progress it stands for are published in the same version record.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from bateia.functions.columns import sql_names, sql_text
+from bateia.operators.joins import lookup_condition
+from bateia.storage import files
+from bateia.storage.tables import Namespace, Progress, Version, Versioned, schema_of
+
+CHANGE = "_change"
+
+# The base is rewritten only once the changes have grown to this share of its size.
+_REWRITE_BASE_AT = 0.25
+
+
+class IncrementalTable(Versioned):
+    """A table that grows by batches.
+
+    Without `keys` a batch is appended. With them, a batch's rows for a key replace all stored rows
+    of that key; rows with a null key are only ever appended. With `precedence` as well, a batch
+    holds one row per key, and the greatest row in those columns wins whenever it arrived.
+    Files are sorted by `cluster_by`, so that filters on those columns skip most of the data.
+    """
+
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        keys: Sequence[str] = (),
+        precedence: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        max_changes: int = 16,
+    ):
+        super().__init__(namespace, name)
+        self._settings = {"keys": list(keys), "precedence": list(precedence), "cluster_by": list(cluster_by)}
+        self._max_changes = max_changes
+        self._data = f"{self.folder}/data"
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame stays on this version when further batches are applied."""
+        version = self._published()
+        return self._resolve(version, version["changes"])
+
+    def apply(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Publish one batch together with the `progress` it makes. Its columns must be the stored ones."""
+        previous = self.version()
+        version = previous or {
+            "format": self.namespace.file_format,
+            "schema": rows.schema.jsonValue(),
+            **self._settings,
+            "changes": [],
+            "progress": {},
+        }
+        changes = [*version["changes"], self._write(self._conform(rows, version), version)]
+        if len(changes) > self._max_changes:
+            changes = self._fold(version, changes)
+        version = {**version, "changes": changes, "progress": {**version["progress"], **(progress or {})}}
+        self._record(version, previous)
+        self._register(version)
+
+    def register(self) -> None:
+        """Make the published version known to this session's catalog."""
+        self._register(self._published())
+
+    def unused_folders(self) -> list[str]:
+        """Folders of folded or unfinished batches. Removing them is left to housekeeping."""
+        in_use = self._published()["changes"]
+        return [self._path(change) for change in self._written_changes() if change not in in_use]
+
+    def _path(self, change: int) -> str:
+        return f"{self._data}/{CHANGE}={change}"
+
+    def _written_changes(self) -> list[int]:
+        names = files.list_names(self.spark, self._data)
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{CHANGE}="))
+
+    def _write(self, rows: DataFrame, version: Version) -> int:
+        change = max(self._written_changes(), default=0) + 1
+        if version["cluster_by"]:
+            rows = rows.sortWithinPartitions(*version["cluster_by"])
+        rows.write.save(self._path(change), version["format"])
+        return change
+
+    def _fold(self, version: Version, changes: list[int]) -> list[int]:
+        """Merge the changes into one, and into the base too once they are a good part of the table."""
+        base, *later = [files.size_of(self.spark, self._path(change)) for change in changes]
+        kept = changes[:1] if sum(later) < _REWRITE_BASE_AT * base else []
+        rows = self._resolve(version, changes[len(kept) :]).hint("rebalance", *version["cluster_by"])
+        return [*kept, self._write(rows, version)]
+
+    def _resolve(self, version: Version, changes: list[int]) -> DataFrame:
+        stored = self._reader(version).option("basePath", self._data).load([self._path(n) for n in changes])
+        return self.spark.sql(_current_rows_query("{stored}", version, changes), stored=stored)
+
+    def _register(self, version: Version) -> None:
+        table, changes = self.namespace.qualify(f"{self.name}_changes"), version["changes"]
+        self.namespace.create()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema_of(version).toDDL()}, {CHANGE} INT) "
+            f"USING {version['format']} PARTITIONED BY ({CHANGE}) LOCATION {sql_text(self._data)}"
+        )
+        partitions = " ".join(f"PARTITION ({CHANGE} = {change})" for change in changes)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        live = f"(SELECT * FROM {table} WHERE {CHANGE} IN ({', '.join(map(str, changes))}))"
+        self.namespace.create_view(self.name, _current_rows_query(live, version, changes))
+
+
+def _current_rows_query(stored: str, version: Version, changes: list[int]) -> str:
+    """SQL for the rows of `stored` that no other batch supersedes. Only changed keys are grouped."""
+    keys, precedence = version["keys"], version["precedence"]
+    rows = f"SELECT {sql_names(schema_of(version).names, 'kept')} FROM {stored} AS kept"
+    if not keys or len(changes) == 1:
+        return rows
+    contenders, winner = f"{stored} WHERE {CHANGE} > {changes[0]}", f"max({CHANGE})"
+    if precedence:
+        contenders = f"""{stored} AS rival
+            LEFT SEMI JOIN (SELECT {sql_names(keys)} FROM {contenders}) AS changed
+            USING ({sql_names(keys)})"""
+        winner = f"max_by({CHANGE}, struct({sql_names(precedence)}, {CHANGE}))"
+    return f"""{rows}
+        LEFT JOIN (
+            SELECT {sql_names(keys)}, {winner} AS {CHANGE} FROM {contenders} GROUP BY {sql_names(keys)}
+        ) AS winner ON {lookup_condition("kept", "winner", keys)}
+        WHERE winner.{CHANGE} IS NULL OR winner.{CHANGE} = kept.{CHANGE}"""
