@@ -84,7 +84,7 @@ def fit_segmentation(customers: DataFrame, segments: int) -> Segmentation:
     cells = materialize(cells.select(array_to_vector(F.col("features")).alias("features"), "weight"))
     fits = run_concurrently(
         customers.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.005).fit(cells),
+        lambda seed: KMeans(k=segments, seed=seed, weightCol="weight", solver="row", maxIter=100, tol=0.005).fit(cells),
         _SEEDS,
     )
     centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

@@ -77,7 +77,7 @@ def sales_kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
         attach_lookup(attach_lookup(by_order, order_facts, "order_id"), model.sellers, "seller_id"),
         [*dimensions, *category],
         order_count=F.count("order_id"),
-        delayed=F.sum(F.col("is_delayed") * F.col("item_count")),
+        delayed=F.sum(zero_if_null("is_delayed") * F.col("item_count")),
         **sums,
     )
     subsets = [[*kept, *category] for size in range(4) for kept in combinations(dimensions, size)]

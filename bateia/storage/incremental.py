@@ -44,7 +44,6 @@ class IncrementalTable(Versioned):
         self._data = f"{self.folder}/data"
 
     def read(self) -> DataFrame:
-        """The current rows. The frame stays on this version when further batches are applied."""
         version = self._published()
         return self._resolve(version, version["changes"])
 
@@ -62,15 +61,9 @@ class IncrementalTable(Versioned):
         if len(changes) > self._max_changes:
             changes = self._fold(version, changes)
         version = {**version, "changes": changes, "progress": {**version["progress"], **(progress or {})}}
-        self._record(version, previous)
-        self._register(version)
-
-    def register(self) -> None:
-        """Make the published version known to this session's catalog."""
-        self._register(self._published())
+        self._switch_to(version, previous)
 
     def unused_folders(self) -> list[str]:
-        """Folders of folded or unfinished batches. Removing them is left to housekeeping."""
         in_use = self._published()["changes"]
         return [self._path(change) for change in self._written_changes() if change not in in_use]
 
@@ -101,7 +94,6 @@ class IncrementalTable(Versioned):
 
     def _register(self, version: Version) -> None:
         table, changes = self.namespace.qualify(f"{self.name}_changes"), version["changes"]
-        self.namespace.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({schema_of(version).toDDL()}, {CHANGE} INT) "
             f"USING {version['format']} PARTITIONED BY ({CHANGE}) LOCATION {sql_text(self._data)}"

@@ -1,11 +1,12 @@
 """Catalog tables that are written beside their last version and then switched to.
 
 Overwriting a Parquet table in place leaves it empty while the job runs, and for good if the job
-fails. Here rows go to a new folder first. A small version record then names that folder, and the
-catalog is pointed at it. The records let a later process find the tables even without a metastore.
+fails. Here rows go to a new folder first. The catalog is then pointed at that folder, and a small
+version record names it. The records let a later process find the tables even without a metastore.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -54,7 +55,7 @@ class Namespace:
         return self.spark.table(self.qualify(name))
 
 
-class Versioned:
+class Versioned(ABC):
     """What all stored tables share: a folder with numbered version records. One writer at a time."""
 
     def __init__(self, namespace: Namespace, name: str):
@@ -78,6 +79,23 @@ class Versioned:
         """How far each input had been applied when the current version was published."""
         return (self.version() or {}).get("progress", {})
 
+    def register(self) -> None:
+        """Make the published version known to this session's catalog."""
+        self.namespace.create()
+        self._register(self._published())
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The published rows. The frame stays on this version when later ones are published."""
+
+    @abstractmethod
+    def unused_folders(self) -> list[str]:
+        """Folders of older or unfinished versions. Removing them is left to housekeeping."""
+
+    @abstractmethod
+    def _register(self, version: Version) -> None:
+        """Let the catalog show that version."""
+
     def _records(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.folder}/_versions")
         return [name for name in names if name.endswith(".json")]
@@ -88,8 +106,15 @@ class Versioned:
             raise MissingTableError(f"{self.name} has not been built in {self.namespace.folder}")
         return version
 
-    def _record(self, version: Version, previous: Version | None) -> None:
-        """Publish `version` as the successor of `previous`; fails if another job got there first."""
+    def _switch_to(self, version: Version, previous: Version | None) -> None:
+        """Publish `version` as the successor of `previous`; fails if another job got there first.
+
+        The record comes last. A job that stops before it does this step again when it is resumed.
+        """
+        if self.version() != previous:
+            raise FileExistsError(f"{self.name} was written by another job in the meantime")
+        self.namespace.create()
+        self._register(version)
         number = previous["number"] + 1 if previous else 1
         record = json.dumps({**version, "number": number})
         files.write_new_text(self.spark, f"{self.folder}/_versions/{number:010d}.json", record)
@@ -124,7 +149,6 @@ class Table(Versioned):
     """A table that is replaced whole or by partition, or appended to."""
 
     def read(self) -> DataFrame:
-        """The published rows. The frame stays on this version if the table is replaced later."""
         return self._read(self._published())
 
     def replace(
@@ -153,8 +177,7 @@ class Table(Versioned):
 
     def publish(self, draft: Draft, progress: Progress | None = None) -> DataFrame:
         """Switch readers to a staged version and return its rows."""
-        self._record({**draft.version, "progress": dict(progress or {})}, draft.previous)
-        self._register(draft.version)
+        self._switch_to({**draft.version, "progress": dict(progress or {})}, draft.previous)
         return draft.rows
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -165,7 +188,7 @@ class Table(Versioned):
         if version["partition_by"]:
             raise ValueError(f"{self.name} is partitioned: use replace_partition")
         self._conform(rows, version).write.save(self._path(version["data"]), version["format"], "append")
-        self._register(version)
+        self.register()
         return self._read(version)
 
     def replace_partition(self, value: object, rows: DataFrame) -> DataFrame:
@@ -179,12 +202,7 @@ class Table(Versioned):
         version = {**previous, "replaced_partitions": replaced}
         return self.publish(Draft(self._read(version), version, previous), previous["progress"])
 
-    def register(self) -> None:
-        """Make the published version known to this session's catalog."""
-        self._register(self._published())
-
     def unused_folders(self) -> list[str]:
-        """Folders of older or unfinished versions. Removing them is left to housekeeping."""
         version = self._published()
         in_use = {version["data"], *version["replaced_partitions"].values()}
         names = files.list_names(self.spark, f"{self.folder}/data")
@@ -210,28 +228,31 @@ class Table(Versioned):
         return rows.select(*map(sql_name, schema.names))
 
     def _register(self, version: Version) -> None:
-        sql, catalog, name = self.spark.sql, self.spark.catalog, self.namespace.qualify(self.name)
-        schema, column = schema_of(version), version["partition_by"]
-        location = sql_text(self._path(version["data"]))
-        self.namespace.create()
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} already exists and is not a table of this warehouse")
-            if column is None and self._is_registered_like(version):
-                sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return
-            sql(f"DROP TABLE {name}")
+        name = self.namespace.qualify(self.name)
+        if not self.spark.catalog.tableExists(name):
+            self._create_entry(name, version)
+            return
+        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        if entry["type"] != "EXTERNAL":
+            raise ValueError(f"{name} already exists and is not a table of this warehouse")
+        same_columns = self.spark.table(name).schema.simpleString() == schema_of(version).simpleString()
+        partitioned = version["partition_by"] or entry.get("partition_columns")
+        if same_columns and entry["provider"] == version["format"] and not partitioned:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self._path(version['data']))}")
+            return
+        # A new entry is completed under another name, so that nobody reads it with partitions missing.
+        prepared = self.namespace.qualify(f"{self.name}_{uuid4().hex[:8]}")
+        self._create_entry(prepared, version)
+        self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {name}")
+
+    def _create_entry(self, name: str, version: Version) -> None:
+        column, location = version["partition_by"], sql_text(self._path(version["data"]))
         layout = f"USING {version['format']}" + (f" PARTITIONED BY ({sql_name(column)})" if column else "")
-        sql(f"CREATE TABLE {name} ({schema.toDDL()}) {layout} LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema_of(version).toDDL()}) {layout} LOCATION {location}")
+        if column:
+            self.spark.catalog.recoverPartitions(name)
         for value, data in version["replaced_partitions"].items():
             partition = f"PARTITION ({sql_name(column)} = {sql_text(value)})"
-            sql(f"ALTER TABLE {name} ADD {partition} LOCATION {sql_text(self._path(data))}")
-        if column:
-            catalog.recoverPartitions(name)
-
-    def _is_registered_like(self, version: Version) -> bool:
-        """Whether the catalog's entry fits an unpartitioned version in everything but its location."""
-        name = self.namespace.qualify(self.name)
-        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        same_layout = entry["provider"] == version["format"] and not entry.get("partition_columns")
-        return same_layout and self.spark.table(name).schema.simpleString() == schema_of(version).simpleString()
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql_text(self._path(data))}")

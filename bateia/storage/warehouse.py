@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bateia.storage import files
 from bateia.storage.incremental import IncrementalTable
 from bateia.storage.scratch import scratch_path
-from bateia.storage.tables import Namespace, Table
+from bateia.storage.tables import Namespace, Table, Versioned
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Layer(Namespace):
         """The table of that name, whether or not it has been written yet."""
         return Table(self, name)
 
-    def open(self, name: str) -> Table | IncrementalTable:
+    def open(self, name: str) -> Versioned:
         """The stored table of that name, of whichever kind it is."""
         table = self.table(name)
         return IncrementalTable(self, name) if "changes" in (table.version() or {}) else table
@@ -98,7 +98,7 @@ class Warehouse:
         """Data folders that no current version needs. They can go once no job is using them."""
         return [folder for table in self._tables() for folder in table.unused_folders()]
 
-    def _tables(self) -> list[Table | IncrementalTable]:
+    def _tables(self) -> list[Versioned]:
         return [layer.open(name) for layer in self.layers for name in layer.table_names()]
 
 
