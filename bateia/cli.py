@@ -3,104 +3,162 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bateia.jobs import JOBS
+from bateia.jobs import JOBS, Job
+from bateia.layers.model import open_model
 from bateia.plans.ingest import ingest_landing_zone
 from bateia.plans.refresh import full_refresh
 from bateia.session import build_session
+from bateia.settings import Settings, read_settings
 from bateia.sources.feeds import ARCHIVED_FEEDS, LANDED_FEEDS
 from bateia.storage.warehouse import LayerNames, Warehouse
 from bateia.streaming.batches import StreamOptions
-from bateia.streaming.ingest import stream_json_feed
+from bateia.streaming.ingest import stream_feed
 
-_SETTING_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
+# How `--set` reads a job's parameter, by its type.
+_PARAMETER_READERS: Mapping[object, Callable[[str], object]] = {
+    str: str,
+    int: int,
+    float: float,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    date: date.fromisoformat,
+    Sequence[date]: lambda text: [date.fromisoformat(day) for day in text.split(",") if day],
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from spark-submit or spark-defaults.conf."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if args.command == "run" and not (args.extracts or args.warehouse):
-        parser.error("a job needs --extracts or --warehouse to read from")
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bateia").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    names = LayerNames(args.raw, args.refined, args.gold)
-    warehouse = Warehouse(spark, args.warehouse, names, args.format) if args.warehouse else None
-    if args.command == "unused":
-        print("\n".join(warehouse.unused_folders()))
+    result = args.action(args)
+    if result is None:
         return
-    result = _run(spark, warehouse, args)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 
 
-def _run(spark: SparkSession, warehouse: Warehouse | None, args: argparse.Namespace) -> DataFrame:
-    if args.command == "refresh":
-        feeds = ARCHIVED_FEEDS if args.archive else LANDED_FEEDS
-        return full_refresh(args.landing, warehouse, feeds, run_id=args.run_id)
-    if args.command == "ingest":
-        return ingest_landing_zone(args.landing, warehouse)
-    options = StreamOptions(args.every, args.files_per_batch)
-    if args.command == "watch":
-        return stream_json_feed(args.landing, warehouse, args.feed, options)
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), args.warehouse, LayerNames(args.raw, args.refined, args.gold), args.format)
+
+
+def _list_jobs(args: argparse.Namespace) -> None:
+    if args.job:
+        print(inspect.getdoc(JOBS[args.job]))
+        for name, parameter in _settable_parameters(JOBS[args.job]).items():
+            values = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+            print(f"  --set {name}={','.join(map(str, values))}")
+        return
+    for name, job in JOBS.items():
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _list_unused(args: argparse.Namespace) -> None:
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
+
+
+def _refresh(args: argparse.Namespace) -> DataFrame:
+    feeds = ARCHIVED_FEEDS if args.archive else LANDED_FEEDS
+    return full_refresh(args.landing, _warehouse(args), feeds, args.settings.rules, args.run_id)
+
+
+def _ingest(args: argparse.Namespace) -> DataFrame:
+    return ingest_landing_zone(args.landing, _warehouse(args))
+
+
+def _stream_options(args: argparse.Namespace) -> StreamOptions:
+    return StreamOptions(args.every, args.files_per_batch, args.settings.rules)
+
+
+def _watch(args: argparse.Namespace) -> DataFrame:
+    return stream_feed(args.landing, _warehouse(args), args.feed, _stream_options(args))
+
+
+def _run_job(args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
-    offered = {"warehouse": warehouse, "options": options}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    return job(spark, args.extracts or warehouse, **taken, **_settings(job, args.set))
+    accepted = inspect.signature(job).parameters
+    is_stream = "options" in accepted
+    if not args.extracts and (is_stream or not args.warehouse):
+        raise SystemExit(f"{args.job} needs {'--extracts' if is_stream else '--extracts or --warehouse'} to read from")
+    parameters = _read_parameters(job, args.set)
+
+    spark = _session()
+    warehouse = _warehouse(args) if args.warehouse else None
+    source = args.extracts if is_stream else open_model(spark, args.extracts or warehouse, args.settings.rules)
+    offered = {"warehouse": warehouse, "options": _stream_options(args), "rules": args.settings.gate}
+    return job(spark, source, **{name: value for name, value in offered.items() if name in accepted}, **parameters)
+
 
+def _settable_parameters(job: Job) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return {
+        parameter.name: parameter
+        for parameter in parameters
+        if parameter.annotation in _PARAMETER_READERS and parameter.default is not parameter.empty
+    }
 
-def _settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """Read each `name=value` as the type of that parameter's default."""
-    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    readers = {name: _SETTING_TYPES[type(value)] for name, value in defaults.items() if type(value) in _SETTING_TYPES}
-    settings = {}
-    for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in readers:
-            raise SystemExit(f"{job.__name__} has no setting {name!r}; it has: {', '.join(readers) or 'none'}")
-        settings[name] = readers[name](text)
-    return settings
+
+def _read_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
+    """Read each `name=value` as the type of the job's parameter of that name."""
+    settable, values = _settable_parameters(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in settable:
+            raise SystemExit(f"{job.__name__} has no setting {name!r}; it has: {', '.join(settable) or 'none'}")
+        try:
+            values[name] = _PARAMETER_READERS[settable[name].annotation](text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"{text!r} is no valid value for {name}") from None
+    return values
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bateia", description="A layered sales warehouse on PySpark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs that `run` takes")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(action=action)
+        return command
 
-    refresh = commands.add_parser("refresh", help="rebuild all layers from a landing zone")
-    ingest = commands.add_parser("ingest", help="load a landing zone into the raw layer and report on each file")
-    watch = commands.add_parser("watch", help="append a feed's new files to its raw table")
-    run = commands.add_parser("run", help="run one job")
-    unused = commands.add_parser("unused", help="list data folders that no table needs any more")
+    refresh = add_command("refresh", _refresh, "rebuild all layers from a landing zone")
+    ingest = add_command("ingest", _ingest, "load a landing zone into the raw layer and report on each file")
+    watch = add_command("watch", _watch, "append a feed's new files to its raw table")
+    run = add_command("run", _run_job, "run one job")
+    jobs = add_command("jobs", _list_jobs, "list the jobs that `run` takes, or describe one")
+    unused = add_command("unused", _list_unused, "list data folders that no table needs any more")
 
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     for command in (refresh, ingest, watch):
         command.add_argument("landing", help="folder with one subfolder per feed")
     refresh.add_argument("--archive", action="store_true", help="the files carry their original load times")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to skip what it has finished")
-    watch.add_argument("feed")
+    watch.add_argument("feed", choices=LANDED_FEEDS)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--extracts", help="read raw tables from this folder of Parquet extracts")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     for command in (watch, run):
         command.add_argument("--every", help="keep a stream running, looking for files this often, as '5 minutes'")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
     for command in (refresh, ingest, watch, run):
+        command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of business rules")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-        command.add_argument("--show", type=int, default=30, metavar="ROWS")
+        command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to show")
     for command in (refresh, ingest, watch, run, unused):
         command.add_argument("--warehouse", required=command is not run, help="the warehouse's folder")
         command.add_argument("--format", default="parquet", help="file format of its tables")
         for layer in fields(LayerNames):
-            command.add_argument(f"--{layer.name}", default=layer.default, metavar="SCHEMA")
+            command.add_argument(f"--{layer.name}", default=layer.default, metavar="SCHEMA", help="the layer's name")
     return parser

@@ -37,6 +37,7 @@ class Rules:
     unnamed_carrier: str = "NAO INFORMADO"
     cancelled_status: str = "CANCELADO"
     delivered_status: str = "DELIVERED"
+    closed_ticket_status: str = "CLOSED"
     critical_severity: str = "HIGH"
     invalid_region_code: str = "XX"
     southern_region: str = "SUL"

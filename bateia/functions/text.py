@@ -60,3 +60,8 @@ def is_missing(text: ColumnOrName, blank: bool = False) -> Column:
     """Whether the value is null or, with `blank`, also empty or all spaces. Never null itself."""
     is_null = as_column(text).isNull()
     return is_null | (F.trim(text) == "") if blank else is_null
+
+
+def text_shape(text: ColumnOrName) -> Column:
+    """The text with each run of letters as 'A' and each run of digits as '9': 'R$ 12,50' gives 'A$ 9,9'."""
+    return F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "A"), r"\d+", "9")

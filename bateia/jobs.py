@@ -1,30 +1,23 @@
-"""The jobs that run on a source by name. Each takes `(spark, source)` and returns a DataFrame."""
+"""The jobs by name. A job is a public function of a job package that takes `(spark, source)` first."""
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from bateia.models import forecast, order_risk, segments, subcategories
-from bateia.plans import dictionary, dimensions, gold, incremental, ingest, partitions, refined, views
-from bateia.quality import checks, gate, keys, landing, profile, records, suggestions
-from bateia.reports import customers, logistics, orders, products, revenue, sketches, support
-from bateia.streaming import deliveries, sales, tickets
-
-_MODULES = (
-    *(ingest, refined, gold, views, dictionary, partitions, incremental, dimensions),
-    *(checks, gate, keys, landing, profile, records, suggestions),
-    *(revenue, products, orders, logistics, support, customers, sketches),
-    *(sales, deliveries, tickets),
-    *(order_risk, forecast, subcategories, segments),
-)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+Job = Callable[..., DataFrame]
+
+JOB_PACKAGES = ("bateia.plans", "bateia.quality", "bateia.reports", "bateia.streaming", "bateia.models")
+
+
+def _jobs_of(package: str) -> Iterator[Job]:
+    for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            is_own = function.__module__ == module.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                yield function
+
+
+JOBS: dict[str, Job] = {job.__name__: job for package in JOB_PACKAGES for job in _jobs_of(package)}

@@ -9,7 +9,7 @@ from bateia.config import DEFAULT_RULES, Rules
 from bateia.functions.kpis import flag_above, flag_equals, lead_time_days, net_revenue
 from bateia.functions.numbers import money_sum, zero_if_null
 from bateia.functions.text import clean_str
-from bateia.layers.refined import HEADER_COLUMNS
+from bateia.layers.refined import CLIENT_ATTRIBUTES, HEADER_COLUMNS
 from bateia.operators.calendar import calendar_dim
 from bateia.operators.dedupe import dedupe
 from bateia.operators.joins import attach_lookup
@@ -62,6 +62,13 @@ def build_dim_products_gold(products: DataFrame, rules: Rules = DEFAULT_RULES) -
     return _labelled(project(products, identifier, *attributes, _updated_at="last_api_update"), attributes, rules)
 
 
+def build_dim_clients_gold(clients: DataFrame, references: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every customer once, and a stand-in row for each `customer_id` of `references` that the CRM lacks."""
+    known = project(clients, "customer_id", *CLIENT_ATTRIBUTES, is_inferred=F.lit(False))
+    everyone = known.join(references.select("customer_id").dropna().distinct(), "customer_id", "full")
+    return _labelled(everyone.fillna(True, "is_inferred"), CLIENT_ATTRIBUTES, rules)
+
+
 def build_dim_calendar(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The days that reports cover."""
     return calendar_dim(spark, rules.calendar_start, rules.calendar_end)
@@ -138,6 +145,11 @@ def as_orders(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per identified order, from order totals that have their header and shipping columns."""
     return project(
         totals.where(F.col("order_id").isNotNull()),
-        *("order_id", *ORDER_ATTRIBUTES, "item_count", "gross_value", "net_revenue", "is_cancelled"),
+        "order_id",
+        *ORDER_ATTRIBUTES,
+        "item_count",
+        "gross_value",
+        "net_revenue",
+        "is_cancelled",
         is_delayed=flag_above("lead_time_days", rules.sla_days),
     )

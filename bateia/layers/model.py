@@ -68,6 +68,10 @@ class SalesModel:
         """Whether the calendar dimension has that day. Testing its range spares a join."""
         return F.col(day).between(self.rules.calendar_start, self.rules.calendar_end)
 
+    def is_purchase(self) -> Column:
+        """Whether an item or an order counts as bought: not cancelled, and dated within the calendar."""
+        return (F.col("is_cancelled") == 0) & self.in_calendar("order_date")
+
     @LayerTable
     def refined_dim_products(self) -> DataFrame:
         return refined.build_dim_products(self.raw("product_dump"))
@@ -127,10 +131,15 @@ class SalesModel:
         """The rows of the wide reporting view."""
         return view.star_view({name: self.table(name) for name in view.VIEW_TABLES}, self.rules)
 
+    @cached_property
+    def header_versions(self) -> DataFrame:
+        """Every order header with its load time, corrections included."""
+        return refined.clean_headers(self.raw("erp_order_headers"), self.rules)
+
     @cached_property
     def headers(self) -> DataFrame:
         """Each order's latest header, whether or not the order has items."""
-        return refined.latest_headers(refined.clean_headers(self.raw("erp_order_headers"), self.rules))
+        return refined.latest_headers(self.header_versions)
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -199,4 +208,6 @@ def open_job(spark: SparkSession, source: Source, warehouse: Warehouse | None) -
     """What a storing job reads, and where it writes: to `warehouse`, its source, or a temporary one."""
     if warehouse is None:
         warehouse = source if isinstance(source, Warehouse) else Warehouse.temporary(spark)
+    if isinstance(source, str | PathLike):
+        return SalesModel(spark, partial(read_extract, spark, fspath(source), spread=True)), warehouse
     return open_model(spark, source), warehouse

@@ -1,15 +1,6 @@
 -- The header that counts for each order. Descending order puts nulls last.
 SELECT * EXCLUDE (loaded_at)
-FROM (
-    SELECT
-        upper(trim(order_id, ' ')) AS order_id,
-        ordered.day AS order_date,
-        upper(trim(customer_code, ' ')) AS customer_id,
-        upper(trim(seller_id, ' ')) AS seller_id,
-        _ingestion_timestamp AS loaded_at
-    FROM erp_order_headers AS h
-    LEFT JOIN date_readings AS ordered ON ordered.text = h.order_date
-)
+FROM header_rows
 WHERE order_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY order_id ORDER BY loaded_at DESC, order_date DESC, customer_id DESC, seller_id DESC

@@ -1,4 +1,4 @@
--- The product dump, flat and cleaned, with each row's raw attributes and load time.
+-- The product dump, flat and cleaned, with each row's raw attributes, raw time and load time.
 SELECT
     trim(product.product_id, ' ') AS product_code,
     upper(trim(product.name, ' ')) AS product_name,
@@ -12,6 +12,7 @@ SELECT
             - coalesce(try_cast(ltrim(regexp_extract(updated_at, '[+-]\d\d:\d\d$'), '+') AS INTERVAL), INTERVAL 0 HOUR)
     END AS last_api_update,
     attributes,
+    updated_at,
     _ingestion_timestamp AS loaded_at
 FROM product_dump
 LEFT JOIN amount_readings AS price ON price.text = pricing.list_price

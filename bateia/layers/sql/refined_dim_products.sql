@@ -1 +1 @@
-SELECT * EXCLUDE (attributes, loaded_at) FROM product_versions
+SELECT * EXCLUDE (attributes, updated_at, loaded_at) FROM product_versions

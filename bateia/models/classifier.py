@@ -60,7 +60,9 @@ def measure_quality(scored: DataFrame, outcome: str, probability: str) -> Qualit
     positives = negatives = expected = ranked_right = 0
     for step in sorted(histogram.collect()):
         ranked_right += step.positives * (negatives + step.negatives / 2)
-        positives, negatives, expected = positives + step.positives, negatives + step.negatives, expected + step.expected
+        positives += step.positives
+        negatives += step.negatives
+        expected += step.expected
     rows = positives + negatives
     if not rows:
         return Quality(0)

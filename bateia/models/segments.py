@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bateia.functions.numbers import money_sum
 from bateia.layers.model import Source, open_job
-from bateia.operators.shape import aggregate, local_frame, named
+from bateia.operators.shape import aggregate, local_frame
 from bateia.session import run_concurrently
 from bateia.storage.scratch import materialize
 from bateia.storage.warehouse import Warehouse
@@ -50,7 +50,8 @@ class Segmentation:
             *(sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in self.centres)
         )
         segment = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        return customers.withColumn("_point", F.array(*self.coordinates())).withColumn("segment", segment).drop("_point")
+        located = customers.withColumn("_point", F.array(*self.coordinates()))
+        return located.withColumn("segment", segment).drop("_point")
 
     def store(self, warehouse: Warehouse) -> None:
         """Replace the stored segmentation."""

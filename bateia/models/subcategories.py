@@ -31,7 +31,8 @@ def impute_product_subcategory(spark: SparkSession, source: Source, warehouse: W
     missing = F.lit(model.rules.missing_label)
     products = project(
         model.products,
-        *("product_id", "product_name"),
+        "product_id",
+        "product_name",
         category=F.nullif("category", missing),
         known_subcategory=F.nullif("subcategory", missing),
     )
@@ -46,7 +47,8 @@ def predict_subcategories(products: DataFrame) -> DataFrame:
     name_words = F.regexp_extract_all("product_name", F.lit(r"\p{L}{3,}"), 0)
     words = project(
         products,
-        *("product_id", "known_subcategory"),
+        "product_id",
+        "known_subcategory",
         category=F.coalesce("category", F.lit(_ALL_CATEGORIES)),
         word=F.explode(F.array_union(name_words, F.array(F.lit(_EVERY_NAME)))),
     )
@@ -73,7 +75,7 @@ def _without_own_label(count: Column, candidate: Column) -> Column:
 
 
 def _most_common_subcategory(products: DataFrame) -> Column:
-    """The fallback for a category without other labelled products. Leaving one product out, it is one of the top two."""
+    """The fallback for a category without other labelled products: one of the top two, with the product left out."""
     counts = aggregate(products, named(candidate="known_subcategory"), products=F.count("*")).dropna()
     leaders = [
         F.struct(*named(products=_without_own_label(F.lit(count), F.lit(candidate)), candidate=F.lit(candidate)))

@@ -15,10 +15,10 @@ def z_order(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A cell number that interleaves the columns' positions in their own sort orders.
 
     Sorting by one column and then by another helps only filters on the first. Sorted by this key,
-    each file covers a narrow range of every column. The bands come from a sample of fixed size;
-    it decides only where a row is stored.
+    each file covers a narrow range of every column. The bands come from a sample of a few thousand
+    values, which decides only where a row is stored.
     """
-    sample = rows.select(*columns).orderBy(F.rand(seed=0)).limit(_SAMPLE_ROWS).collect()
+    sample = rows.select(*columns).sample(_SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS), seed=0).collect()
     codes = []
     for place, column in enumerate(columns):
         values = sorted(row[column] for row in sample if row[column] is not None)

@@ -40,7 +40,9 @@ def frequent_itemsets(
     expanded = splittable_join(lines.where(~F.col("basket").isin(widest)), items, "item", "inner")
     occurrences = project(
         attach_lookup(expanded, wide, "basket"),
-        *("basket", "code", "mask"),
+        "basket",
+        "code",
+        "mask",
         blocks=F.coalesce(F.ceil(F.col("width") / block_items), F.lit(1)).cast("int"),
     )
     levels, prefix = [], []
@@ -81,7 +83,10 @@ def _extend(occurrences: DataFrame, prefix: list[str], added: str) -> DataFrame:
     spans_cell = (F.col("low") == F.col("high")) | (F.col("first.block") != F.col("second.block"))
     return project(
         combined.where(spans_cell),
-        *("basket", "blocks", *prefix, F.col("first.code").alias(added)),
+        "basket",
+        "blocks",
+        *prefix,
+        F.col("first.code").alias(added),
         code="second.code",
         mask=F.col("first.mask").bitwiseAND(F.col("second.mask")),
     )

@@ -31,9 +31,7 @@ def lookup_condition(left: str, right: str, keys: Sequence[str]) -> str:
     return _condition(*sides, label=right)
 
 
-def splittable_join(
-    left: DataFrame, right: DataFrame, on: JoinKeys, how: str, null_safe: bool = False
-) -> DataFrame:
+def splittable_join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, null_safe: bool = False) -> DataFrame:
     """Join on shared key names, or on a mapping from left to right names. The right keys are dropped."""
     if not isinstance(on, Mapping):
         on = {key: key for key in ([on] if isinstance(on, str) else on)}

@@ -7,7 +7,6 @@ from bateia.functions.text import is_missing
 from bateia.layers.model import Source, open_job
 from bateia.layers.refined import CLIENT_ATTRIBUTES, build_dim_products, clean_clients
 from bateia.operators.dedupe import dedupe
-from bateia.operators.joins import drop_orphans
 from bateia.operators.shape import aggregate, project
 from bateia.operators.windows import MAX_GROUP_ROWS, GroupWindows, by_group
 from bateia.plans.loads import loaded_after, pending_batches
@@ -73,9 +72,7 @@ def merge_dim_products(
             product_id=F.upper("product_code"),
             first_loaded_at=LOADED_AT,
         )
-        if table.exists():
-            versions = versions.unionByName(drop_orphans(table.read(), versions, "product_id"))
-        table.apply(_current_versions(versions), progress)
+        table.apply(_current_versions(table.with_stored_rows(versions)), progress)
     return table.read()
 
 
@@ -102,10 +99,7 @@ def dim_clients_history(
     table = IncrementalTable(warehouse.refined, "dim_clients_history", keys=["customer_id"])
     for customers, progress in pending_batches(table, "crm_customers", model.raw("crm_customers"), batches):
         cleaned = clean_clients(customers, model.rules).withColumnRenamed(LOADED_AT, "valid_from")
-        observations = dedupe(cleaned, ["customer_id", "valid_from"], CLIENT_ATTRIBUTES)
-        if table.exists():
-            earlier = drop_orphans(table.read().select(*cleaned.columns), cleaned, "customer_id")
-            observations = observations.unionByName(earlier)
+        observations = dedupe(table.with_stored_rows(cleaned), ["customer_id", "valid_from"], CLIENT_ATTRIBUTES)
         table.apply(client_versions(observations), progress)
     return table.read()
 
@@ -120,7 +114,11 @@ def client_versions(observations: DataFrame, max_group_rows: int = MAX_GROUP_ROW
         numbered = windows.running(changes, in_time, version=F.lit(1))
         return project(
             windows.following(numbered, in_time, "valid_to", F.col("valid_from")),
-            *("customer_id", F.col("version").cast("int"), *CLIENT_ATTRIBUTES, "valid_from", "valid_to"),
+            "customer_id",
+            F.col("version").cast("int"),
+            *CLIENT_ATTRIBUTES,
+            "valid_from",
+            "valid_to",
             is_current=F.col("valid_to").isNull(),
         )
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bateia.layers.gold import build_dim_clients_gold
 from bateia.layers.model import Source, open_job
+from bateia.operators.shape import union_all
 from bateia.plans.build import GOLD_TABLES, REFINED_TABLES, require_stored, store_table, store_tables, table_volumes
 from bateia.sources.audit import without_audit
 from bateia.storage.warehouse import Warehouse
 
-# The star schema has no customer dimension.
+# The reporting view shows no customer attributes, so their dimension is a job of its own.
 GOLD_INPUTS = tuple(name for name in REFINED_TABLES if name != "refined_dim_clients")
 
 
@@ -21,6 +23,19 @@ def gold_dim_products(spark: SparkSession, source: Source, warehouse: Warehouse
     return store_table(*open_job(spark, source, warehouse), "gold_dim_products")
 
 
+def gold_dim_calendar(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish one row per day of the reporting period, with its year, month and quarter."""
+    return store_table(*open_job(spark, source, warehouse), "gold_dim_calendar")
+
+
+def gold_dim_clients(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish a customer dimension that every order and ticket joins to, even before the CRM knows the customer."""
+    model, warehouse = open_job(spark, source, warehouse)
+    references = union_all(rows.select("customer_id") for rows in (model.headers, model.refined_fact_occurrences))
+    clients = build_dim_clients_gold(model.refined_dim_clients, references, model.rules)
+    return warehouse.gold.write_table(clients, "gold_dim_clients", evolve_schema=True)
+
+
 def gold_dim_sellers(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the stored refined seller table unchanged."""
     model, warehouse = open_job(spark, source, warehouse)

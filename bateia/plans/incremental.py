@@ -1,4 +1,9 @@
-"""Keeping the sales fact current from new loads, instead of rebuilding it."""
+"""Keeping the sales fact current from new loads, instead of rebuilding it.
+
+Raw rows are read once, in the increment that brings them. What later increments need of them is
+kept in two tables: the items in the fact itself, and each order's best header and delivery so far
+in a state table, which also holds orders whose items have not come yet.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -9,17 +14,19 @@ from pyspark.sql import functions as F
 from bateia.config import Rules
 from bateia.layers import gold, refined
 from bateia.layers.model import Source, open_job
-from bateia.operators.joins import attach_lookup, drop_orphans
-from bateia.operators.shape import aggregate, union_all
-from bateia.plans.loads import loaded_after, loaded_through, new_marks
+from bateia.operators.joins import attach_lookup, splittable_join
+from bateia.operators.shape import aggregate, project, union_all
+from bateia.plans.loads import pending_increments
 from bateia.sources.schemas import LOADED_AT
 from bateia.storage.incremental import IncrementalTable
-from bateia.storage.scratch import materialized
 from bateia.storage.warehouse import Warehouse
 
 INCREMENTAL_TABLE = "gold_fct_sales_incremental"
+ORDER_STATE_TABLE = "incremental_order_state"
 ITEMS, HEADERS, DELIVERIES = "erp_order_items", "erp_order_headers", "deliveries"
 
+_ITEM_COLUMNS = ("order_id", "product_id", "status_item", "quantity", "total_item_value")
+
 
 def incremental_fct_sales(
     spark: SparkSession,
@@ -29,46 +36,49 @@ def incremental_fct_sales(
 ) -> DataFrame:
     """Bring the stored sales fact up to date, restating only the orders that new loads touch.
 
-    Unapplied loads are taken in steps: those before each of the `cutoffs`, then all others. A step
-    and its progress are published together, so a stopped run neither loses nor doubles rows.
+    Unapplied loads are taken in steps: those before each of the `cutoffs`, then all others. A step's
+    fact rows and its progress are published together, so a stopped run neither loses nor doubles rows.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    table = IncrementalTable(warehouse.gold, INCREMENTAL_TABLE, keys=["order_id"])
-    sources = {
-        ITEMS: refined.clean_items(model.raw(ITEMS), model.rules),
-        HEADERS: refined.clean_headers(model.raw(HEADERS), model.rules),
-        DELIVERIES: refined.build_fact_logistics(model.raw(DELIVERIES), model.rules),
-    }
-    for before in (*sorted(cutoffs), None):
-        _apply_increment(table, sources, before, model.rules)
-    return table.read()
+    fact = IncrementalTable(warehouse.gold, INCREMENTAL_TABLE, keys=["order_id"])
+    state = IncrementalTable(warehouse.refined, ORDER_STATE_TABLE, keys=["order_id"])
+    sources = {name: model.raw(name) for name in (ITEMS, HEADERS, DELIVERIES)}
+    for loads, progress in pending_increments(fact, sources, cutoffs):
+        touched = _update_order_state(state, loads, model.rules)
+        items = refined.clean_items(loads[ITEMS], model.rules).select(*_ITEM_COLUMNS, LOADED_AT)
+        if fact.exists():
+            restated = splittable_join(fact.read().select(*_ITEM_COLUMNS), touched, "order_id", "left_semi")
+            items = union_all([items, restated], fill_missing=True)
+        fact.apply(_fact_rows(items, touched, model.rules), progress)
+    return fact.read()
 
 
-def _apply_increment(
-    table: IncrementalTable, sources: Mapping[str, DataFrame], before: date | None, rules: Rules
-) -> None:
-    applied = table.progress()
-    marks = {**applied, **new_marks(sources, applied, before)}
-    known = {name: rows.where(loaded_through(marks.get(name))) for name, rows in sources.items()}
-    if not table.exists():
-        table.apply(_fact_rows(known, rules), marks)
-    elif marks != applied:
-        new = {name: rows.where(loaded_after(applied.get(name))) for name, rows in known.items()}
-        new_orders = union_all(rows.select("order_id") for rows in new.values()).distinct()
-        with materialized(table.spark, new_orders) as touched:
-            affected = {name: drop_orphans(rows, touched, "order_id") for name, rows in known.items()}
-            affected[ITEMS] = affected[ITEMS].unionByName(new[ITEMS].where(F.col("order_id").isNull()))
-            table.apply(_fact_rows(affected, rules), marks)
+def _update_order_state(state: IncrementalTable, loads: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
+    """Merge new rows into their orders' state and return those orders. Taking maxima twice does no harm."""
+    headers = refined.clean_headers(loads[HEADERS], rules)
+    notices = refined.build_fact_logistics(loads[DELIVERIES], rules)
+    arrivals = [
+        project(refined.clean_items(loads[ITEMS], rules), "order_id", last_change_at=LOADED_AT),
+        project(headers, "order_id", last_change_at=LOADED_AT, header=F.struct(*refined.HEADER_PRECEDENCE)),
+        project(notices, "order_id", last_change_at=LOADED_AT, delivery=F.struct(*gold.DELIVERY_PRECEDENCE)),
+    ]
+    orders = aggregate(
+        state.with_stored_rows(union_all(arrivals, fill_missing=True).dropna(subset="order_id")),
+        ["order_id"],
+        header=F.max("header"),
+        delivery=F.max("delivery"),
+        last_change_at=F.max("last_change_at"),
+    )
+    return state.apply(orders)
 
 
-def _fact_rows(sources: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """The sales fact over cleaned rows, with the time at which anything last came for each order."""
-    arrivals = union_all(rows.select("order_id", LOADED_AT) for rows in sources.values())
-    by_order = (
-        aggregate(arrivals, ["order_id"], last_change_at=F.max(LOADED_AT))
-        .join(refined.latest_headers(sources[HEADERS]), "order_id", "left")
-        .join(gold.chosen_deliveries(sources[DELIVERIES]), "order_id", "left")
+def _fact_rows(items: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
+    """The items as rows of the sales fact, with the time at which anything last came for their order."""
+    completed = project(
+        attach_lookup(items, orders, "order_id"),
+        *_ITEM_COLUMNS,
+        "header.*",
+        "delivery.*",
+        last_change_at=F.coalesce("last_change_at", LOADED_AT),
     )
-    items = attach_lookup(sources[ITEMS], by_order, "order_id")
-    stamped = items.withColumn("last_change_at", F.coalesce("last_change_at", LOADED_AT))
-    return gold.as_sales_fact(stamped, rules, extra=["last_change_at"])
+    return gold.as_sales_fact(completed, rules, extra=["last_change_at"])

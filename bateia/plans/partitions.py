@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.numbers import money_sum
-from bateia.functions.times import wall_clock
 from bateia.layers.model import SalesModel, Source, open_job
 from bateia.operators.clustering import z_order
 from bateia.operators.shape import aggregate
 from bateia.plans.build import require_stored
-from bateia.sources.schemas import LOADED_AT
+from bateia.plans.loads import loaded_before
 from bateia.storage.warehouse import Warehouse
 
 MONTHLY_TABLE = "gold_fct_sales_by_month"
@@ -61,8 +60,7 @@ def backfill_sales_quarter(
     model, warehouse = open_job(spark, source, warehouse)
     table = warehouse.gold.table(QUARTERLY_TABLE)
     if not table.exists():
-        is_early = F.col(LOADED_AT) < wall_clock(first_load_before)
-        early = SalesModel(spark, lambda name: model.raw(name).where(is_early), model.rules)
+        early = SalesModel(spark, lambda name: model.raw(name).where(loaded_before(first_load_before)), model.rules)
         table.replace(_by_quarter(early).hint("rebalance", "quarter_start"), partition_by="quarter_start")
     before = table.read()
     restated = _by_quarter(SalesModel(spark, model.raw, model.rules)).where(F.col("quarter_start") == quarter_start)

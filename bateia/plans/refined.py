@@ -1,8 +1,8 @@
-"""Jobs that rebuild the refined layer, table by table or as a whole. Each returns what it stored."""
+"""Jobs that rebuild the refined layer, table by table or as a whole, and show which versions of a row count."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bateia.layers.model import Source, open_job
+from bateia.layers.model import Source, open_job, open_model
 from bateia.plans.build import REFINED_TABLES, store_table, store_tables, table_volumes
 from bateia.storage.warehouse import Warehouse
 
@@ -42,6 +42,16 @@ def refined_fact_occurrences(spark: SparkSession, source: Source, warehouse: War
     return store_table(*open_job(spark, source, warehouse), "refined_fact_occurrences")
 
 
+def dedupe_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """The one header that counts for each order, however often it was resent or corrected: the last loaded."""
+    return open_model(spark, source).headers
+
+
+def dedupe_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """The one carrier notice that counts for each order: that of the latest delivery, or else the latest dispatch."""
+    return open_model(spark, source).deliveries
+
+
 def refined_layer_build(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild all seven refined tables, and report the rows and distinct ids of each."""
     model = store_tables(*open_job(spark, source, warehouse), REFINED_TABLES)

@@ -14,6 +14,7 @@ from bateia.plans.ingest import ingest_batch
 from bateia.plans.views import publish_master_view
 from bateia.quality.checks import store_quality_tables
 from bateia.sources.feeds import LANDED_FEEDS, Feeds
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,11 +31,13 @@ def full_refresh(
 
     Every stage reads what the one before has stored, and a failure stops the later ones. Tables are
     replaced whole, so a stopped run can simply be repeated. Repeated under the same `run_id`, it
-    skips the raw, refined and gold tables that it had already published.
+    skips the raw, refined and gold tables that it had already published. A raw table that a stream
+    keeps current is left to that stream.
     """
     warehouse.create()
     log.info("loading the raw layer from %s", landing)
-    ingest_batch(landing, warehouse, feeds, run_id)
+    unwatched = {name: feed for name, feed in feeds.items() if isinstance(warehouse.raw.open(name), Table)}
+    ingest_batch(landing, warehouse, unwatched, run_id)
     log.info("building the refined and gold layers")
     model = store_tables(SalesModel(warehouse.spark, warehouse.raw.read_table, rules), warehouse, TABLE_SPECS, run_id)
     log.info("running the quality checks")

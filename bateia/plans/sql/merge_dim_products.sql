@@ -1,6 +1,6 @@
 SELECT
     upper(product_code) AS product_id,
-    * EXCLUDE (product_code, attributes, loaded_at),
+    * EXCLUDE (product_code, attributes, updated_at, loaded_at),
     min(loaded_at) OVER (PARTITION BY upper(product_code)) AS first_loaded_at
 FROM product_versions
 WHERE product_code <> ''

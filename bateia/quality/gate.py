@@ -67,7 +67,9 @@ def check_rules(spark: SparkSession, tables: Tables, rules: Sequence[Rule]) -> D
             results.append(_check_key(tables, rule))
     for table, members in row_rules.items():
         checked = F.count("*")
-        outcomes = [F.struct(*_outcome(rule, checked, checked - F.count_if(F.expr(rule.condition)))) for rule in members]
+        outcomes = [
+            F.struct(*_outcome(rule, checked, checked - F.count_if(F.expr(rule.condition)))) for rule in members
+        ]
         results.append(tables(table).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")))
     return union_all(results)
 

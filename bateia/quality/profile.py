@@ -25,9 +25,9 @@ MIN_SUGGESTION_LENGTH = 5
 MAX_SUGGESTION_EDITS = 2
 
 
-def column_values(table: str, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-    """A raw table in long form: one `value` per row and `column_name`, beside the `kept` columns."""
-    names = business_fields(rows)
+def column_values(table: str, rows: DataFrame, kept: Sequence[str] = (), only: Sequence[str] = ()) -> DataFrame:
+    """A raw table, or `only` some of its columns, as one `value` per row and `column_name`, beside the `kept` ones."""
+    names = only or business_fields(rows)
     flat = rows.select(*kept, *(F.col(name).cast("string").alias(name) for name in names))
     values = flat.unpivot(list(kept), [sql_name(name) for name in names], "column_name", "value")
     return values.withColumn("table_name", F.lit(table))

@@ -9,9 +9,7 @@ from bateia.functions.text import empty_to_null, is_missing, normalize_text
 from bateia.layers.model import Source, open_job, open_model
 from bateia.operators.joins import attach_lookup
 from bateia.operators.shape import project
-from bateia.session import run_concurrently
 from bateia.sources.schemas import FEED_SCHEMAS, SOURCE_FILE
-from bateia.storage.scratch import materialized
 from bateia.storage.warehouse import Warehouse
 
 
@@ -35,15 +33,11 @@ def dq_quarantine_order_items(spark: SparkSession, source: Source, warehouse: Wa
         "BAD_TOTAL": F.col("total_item").isNotNull() & parse_decimal("total_item").isNull(),
     }
     matched = attach_lookup(items.withColumn("order_key", order_key), orders, "order_key")
-    with materialized(spark, project(matched, *items.columns, reasons=all_issues(checks))) as judged:
-        is_accepted = F.col("reasons") == ""
-        tables = {
-            "order_items_quarantine": judged.where(~is_accepted),
-            "order_items_accepted": judged.where(is_accepted).drop("reasons"),
-        }
-        quarantined, _ = run_concurrently(
-            spark, lambda name: warehouse.refined.write_table(tables[name], name, evolve_schema=True), tables
-        )
+    judged = project(matched, *items.columns, reasons=empty_to_null(all_issues(checks)))
+    accepted = warehouse.refined.table("order_items_accepted")
+    draft, faulty = accepted.stage_screened(judged, "reasons", evolve_schema=True)
+    quarantined = warehouse.refined.write_table(faulty, "order_items_quarantine", evolve_schema=True)
+    accepted.publish(draft)
     return project(quarantined, *FEED_SCHEMAS["erp_order_items"].names, source_file=SOURCE_FILE, reasons="reasons")
 
 
@@ -78,7 +72,10 @@ def sales_amount_repair(spark: SparkSession, source: Source) -> DataFrame:
     total = F.coalesce("total", parse_written_amount("raw_total_item"))
     repaired = project(
         items,
-        *("order_id", "product_id", "raw_unit_price", "raw_total_item"),
+        "order_id",
+        "product_id",
+        "raw_unit_price",
+        "raw_total_item",
         unit_price=price,
         total_item_value=total,
         price_recovered=price_lost & price.isNotNull(),

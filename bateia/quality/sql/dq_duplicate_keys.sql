@@ -24,13 +24,15 @@ FROM (
             pricing.list_price, pricing.currency, attributes, updated_at]
     FROM product_dump
     UNION ALL
-    SELECT 'sellers', seller_id, _ingestion_timestamp, [seller_id, seller_name, canal_id, status, regional_code, hire_date]
+    SELECT 'sellers', seller_id, _ingestion_timestamp,
+        [seller_id, seller_name, canal_id, status, regional_code, hire_date]
     FROM sellers
     UNION ALL
     SELECT 'sales_channels', id_canal, _ingestion_timestamp, [id_canal, nome_canal]
     FROM sales_channels
     UNION ALL
-    SELECT 'crm_customers', customer_id, _ingestion_timestamp, [customer_id, nome_cliente, segmento, porte, cidade, estado]
+    SELECT 'crm_customers', customer_id, _ingestion_timestamp,
+        [customer_id, nome_cliente, segmento, porte, cidade, estado]
     FROM crm_customers
 )
 WHERE id IS NOT NULL

@@ -1,5 +1,6 @@
 WITH children AS (
-    SELECT 'sales_seller' AS relation, seller_id AS id, seller_id IN (SELECT seller_id FROM refined_dim_sellers) AS found
+    SELECT 'sales_seller' AS relation, seller_id AS id,
+        seller_id IN (SELECT seller_id FROM refined_dim_sellers) AS found
     FROM refined_fact_sales
     UNION ALL
     SELECT 'sales_customer', customer_id, customer_id IN (SELECT customer_id FROM refined_dim_clients)

@@ -13,7 +13,8 @@ flat_deliveries AS (
         pricing.list_price AS "pricing.list_price", pricing.currency AS "pricing.currency"
     FROM product_dump
 ), records AS (
-    SELECT 'erp_order_items' AS table_name, to_json(t) AS record FROM (FROM erp_order_items UNION ALL BY NAME FROM one_row) t
+    SELECT 'erp_order_items' AS table_name, to_json(t) AS record
+    FROM (FROM erp_order_items UNION ALL BY NAME FROM one_row) t
     UNION ALL SELECT 'erp_order_headers', to_json(t) FROM (FROM erp_order_headers UNION ALL BY NAME FROM one_row) t
     UNION ALL SELECT 'deliveries', to_json(t) FROM (FROM flat_deliveries UNION ALL BY NAME FROM one_row) t
     UNION ALL SELECT 'support_tickets', to_json(t) FROM (FROM support_tickets UNION ALL BY NAME FROM one_row) t

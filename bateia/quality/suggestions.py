@@ -1,22 +1,25 @@
 """Learning rules for the gate from what the raw tables have looked like so far.
 
-Rules are learned from the earlier loads only. The gate's own checks then measure each one on those
-loads and on the latest ones, which shows whether it would have raised false alarms.
+One pass counts every column's values in the earlier loads and in the latest ones; all else is read
+off those counts. Rules are learned from the earlier loads only, so the latest ones show whether a
+rule would have raised false alarms.
 """
 
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import replace
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.columns import sql_text
+from bateia.functions.text import empty_to_null, normalize_text, text_shape
 from bateia.layers.model import Source, open_job
 from bateia.operators.joins import attach_lookup
 from bateia.operators.shape import aggregate, local_frame, named, project, union_all
-from bateia.plans.loads import loaded_through
-from bateia.quality.gate import RowRule, UniqueRule, check_rules
+from bateia.plans.loads import loaded_after
+from bateia.quality.gate import RowRule, UniqueRule
 from bateia.quality.profile import column_values
 from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT
 from bateia.storage.scratch import materialize
@@ -32,17 +35,38 @@ MIN_REPEATS = 5
 # A range leaves out this share of the values at either end.
 RANGE_TAIL = 0.001
 
+RULE_TYPES = ("completeness", "uniqueness", "range", "value_set", "format")
 _COLUMN = ["table_name", "column_name"]
 
 
-def _cleaned_sql(column: str) -> str:
-    return f"nullif(upper(trim({column})), '')"
-
-
 def _number_sql(column: str) -> str:
     return f"try_cast(replace({column}, ',', '.') AS decimal(18,2))"
 
 
+@dataclass(frozen=True)
+class Proposal:
+    """One rule for one raw column. `test` is the SQL that follows the value, such as 'BETWEEN 0 AND 64'."""
+
+    table_name: str
+    column_name: str
+    rule_type: str
+    test: str = ""
+
+    def expression(self) -> str:
+        """The SQL for the gate: a row's condition or, for uniqueness, its key."""
+        text = f"nullif(upper(trim({self.column_name})), '')"
+        return text if self.rule_type == "uniqueness" else self._condition(text, _number_sql(self.column_name))
+
+    def keeps(self, occurrences: str) -> str:
+        """SQL for whether a counted value keeps the rule, given the column that says how often it occurs."""
+        if self.rule_type == "uniqueness":
+            return f"value IS NULL OR {occurrences} <= 1"
+        return self._condition("value", "number")
+
+    def _condition(self, text: str, number: str) -> str:
+        return f"nvl({number if self.rule_type == 'range' else text} {self.test}, true)"
+
+
 def dq_suggest_contract_rules(
     spark: SparkSession,
     source: Source,
@@ -56,83 +80,73 @@ def dq_suggest_contract_rules(
     `allowed_share` of the earlier rows break it, and `holds` if the held-back rows keep it as well.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    periods = _split_loads({name: model.raw(name) for name in FEED_SCHEMAS}, recent_share)
-    columns = "rule_name string, table_name string, column_name string, rule_type string, expression string"
-    proposals = local_frame(
+    counts = _count_values({name: model.raw(name) for name in FEED_SCHEMAS}, recent_share)
+    proposals = [proposal for column in _summarize(counts) for proposal in _propose(column, 1 - allowed_share)]
+    rules = local_frame(
         spark,
-        [
-            (f"{column.table_name}.{column.column_name}:{kind}", column.table_name, column.column_name, kind, sql)
-            for column in _summarize({name: periods[f"past {name}"] for name in FEED_SCHEMAS})
-            for kind, sql in _propose(column, 1 - allowed_share)
-        ],
-        columns,
+        [(rule.table_name, rule.column_name, rule.rule_type, rule.expression()) for rule in proposals],
+        "table_name string, column_name string, rule_type string, expression string",
     )
-    rules = [replace(rule, table=f"{when} {rule.table}") for rule in as_gate_rules(proposals) for when in ("past", "recent")]
-    is_past, failing = F.col("table_name").startswith("past "), F.try_divide("failed_rows", "checked_rows")
-    measured = aggregate(
-        check_rules(spark, periods.__getitem__, rules),
-        ["rule_name"],
-        past_rows=F.max(F.when(is_past, F.col("checked_rows"))),
-        past_failure_share=F.max(F.when(is_past, failing)),
-        recent_rows=F.max(F.when(~is_past, F.col("checked_rows"))),
-        recent_failure_share=F.max(F.when(~is_past, failing)),
+    report = rules.join(_measure(counts, proposals), [*_COLUMN, "rule_type"]).select(
+        F.format_string("%s.%s:%s", *_COLUMN, "rule_type").alias("rule_name"),
+        "*",
+        (F.col("recent_failure_share") <= allowed_share).alias("holds"),
     )
-    report = proposals.join(measured, "rule_name").withColumn("holds", F.col("recent_failure_share") <= allowed_share)
     return warehouse.gold.write_table(report, "dq_suggested_rules")
 
 
 def as_gate_rules(proposals: DataFrame) -> list[RowRule | UniqueRule]:
-    """The proposals, or a reviewed part of them, as rules that `dq_contract_gate` takes."""
+    """The proposals, or a chosen part of them, as rules that `dq_contract_gate` takes."""
     return [
         (UniqueRule if row.rule_type == "uniqueness" else RowRule)(row.rule_name, row.table_name, row.expression)
         for row in proposals.collect()
     ]
 
 
-def _split_loads(tables: Mapping[str, DataFrame], recent_share: float) -> dict[str, DataFrame]:
-    """Each table's rows as 'past <table>' and 'recent <table>'. A table loaded only once is all past."""
-    spans = union_all(rows.select(F.lit(name).alias("name"), F.min(LOADED_AT), F.max(LOADED_AT)) for name, rows in tables.items())
-    periods = {}
-    for name, first, last in spans.collect():
-        is_past = loaded_through(first and (last - (last - first) * recent_share).isoformat())
-        periods |= {f"past {name}": tables[name].where(is_past), f"recent {name}": tables[name].where(~is_past)}
-    return periods
-
-
-def _shape(value: Column) -> Column:
-    """The value with each run of letters as 'A' and each run of digits as '9'."""
-    return F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "A"), r"\d+", "9")
+def _count_values(tables: Mapping[str, DataFrame], recent_share: float) -> DataFrame:
+    """How often each column holds each cleaned value, `past` and `recent`. A single load is all past."""
+    periods = union_all(
+        project(rows, name=F.lit(name), first=F.min(LOADED_AT), last=F.max(LOADED_AT)) for name, rows in tables.items()
+    )
+    values = []
+    for name, first, last in periods.collect():
+        split = (last - (last - first) * recent_share).isoformat() if first else None
+        values.append(column_values(name, tables[name].withColumn("_is_recent", loaded_after(split)), ["_is_recent"]))
+    counts = aggregate(
+        union_all(values),
+        [*_COLUMN, empty_to_null(normalize_text("value")).alias("value")],
+        past=F.count_if(~F.col("_is_recent")),
+        recent=F.count_if("_is_recent"),
+    )
+    number = F.when(F.col("value").rlike(r"\A[+-]?[\d.,]+(E[+-]?\d{1,4})?\z"), F.expr(_number_sql("value")))
+    return materialize(counts.withColumns({"shape": text_shape("value"), "number": number}))
 
 
-def _summarize(tables: Mapping[str, DataFrame]) -> list[Row]:
-    """One summary of bounded size per column: counts, usual values, usual shapes and numeric range."""
-    values = union_all(column_values(name, rows) for name, rows in tables.items())
-    counts = aggregate(values, [*_COLUMN, *named(value=F.expr(_cleaned_sql("value")))], rows=F.count("*"))
-    is_numeric = F.col("value").rlike(r"\A[+-]?\d+([.,]\d+)?\z")
-    counts = materialize(
-        project(counts, "*", shape=_shape(F.col("value")), number=F.when(is_numeric, F.expr(_number_sql("value"))))
-    )
+def _rows_where(condition: Column, occurrences: str = "past") -> Column:
+    return F.sum(F.when(condition, F.col(occurrences)).otherwise(0))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
+def _summarize(counts: DataFrame) -> list[Row]:
+    """One summary of bounded size per column of the past: counts, usual values, usual shapes and numeric range."""
+    past = counts.where(F.col("past") > 0)
+    is_filled, number = F.col("value").isNotNull(), F.col("number").cast("double")
     # Numbers are rounded outwards to powers of two, which keeps the exact percentile small.
-    number = F.col("number").cast("double")
     magnitude = F.signum(number) * F.pow(2, F.ceil(F.log2(F.greatest(F.abs(number), F.lit(1.0)))))
-    totals = materialize(
-        aggregate(
-            counts,
-            _COLUMN,
-            all_rows=F.sum("rows"),
-            filled=rows_where(F.col("value").isNotNull()),
-            repeated=rows_where(F.col("value").isNotNull() & (F.col("rows") > 1)),
-            numeric=rows_where(number.isNotNull()),
-            limits=F.percentile(magnitude, [RANGE_TAIL, 1 - RANGE_TAIL], F.col("rows")),
-        )
+    totals = aggregate(
+        past,
+        _COLUMN,
+        all_rows=F.sum("past"),
+        filled=_rows_where(is_filled),
+        repeated=_rows_where(is_filled & (F.col("past") > 1)),
+        numeric=_rows_where(number.isNotNull()),
+        limits=F.percentile(magnitude, [RANGE_TAIL, 1 - RANGE_TAIL], F.col("past")),
+    )
+    totals = materialize(totals)
+    values = project(past.where(is_filled), *_COLUMN, trait=F.lit("value"), text="value", rows="past")
+    shapes = aggregate(
+        past.where(is_filled), [*_COLUMN, *named(trait=F.lit("shape"), text="shape")], rows=F.sum("past")
     )
-    traits = counts.unpivot([*_COLUMN, "rows"], ["value", "shape"], "trait", "text").dropna(subset="text")
-    shapes = aggregate(traits.where(F.col("trait") == "shape"), [*_COLUMN, "trait", "text"], rows=F.sum("rows"))
-    candidates = attach_lookup(traits.where(F.col("trait") == "value").unionByName(shapes), totals, _COLUMN)
+    candidates = attach_lookup(values.unionByName(shapes), totals, _COLUMN)
     usual = aggregate(
         candidates.where(F.col("rows") >= F.col("filled") * USUAL_SHARE),
         _COLUMN,
@@ -141,26 +155,60 @@ def _summarize(tables: Mapping[str, DataFrame]) -> list[Row]:
     return totals.join(usual, _COLUMN, "left").collect()
 
 
-def _propose(column: Row, required: float) -> Iterator[tuple[str, str]]:
-    """The type and the SQL of each rule that at least `required` of a column's rows keep."""
-    cleaned, enough = _cleaned_sql(column.column_name), required * column.filled
+def _propose(column: Row, required: float) -> Iterator[Proposal]:
+    """The rules that at least `required` of a column's rows keep."""
+
+    def rule(rule_type: str, test: str = "") -> Proposal:
+        return Proposal(column.table_name, column.column_name, rule_type, test)
+
+    def usual(trait: str) -> dict[str, int]:
+        return {entry.text: entry.rows for entry in column.usual or [] if entry.trait == trait}
+
     if column.filled < MIN_VALUES:
         return
+    enough = required * column.filled
+    is_numeric = column.numeric >= enough
     if column.filled >= required * column.all_rows:
-        yield "completeness", f"{cleaned} IS NOT NULL"
-    if column.numeric >= enough:
-        low, high = min(column.limits[0], 0), max(column.limits[1], 0)
-        yield "range", f"nvl({_number_sql(column.column_name)} BETWEEN {low:.0f} AND {high:.0f}, true)"
+        yield rule("completeness", "IS NOT NULL")
+    if is_numeric:
+        low, high = column.limits
+        yield rule("range", f"BETWEEN {min(low, 0):.0f} AND {max(high, 0):.0f}")
     elif column.filled - column.repeated >= enough:
-        yield "uniqueness", cleaned
+        yield rule("uniqueness")
 
-    values, shapes = (
-        {entry.text: entry.rows for entry in column.usual or [] if entry.trait == trait} for trait in ("value", "shape")
-    )
-    is_code_list = len(values) <= min(MAX_LISTED_VALUES, column.filled / MIN_REPEATS) and column.numeric < enough
+    values, shapes = usual("value"), usual("shape")
+    is_code_list = not is_numeric and len(values) <= min(MAX_LISTED_VALUES, column.filled / MIN_REPEATS)
     if is_code_list and sum(values.values()) >= enough:
-        yield "value_set", f"nvl({cleaned} IN ({', '.join(map(sql_text, sorted(values)))}), true)"
+        yield rule("value_set", f"IN ({', '.join(map(sql_text, sorted(values)))})")
     elif len(shapes) <= MAX_SHAPES and sum(shapes.values()) >= enough:
         patterns = [re.escape(shape).replace("A", r"\p{L}+").replace("9", r"\d+") for shape in sorted(shapes)]
-        any_shape = rf"\A({'|'.join(patterns)})\z"
-        yield "format", f"nvl({cleaned} RLIKE {sql_text(any_shape)}, true)"
+        yield rule("format", "RLIKE " + sql_text(rf"\A({'|'.join(patterns)})\z"))
+
+
+def _measure(counts: DataFrame, proposals: Sequence[Proposal]) -> DataFrame:
+    """For each column and rule type, the rows of either period and the share that breaks the proposed rule."""
+    by_type = defaultdict(list)
+    for proposal in proposals:
+        by_type[proposal.rule_type].append(proposal)
+
+    def failure_share(rule_type: str, period: str) -> Column:
+        cases = [
+            f"WHEN {sql_text(f'{rule.table_name}.{rule.column_name}')} THEN NOT ({rule.keeps(period)})"
+            for rule in by_type[rule_type]
+        ]
+        breaks = F.expr(f"CASE full_name {' '.join(cases)} END") if cases else F.lit(False)
+        return F.try_divide(_rows_where(breaks, period), F.sum(period))
+
+    outcomes = [
+        F.struct(
+            F.lit(rule_type).alias("rule_type"),
+            F.sum("past").alias("past_rows"),
+            failure_share(rule_type, "past").alias("past_failure_share"),
+            F.sum("recent").alias("recent_rows"),
+            failure_share(rule_type, "recent").alias("recent_failure_share"),
+        )
+        for rule_type in RULE_TYPES
+    ]
+    labelled = counts.withColumn("full_name", F.concat_ws(".", *_COLUMN))
+    columns = aggregate(labelled, _COLUMN, outcomes=F.array(*outcomes))
+    return columns.select(*_COLUMN, F.inline("outcomes"))

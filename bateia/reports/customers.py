@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from bateia.functions.numbers import money_sum, share, zero_if_null
 from bateia.functions.text import clean_str
 from bateia.layers.model import Source, open_model
+from bateia.layers.refined import CLIENT_ATTRIBUTES, clean_clients
+from bateia.operators.asof import attach_as_of
 from bateia.operators.components import connected_components
+from bateia.operators.dedupe import dedupe
 from bateia.operators.joins import attach_lookup
 from bateia.operators.near_duplicates import one_edit_links
 from bateia.operators.shape import aggregate, named, project
+from bateia.sources.schemas import LOADED_AT
 from bateia.storage.scratch import materialize
 
 
@@ -56,15 +60,38 @@ def revenue_by_client_segment(spark: SparkSession, source: Source) -> DataFrame:
         order_count=F.sum("order_count"),
         net_revenue=money_sum("net_revenue"),
     )
-    return groups.withColumn("state_share", share("net_revenue", F.sum("net_revenue").over(Window.partitionBy("state"))))
+    state_revenue = F.sum("net_revenue").over(Window.partitionBy("state"))
+    return groups.withColumn("state_share", share("net_revenue", state_revenue))
+
+
+def revenue_by_segment_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders and revenue by the segment that the CRM gave the buyer on the order date, and by today's segment.
+
+    Reports by today's segment move a customer's whole past with each change. Rows whose two segments
+    differ show how much. A segment is null while the CRM does not know the customer.
+    """
+    model = open_model(spark, source)
+    segment, day = clean_str("segment", model.rules.missing_label), ["customer_id", "order_date"]
+    entries = clean_clients(model.raw("crm_customers"), model.rules).withColumn("order_date", F.to_date(LOADED_AT))
+    changes = dedupe(entries, day, [LOADED_AT, *CLIENT_ATTRIBUTES]).withColumn("segment_at_order", segment)
+    purchases = aggregate(
+        model.order_totals.dropna(subset=day), day, order_count=F.count("*"), net_revenue=money_sum("net_revenue")
+    )
+    dated = attach_as_of(materialize(purchases), changes, "customer_id", "order_date", "segment_at_order")
+    today = project(model.refined_dim_clients, "customer_id", current_segment=segment)
+    return aggregate(
+        attach_lookup(dated, today, "customer_id"),
+        ["segment_at_order", "current_segment"],
+        customer_count=F.count_distinct("customer_id"),
+        order_count=F.sum("order_count"),
+        net_revenue=money_sum("net_revenue"),
+    )
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow customers by the month of their first order: how many buy in each later month, and for how much."""
     model = open_model(spark, source)
-    purchases = model.orders.where(
-        (F.col("is_cancelled") == 0) & F.col("customer_id").isNotNull() & model.in_calendar("order_date")
-    )
+    purchases = model.orders.where(model.is_purchase()).dropna(subset="customer_id")
     active_months = aggregate(
         purchases, ["customer_id", *named(month=F.trunc("order_date", "month"))], net_revenue=money_sum("net_revenue")
     ).withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))

@@ -7,7 +7,7 @@ from bateia.functions.numbers import TOTAL, money_sum, share
 from bateia.functions.times import hours_between
 from bateia.layers.model import Source, open_model
 from bateia.operators.calendar import carry_forward
-from bateia.operators.shape import aggregate, named, project
+from bateia.operators.shape import aggregate, named
 from bateia.storage.scratch import materialize
 
 
@@ -27,7 +27,9 @@ def carrier_sla_report(spark: SparkSession, source: Source) -> DataFrame:
     )
     histogram = aggregate(dispatched, [*group, "days"], orders=F.count("*"), freight=F.sum("shipping_cost"))
     measured, whole = F.when(days.isNotNull(), orders).otherwise(0), Window.partitionBy(*group)
-    cumulated = project(histogram, "*", reached=F.sum(measured).over(whole.orderBy(days)), of=F.sum(measured).over(whole))
+    cumulated = histogram.withColumns(
+        {"reached": F.sum(measured).over(whole.orderBy(days)), "of": F.sum(measured).over(whole)}
+    )
 
     def quantile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("of") * percent, days))
@@ -65,8 +67,13 @@ def deliveries_in_transit_daily(spark: SparkSession, source: Source) -> DataFram
         return F.struct(*named(day=first_shown, orders=orders, overdue=overdue))
 
     travels, is_late = still_out_on(sent), still_out_on(overdue_from)
-    steps = F.array(step(sent, travels, F.lit(0)), step(overdue_from, F.lit(0), is_late), step(arrived, -travels, -is_late))
-    journeys = model.orders.where(sent.isNotNull()).select("carrier_name", "net_revenue", sent.alias("sent"), F.inline(steps))
+    steps = F.array(
+        step(sent, orders=travels, overdue=F.lit(0)),
+        step(overdue_from, orders=F.lit(0), overdue=is_late),
+        step(arrived, orders=-travels, overdue=-is_late),
+    )
+    dispatched = model.orders.where(sent.isNotNull())
+    journeys = dispatched.select("carrier_name", "net_revenue", sent.alias("sent"), F.inline(steps))
     changes = materialize(
         aggregate(
             journeys,

@@ -22,7 +22,7 @@ def top_products_by_category(spark: SparkSession, source: Source, top: int = 10)
     """The `top` products by net revenue in each category and quarter, cancelled items left out."""
     model = open_model(spark, source)
     totals = aggregate(
-        model.sales.where((F.col("is_cancelled") == 0) & F.col("product_id").isNotNull() & model.in_calendar("order_date")),
+        model.sales.where(model.is_purchase()).dropna(subset="product_id"),
         ["product_id", *order_period(model, "year", "quarter")],
         quantity=zero_if_null(F.sum("quantity")),
         net_revenue=money_sum("net_revenue"),
@@ -49,9 +49,13 @@ def product_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80
     above = (F.col("through") - revenue) * 100
     return project(
         ranked.withColumn("total", total),
-        *("product_id", "net_revenue", "revenue_rank"),
+        "product_id",
+        "net_revenue",
+        "revenue_rank",
         cumulative_share=share("through", "total"),
-        abc_class=F.when(above < F.col("total") * a_percent, "A").when(above < F.col("total") * b_percent, "B").otherwise("C"),
+        abc_class=F.when(above < F.col("total") * a_percent, "A")
+        .when(above < F.col("total") * b_percent, "B")
+        .otherwise("C"),
     )
 
 
@@ -66,7 +70,8 @@ def list_price_variance(spark: SparkSession, source: Source) -> DataFrame:
         list_price="price_reference",
     )
     daily_prices = dedupe(listed.dropna(), ["product_id", "order_date"], ["last_api_update", "list_price"])
-    sales = materialize(model.refined_fact_sales.select("order_id", "order_date", "product_id", "quantity", "unit_price"))
+    columns = ("order_id", "order_date", "product_id", "quantity", "unit_price")
+    sales = materialize(model.refined_fact_sales.select(*columns))
     priced = attach_as_of(sales, daily_prices, "product_id", "order_date", "list_price")
     discount = (F.col("list_price") - F.col("unit_price")) * F.col("quantity")
     return priced.withColumn("discount_value", discount.cast(WIDE_TOTAL))
@@ -85,7 +90,9 @@ def product_attributes_flatten(spark: SparkSession, source: Source) -> DataFrame
     listed = opened.withColumn("elements", F.try_variant_get("member", "$", "array<variant>"))
     return project(
         listed.select("*", F.posexplode(F.coalesce("elements", F.array("member"))).alias("index", "element")),
-        *("product_code", "last_api_update", "attribute_name"),
+        "product_code",
+        "last_api_update",
+        "attribute_name",
         element_position=F.when(F.col("elements").isNotNull(), F.col("index") + 1),
         attribute_value=F.col("element").cast("string"),
     )

@@ -4,8 +4,6 @@ These reports show what the reporting view shows, but sum first and look attribu
 so that the dimension joins move totals and not items.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ from bateia.operators.calendar import carry_forward, date_parts
 from bateia.operators.joins import attach_lookup
 from bateia.operators.shape import aggregate, named, project
 
+CUBE_DIMENSIONS = ("year", "channel_name", "region_name", "category")
+
 
 def order_period(model: SalesModel, *parts: str) -> list[Column]:
     """Calendar attributes of `order_date`, such as year and quarter; null outside the calendar."""
@@ -46,55 +46,55 @@ def revenue_by_region_quarter(spark: SparkSession, source: Source) -> DataFrame:
 def sales_kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The dashboard's KPIs for every combination of year, channel, region and category, with all subtotals.
 
-    `total_level` adds 8, 4, 2 and 1 for the dimensions that a row totals over. An order has one
-    year, channel and region, so its count adds up over those; only over categories it does not.
-    Orders are therefore counted once per category and once overall, not sixteen times.
+    `total_level` adds 8, 4, 2 and 1 for the dimensions that a row totals over. The subtotals are
+    taken over the finest cells and not over the items, so no item or order is multiplied by sixteen.
     """
-    model = open_model(spark, source)
-    unit_value = F.col("ticket_avg_item")
-    items = attach_lookup(model.items, model.products, "product_id")
-    by_category = aggregate(
-        items.withColumn("ticket_avg_item", safe_ratio("total_item_value", "quantity")),
-        ["order_id", "category"],
-        item_count=F.count("*"),
-        quantity=F.sum("quantity"),
-        net_revenue=F.sum("net_revenue"),
-        cancelled=F.sum("is_cancelled"),
-        ticket_total=F.sum(unit_value),
-        ticket_items=F.count(unit_value),
-    )
-    sums = {name: F.sum(name) for name in by_category.columns[2:]}
-    by_order = by_category.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(
-        *named(all_categories=F.grouping("category"), **sums)
-    )
-    order_facts = project(
-        model.order_context,
-        *("order_id", "seller_id", *order_period(model, "year")),
-        is_delayed=flag_above(lead_time_days("dispatched_at", "delivered_at"), model.rules.sla_days),
-    )
-    dimensions, category = ["year", "channel_name", "region_name"], ["category", "all_categories"]
-    cells = aggregate(
-        attach_lookup(attach_lookup(by_order, order_facts, "order_id"), model.sellers, "seller_id"),
-        [*dimensions, *category],
-        order_count=F.count("order_id"),
-        delayed=F.sum(zero_if_null("is_delayed") * F.col("item_count")),
-        **sums,
-    )
-    subsets = [[*kept, *category] for size in range(4) for kept in combinations(dimensions, size)]
-    totalled_over = [F.grouping(name) * weight for name, weight in zip(dimensions, (8, 4, 2))]
+    items = F.sum("item_count")
+    cube = _kpi_cells(open_model(spark, source)).cube(*CUBE_DIMENSIONS)
     measures = {
-        "item_count": F.sum("item_count"),
-        "order_count": F.sum("order_count"),
+        "item_count": items,
+        "order_count": F.when(F.grouping("category") == 1, F.sum("orders_once")).otherwise(F.sum("orders")),
         "quantity": zero_if_null(F.sum("quantity")),
         "net_revenue": money_sum("net_revenue"),
-        "cancel_rate": share(F.sum("cancelled"), F.sum("item_count")),
-        "delay_rate": share(F.sum("delayed"), F.sum("item_count")),
+        "cancel_rate": share(F.sum("cancelled"), items),
+        "delay_rate": share(F.sum("delayed"), items),
         "avg_ticket": F.try_divide(money_sum("ticket_total"), F.sum("ticket_items")).cast(AMOUNT),
     }
-    cube = cells.groupingSets(subsets, *dimensions, *category).agg(
-        *named(total_level=sum(totalled_over, F.col("all_categories")).cast("int"), **measures)
+    totals = cube.agg(*named(total_level=F.grouping_id().cast("int"), **measures))
+    return totals.select("total_level", *CUBE_DIMENSIONS, *measures)
+
+
+def _kpi_cells(model: SalesModel) -> DataFrame:
+    """Measures that can be added up, per year, channel, region and category.
+
+    An order has one year, channel and region, but may have several categories. `orders` counts it in
+    each of them, and `orders_once` only in the first, for totals over all categories.
+    """
+    ticket = safe_ratio("total_item_value", "quantity")
+    sums = {
+        "item_count": F.count("*"),
+        "quantity": F.sum("quantity"),
+        "net_revenue": F.sum("net_revenue"),
+        "cancelled": F.sum("is_cancelled"),
+        "ticket_total": F.sum(ticket),
+        "ticket_items": F.count(ticket),
+    }
+    # From here on even the largest order has just one row per category, and all steps share one shuffle.
+    order_parts = (
+        aggregate(attach_lookup(model.items, model.products, "product_id"), ["order_id", "category"], **sums)
+        .withColumn("part", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
+        .join(model.headers, "order_id", "left")
+        .join(model.deliveries, "order_id", "left")
+    )
+    is_delayed = flag_above(lead_time_days("dispatched_at", "delivered_at"), model.rules.sla_days)
+    return aggregate(
+        attach_lookup(order_parts, model.sellers, "seller_id").select("*", *order_period(model, "year")),
+        CUBE_DIMENSIONS,
+        orders=F.count("order_id"),
+        orders_once=F.count_if(F.col("order_id").isNotNull() & (F.col("part") == 1)),
+        delayed=F.sum(is_delayed * F.col("item_count")),
+        **{name: F.sum(name) for name in sums},
     )
-    return cube.select("total_level", *dimensions, "category", *measures)
 
 
 def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:

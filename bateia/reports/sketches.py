@@ -23,9 +23,7 @@ def approx_active_customers(spark: SparkSession, source: Source, warehouse: Ware
     sketches, and need no second look at the sales.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    purchases = model.sales.where(
-        (F.col("is_cancelled") == 0) & F.col("customer_id").isNotNull() & model.in_calendar("order_date")
-    )
+    purchases = model.sales.where(model.is_purchase()).dropna(subset="customer_id")
     months = aggregate(
         attach_lookup(purchases, model.sellers, "seller_id"),
         ["channel_name", *named(month=F.trunc("order_date", "month"))],
@@ -65,6 +63,10 @@ def approx_dominant_keys(spark: SparkSession, source: Source, min_share: float =
         top=F.call_function("approx_top_k_estimate", merged, F.lit(min(int(2 / min_share), TRACKED_KEYS))),
     )
     estimates = project(
-        leaders.select("*", F.inline("top")), "key_column", key_value="item", approx_rows="count", total_rows="total_rows"
+        leaders.select("*", F.inline("top")),
+        "key_column",
+        key_value="item",
+        approx_rows="count",
+        total_rows="total_rows",
     )
     return estimates.where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= F.col("total_rows") * min_share))

@@ -11,7 +11,8 @@ SELECT
 FROM refined_dim_clients
 LEFT JOIN order_summary USING (customer_id)
 LEFT JOIN (
-    SELECT customer_id, count(DISTINCT ticket_id) AS tickets, count(DISTINCT ticket_id) FILTER (is_critical = 1) AS critical
+    SELECT customer_id, count(DISTINCT ticket_id) AS tickets,
+        count(DISTINCT ticket_id) FILTER (is_critical = 1) AS critical
     FROM gold_fct_customer_experience
     GROUP BY customer_id
 ) USING (customer_id)

@@ -8,7 +8,8 @@ WITH days AS (
         SELECT category, unnest((SELECT list(date_key) FROM gold_dim_calendar)) AS date_key
         FROM (SELECT DISTINCT category FROM analytics_master_view WHERE year IS NOT NULL)
     ) AS grid
-    LEFT JOIN analytics_master_view AS sale ON sale.category IS NOT DISTINCT FROM grid.category AND order_date = date_key
+    LEFT JOIN analytics_master_view AS sale
+        ON sale.category IS NOT DISTINCT FROM grid.category AND order_date = date_key
     GROUP BY ALL
 )
 SELECT

@@ -1,13 +1,15 @@
-"""Support tickets crossed with sales. Tickets are reduced per order first, so they never multiply one."""
+"""Reports on support tickets. Where they meet sales, tickets are reduced per order first, and never multiply one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.numbers import money_sum, share
+from bateia.functions.text import clean_str
 from bateia.layers.gold import total_by_order
 from bateia.layers.model import Source, open_model
 from bateia.operators.joins import attach_lookup
 from bateia.operators.shape import aggregate, union_all
+from bateia.sources.schemas import LOADED_AT
 
 
 def ticket_revenue_at_risk(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,3 +44,32 @@ def delay_ticket_impact(spark: SparkSession, source: Source) -> DataFrame:
         orders_with_critical=F.count_if(F.col("has_critical") == 1),
         ticket_rate=share(F.count("has_critical"), F.count("*")),
     )
+
+
+def ticket_resolution_times(spark: SparkSession, source: Source) -> DataFrame:
+    """Open tickets, and the days that the others took to close, by each ticket's latest kind and severity.
+
+    The support system sends no closing time, so a ticket counts as closed on the day on which its
+    closed state was first loaded. One that was loaded before its creation date is not measured.
+    """
+    model = open_model(spark, source)
+    kind = {name: clean_str(name, model.rules.missing_label) for name in ("occurrence_type", "severity")}
+    is_closed = F.col("ticket_status") == model.rules.closed_ticket_status
+    tickets = aggregate(
+        model.refined_fact_occurrences.dropna(subset="ticket_id").withColumns(kind),
+        ["ticket_id"],
+        latest=F.max(F.struct(LOADED_AT, *kind)),
+        opened_at=F.min("created_at"),
+        closed_at=F.min(F.when(is_closed, F.col(LOADED_AT))),
+    )
+    elapsed, is_open = F.datediff("closed_at", "opened_at"), F.isnull("closed_at")
+    days = F.when(elapsed >= 0, elapsed)
+    return aggregate(
+        tickets.select("latest.*", "opened_at", "closed_at"),
+        list(kind),
+        ticket_count=F.count("*"),
+        open_tickets=F.count_if(is_open),
+        oldest_open_since=F.min(F.when(is_open, F.col("opened_at"))),
+        avg_days_to_close=F.avg(days),
+        max_days_to_close=F.max(days),
+    )

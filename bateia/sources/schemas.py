@@ -5,6 +5,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 LOADED_AT = "_ingestion_timestamp"
 SOURCE_FILE = "_source_file"
 
+# Readers that can reject a line put its text in this column, which is null for a sound record.
+REJECTED_LINE = "_rejected_line"
+
 
 def _record(*fields: str | tuple[str, StructType]) -> StructType:
     """A struct of text fields and nested records."""

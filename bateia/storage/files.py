@@ -34,6 +34,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file and not a folder."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = locate(spark, folder)

@@ -6,13 +6,14 @@ time to time. A batch and the progress it stands for are published in the same v
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from bateia.functions.columns import sql_names, sql_text
-from bateia.operators.joins import lookup_condition
+from bateia.operators.joins import drop_orphans, lookup_condition
 from bateia.storage import files
-from bateia.storage.tables import Namespace, Progress, Version, Versioned, schema_of
+from bateia.storage.publishing import Namespace, Progress, PublishedTable, Version
 
 CHANGE = "_change"
 
@@ -20,7 +21,16 @@ CHANGE = "_change"
 _REWRITE_BASE_AT = 0.25
 
 
-class IncrementalTable(Versioned):
+@dataclass(frozen=True, kw_only=True)
+class ChangeList(Version):
+    """The partitions that make up a table, oldest first, and how later rows supersede earlier ones."""
+
+    keys: list[str]
+    precedence: list[str]
+    changes: list[int]
+
+
+class IncrementalTable(PublishedTable[ChangeList]):
     """A table that grows by batches.
 
     Without `keys` a batch is appended. With them, a batch's rows for a key replace all stored rows
@@ -29,6 +39,9 @@ class IncrementalTable(Versioned):
     Files are sorted by `cluster_by`, so that filters on those columns skip most of the data.
     """
 
+    kind = "grown by batches"
+    _version_type = ChangeList
+
     def __init__(
         self,
         namespace: Namespace,
@@ -39,32 +52,42 @@ class IncrementalTable(Versioned):
         max_changes: int = 16,
     ):
         super().__init__(namespace, name)
-        self._settings = {"keys": list(keys), "precedence": list(precedence), "cluster_by": list(cluster_by)}
+        self._keys = list(keys)
+        self._precedence = list(precedence)
+        self._cluster_by = list(cluster_by)
         self._max_changes = max_changes
         self._data = f"{self.folder}/data"
 
     def read(self) -> DataFrame:
-        version = self._published()
-        return self._resolve(version, version["changes"])
+        return self._resolve(self._published())
+
+    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
+        """New rows together with the same columns of the stored rows of their keys, ready to be merged."""
+        if not self.exists():
+            return rows
+        return rows.unionByName(drop_orphans(self.read().select(*rows.columns), rows, self._keys))
 
-    def apply(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Publish one batch together with the `progress` it makes. Its columns must be the stored ones."""
+    def apply(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Publish one batch together with the `progress` it makes, and return the batch as stored.
+
+        Its columns must be those of the first batch.
+        """
         previous = self.version()
-        version = previous or {
-            "format": self.namespace.file_format,
-            "schema": rows.schema.jsonValue(),
-            **self._settings,
-            "changes": [],
-            "progress": {},
-        }
-        changes = [*version["changes"], self._write(self._conform(rows, version), version)]
-        if len(changes) > self._max_changes:
-            changes = self._fold(version, changes)
-        version = {**version, "changes": changes, "progress": {**version["progress"], **(progress or {})}}
-        self._switch_to(version, previous)
+        version = previous or ChangeList(
+            file_format=self.namespace.file_format,
+            columns=rows.schema.jsonValue(),
+            keys=self._keys,
+            precedence=self._precedence,
+            changes=[],
+        )
+        change = self._write(self._conform(rows, version), version)
+        reached = {**version.progress, **(progress or {})}
+        version = replace(version, changes=[*version.changes, change], progress=reached)
+        self._switch_to(self._fold(version) if len(version.changes) > self._max_changes else version, previous)
+        return self._reader(version).load(self._path(change))
 
     def unused_folders(self) -> list[str]:
-        in_use = self._published()["changes"]
+        in_use = self._published().changes
         return [self._path(change) for change in self._written_changes() if change not in in_use]
 
     def _path(self, change: int) -> str:
@@ -74,50 +97,50 @@ class IncrementalTable(Versioned):
         names = files.list_names(self.spark, self._data)
         return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{CHANGE}="))
 
-    def _write(self, rows: DataFrame, version: Version) -> int:
+    def _write(self, rows: DataFrame, version: ChangeList) -> int:
         change = max(self._written_changes(), default=0) + 1
-        if version["cluster_by"]:
-            rows = rows.sortWithinPartitions(*version["cluster_by"])
-        rows.write.save(self._path(change), version["format"])
+        if self._cluster_by:
+            rows = rows.sortWithinPartitions(*self._cluster_by)
+        rows.write.save(self._path(change), version.file_format)
         return change
 
-    def _fold(self, version: Version, changes: list[int]) -> list[int]:
+    def _fold(self, version: ChangeList) -> ChangeList:
         """Merge the changes into one, and into the base too once they are a good part of the table."""
-        base, *later = [files.size_of(self.spark, self._path(change)) for change in changes]
-        kept = changes[:1] if sum(later) < _REWRITE_BASE_AT * base else []
-        rows = self._resolve(version, changes[len(kept) :]).hint("rebalance", *version["cluster_by"])
-        return [*kept, self._write(rows, version)]
-
-    def _resolve(self, version: Version, changes: list[int]) -> DataFrame:
-        stored = self._reader(version).option("basePath", self._data).load([self._path(n) for n in changes])
-        return self.spark.sql(_current_rows_query("{stored}", version, changes), stored=stored)
-
-    def _register(self, version: Version) -> None:
-        table, changes = self.namespace.qualify(f"{self.name}_changes"), version["changes"]
+        base, *later = [files.size_of(self.spark, self._path(change)) for change in version.changes]
+        kept = version.changes[:1] if sum(later) < _REWRITE_BASE_AT * base else []
+        rows = self._resolve(replace(version, changes=version.changes[len(kept) :]))
+        return replace(version, changes=[*kept, self._write(rows.hint("rebalance", *self._cluster_by), version)])
+
+    def _resolve(self, version: ChangeList) -> DataFrame:
+        paths = [self._path(change) for change in version.changes]
+        stored = self._reader(version).option("basePath", self._data).load(paths)
+        return self.spark.sql(_current_rows_query("{stored}", version), stored=stored)
+
+    def _register(self, version: ChangeList) -> None:
+        table = self.namespace.qualify(f"{self.name}_changes")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema_of(version).toDDL()}, {CHANGE} INT) "
-            f"USING {version['format']} PARTITIONED BY ({CHANGE}) LOCATION {sql_text(self._data)}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({version.schema.toDDL()}, {CHANGE} INT) "
+            f"USING {version.file_format} PARTITIONED BY ({CHANGE}) LOCATION {sql_text(self._data)}"
         )
-        partitions = " ".join(f"PARTITION ({CHANGE} = {change})" for change in changes)
+        partitions = " ".join(f"PARTITION ({CHANGE} = {change})" for change in version.changes)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        live = f"(SELECT * FROM {table} WHERE {CHANGE} IN ({', '.join(map(str, changes))}))"
-        self.namespace.create_view(self.name, _current_rows_query(live, version, changes))
+        live = f"(SELECT * FROM {table} WHERE {CHANGE} IN ({', '.join(map(str, version.changes))}))"
+        self.namespace.create_view(self.name, _current_rows_query(live, version))
 
 
-def _current_rows_query(stored: str, version: Version, changes: list[int]) -> str:
+def _current_rows_query(stored: str, version: ChangeList) -> str:
     """SQL for the rows of `stored` that no other batch supersedes. Only changed keys are grouped."""
-    keys, precedence = version["keys"], version["precedence"]
-    rows = f"SELECT {sql_names(schema_of(version).names, 'kept')} FROM {stored} AS kept"
-    if not keys or len(changes) == 1:
+    rows = f"SELECT {sql_names(version.schema.names, 'kept')} FROM {stored} AS kept"
+    if not version.keys or len(version.changes) == 1:
         return rows
-    contenders, winner = f"{stored} WHERE {CHANGE} > {changes[0]}", f"max({CHANGE})"
-    if precedence:
-        contenders = f"""{stored} AS rival
-            LEFT SEMI JOIN (SELECT {sql_names(keys)} FROM {contenders}) AS changed
-            USING ({sql_names(keys)})"""
-        winner = f"max_by({CHANGE}, struct({sql_names(precedence)}, {CHANGE}))"
+    keys = sql_names(version.keys)
+    contenders = f"{stored} WHERE {CHANGE} > {version.changes[0]}"
+    winner = f"max({CHANGE})"
+    if version.precedence:
+        contenders = f"{stored} AS rival LEFT SEMI JOIN (SELECT {keys} FROM {contenders}) AS changed USING ({keys})"
+        winner = f"max_by({CHANGE}, struct({sql_names(version.precedence)}, {CHANGE}))"
     return f"""{rows}
         LEFT JOIN (
-            SELECT {sql_names(keys)}, {winner} AS {CHANGE} FROM {contenders} GROUP BY {sql_names(keys)}
-        ) AS winner ON {lookup_condition("kept", "winner", keys)}
+            SELECT {keys}, {winner} AS {CHANGE} FROM {contenders} GROUP BY {keys}
+        ) AS winner ON {lookup_condition("kept", "winner", version.keys)}
         WHERE winner.{CHANGE} IS NULL OR winner.{CHANGE} = kept.{CHANGE}"""

@@ -1,153 +1,42 @@
-"""Catalog tables that are written beside their last version and then switched to.
-
-Overwriting a Parquet table in place leaves it empty while the job runs, and for good if the job
-fails. Here rows go to a new folder first. The catalog is then pointed at that folder, and a small
-version record names it. The records let a later process find the tables even without a metastore.
-"""
+"""Catalog tables that are replaced whole or by partition. Rows can be checked before readers see them."""
 
+import dataclasses
 import json
-from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bateia.functions.columns import sql_name, sql_text
 from bateia.storage import files
+from bateia.storage.publishing import Progress, PublishedTable, Version
 
-Version = dict[str, Any]
-Progress = Mapping[str, Any]
-
-
-class SchemaChangeError(ValueError):
-    """A write was refused because its columns differ from the stored table's."""
 
+@dataclass(frozen=True, kw_only=True)
+class Snapshot(Version):
+    """The folder that holds a table's rows, and by value the folders of partitions replaced since."""
 
-class MissingTableError(LookupError):
-    """A table was read before anything was published under its name."""
-
-
-@dataclass(frozen=True)
-class Namespace:
-    """A catalog schema, optionally as `catalog.schema`, and the folder that holds its tables."""
-
-    spark: SparkSession
-    schema: str
-    folder: str
-    file_format: str = "parquet"
-
-    def qualify(self, *names: str) -> str:
-        """The full SQL name of the schema, or of an object in it."""
-        return ".".join(sql_name(part) for part in (*self.schema.split("."), *names))
-
-    def create(self) -> None:
-        """Create the schema and its folder unless they exist."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualify()} LOCATION {sql_text(self.folder)}")
-
-    def create_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a named view and return its rows."""
-        self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
-        return self.spark.table(self.qualify(name))
-
-
-class Versioned(ABC):
-    """What all stored tables share: a folder with numbered version records. One writer at a time."""
-
-    def __init__(self, namespace: Namespace, name: str):
-        self.namespace = namespace
-        self.spark = namespace.spark
-        self.name = name
-        self.folder = f"{namespace.folder}/{name}"
-
-    def version(self) -> Version | None:
-        """The record of the last published version; None if there is none."""
-        records = self._records()
-        if not records:
-            return None
-        return json.loads(files.read_text(self.spark, f"{self.folder}/_versions/{records[-1]}"))
-
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return bool(self._records())
-
-    def progress(self) -> Progress:
-        """How far each input had been applied when the current version was published."""
-        return (self.version() or {}).get("progress", {})
-
-    def register(self) -> None:
-        """Make the published version known to this session's catalog."""
-        self.namespace.create()
-        self._register(self._published())
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The published rows. The frame stays on this version when later ones are published."""
-
-    @abstractmethod
-    def unused_folders(self) -> list[str]:
-        """Folders of older or unfinished versions. Removing them is left to housekeeping."""
-
-    @abstractmethod
-    def _register(self, version: Version) -> None:
-        """Let the catalog show that version."""
-
-    def _records(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.folder}/_versions")
-        return [name for name in names if name.endswith(".json")]
-
-    def _published(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise MissingTableError(f"{self.name} has not been built in {self.namespace.folder}")
-        return version
-
-    def _switch_to(self, version: Version, previous: Version | None) -> None:
-        """Publish `version` as the successor of `previous`; fails if another job got there first.
-
-        The record comes last. A job that stops before it does this step again when it is resumed.
-        """
-        if self.version() != previous:
-            raise FileExistsError(f"{self.name} was written by another job in the meantime")
-        self.namespace.create()
-        self._register(version)
-        number = previous["number"] + 1 if previous else 1
-        record = json.dumps({**version, "number": number})
-        files.write_new_text(self.spark, f"{self.folder}/_versions/{number:010d}.json", record)
-
-    def _reader(self, version: Version) -> DataFrameReader:
-        return self.spark.read.format(version["format"]).schema(schema_of(version))
-
-    def _conform(self, rows: DataFrame, version: Version) -> DataFrame:
-        """The rows in the stored column order, provided that names and types are the stored ones."""
-        stored = {field.name: field.dataType.simpleString() for field in schema_of(version)}
-        differing = sorted({name for name, _ in set(stored.items()) ^ set(rows.dtypes)})
-        if differing:
-            raise SchemaChangeError(f"{self.name} would change in {', '.join(differing)}")
-        return rows.select(*map(sql_name, stored))
-
-
-def schema_of(version: Version) -> StructType:
-    """The columns of a stored version."""
-    return StructType.fromJson(version["schema"]).toNullable()
+    data: str
+    partition_by: str | None = None
+    replaced_partitions: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible, so that they can be checked first."""
+    """Rows that are written but not yet visible."""
 
     rows: DataFrame
-    version: Version
-    previous: Version | None
+    version: Snapshot
+    previous: Snapshot | None
 
 
-class Table(Versioned):
+class Table(PublishedTable[Snapshot]):
     """A table that is replaced whole or by partition, or appended to."""
 
+    kind = "replaced whole"
+    _version_type = Snapshot
+
     def read(self) -> DataFrame:
         return self._read(self._published())
 
@@ -166,18 +55,28 @@ class Table(Versioned):
         previous = self.version()
         if previous and not evolve_schema:
             rows = self._conform(rows, previous)
-        version = {
-            "format": self.namespace.file_format,
-            "schema": rows.schema.jsonValue(),
-            "data": self._write(rows, self.namespace.file_format, partition_by),
-            "partition_by": partition_by,
-            "replaced_partitions": {},
-        }
-        return Draft(self._read(version), version, previous)
+        return self._draft(rows, self._write(rows, self.namespace.file_format, partition_by), previous, partition_by)
+
+    def stage_screened(self, rows: DataFrame, fault: str, evolve_schema: bool = False) -> tuple[Draft, DataFrame]:
+        """Stage the rows whose column `fault` is null, without that column, and return the others beside them.
+
+        One write sorts the rows into two folders, so they are computed once and not once per outcome.
+        """
+        previous = self.version()
+        sound = rows.drop(fault)
+        if previous and not evolve_schema:
+            sound = self._conform(sound, previous)
+        outcome = F.when(F.col(fault).isNull(), "sound").otherwise("faulty")
+        data = self._write(rows.withColumn("screening", outcome), self.namespace.file_format, "screening")
+        sound_data, faulty_data = f"{data}/screening=sound", f"{data}/screening=faulty"
+        for part in (sound_data, faulty_data):
+            files.make_folder(self.spark, self._path(part))
+        faulty = self.spark.read.load(self._path(faulty_data), self.namespace.file_format, rows.schema)
+        return self._draft(sound, sound_data, previous), faulty
 
     def publish(self, draft: Draft, progress: Progress | None = None) -> DataFrame:
         """Switch readers to a staged version and return its rows."""
-        self._switch_to({**draft.version, "progress": dict(progress or {})}, draft.previous)
+        self._switch_to(dataclasses.replace(draft.version, progress=dict(progress or {})), draft.previous)
         return draft.rows
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -185,26 +84,27 @@ class Table(Versioned):
         version = self.version()
         if version is None:
             return self.replace(rows)
-        if version["partition_by"]:
+        if version.partition_by:
             raise ValueError(f"{self.name} is partitioned: use replace_partition")
-        self._conform(rows, version).write.save(self._path(version["data"]), version["format"], "append")
+        self._conform(rows, version).write.save(self._path(version.data), version.file_format, "append")
         self.register()
         return self._read(version)
 
     def replace_partition(self, value: object, rows: DataFrame) -> DataFrame:
         """Replace one partition by those of `rows` that belong in it, even if there are none."""
         previous = self._published()
-        column = previous["partition_by"]
+        column = previous.partition_by
         if column is None:
             raise ValueError(f"{self.name} is not partitioned")
         inside = self._conform(rows, previous).where(F.col(column) == value).drop(column)
-        replaced = {**previous["replaced_partitions"], str(value): self._write(inside, previous["format"])}
-        version = {**previous, "replaced_partitions": replaced}
-        return self.publish(Draft(self._read(version), version, previous), previous["progress"])
+        replaced = {**previous.replaced_partitions, str(value): self._write(inside, previous.file_format)}
+        version = dataclasses.replace(previous, replaced_partitions=replaced)
+        self._switch_to(version, previous)
+        return self._read(version)
 
     def unused_folders(self) -> list[str]:
         version = self._published()
-        in_use = {version["data"], *version["replaced_partitions"].values()}
+        in_use = {version.data.partition("/")[0], *version.replaced_partitions.values()}
         names = files.list_names(self.spark, f"{self.folder}/data")
         return [self._path(name) for name in names if name not in in_use]
 
@@ -216,18 +116,27 @@ class Table(Versioned):
         rows.write.save(self._path(data), file_format, partitionBy=partition_by)
         return data
 
-    def _read(self, version: Version) -> DataFrame:
-        rows = self._reader(version).load(self._path(version["data"]))
-        column, schema = version["partition_by"], schema_of(version)
+    def _draft(self, rows: DataFrame, data: str, previous: Snapshot | None, partition_by: str | None = None) -> Draft:
+        version = Snapshot(
+            file_format=self.namespace.file_format,
+            columns=rows.schema.jsonValue(),
+            data=data,
+            partition_by=partition_by,
+        )
+        return Draft(self._read(version), version, previous)
+
+    def _read(self, version: Snapshot) -> DataFrame:
+        rows = self._reader(version).load(self._path(version.data))
+        column = version.partition_by
         if column is None:
             return rows
-        for text, data in version["replaced_partitions"].items():
-            value = F.lit(text).cast(schema[column].dataType)
+        for text, data in version.replaced_partitions.items():
+            value = F.lit(text).cast(version.schema[column].dataType)
             replacement = self._reader(version).load(self._path(data)).withColumn(column, value)
             rows = rows.where(~F.col(column).eqNullSafe(value)).unionByName(replacement)
-        return rows.select(*map(sql_name, schema.names))
+        return rows.select(*map(sql_name, version.schema.names))
 
-    def _register(self, version: Version) -> None:
+    def _register(self, version: Snapshot) -> None:
         name = self.namespace.qualify(self.name)
         if not self.spark.catalog.tableExists(name):
             self._create_entry(name, version)
@@ -235,10 +144,10 @@ class Table(Versioned):
         entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
         if entry["type"] != "EXTERNAL":
             raise ValueError(f"{name} already exists and is not a table of this warehouse")
-        same_columns = self.spark.table(name).schema.simpleString() == schema_of(version).simpleString()
-        partitioned = version["partition_by"] or entry.get("partition_columns")
-        if same_columns and entry["provider"] == version["format"] and not partitioned:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self._path(version['data']))}")
+        same_columns = self.spark.table(name).schema.simpleString() == version.schema.simpleString()
+        partitioned = version.partition_by or entry.get("partition_columns")
+        if same_columns and entry["provider"] == version.file_format and not partitioned:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self._path(version.data))}")
             return
         # A new entry is completed under another name, so that nobody reads it with partitions missing.
         prepared = self.namespace.qualify(f"{self.name}_{uuid4().hex[:8]}")
@@ -246,13 +155,13 @@ class Table(Versioned):
         self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {name}")
 
-    def _create_entry(self, name: str, version: Version) -> None:
-        column, location = version["partition_by"], sql_text(self._path(version["data"]))
-        layout = f"USING {version['format']}" + (f" PARTITIONED BY ({sql_name(column)})" if column else "")
-        self.spark.sql(f"CREATE TABLE {name} ({schema_of(version).toDDL()}) {layout} LOCATION {location}")
+    def _create_entry(self, name: str, version: Snapshot) -> None:
+        column, location = version.partition_by, sql_text(self._path(version.data))
+        layout = f"USING {version.file_format}" + (f" PARTITIONED BY ({sql_name(column)})" if column else "")
+        self.spark.sql(f"CREATE TABLE {name} ({version.schema.toDDL()}) {layout} LOCATION {location}")
         if column:
             self.spark.catalog.recoverPartitions(name)
-        for value, data in version["replaced_partitions"].items():
+        for value, data in version.replaced_partitions.items():
             partition = f"PARTITION ({sql_name(column)} = {sql_text(value)})"
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
             self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql_text(self._path(data))}")

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bateia.storage import files
 from bateia.storage.incremental import IncrementalTable
+from bateia.storage.publishing import Namespace, PublishedTable
 from bateia.storage.scratch import scratch_path
-from bateia.storage.tables import Namespace, Table, Versioned
+from bateia.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,10 @@ class Layer(Namespace):
         """The table of that name, whether or not it has been written yet."""
         return Table(self, name)
 
-    def open(self, name: str) -> Versioned:
+    def open(self, name: str) -> PublishedTable:
         """The stored table of that name, of whichever kind it is."""
         table = self.table(name)
-        return IncrementalTable(self, name) if "changes" in (table.version() or {}) else table
+        return IncrementalTable(self, name) if table.stored_kind() == IncrementalTable.kind else table
 
     def table_names(self) -> list[str]:
         """The names of the layer's published tables."""
@@ -66,9 +67,7 @@ class Layer(Namespace):
 class Warehouse:
     """A folder on shared storage with one subfolder and one catalog schema per layer."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, names: LayerNames = LayerNames(), file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, root: str, names: LayerNames = LayerNames(), file_format: str = "parquet"):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.layers = [Layer(spark, name, f"{self.root}/{name}", file_format) for name in astuple(names)]
@@ -98,7 +97,7 @@ class Warehouse:
         """Data folders that no current version needs. They can go once no job is using them."""
         return [folder for table in self._tables() for folder in table.unused_folders()]
 
-    def _tables(self) -> list[Versioned]:
+    def _tables(self) -> list[PublishedTable]:
         return [layer.open(name) for layer in self.layers for name in layer.table_names()]
 
 

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bateia.config import DEFAULT_RULES, Rules
 from bateia.sources.extracts import stream_extract
-from bateia.storage.scratch import materialized
-from bateia.storage.tables import Progress, Versioned
+from bateia.storage.publishing import Progress, PublishedTable
 
 
 @dataclass(frozen=True)
@@ -27,8 +26,9 @@ class StreamOptions:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes at most `files_per_batch` new files at a time."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.options(**limit)
+        # By default Spark ignores a file that turns up with a date a week older than the newest one.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def extract(self, spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
         """A raw table in a folder of extracts, as a stream."""
@@ -37,7 +37,7 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its rows are already computed and can be read any number of times."""
+    """One micro-batch. Each use of its rows scans the batch's files again."""
 
     rows: DataFrame
     number: int
@@ -47,29 +47,29 @@ class Batch:
         """What a table records when it takes this batch."""
         return {"batch": self.number}
 
-    def is_new_to(self, table: Versioned) -> bool:
+    def is_new_to(self, table: PublishedTable) -> bool:
         """False if the table took this batch before the stream was stopped."""
         return table.progress().get("batch", -1) < self.number
 
 
-def run_batches(stream: DataFrame, table: Versioned, handle: Callable[[Batch], None], options: StreamOptions) -> None:
+def run_batches(
+    stream: DataFrame, table: PublishedTable, handle: Callable[[Batch], None], options: StreamOptions
+) -> None:
     """Pass each micro-batch to `handle`, going on from where the last run for `table` ended.
 
     The stream's checkpoint lies in the table's folder, so that neither outlives the other. If no
     file has ever come, `handle` gets an empty batch, so that the table exists.
     """
-    spark = stream.sparkSession
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        with materialized(spark, rows) as computed:
-            handle(Batch(computed, batch_id + 1))
-
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{table.folder}/_checkpoint")
-    query = writer.trigger(**trigger).start()
+    query = (
+        stream.writeStream.foreachBatch(lambda rows, batch_id: handle(Batch(rows, batch_id + 1)))
+        .option("checkpointLocation", f"{table.folder}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not table.exists():
-        handle(Batch(spark.createDataFrame([], stream.schema), 0))
+        handle(Batch(stream.sparkSession.createDataFrame([], stream.schema), 0))

@@ -1,6 +1,6 @@
 """Each order's current delivery, and alerts for orders without one, from the stream of carrier notices."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def stream_missing_delivery_alerts(
 
     def update(batch: Batch) -> None:
         if batch.is_new_to(orders):
-            _record_arrivals(orders, batch, timedelta(hours=allowed_hours))
+            _record_arrivals(orders, batch, allowed_hours)
         if batch.is_new_to(alerts):
             _review_alerts(alerts, orders, batch)
 
@@ -77,18 +77,15 @@ def stream_missing_delivery_alerts(
     return alerts.read().where("is_raised").drop("is_raised")
 
 
-def _record_arrivals(orders: IncrementalTable, batch: Batch, allowed: timedelta) -> None:
+def _record_arrivals(orders: IncrementalTable, batch: Batch, allowed_hours: int) -> None:
     """Keep each order's first header time and first notice time, and move the clock on."""
     (latest,) = batch.rows.agg(F.max(F.coalesce("first_seen_at", "first_notice_at"))).first()
     clock = max(orders.progress().get("clock", _BEFORE_ALL), latest.isoformat() if latest else _BEFORE_ALL)
-    arrivals = batch.rows.dropna(subset="order_id")
-    if orders.exists():
-        arrivals = arrivals.unionByName(drop_orphans(orders.read().select(*arrivals.columns), arrivals, "order_id"))
     firsts = aggregate(
-        arrivals,
+        orders.with_stored_rows(batch.rows.dropna(subset="order_id")),
         ["order_id"],
         first_seen_at=F.min("first_seen_at"),
-        deadline=F.min("first_seen_at") + F.make_dt_interval(secs=F.lit(int(allowed.total_seconds()))),
+        deadline=F.min("first_seen_at") + F.make_dt_interval(hours=F.lit(allowed_hours)),
         first_notice_at=F.min("first_notice_at"),
     )
     orders.apply(firsts.withColumn("changed_in", F.lit(batch.number)), {**batch.progress, "clock": clock})

@@ -1,31 +1,67 @@
-"""Appending landed JSON files to their raw table as they come, each exactly once."""
+"""Appending landed files to their raw table as they come, each exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from bateia.plans.ingest import rejected_table
-from bateia.sources.audit import with_ingestion_metadata
-from bateia.sources.json_lines import parse_json_lines, split_rejected
+from bateia.plans.ingest import rejected_lines, rejected_table
+from bateia.sources.audit import scanned_file, with_ingestion_metadata
+from bateia.sources.feeds import LANDED_FEEDS, Feed, Feeds, JsonLinesFeed
+from bateia.sources.json_lines import parse_json_lines
 from bateia.sources.lines import read_lines
-from bateia.sources.schemas import FEED_SCHEMAS
+from bateia.sources.schemas import REJECTED_LINE
 from bateia.storage import files
 from bateia.storage.incremental import IncrementalTable
+from bateia.storage.publishing import TableKindError
+from bateia.storage.scratch import materialized
 from bateia.storage.warehouse import Warehouse
 from bateia.streaming.batches import Batch, StreamOptions, run_batches
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
-def stream_json_feed(
-    landing: str, warehouse: Warehouse, feed: str = "deliveries", options: StreamOptions = StreamOptions()
+
+def stream_feed(
+    landing: str,
+    warehouse: Warehouse,
+    name: str,
+    options: StreamOptions = StreamOptions(),
+    feeds: Feeds = LANDED_FEEDS,
 ) -> DataFrame:
-    """Watch `<landing>/<feed>`, append new files' records to the raw table, and quarantine broken lines."""
-    folder = f"{landing}/{feed}"
-    files.make_folder(warehouse.spark, folder)
-    tables = IncrementalTable(warehouse.raw, feed), IncrementalTable(warehouse.raw, rejected_table(feed))
-
-    def append(batch: Batch) -> None:
-        for table, rows in zip(tables, split_rejected(batch.rows)):
-            if batch.is_new_to(table):
-                table.apply(with_ingestion_metadata(rows), batch.progress)
-
-    lines = read_lines(options.reader(warehouse.spark), folder)
-    run_batches(parse_json_lines(lines, FEED_SCHEMAS[feed]), tables[0], append, options)
-    return tables[0].read()
+    """Watch `<landing>/<name>`, append new files' records to the raw table, and quarantine broken lines."""
+    spark, feed = warehouse.spark, feeds[name]
+    table = IncrementalTable(warehouse.raw, name)
+    quarantine = IncrementalTable(warehouse.raw, rejected_table(name))
+    if table.stored_kind() not in (None, table.kind):
+        raise TableKindError(f"{name} is loaded whole; watching it as well would load its files twice")
+
+    def append(batch: Batch, target: IncrementalTable, rows: DataFrame) -> None:
+        if batch.is_new_to(target):
+            target.apply(rows, batch.progress)
+
+    def load(batch: Batch) -> None:
+        records = with_ingestion_metadata(_records(spark, feed, batch.rows))
+        if REJECTED_LINE not in records.columns:
+            append(batch, table, records)
+            return
+        with materialized(spark, records) as parsed:
+            append(batch, table, parsed.where(F.col(REJECTED_LINE).isNull()).drop(REJECTED_LINE))
+            append(batch, quarantine, rejected_lines(parsed))
+
+    folder = f"{landing}/{name}"
+    files.make_folder(spark, folder)
+    run_batches(_arrivals(options.reader(spark), files.as_pattern(folder), feed), table, load, options)
+    return table.read()
+
+
+def _arrivals(reader: DataStreamReader, folder: str, feed: Feed) -> DataFrame:
+    """A stream of lines if each line stands alone, else one of file paths, whose content is not read yet."""
+    if isinstance(feed, JsonLinesFeed):
+        return read_lines(reader, folder)
+    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).select(scanned_file().alias("path"))
+
+
+def _records(spark: SparkSession, feed: Feed, arrivals: DataFrame) -> DataFrame:
+    """The records in one batch of `_arrivals`. Files with a header are read as a batch load reads them."""
+    if isinstance(feed, JsonLinesFeed):
+        return parse_json_lines(arrivals, feed.schema)
+    return feed.read(spark, [files.as_pattern(file.path) for file in arrivals.collect()]).rows

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.numbers import money_sum
+from bateia.functions.text import normalize_text
 from bateia.layers import gold, refined
 from bateia.layers.model import open_model
 from bateia.operators.dedupe import dedupe
 from bateia.operators.joins import attach_lookup, drop_orphans, splittable_join
-from bateia.operators.shape import aggregate, named, project, union_all
+from bateia.operators.shape import aggregate, project, union_all
 from bateia.sources.audit import without_audit
-from bateia.sources.schemas import LOADED_AT
+from bateia.sources.schemas import LOADED_AT, SOURCE_FILE
 from bateia.storage.incremental import IncrementalTable
 from bateia.storage.scratch import materialized
 from bateia.storage.warehouse import Warehouse
@@ -33,31 +34,39 @@ def stream_fact_sales(
     sales = IncrementalTable(warehouse.refined, "streamed_fact_sales", ["order_id", _ARRIVAL])
 
     def update(batch: Batch) -> None:
-        new_headers = batch.rows.where(F.col("is_header") & F.col("order_id").isNotNull())
+        new_items = refined.clean_items(batch.rows.where(~F.col("is_header")), options.rules)
+        new_headers = refined.clean_headers(batch.rows.where("is_header"), options.rules).dropna(subset="order_id")
         if batch.is_new_to(headers):
-            columns = ["order_id", *refined.HEADER_PRECEDENCE]
-            headers.apply(dedupe(new_headers.select(*columns), ["order_id"], refined.HEADER_PRECEDENCE), batch.progress)
-        if not batch.is_new_to(sales):
-            return
-        current = project(headers.read(), "order_id", header=F.struct(*refined.HEADER_COLUMNS))
-        with materialized(spark, drop_orphans(current, batch.rows, "order_id")) as winners:
-            new_items = batch.rows.where(~F.col("is_header")).withColumn(_ARRIVAL, F.lit(batch.number))
-            rows = _as_sales(attach_lookup(new_items, winners, "order_id"))
-            if sales.exists():
-                is_outdated = ~F.col("has_header") | (F.struct(*refined.HEADER_COLUMNS) != F.col("header"))
-                outdated = splittable_join(sales.read(), winners, "order_id", "inner").where(is_outdated)
-                rows = rows.unionByName(_as_sales(outdated))
-            sales.apply(rows, batch.progress)
-
-    item_stream = refined.clean_items(options.extract(spark, source, "erp_order_items"), options.rules)
-    header_stream = refined.clean_headers(options.extract(spark, source, "erp_order_headers"), options.rules)
-    both = [item_stream.withColumn("is_header", F.lit(False)), header_stream.withColumn("is_header", F.lit(True))]
-    run_batches(union_all(both, fill_missing=True), sales, update, options)
+            headers.apply(dedupe(new_headers, ["order_id"], refined.HEADER_PRECEDENCE), batch.progress)
+        if batch.is_new_to(sales):
+            best_headers = project(headers.read(), "order_id", header=F.struct(*refined.HEADER_COLUMNS))
+            _update_sales(sales, new_items.withColumn(_ARRIVAL, F.lit(batch.number)), best_headers, batch)
+
+    streams = [
+        options.extract(spark, source, "erp_order_items").withColumn("is_header", F.lit(False)),
+        options.extract(spark, source, "erp_order_headers").withColumn("is_header", F.lit(True)),
+    ]
+    run_batches(union_all(streams, fill_missing=True).drop(SOURCE_FILE), sales, update, options)
     return without_audit(sales.read())
 
 
+def _update_sales(sales: IncrementalTable, new_items: DataFrame, best_headers: DataFrame, batch: Batch) -> None:
+    """Add the batch's items, and restate the stored ones whose header it has superseded."""
+    if not sales.exists():
+        sales.apply(_as_sales(attach_lookup(new_items, best_headers, "order_id")), batch.progress)
+        return
+    touched = project(batch.rows, order_id=normalize_text("order_id"))
+    # Once written, these headers have a known size, so a small batch is joined without shuffling the fact.
+    with materialized(sales.spark, drop_orphans(best_headers, touched, "order_id")) as headers:
+        is_outdated = ~F.col("has_header") | (F.struct(*refined.HEADER_COLUMNS) != F.col("header"))
+        outdated = splittable_join(sales.read(), headers, "order_id", "inner").where(is_outdated)
+        added = attach_lookup(new_items, headers, "order_id")
+        sales.apply(_as_sales(added).unionByName(_as_sales(outdated)), batch.progress)
+
+
 def _as_sales(items: DataFrame) -> DataFrame:
-    return project(items, "order_id", "header.*", *refined.ITEM_COLUMNS, _ARRIVAL, has_header=F.col("header").isNotNull())
+    has_header = F.col("header").isNotNull()
+    return project(items, "order_id", "header.*", *refined.ITEM_COLUMNS, _ARRIVAL, has_header=has_header)
 
 
 def stream_category_revenue(
@@ -86,6 +95,13 @@ def stream_category_revenue(
             totals.replace(aggregate(rows, ["load_date", "category"], **sums), progress=batch.progress)
 
     items = refined.clean_items(options.extract(spark, source, "erp_order_items"), options.rules)
-    counted = named(load_date=F.to_date(LOADED_AT), item_count=F.lit(1), cancelled_items="is_cancelled")
-    run_batches(gold.with_revenue(items, options.rules).select("product_id", "net_revenue", *counted), totals, add, options)
+    counted = project(
+        gold.with_revenue(items, options.rules),
+        "product_id",
+        "net_revenue",
+        load_date=F.to_date(LOADED_AT),
+        item_count=F.lit(1),
+        cancelled_items="is_cancelled",
+    )
+    run_batches(counted, totals, add, options)
     return totals.read()

@@ -1,20 +1,19 @@
 """The support fact and its sliding counts, kept current from the ticket stream."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bateia.functions.numbers import zero_if_null
 from bateia.layers import gold, refined
 from bateia.operators.joins import drop_orphans, splittable_join
-from bateia.operators.shape import aggregate, project
+from bateia.operators.shape import aggregate
 from bateia.sources.audit import without_audit
 from bateia.storage.incremental import IncrementalTable
 from bateia.storage.warehouse import Warehouse
 from bateia.streaming.batches import Batch, StreamOptions, run_batches
 
 _DAY = "_created_on"
+_WINDOW = ["window_start", "window_end", "occurrence_type"]
 
 
 def _ticket_stream(spark: SparkSession, source: str, options: StreamOptions) -> DataFrame:
@@ -22,17 +21,13 @@ def _ticket_stream(spark: SparkSession, source: str, options: StreamOptions) ->
     return gold.build_fct_customer_experience(occurrences, options.rules).withColumn(_DAY, F.to_date("created_at"))
 
 
-def _days_in(rows: DataFrame) -> Sequence[date]:
-    """The creation days that occur. As a filter on files sorted by day, they skip most stored tickets."""
-    return rows.agg(F.collect_set(_DAY)).first()[0]
-
-
 def stream_dedupe_tickets(
     spark: SparkSession, source: str, warehouse: Warehouse | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Append each ticket state to the support fact once, however often and however late it is sent again.
 
-    A repeat has the same creation time, so a batch is compared only with stored tickets of its own days.
+    A repeat has the same creation time, so a batch is compared only with stored tickets of its own
+    days. The fact's files are sorted by day, and those of other days are skipped unread.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     fact = IncrementalTable(warehouse.gold, "streamed_customer_experience", cluster_by=[_DAY])
@@ -42,7 +37,8 @@ def stream_dedupe_tickets(
             return
         unseen = batch.rows.distinct()
         if fact.exists():
-            same_days = fact.read().where(F.col(_DAY).isin(_days_in(batch.rows)) | F.col(_DAY).isNull())
+            (days,) = batch.rows.agg(F.collect_set(_DAY)).first()
+            same_days = fact.read().where(F.col(_DAY).isin(days) | F.col(_DAY).isNull())
             unseen = splittable_join(unseen, same_days, unseen.columns, "left_anti", null_safe=True)
         fact.apply(unseen, batch.progress)
 
@@ -59,34 +55,47 @@ def stream_critical_ticket_windows(
 ) -> DataFrame:
     """Count distinct tickets, and critical ones, per kind of occurrence in windows that start every midnight.
 
-    Distinct counts cannot be added up, so the days on which each ticket was seen are stored too.
-    A batch recounts just the windows that its rows fall in, however long ago those ended.
+    Distinct counts cannot simply be added up, so the days on which each ticket was seen are stored
+    too. A batch adds to a window, however long ago it ended, only the tickets that are new to it.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    window = ["window_start", "occurrence_type"]
-    sightings = IncrementalTable(warehouse.refined, "streamed_ticket_days", cluster_by=[_DAY])
-    counts = IncrementalTable(warehouse.gold, "streamed_ticket_windows", keys=window)
-
-    def in_windows(rows: DataFrame) -> DataFrame:
-        starts = F.array(*(F.date_sub(_DAY, back).cast("timestamp_ntz") for back in range(window_days)))
-        return rows.withColumn("window_start", F.explode(starts))
-
-    def recount(batch: Batch) -> None:
+    sightings = IncrementalTable(warehouse.refined, "streamed_ticket_days")
+    counts = warehouse.gold.table("streamed_ticket_windows")
+
+    def count(batch: Batch) -> None:
+        # The counts come first, since they rely on the stored sightings being those of earlier batches.
+        if batch.is_new_to(counts):
+            seen = batch.rows.withColumn("is_counted", F.lit(False))
+            if sightings.exists():
+                earlier = drop_orphans(sightings.read(), batch.rows, "ticket_id")
+                seen = seen.unionByName(earlier.withColumn("is_counted", F.lit(True)))
+            rows = _gains_by_ticket(seen, window_days)
+            if counts.exists():
+                rows = rows.unionByName(counts.read())
+            sums = {name: F.sum(name) for name in ("ticket_count", "critical_count")}
+            counts.replace(aggregate(rows, _WINDOW, **sums), progress=batch.progress)
         if batch.is_new_to(sightings):
             sightings.apply(batch.rows.distinct(), batch.progress)
-        if not batch.is_new_to(counts):
-            return
-        reach = [timedelta(days) for days in range(1 - window_days, window_days)]
-        nearby_days = sorted({day + step for day in _days_in(batch.rows) for step in reach})
-        nearby = sightings.read().where(F.col(_DAY).isin(nearby_days))
-        touched = in_windows(batch.rows.select(_DAY, "occurrence_type").distinct())
-        tickets = aggregate(
-            drop_orphans(in_windows(nearby), touched, window), [*window, "ticket_id"], is_critical=F.max("is_critical")
-        )
-        totals = aggregate(tickets, window, ticket_count=F.count("*"), critical_count=F.sum("is_critical"))
-        window_end = F.timestamp_add("DAY", F.lit(window_days), "window_start").alias("window_end")
-        counts.apply(totals.select("window_start", window_end, *totals.columns[1:]), batch.progress)
-
-    tickets = _ticket_stream(spark, source, options).dropna(subset=["ticket_id", _DAY])
-    run_batches(project(tickets, "ticket_id", "occurrence_type", "is_critical", _DAY), counts, recount, options)
+
+    tickets = _ticket_stream(spark, source, options).select("ticket_id", "occurrence_type", "is_critical", _DAY)
+    run_batches(tickets.dropna(subset=["ticket_id", _DAY]), counts, count, options)
     return counts.read()
+
+
+def _gains_by_ticket(sightings: DataFrame, window_days: int) -> DataFrame:
+    """For each window and ticket, what the uncounted sightings add to the two counts: 1 or 0."""
+    day = F.col(_DAY)
+    in_windows = sightings.withColumn("first_day", F.explode(F.sequence(F.date_sub(day, window_days - 1), day)))
+    tickets = aggregate(
+        in_windows,
+        ["first_day", "occurrence_type", "ticket_id"],
+        is_critical=F.max("is_critical"),
+        was_critical=F.max(F.when(F.col("is_counted"), F.col("is_critical"))),
+    )
+    return tickets.select(
+        F.col("first_day").cast("timestamp_ntz").alias("window_start"),
+        F.date_add("first_day", window_days).cast("timestamp_ntz").alias("window_end"),
+        "occurrence_type",
+        F.col("was_critical").isNull().cast("int").alias("ticket_count"),
+        (F.col("is_critical") - zero_if_null("was_critical")).alias("critical_count"),
+    )

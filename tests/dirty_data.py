@@ -13,7 +13,7 @@ from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT
 
 AMOUNTS = [
     *("12.50", "12,50", "0", "0.00", "-3.75", "-0.005", "0.005", "7.125", "+4", "5.", ".5", "1e2", "2E-2", " 8.10 "),
-    *("1.234,50", "R$ 12,50", "r$9", "1 000", "1,2,3", "n/d", "", "  ", "3.30\t", "4.40 ", "١٢", "NaN", None),
+    *("1.234,50", "R$ 12,50", "r$9", "1 000", "1,2,3", "n/d", "", "  ", "3.30\t", "4.40\u00a0", "١٢", "NaN", None),
     *("9999999999999999.99", "9999999999999999.995", "99999999999999999999"),
 ]
 QUANTITIES = ["0", "-2", "+3", " 7 ", "007", "3.0", "1e1", "4\t", "dois", "", "2147483647", "2147483648", None]
@@ -32,7 +32,7 @@ ATTRIBUTES = [
     ' {"medidas": [1, null, false, "x"]} ',
     *('{"cor": "az', '{"a": 1} {"b": 2}', "{'a': 1}", '[{"a": 1}]', "{}", "7", "", None),
 ]
-STATES = ["SC", " sc ", "S. Catarina", "Paraná", "Paraná", "São Paulo", "S. Paulo", "Minas Gerias", "BA", "", " "]
+STATES = ["SC", " sc ", "S. Catarina", "Paraná", "Parana\u0301", "São Paulo", "S. Paulo", "Minas Gerias", "BA", "", " "]
 REGIONS = ["S", "Sul", " ne", "Nordeste", "SE", "Sudest", "Centro-Oeste", "XX", "zz", "não informado", "", None]
 CHANNELS = [("CN1", "Loja"), (" cn2", "D'Água ${x} \\"), ("CN2", "Balcão"), ("CN3", ""), ("CN4", "Balcao"), ("", "Sem")]
 
@@ -51,10 +51,12 @@ class _Generator:
 
     def label(self, *values: str) -> str | None:
         value = self.pick(values)
-        return self.mostly(value, [value.upper(), f" {value} ", f"{value} ", "", "  ", None])
+        return self.mostly(value, [value.upper(), f" {value} ", f"{value}\u00a0", "", "  ", None])
 
     def moment(self) -> datetime:
-        day = self.pick([date(2025, 3, 28), date(2025, 6, 27), date(2025, 10, 28), date(2025, 11, 27), date(2024, 6, 27)])
+        day = self.pick(
+            [date(2025, 3, 28), date(2025, 6, 27), date(2025, 10, 28), date(2025, 11, 27), date(2024, 6, 27)]
+        )
         return datetime.fromordinal(day.toordinal() + self.random.randrange(12)).replace(hour=self.pick([0, 0, 23]))
 
     def day_text(self) -> str | None:
@@ -125,7 +127,8 @@ class _Generator:
     def workbook_row(self, number: int) -> dict:
         cells = {name: cell or None for name, cell in self.record("crm_customers").items()}
         credit = self.pick([Decimal("0.50"), Decimal("-1250.00"), Decimal("0.00"), Decimal("9999999999.99"), None])
-        return {"sheet_row": number, **cells, "data_cadastro": self.pick([date(2021, 6, 4), None]), "limite_credito": credit}
+        registered = self.pick([date(2021, 6, 4), None])
+        return {"sheet_row": number, **cells, "data_cadastro": registered, "limite_credito": credit}
 
     def delimited_lines(self, feed: str) -> list[str]:
         separator = "|" if feed == "legacy_regions" else self.pick(",;")
@@ -137,7 +140,8 @@ class _Generator:
             must_quote = [separator in text or '"' in text or self.random.random() < 0.1 for text in texts]
             return separator.join('"' + t.replace('"', '""') + '"' if q else t for t, q in zip(texts, must_quote))
 
-        records = [[self.record(feed).get(name, 'no "anexo", fundos') for name in names] for _ in range(self.pick([0, 1, 8]))]
+        count = self.pick([0, 1, 8])
+        records = [[self.record(feed).get(name, 'no "anexo", fundos') for name in names] for _ in range(count)]
         return [line(names), *(line(self.mostly(values, [values[:2], [*values, "x"], names])) for values in records)]
 
     def json_lines(self, feed: str) -> list[str]:
@@ -145,7 +149,8 @@ class _Generator:
         for _ in range(8):
             whole = json.dumps({**self.record(feed), "origem": {"versao": 2}}, ensure_ascii=self.pick([True, False]))
             whole = whole.replace('"12.50"', "12.50").replace('"1e2"', "1e2").replace('"n/d"', "true")
-            lines.append(self.mostly(whole, [whole[:-9], f"{whole} x", f"[{whole}]", f"  {whole} ", "erro", "{}", "\t"]))
+            variants = [whole[:-9], f"{whole} x", f"[{whole}]", f"  {whole} ", "erro", "{}", "\t"]
+            lines.append(self.mostly(whole, variants))
         return lines
 
     def landed_file(self, number: int) -> dict:
@@ -153,9 +158,14 @@ class _Generator:
         is_json = feed in ("deliveries", "support_tickets", "product_dump")
         lines = self.json_lines(feed) if is_json else self.delimited_lines(feed)
         lines.insert(self.random.randrange(len(lines) + 1), self.pick(["", "  "]))
-        content = self.mostly("", ["﻿"]) + self.pick(["\n", "\r\n"]).join(lines)
+        content = self.mostly("", ["\ufeff"]) + self.pick(["\n", "\r\n"]).join(lines)
         name = self.mostly("part", ["with space+50%", "_hidden", "são[1]"]) + f"-{number}.txt"
-        return {"file_name": name, "feed": feed, "landed_at": self.moment(), "content": self.mostly(content, ["", "\n"], 0.1)}
+        return {
+            "file_name": name,
+            "feed": feed,
+            "landed_at": self.moment(),
+            "content": self.mostly(content, ["", "\n"], 0.1),
+        }
 
 
 def dirty_tables(seed: int) -> dict[str, list[dict]]:

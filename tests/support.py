@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT, SOURCE_FILE, raw_schema
-from bateia.storage.tables import Versioned
+from bateia.storage.publishing import PublishedTable, Version
 
 SCHEMAS = {
     **{name: to_arrow_schema(raw_schema(name)) for name in FEED_SCHEMAS},
@@ -48,11 +48,11 @@ def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def write_files(folder: Path, contents: Mapping[str, str]) -> str:
-    """Write text files by relative path, byte for byte."""
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write files by relative path, byte for byte."""
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 
 
@@ -122,12 +122,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_after_publishing(name: str | None = None) -> Iterator[None]:
     """Stop the job right after it has published a new version of the named table, or of any."""
-    publish = Versioned._switch_to
+    publish = PublishedTable._switch_to
 
-    def publish_and_stop(table: Versioned, *versions: dict | None) -> None:
+    def publish_and_stop(table: PublishedTable, *versions: Version | None) -> None:
         publish(table, *versions)
         if name in (None, table.name):
             raise Stopped(f"stopped after {table.name}")
 
-    with patch.object(Versioned, "_switch_to", publish_and_stop):
+    with patch.object(PublishedTable, "_switch_to", publish_and_stop):
         yield

@@ -27,12 +27,12 @@ def check(spark):
 
 
 def test_only_spaces_are_trimmed(check):
-    check(text.normalize_text("x"), {" são ": "SÃO", "a\t": "A\t", "a ": "A ", "  ": "", None: None})
+    check(text.normalize_text("x"), {" são ": "SÃO", "a\t": "A\t", "a\u00a0": "A\u00a0", "  ": "", None: None})
     check(text.trim_only("x"), {" p1 ": "p1", None: None})
 
 
 def test_spellings_become_their_standard_form(check):
-    names = {" sc ": "SANTA CATARINA", "Paraná": "PARANA", "Paraná": "PARANÁ", "ba": "BA", None: None}
+    names = {" sc ": "SANTA CATARINA", "Paraná": "PARANA", "Parana\u0301": "PARANA\u0301", "ba": "BA", None: None}
     check(text.canonicalize("x", DEFAULT_RULES.state_names), names)
     check(text.canonicalize("x", DEFAULT_RULES.state_codes), {"S. Catarina": "SC", "São Paulo": "SP", "sp": "SP"})
     check(text.canonicalize("x", DEFAULT_RULES.region_codes), {"Centro-Oeste": "CO", "Sudest": "SUDEST", "": ""})
@@ -152,7 +152,8 @@ def test_quoted_fields(check):
 
 
 def test_json_is_read_whole_and_as_written(check):
-    record = json_text.json_object(json_text.enclosed_json(json_text.quote_numbers("x")), StructType.fromDDL("a string"))
+    enclosed = json_text.enclosed_json(json_text.quote_numbers("x"))
+    record = json_text.json_object(enclosed, StructType.fromDDL("a string"))
     cases = {
         '{"a": 12.50}': ("12.50",),
         '{"b": "1\\" 2", "a": -1E+3}': ("-1E+3",),

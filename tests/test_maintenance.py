@@ -11,7 +11,12 @@ from bateia.layers.refined import CLIENT_ATTRIBUTES, clean_clients
 from bateia.operators.dedupe import dedupe
 from bateia.plans.dimensions import client_versions, merge_dim_clients, merge_dim_products
 from bateia.plans.incremental import INCREMENTAL_TABLE, incremental_fct_sales
-from bateia.plans.partitions import MONTHLY_TABLE, QUARTERLY_TABLE, backfill_sales_quarter, gold_sales_partitioned_layout
+from bateia.plans.partitions import (
+    MONTHLY_TABLE,
+    QUARTERLY_TABLE,
+    backfill_sales_quarter,
+    gold_sales_partitioned_layout,
+)
 from bateia.sources.extracts import read_extract
 from bateia.sources.schemas import LOADED_AT
 from tests.dirty_data import dirty_tables
@@ -34,7 +39,8 @@ GROWING_FEEDS = ("erp_order_items", "erp_order_headers", "deliveries", "product_
 def test_later_loads_a_stop_and_a_repeat_give_the_same_table_as_one_run(spark, tmp_path, warehouse, name):
     tables, cut = dirty_tables(seed=3), datetime(2025, 6, 30)
     source = write_extracts(
-        tmp_path / "extracts", **{feed: [row for row in tables[feed] if row[LOADED_AT] <= cut] for feed in GROWING_FEEDS}
+        tmp_path / "extracts",
+        **{feed: [row for row in tables[feed] if row[LOADED_AT] <= cut] for feed in GROWING_FEEDS},
     )
     JOBS[name](spark, source, warehouse)
     for feed in GROWING_FEEDS:
@@ -99,7 +105,8 @@ def test_the_monthly_layout_holds_the_whole_fact_and_prunes_by_month(spark, dirt
     folders = gold_sales_partitioned_layout(spark, dirty, warehouse)
     fact = DEFINITIONS.statement("gold_fct_sales_master")
     months = f"""SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS row_count,
-        coalesce(sum(net_revenue), 0)::DECIMAL(28, 2) AS net_revenue, 1::BIGINT AS file_count FROM ({fact}) GROUP BY 1"""
+        coalesce(sum(net_revenue), 0)::DECIMAL(28, 2) AS net_revenue, 1::BIGINT AS file_count
+        FROM ({fact}) GROUP BY 1"""
     assert_same_table(folders, run_sql(months, dirty))
     table = spark.table(warehouse.gold.qualify(MONTHLY_TABLE))
     assert_same_table(table.drop("order_month"), run_sql(fact, dirty))

@@ -66,7 +66,8 @@ def with_later_orders_changed(model: SalesModel, since: date, **columns: str) ->
     dated = attach_lookup(items.withColumn("key", F.upper(F.trim("order_id"))), model.headers, {"key": "order_id"})
     is_later = F.col("order_date") >= since
     changed = dated.withColumns({name: F.when(is_later, text).otherwise(F.col(name)) for name, text in columns.items()})
-    return SalesModel(model.spark, lambda name: changed.select(items.columns) if name == "erp_order_items" else model.raw(name))
+    changed = changed.select(items.columns)
+    return SalesModel(model.spark, lambda name: changed if name == "erp_order_items" else model.raw(name))
 
 
 @pytest.mark.parametrize("name", EXACT_PARTS)
@@ -98,7 +99,9 @@ def test_delays_are_predicted_well_and_the_stored_model_scores_alike(spark, data
 def test_cancellations_are_predicted_without_looking_at_them(spark, data_root):
     model = open_model(spark, data_root / "sf0.01")
     all_cancelled = with_later_orders_changed(model, date(2025, 7, 1), item_status="Cancelado")
-    real, changed = run_concurrently(spark, lambda m: rows_of(predict_order_cancellation(spark, m)), [model, all_cancelled])
+    real, changed = run_concurrently(
+        spark, lambda source: rows_of(predict_order_cancellation(spark, source)), [model, all_cancelled]
+    )
     _, outcomes, probabilities = zip(*real)
     assert area_under_roc(outcomes, probabilities) >= 0.62
     assert abs(np.mean(probabilities) - np.mean(outcomes)) <= 0.03
@@ -153,4 +156,5 @@ def test_fewer_customers_than_segments(spark, tmp_path):
     headers = [{"order_id": f"O{n}", "order_date": "2025-05-01", "customer_code": f"C{n}"} for n in range(3)]
     items = [{"order_id": f"O{n}", "total_item": total} for n, total in enumerate(["-5", "0", "900"])]
     source = write_extracts(tmp_path, erp_order_headers=headers, erp_order_items=items)
-    assert rows_of(customer_value_segments(spark, source), "customer_id", "segment") == [("C0", 0), ("C1", 0), ("C2", 1)]
+    segments = rows_of(customer_value_segments(spark, source), "customer_id", "segment")
+    assert segments == [("C0", 0), ("C1", 0), ("C2", 1)]

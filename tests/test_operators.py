@@ -37,7 +37,8 @@ def test_lookups_and_orphans(spark):
     on = {"key": "id"}
     assert rows_of(drop_orphans(rows, parent, on)) == [("a", 1), ("a", 1)]
     assert rows_of(find_orphans(rows, parent, on)) == [(None, 3), ("b", 2)]
-    assert rows_of(attach_lookup(rows.distinct(), parent, on), "n", "name") == [(1, "x"), (1, "y"), (2, None), (3, None)]
+    named = rows_of(attach_lookup(rows.distinct(), parent, on), "n", "name")
+    assert named == [(1, "x"), (1, "y"), (2, None), (3, None)]
     assert (3, "z") in rows_of(attach_lookup(rows, parent, on, null_safe=True), "n", "name")
 
 
@@ -54,8 +55,10 @@ def test_sliced_windows_give_the_same_answers_as_ordinary_ones(spark):
     rows = local_frame(spark, [*records, ("hot", None, 5)], "key string, place int, value int")
 
     def calculate(frame, windows):
-        frame = windows.running(windows.totals(frame, total=F.col("value")), ["place"], so_far=F.col("value"), n=F.lit(1))
-        return windows.following(windows.previous(frame, ["place"], "last", F.col("value")), ["place"], "next", F.col("n"))
+        frame = windows.totals(frame, total=F.col("value"))
+        frame = windows.running(frame, ["place"], so_far=F.col("value"), n=F.lit(1))
+        frame = windows.previous(frame, ["place"], "last", F.col("value"))
+        return windows.following(frame, ["place"], "next", F.col("n"))
 
     expected = rows_of(calculate(rows, GroupWindows(["key"])))
     with settings(spark, MANY_SMALL_PARTITIONS):
@@ -73,7 +76,8 @@ def test_as_of_takes_the_last_change_not_after_the_day(spark):
         earlier = [(since, value) for (of, since), value in changes.items() if of == key and day and since <= day]
         return max(earlier)[1] if earlier else None
 
-    history = local_frame(spark, [(*change, value) for change, value in changes.items()], "key string, day date, value int")
+    entries = [(*change, value) for change, value in changes.items()]
+    history = local_frame(spark, entries, "key string, day date, value int")
     found = attach_as_of(local_frame(spark, asked, "key string, day date"), history, "key", "day", "value")
     assert rows_of(found) == in_order([(*row, in_force(*row)) for row in asked])
 

@@ -13,7 +13,7 @@ from bateia.quality.profile import dq_load_volume_anomalies
 from bateia.quality.records import dq_quarantine_order_items
 from bateia.quality.suggestions import as_gate_rules, dq_suggest_contract_rules
 from bateia.sources.schemas import LOADED_AT
-from bateia.storage.tables import SchemaChangeError
+from bateia.storage.publishing import SchemaChangeError
 from tests.support import add_load, rows_of, write_extracts
 
 
@@ -24,7 +24,11 @@ def test_volume_verdict_at_its_limits(spark, gold_rows, verdict):
 
 
 def test_blanks_are_gaps_only_on_request(spark, tmp_path):
-    tickets = [{"ticket_id": "T1"}, {"ticket_id": "T2", "customer_code": " "}, {"ticket_id": "T3", "customer_code": "C"}]
+    tickets = [
+        {"ticket_id": "T1"},
+        {"ticket_id": "T2", "customer_code": " "},
+        {"ticket_id": "T3", "customer_code": "C"},
+    ]
     model = open_model(spark, write_extracts(tmp_path, support_tickets=tickets))
     assert rows_of(detailed_gaps(model), "record_id") == [("T1",)]
     assert rows_of(detailed_gaps(model, blank=True), "record_id") == [("T1",), ("T2",)]
@@ -60,7 +64,8 @@ def test_quarantined_and_accepted_items_are_together_the_input(spark, dirty, war
         dq_quarantine_order_items(spark, dirty, warehouse)
     accepted, quarantined = (warehouse.refined.read_table(f"order_items_{part}") for part in ("accepted", "quarantine"))
     assert accepted.count() > 0
-    assert rows_of(accepted.union(quarantined.drop("reasons"))) == rows_of(open_model(spark, dirty).raw("erp_order_items"))
+    items = open_model(spark, dirty).raw("erp_order_items")
+    assert rows_of(accepted.union(quarantined.drop("reasons"))) == rows_of(items)
 
 
 def test_removed_orphans_are_reported(spark, dirty, warehouse, caplog):
@@ -74,7 +79,9 @@ def test_removed_orphans_are_reported(spark, dirty, warehouse, caplog):
 @pytest.mark.parametrize("rows, status", [(1, "LOW"), (2, "OK"), (8, "OK"), (9, "HIGH")])
 def test_exactly_half_and_twice_the_baseline_raise_no_alert(spark, tmp_path, warehouse, rows, status):
     volumes = [4] * 7 + [rows]
-    loads = [{LOADED_AT: datetime(2025, 1, 1) + timedelta(day)} for day, count in enumerate(volumes) for _ in range(count)]
+    loads = [
+        {LOADED_AT: datetime(2025, 1, 1) + timedelta(day)} for day, count in enumerate(volumes) for _ in range(count)
+    ]
     history = dq_load_volume_anomalies(spark, write_extracts(tmp_path / "extracts", deliveries=loads), warehouse)
     assert [row[-1] for row in rows_of(history)] == ["WARMUP"] * 7 + [status]
     assert rows_of(warehouse.gold.read_table("dq_load_alerts"), "status") == ([] if status == "OK" else [(status,)])
@@ -85,7 +92,12 @@ def test_suggested_rules_describe_the_past_and_notice_a_change(spark, tmp_path,
         return {LOADED_AT: datetime(2025, 1, 1) + timedelta(n)}
 
     tickets = [
-        {**load(n), "ticket_id": f"T{n}", "severity": ["low", " High"][n % 2] if n < 190 else "P1", "order_id": "O1" * (n % 2)}
+        {
+            **load(n),
+            "ticket_id": f"T{n}",
+            "severity": ["low", " High"][n % 2] if n < 190 else "P1",
+            "order_id": "O1" * (n % 2),
+        }
         for n in range(200)
     ]
     items = [{**load(n), "quantity": str(n % 90 + 1)} for n in range(200)]

@@ -1,12 +1,10 @@
 """The whole load on a hand-made landing zone, and jobs on stored layers. All records are made up."""
 
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal as D
+from pathlib import Path
 from unittest.mock import patch
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from bateia import LayerNames, Rules, Warehouse, open_model
@@ -19,8 +17,10 @@ from bateia.plans.refresh import full_refresh
 from bateia.session import run_concurrently
 from bateia.sources.extracts import read_extract
 from bateia.sources.schemas import FEED_SCHEMAS
-from bateia.storage.tables import SchemaChangeError
+from bateia.storage.publishing import SchemaChangeError, TableKindError
+from bateia.streaming.ingest import stream_feed
 from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop_after_publishing, write_files
+from tests.workbooks import workbook_bytes
 
 LANDED = {
     "erp_order_items/items.csv": "order_id;product_code;quantity;unit_price;total_item;item_status\n"
@@ -35,22 +35,21 @@ LANDED = {
     '{"shipped_at": "01/02/2025 23:00", "delivered_at": "2025-02-05"}}\n'
     '{"order_ref": "O1", "cost": 1, "timestamps": {"shipped_at": "2025-02-09"}}\n',
     "support_tickets/tickets.json": '{"ticket_id": "T1", "order_id": "O1", "severity": "High "}\n',
+    "sales_channels/channels.xlsx": workbook_bytes([("id_canal", "nome_canal"), (1, "Loja")]),
 }
 
 
 @pytest.fixture
 def landing(tmp_path) -> str:
-    folder = write_files(tmp_path / "landing", LANDED)
-    (tmp_path / "landing/sales_channels").mkdir()
-    pq.write_table(pa.table({"id_canal": [1], "nome_canal": ["Loja"]}), f"{folder}/sales_channels/channels.parquet")
-    return folder
+    return write_files(tmp_path / "landing", LANDED)
 
 
 @pytest.fixture(scope="module")
 def stored(spark, dirty, tmp_path_factory) -> Warehouse:
     """A warehouse with all three layers built from the dirty extracts."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("stored")), LayerNames("bronze", "silver", "star"))
-    run_concurrently(spark, lambda name: warehouse.raw.write_table(read_extract(spark, dirty, name), name), FEED_SCHEMAS)
+    extracts = {name: read_extract(spark, dirty, name) for name in FEED_SCHEMAS}
+    run_concurrently(spark, lambda name: warehouse.raw.write_table(extracts[name], name), extracts)
     store_tables(open_model(spark, warehouse), warehouse, TABLE_SPECS)
     return warehouse
 
@@ -91,6 +90,27 @@ def test_the_command_line_loads_layer_by_layer_and_the_view_follows(spark, landi
         main(["run", "top_products_by_category", "--set", "best=1", *where])
 
 
+def test_watched_feeds_are_left_to_their_streams_and_keep_the_incremental_fact_current(spark, landing, warehouse):
+    def watch_and_update() -> list[tuple]:
+        for feed in ("erp_order_items", "erp_order_headers", "deliveries"):
+            stream_feed(landing, warehouse, feed)
+        return rows_of(JOBS["incremental_fct_sales"](spark, warehouse, cutoffs=()), "product_id", "seller_id")
+
+    assert watch_and_update() == [("P1", "V1"), ("P2", "V1")]
+    corrections = {
+        "erp_order_items/more.csv": "product_code,order_id\nP3,O1\n",
+        "erp_order_headers/corrected.csv": "order_id;seller_id\nO1;V2\n",
+    }
+    write_files(Path(landing), corrections)
+    expected = [("P1", "V2"), ("P2", "V2"), ("P3", "V2")]
+    assert watch_and_update() == expected
+
+    full_refresh(landing, warehouse)
+    assert rows_of(warehouse.gold.read_table("gold_fct_sales_master"), "product_id", "seller_id") == expected
+    with pytest.raises(TableKindError, match="twice"):
+        stream_feed(landing, warehouse, "sellers")
+
+
 def test_reports_on_stored_layers_equal_those_on_extracts(spark, dirty, stored):
     definitions = Definitions()
     names = [name for name, job in JOBS.items() if ".reports." in job.__module__ and name in definitions]
@@ -123,14 +143,15 @@ def test_the_fanout_audit_predicts_the_literal_view(spark, stored):
     model = open_model(spark, stored)
     literal = view.star_view({name: model.table(name) for name in view.VIEW_TABLES}, grain="literal")
     audit = JOBS["analytics_view_fanout_audit"](spark, model)
-    assert rows_of(literal.groupBy("region_name", "state").count()) == rows_of(audit, "region_name", "state", "joined_rows")
+    counted = literal.groupBy("region_name", "state").count()
+    assert rows_of(counted) == rows_of(audit, "region_name", "state", "joined_rows")
     assert literal.count() > model.master_view.count() == model.gold_fct_sales_master.count()
 
 
 def test_each_business_unit_sees_exactly_its_own_sales(spark, stored):
     units = JOBS["business_unit_views"](spark, stored).collect()
     sales = spark.table(stored.gold.qualify(view.VIEW_NAME)).collect()
-    expected = {(kind, sale[f"{kind}_name"]) for sale in sales for kind in ("channel", "region") if sale[f"{kind}_name"]}
+    expected = {(kind, name) for sale in sales for kind in ("channel", "region") if (name := sale[f"{kind}_name"])}
     assert sorted((unit.unit_type, unit.unit_name) for unit in units) == sorted(expected)
     assert len({unit.view_name for unit in units}) == len(units)
     for unit, shown in zip(units, run_concurrently(spark, lambda unit: spark.table(unit.view_name).collect(), units)):
@@ -151,7 +172,7 @@ def test_the_dictionary_describes_every_published_column(spark, dirty, stored):
 
 
 def test_business_rules_can_be_changed(spark, dirty):
-    rules = replace(Rules(), missing_label="?", cancelled_status="CANCELADA", sla_days=0, calendar_end=date(2024, 12, 31))
+    rules = Rules(missing_label="?", cancelled_status="CANCELADA", sla_days=0, calendar_end=date(2024, 12, 31))
     model = open_model(spark, dirty, rules)
     fact, shown = model.gold_fct_sales_master.collect(), model.master_view.collect()
     assert {row.status_item for row in fact if row.is_cancelled} == {"CANCELADA"}

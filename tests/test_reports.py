@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -41,7 +42,8 @@ def test_duplicate_clusters_equal_those_from_comparing_all_pairs(spark, source):
 
 def test_one_edit_counts_anywhere_in_a_name_but_a_swap_is_two(spark, tmp_path):
     long = "Comércio " * 300
-    names = {"A1": f"{long}x", "A2": f"{long}y", "A3": f"z{long}x", "B1": "ab", "B2": "ba", "C1": "q", "C2": "\U0001f600"}
+    names = {"A1": f"{long}x", "A2": f"{long}y", "A3": f"z{long}x"}
+    names |= {"B1": "ab", "B2": "ba", "C1": "q", "C2": "\U0001f600"}
     blank = dict.fromkeys(("segmento", "porte", "estado"), "")
     customers = [{**blank, "customer_id": key, "nome_cliente": name, "cidade": "Vila"} for key, name in names.items()]
     clusters = client_duplicate_clusters(spark, write_extracts(tmp_path, crm_customers=customers))
@@ -71,13 +73,14 @@ def test_transit_quantiles_are_within_half_a_percent_in_rank(spark, source):
     for delivery in defined_rows("chosen_deliveries", source):
         sent, arrived = delivery["dispatched_at"], delivery["delivered_at"]
         if sent and arrived and arrived >= sent:
-            transits[delivery["carrier_name"], delivery["shipping_mode"]].append((arrived - sent).total_seconds() / 3600)
+            transits[delivery["carrier_name"], delivery["shipping_mode"]].append((arrived - sent) / timedelta(hours=1))
     found = rows_of(approx_transit_quantiles(spark, source))
     assert {row[:2]: row[2] for row in found} == {key: len(hours) for key, hours in transits.items()}
     for carrier, mode, count, *estimates in found:
         hours = sorted(transits[carrier, mode])
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
-            low, high = max(math.floor((quantile - 0.005) * count), 1), min(math.ceil((quantile + 0.005) * count), count)
+            low = max(math.floor((quantile - 0.005) * count), 1)
+            high = min(math.ceil((quantile + 0.005) * count), count)
             assert hours[low - 1] <= estimate <= hours[high - 1]
 
 

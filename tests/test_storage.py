@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bateia.operators.shape import local_frame
 from bateia.storage.incremental import IncrementalTable
+from bateia.storage.publishing import MissingTableError, SchemaChangeError, TableKindError
 from bateia.storage.scratch import materialize, materialized, shared_folder
-from bateia.storage.tables import MissingTableError, SchemaChangeError
 from bateia.storage.warehouse import Layer
 from tests.support import rows_of, settings
 
@@ -55,7 +55,7 @@ def test_a_failed_or_unpublished_write_leaves_the_last_version(spark, warehouse,
     table = warehouse.gold.table("t")
     table.replace(frame(("a", 1)))
     with pytest.raises(Exception, match="lost executor"):
-        table.replace(spark.range(4).select(F.raise_error("lost executor").cast("string").alias("key"), F.lit(1).alias("n")))
+        table.replace(spark.range(4).selectExpr("string(raise_error('lost executor')) AS key", "1 AS n"))
     assert rows_of(table.stage(frame(("b", 2))).rows) == [("b", 2)]
     assert stored_rows(table) == [("a", 1)]
 
@@ -68,6 +68,26 @@ def test_a_table_can_be_replaced_from_itself_and_old_files_stay_for_running_read
     assert [Path(folder).name for folder in warehouse.unused_folders()] == [Path(old.inputFiles()[0]).parent.name]
 
 
+@pytest.mark.parametrize("faults", [(None, "late"), (None, None), ("late", "")])
+def test_screening_stages_sound_rows_and_hands_back_the_others(warehouse, frame, faults):
+    table, rows = warehouse.gold.table("t"), list(zip("ab", faults))
+    draft, faulty = table.stage_screened(frame(*rows, columns="key string, fault string"), "fault")
+    assert rows_of(faulty) == [row for row in rows if row[1] is not None]
+    assert not table.exists()
+    table.publish(draft)
+    assert stored_rows(table) == [(key,) for key, fault in rows if fault is None]
+    assert warehouse.unused_folders() == []
+
+
+def test_a_table_keeps_its_kind(warehouse, frame):
+    warehouse.gold.write_table(frame(("a", 1)), "whole")
+    IncrementalTable(warehouse.gold, "growing").apply(frame(("a", 1)))
+    with pytest.raises(TableKindError):
+        IncrementalTable(warehouse.gold, "whole").apply(frame(("b", 2)))
+    with pytest.raises(TableKindError):
+        warehouse.gold.write_table(frame(("b", 2)), "growing")
+
+
 def test_the_slower_of_two_writers_fails(warehouse, frame):
     table = warehouse.gold.table("t")
     slow = table.stage(frame(("slow", 1)))
@@ -135,7 +155,7 @@ def test_the_greatest_row_wins_and_small_changes_never_rewrite_a_large_base(spar
         table.apply(frame(*batch))
     assert [row for row in stored_rows(table) if row[1] != 0] == [("a", 5), ("b", 2), ("c", 7), ("d", None)]
     assert base_files < set(table.read().inputFiles())
-    assert len(table.version()["changes"]) == 2
+    assert len(table.version().changes) == 2
 
 
 def test_scratch_data_lies_in_the_configured_shared_folder(spark, tmp_path, frame):

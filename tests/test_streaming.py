@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the arrival order, the batching, and where they are stopped."""
 
+import os
 import random
 from datetime import datetime
 
@@ -12,10 +13,19 @@ from bateia.plans.ingest import rejected_table
 from bateia.sources.schemas import LOADED_AT
 from bateia.streaming.batches import StreamOptions
 from bateia.streaming.deliveries import stream_missing_delivery_alerts
-from bateia.streaming.ingest import stream_json_feed
+from bateia.streaming.ingest import stream_feed
 from bateia.streaming.sales import stream_fact_sales
 from tests.dirty_data import dirty_tables
-from tests.support import add_load, assert_same_table, rows_of, run_sql, stop_after_publishing, write_extracts, write_files
+from tests.support import (
+    add_load,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    stop_after_publishing,
+    write_extracts,
+    write_files,
+)
+from tests.workbooks import workbook_bytes
 
 STREAMED_FEEDS = {
     "stream_dedupe_tickets": ["support_tickets"],
@@ -61,7 +71,8 @@ def test_items_do_not_wait_for_a_header_and_only_outdated_ones_are_written_again
 
 
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path, warehouse):
-    source = write_extracts(tmp_path / "extracts", erp_order_headers=[{"order_id": "O1", LOADED_AT: datetime(2025, 3, 1)}])
+    header = {"order_id": "O1", LOADED_AT: datetime(2025, 3, 1)}
+    source = write_extracts(tmp_path / "extracts", erp_order_headers=[header])
 
     def alerts_after_notice(order: str | None, day: int):
         add_load(source, "deliveries", [{"order_ref": order, LOADED_AT: datetime(2025, 3, day)}])
@@ -76,11 +87,33 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path, warehouse):
 
 def test_each_landed_file_is_appended_once(tmp_path, warehouse):
     landing, options = tmp_path / "landing", StreamOptions(files_per_batch=1)
-    assert stream_json_feed(str(landing), warehouse).count() == 0
+    assert stream_feed(str(landing), warehouse, "deliveries").count() == 0
     # The cut-off line is made up for the test.
     write_files(landing, {f"deliveries/{name}.json": '{"order_ref": "O1"}\n{"order_\n' for name in ("first", "resent")})
     with stop_after_publishing(), pytest.raises(StreamingQueryException, match="stopped"):
-        stream_json_feed(str(landing), warehouse, options=options)
+        stream_feed(str(landing), warehouse, "deliveries", options)
     for _ in range(2):
-        assert rows_of(stream_json_feed(str(landing), warehouse, options=options), "order_ref") == [("O1",)] * 2
+        assert rows_of(stream_feed(str(landing), warehouse, "deliveries", options), "order_ref") == [("O1",)] * 2
         assert rows_of(warehouse.raw.read_table(rejected_table("deliveries")), "line") == [('{"order_',)] * 2
+
+
+@pytest.mark.parametrize(
+    "feed, column, content",
+    [
+        ("sellers", "seller_id", "status;seller_id\nAtivo;7\n"),
+        ("sales_channels", "id_canal", workbook_bytes([["id_canal"], [7]])),
+    ],
+    ids=["csv", "xlsx"],
+)
+def test_files_with_a_header_are_appended_once_even_with_an_old_date(tmp_path, warehouse, feed, column, content):
+    landing = tmp_path / "landing"
+
+    def loaded() -> list[tuple]:
+        return rows_of(stream_feed(str(landing), warehouse, feed), column)
+
+    assert loaded() == []
+    write_files(landing, {f"{feed}/first [1] 50%": content, f"{feed}/empty": ""})
+    assert loaded() == [("7",)]
+    write_files(landing, {f"{feed}/restored": content})
+    os.utime(landing / feed / "restored", (0, datetime(2001, 1, 1).timestamp()))
+    assert loaded() == loaded() == [("7",), ("7",)]
