@@ -15,7 +15,7 @@ from bateia.plans.ingest import ingest_landing_zone
 from bateia.plans.refresh import full_refresh
 from bateia.session import build_session
 from bateia.settings import Settings, read_settings
-from bateia.sources.feeds import ARCHIVED_FEEDS, LANDED_FEEDS
+from bateia.sources.feeds import ARCHIVED_FEEDS, LANDED_FEEDS, Feeds, with_patterns
 from bateia.storage.warehouse import LayerNames, Warehouse
 from bateia.streaming.batches import StreamOptions
 from bateia.streaming.ingest import stream_feed
@@ -53,6 +53,10 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, LayerNames(args.raw, args.refined, args.gold), args.format)
 
 
+def _landed_feeds(args: argparse.Namespace) -> Feeds:
+    return with_patterns(LANDED_FEEDS, args.settings.files)
+
+
 def _list_jobs(args: argparse.Namespace) -> None:
     if args.job:
         print(inspect.getdoc(JOBS[args.job]))
@@ -70,12 +74,12 @@ def _list_unused(args: argparse.Namespace) -> None:
 
 
 def _refresh(args: argparse.Namespace) -> DataFrame:
-    feeds = ARCHIVED_FEEDS if args.archive else LANDED_FEEDS
+    feeds = ARCHIVED_FEEDS if args.archive else _landed_feeds(args)
     return full_refresh(args.landing, _warehouse(args), feeds, args.settings.rules, args.run_id)
 
 
 def _ingest(args: argparse.Namespace) -> DataFrame:
-    return ingest_landing_zone(args.landing, _warehouse(args))
+    return ingest_landing_zone(args.landing, _warehouse(args), _landed_feeds(args))
 
 
 def _stream_options(args: argparse.Namespace) -> StreamOptions:
@@ -83,7 +87,7 @@ def _stream_options(args: argparse.Namespace) -> StreamOptions:
 
 
 def _watch(args: argparse.Namespace) -> DataFrame:
-    return stream_feed(args.landing, _warehouse(args), args.feed, _stream_options(args))
+    return stream_feed(args.landing, _warehouse(args), args.feed, _stream_options(args), _landed_feeds(args))
 
 
 def _run_job(args: argparse.Namespace) -> DataFrame:
@@ -142,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     for command in (refresh, ingest, watch):
-        command.add_argument("landing", help="folder with one subfolder per feed")
+        command.add_argument("landing", help="folder with one subfolder per feed, or the files that the settings name")
     refresh.add_argument("--archive", action="store_true", help="the files carry their original load times")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to skip what it has finished")
     watch.add_argument("feed", choices=LANDED_FEEDS)
@@ -153,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--every", help="keep a stream running, looking for files this often, as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
     for command in (refresh, ingest, watch, run):
-        command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of business rules")
+        command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of settings")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to show")
     for command in (refresh, ingest, watch, run, unused):

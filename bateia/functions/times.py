@@ -16,9 +16,9 @@ from bateia.functions.columns import ColumnOrName, as_column
 _ISO_LAYOUT = "yyyy-MM-ddTHH:mm:ss"
 _FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 _YEAR = r"(?!0000)\d{4}"
-_ISO_MOMENT = (
-    rf"\A({_YEAR}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_ISO_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def _in_iso_order(text: Column, notation: str) -> Column:
@@ -55,13 +55,13 @@ def parse_timestamp_multi(value: ColumnOrName, formats: Sequence[str] = TIME_FOR
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """An ISO date or time with optional fraction and zone, as UTC wall-clock time, else null."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(F.trim(text), _ISO_MOMENT, group)
-        return F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
-
-    complete = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return utc_wall_clock(complete.try_cast("timestamp_ltz"))
+    text = F.trim(text)
+    # Spark reads a zone only after the seconds.
+    instant = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?!:)", "$1:00").try_cast("timestamp_ltz")
+    return F.coalesce(
+        F.when(text.rlike(rf"\A{_ISO_DATE}(?:{_ISO_TIME})?\z"), text.try_cast("timestamp_ntz")),
+        F.when(text.rlike(rf"\A{_ISO_DATE}{_ISO_TIME}{_ISO_ZONE}\z"), utc_wall_clock(instant)),
+    )
 
 
 def utc_wall_clock(instant: Column) -> Column:

@@ -1,9 +1,11 @@
 """The refined layer: raw text cleaned, typed and given English names.
 
 Keys are normalized before rows are deduplicated or joined, and an unreadable value becomes null.
-Every table keeps its rows' load time as an audit column.
+Every table keeps its rows' load time. The sales fact's inputs can keep other `audit` columns too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def build_dim_sellers(
     return joined.select(*columns, LOADED_AT)
 
 
-def clean_items(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def clean_items(items: DataFrame, rules: Rules = DEFAULT_RULES, audit: Sequence[str] = (LOADED_AT,)) -> DataFrame:
     """Every order item typed. The ERP writes prices with either decimal mark, but totals with a point."""
     columns = named(
         order_id=normalize_text("order_id"),
@@ -103,10 +105,10 @@ def clean_items(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         total_item_value=parse_decimal("total_item"),
         status_item=default_if_null(normalize_text("item_status"), rules.missing_label),
     )
-    return items.select(*columns, LOADED_AT)
+    return items.select(*columns, *audit)
 
 
-def clean_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def clean_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES, audit: Sequence[str] = (LOADED_AT,)) -> DataFrame:
     """Every order header typed, corrections included."""
     columns = named(
         order_id=normalize_text("order_id"),
@@ -114,7 +116,7 @@ def clean_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         customer_id=normalize_text("customer_code"),
         seller_id=normalize_text("seller_id"),
     )
-    return headers.select(*columns, LOADED_AT)
+    return headers.select(*columns, *audit)
 
 
 def latest_headers(cleaned_headers: DataFrame) -> DataFrame:
@@ -134,7 +136,9 @@ def build_fact_sales(items: DataFrame, headers: DataFrame, rules: Rules = DEFAUL
     return sales.select(*SALES_COLUMNS, LOADED_AT)
 
 
-def build_fact_logistics(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def build_fact_logistics(
+    deliveries: DataFrame, rules: Rules = DEFAULT_RULES, audit: Sequence[str] = (LOADED_AT,)
+) -> DataFrame:
     """One flat row per carrier notice."""
     columns = named(
         delivery_id=normalize_text("delivery_id"),
@@ -146,7 +150,7 @@ def build_fact_logistics(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) ->
         dispatched_at=parse_timestamp_multi("timestamps.shipped_at", rules.time_formats),
         delivered_at=parse_timestamp_multi("timestamps.delivered_at", rules.time_formats),
     )
-    return deliveries.select(*columns, LOADED_AT)
+    return deliveries.select(*columns, *audit)
 
 
 def build_fact_occurrences(tickets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,5 +1,5 @@
 -- The header that counts for each order. Descending order puts nulls last.
-SELECT * EXCLUDE (loaded_at)
+SELECT * EXCLUDE (loaded_at, source_file)
 FROM header_rows
 WHERE order_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (

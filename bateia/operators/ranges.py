@@ -1,0 +1,38 @@
+"""Narrowing a large table down before it is joined with a batch of keys.
+
+A join cannot tell the scan which keys it needs, unless they are few enough to be broadcast. Ids are
+handed out in order, though, so a night's keys lie in a few narrow ranges of a long history. As a
+plain filter these ranges reach the scan, and the rest of the table is neither read nor shuffled.
+"""
+
+import operator
+from collections import Counter
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bateia.operators.shape import project
+
+MAX_RANGES = 32
+_LONGEST_PREFIX = 12
+
+
+def covering_ranges(rows: DataFrame, key: str, max_ranges: int = MAX_RANGES) -> Column:
+    """A condition of at most `max_ranges` ranges that every non-null value of the text column `key` meets.
+
+    Keys that begin alike share a range. The longest beginning that gives few enough ranges is taken.
+    """
+    keys = project(rows.dropna(subset=key), key, length=F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))))
+    prefixes = project(keys, "length", prefix=F.left(key, "length")).distinct()
+    # The first length with too many prefixes is sure to show that here, and all shorter ones are complete.
+    shortest = prefixes.orderBy("length").take(max_ranges * (_LONGEST_PREFIX + 1) + 1)
+    too_fine = [length for length, count in Counter(row.length for row in shortest).items() if count > max_ranges]
+    length = min(too_fine, default=_LONGEST_PREFIX + 1) - 1
+    ranges = [_with_prefix(F.col(key), row.prefix, length) for row in shortest if row.length == length]
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
+def _with_prefix(key: Column, prefix: str, length: int) -> Column:
+    """A prefix that falls short of the length is a whole key. An empty id thus does not stand for all ids."""
+    return key.startswith(prefix) if len(prefix) == length else key == prefix

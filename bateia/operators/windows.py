@@ -30,6 +30,10 @@ class GroupWindows:
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    def attach(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Add the columns of a table that has at most one row per group."""
+        return rows.join(lookup, self.keys, "left")
+
     def totals(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value's sum over the whole group."""
         group = Window.partitionBy(*self.keys)
@@ -55,6 +59,9 @@ class GroupWindows:
 class SlicedWindows(GroupWindows):
     """The same calculations with every group spread over as many tasks as its size calls for."""
 
+    def attach(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        return attach_lookup(rows, lookup, self.keys)
+
     def totals(self, rows: DataFrame, **values: Column) -> DataFrame:
         sums = aggregate(rows, self.keys, **{name: F.sum(value) for name, value in values.items()})
         return attach_lookup(rows, sums, self.keys, null_safe=True)
@@ -92,11 +99,17 @@ def by_group(
     calculate: Callable[[DataFrame, GroupWindows], DataFrame],
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Run `calculate` with ordinary windows on ordinary groups, and with sliced ones on the rest."""
-    rows = materialize(rows)
+    """Run `calculate` with ordinary windows on ordinary groups, and with sliced ones on the rest.
+
+    A first pass over the keys finds the groups' sizes. All steps on ordinary groups share one shuffle.
+    """
+
+    def in_one_task_each(groups: DataFrame) -> DataFrame:
+        return calculate(groups.repartition(*keys), GroupWindows(keys))
+
     sizes = rows.groupBy(*keys).count()
     oversized = materialize(sizes.where(F.col("count") > max_group_rows).select(*keys))
     if oversized.isEmpty():
-        return calculate(rows, GroupWindows(keys))
+        return in_one_task_each(rows)
     ordinary, large = (splittable_join(rows, oversized, keys, how, null_safe=True) for how in ("anti", "semi"))
-    return calculate(ordinary, GroupWindows(keys)).unionByName(calculate(large, SlicedWindows(keys)))
+    return in_one_task_each(ordinary).unionByName(calculate(materialize(large), SlicedWindows(keys)))

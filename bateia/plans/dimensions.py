@@ -72,7 +72,7 @@ def merge_dim_products(
             product_id=F.upper("product_code"),
             first_loaded_at=LOADED_AT,
         )
-        table.apply(_current_versions(table.with_stored_rows(versions)), progress)
+        table.merge(versions, _current_versions, progress)
     return table.read()
 
 
@@ -99,13 +99,12 @@ def dim_clients_history(
     table = IncrementalTable(warehouse.refined, "dim_clients_history", keys=["customer_id"])
     for customers, progress in pending_batches(table, "crm_customers", model.raw("crm_customers"), batches):
         cleaned = clean_clients(customers, model.rules).withColumnRenamed(LOADED_AT, "valid_from")
-        observations = dedupe(table.with_stored_rows(cleaned), ["customer_id", "valid_from"], CLIENT_ATTRIBUTES)
-        table.apply(client_versions(observations), progress)
+        table.merge(cleaned, client_versions, progress)
     return table.read()
 
 
-def client_versions(observations: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Turn one observation per customer and `valid_from` into versions: one for each change."""
+def client_versions(entries: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Turn CRM entries into versions, one for each change. Of those with one `valid_from`, the greatest counts."""
 
     def versions(rows: DataFrame, windows: GroupWindows) -> DataFrame:
         in_time, attributes = ["valid_from"], F.struct(*CLIENT_ATTRIBUTES)
@@ -122,4 +121,5 @@ def client_versions(observations: DataFrame, max_group_rows: int = MAX_GROUP_ROW
             is_current=F.col("valid_to").isNull(),
         )
 
+    observations = dedupe(entries, ["customer_id", "valid_from"], CLIENT_ATTRIBUTES)
     return by_group(observations, ["customer_id"], versions, max_group_rows)

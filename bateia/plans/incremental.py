@@ -47,8 +47,8 @@ def incremental_fct_sales(
         touched = _update_order_state(state, loads, model.rules)
         items = refined.clean_items(loads[ITEMS], model.rules).select(*_ITEM_COLUMNS, LOADED_AT)
         if fact.exists():
-            restated = splittable_join(fact.read().select(*_ITEM_COLUMNS), touched, "order_id", "left_semi")
-            items = union_all([items, restated], fill_missing=True)
+            earlier = fact.read_around(touched, "order_id").select(*_ITEM_COLUMNS)
+            items = union_all([items, splittable_join(earlier, touched, "order_id", "left_semi")], fill_missing=True)
         fact.apply(_fact_rows(items, touched, model.rules), progress)
     return fact.read()
 
@@ -62,14 +62,11 @@ def _update_order_state(state: IncrementalTable, loads: Mapping[str, DataFrame],
         project(headers, "order_id", last_change_at=LOADED_AT, header=F.struct(*refined.HEADER_PRECEDENCE)),
         project(notices, "order_id", last_change_at=LOADED_AT, delivery=F.struct(*gold.DELIVERY_PRECEDENCE)),
     ]
-    orders = aggregate(
-        state.with_stored_rows(union_all(arrivals, fill_missing=True).dropna(subset="order_id")),
-        ["order_id"],
-        header=F.max("header"),
-        delivery=F.max("delivery"),
-        last_change_at=F.max("last_change_at"),
-    )
-    return state.apply(orders)
+    return state.merge(union_all(arrivals, fill_missing=True).dropna(subset="order_id"), _greatest_by_order)
+
+
+def _greatest_by_order(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, ["order_id"], **{name: F.max(name) for name in ("header", "delivery", "last_change_at")})
 
 
 def _fact_rows(items: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:

@@ -10,7 +10,7 @@ from bateia.layers.model import SalesModel, Source, open_job
 from bateia.operators.clustering import z_order
 from bateia.operators.shape import aggregate
 from bateia.plans.build import require_stored
-from bateia.plans.loads import loaded_before
+from bateia.plans.loads import model_as_of
 from bateia.storage.warehouse import Warehouse
 
 MONTHLY_TABLE = "gold_fct_sales_by_month"
@@ -60,7 +60,7 @@ def backfill_sales_quarter(
     model, warehouse = open_job(spark, source, warehouse)
     table = warehouse.gold.table(QUARTERLY_TABLE)
     if not table.exists():
-        early = SalesModel(spark, lambda name: model.raw(name).where(loaded_before(first_load_before)), model.rules)
+        early = model_as_of(model, first_load_before)
         table.replace(_by_quarter(early).hint("rebalance", "quarter_start"), partition_by="quarter_start")
     before = table.read()
     restated = _by_quarter(SalesModel(spark, model.raw, model.rules)).where(F.col("quarter_start") == quarter_start)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bateia.functions.numbers import WIDE_TOTAL, money_sum, zero_if_null
 from bateia.functions.text import empty_to_null, normalize_text
 from bateia.layers.model import SalesModel, Source, open_job, open_model
-from bateia.operators.joins import attach_lookup, drop_orphans
+from bateia.operators.joins import attach_lookup, drop_orphans, splittable_join
 from bateia.operators.shape import aggregate, local_frame, named, project, union_all
 from bateia.session import run_concurrently
 from bateia.sources.audit import business_fields, without_audit
@@ -82,6 +82,27 @@ def dq_referential_integrity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def dq_near_miss_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """List the sales' unknown seller, customer and product ids whose letters and digits are those of a known id.
+
+    A stray tab or no-break space cannot be seen, but it makes an orphan of the sale. These ids can
+    be corrected at the source without asking anyone.
+    """
+    model = open_model(spark, source)
+    columns, key = list(RELATIONS["refined_fact_sales"].values()), ["key_column", "key_value"]
+    used = aggregate(
+        model.sales.unpivot("net_revenue", columns, *key),
+        key,
+        item_rows=F.count("*"),
+        net_revenue=money_sum("net_revenue"),
+    )
+    known = union_all(known_keys(model, name).unpivot([], name, *key) for name in columns).distinct()
+    bare = empty_to_null(F.regexp_replace("key_value", r"[^\p{L}\p{N}]", "")).alias("bare")
+    orphans = used.join(known, key, "left_anti").select("*", bare)
+    candidates = aggregate(known, ["key_column", bare], suggested_key=F.min("key_value"), candidate_count=F.count("*"))
+    return splittable_join(orphans, candidates, ["key_column", "bare"], "inner").drop("bare")
+
+
 def sales_drop_orphans(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the sold items whose seller, customer and product are all known, and log how many were not."""
     model, warehouse = open_job(spark, source, warehouse)

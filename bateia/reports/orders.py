@@ -24,15 +24,15 @@ def freight_allocation(spark: SparkSession, source: Source, max_group_rows: int
     any value is split evenly.
     """
     model = open_model(spark, source)
-    value = F.col("total_item_value")
-    lines = aggregate(
-        model.items.where(F.col("order_id").isNotNull()),
-        ["order_id", "product_id"],
-        item_value=money_sum(F.when(value > 0, value)),
-    )
     freight = project(model.deliveries, "order_id", cents=(F.col("shipping_cost") * 100).cast("bigint"))
-    charged = attach_lookup(lines, freight, "order_id").withColumn("cents", zero_if_null("cents"))
-    return by_group(charged, ["order_id"], _share_out_cents, max_group_rows)
+
+    def allocate(items: DataFrame, orders: GroupWindows) -> DataFrame:
+        value = F.col("total_item_value")
+        lines = aggregate(items, ["order_id", "product_id"], item_value=money_sum(F.when(value > 0, value)))
+        return _share_out_cents(orders.attach(lines, freight).fillna(0, "cents"), orders)
+
+    identified = model.items.dropna(subset="order_id").select("order_id", "product_id", "total_item_value")
+    return by_group(identified, ["order_id"], allocate, max_group_rows)
 
 
 def _share_out_cents(lines: DataFrame, orders: GroupWindows) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Settings from a TOML file: the business rules under `[rules]`, and one `[[gate]]` entry per gate rule."""
+"""Settings from a TOML file: business rules in `[rules]`, file patterns in `[files]`, gate rules in `[[gate]]`."""
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 
 from bateia.config import DEFAULT_RULES, Rules
 from bateia.quality.gate import STANDARD_RULES, ForeignKeyRule, RowRule, Rule, UniqueRule
+from bateia.sources.feeds import LANDED_FEEDS
 
 
 class SettingsError(Exception):
@@ -19,16 +20,18 @@ class Settings:
 
     rules: Rules = DEFAULT_RULES
     gate: tuple[Rule, ...] = STANDARD_RULES
+    files: Mapping[str, str] = field(default_factory=dict)
 
 
 def read_settings(path: str) -> Settings:
     """The settings in a file. What it leaves out keeps its default; a misspelled name is an error."""
     content = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    rules = content.get("rules", {})
-    if unknown := (content.keys() - _field_names(Settings)) | (rules.keys() - _field_names(Rules)):
+    rules, files = content.get("rules", {}), content.get("files", {})
+    sections = [(content, _field_names(Settings)), (rules, _field_names(Rules)), (files, LANDED_FEEDS)]
+    if unknown := [name for section, known in sections for name in section if name not in known]:
         raise SettingsError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
     gate = tuple(map(_gate_rule, content["gate"])) if "gate" in content else STANDARD_RULES
-    return Settings(Rules(**rules), gate)
+    return Settings(Rules(**rules), gate, files)
 
 
 def _gate_rule(entry: Mapping[str, str]) -> Rule:
@@ -40,4 +43,4 @@ def _gate_rule(entry: Mapping[str, str]) -> Rule:
 
 
 def _field_names(kind: type) -> set[str]:
-    return {field.name for field in fields(kind)}
+    return {member.name for member in fields(kind)}

@@ -4,6 +4,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 LOADED_AT = "_ingestion_timestamp"
 SOURCE_FILE = "_source_file"
+AUDIT_COLUMNS = (LOADED_AT, SOURCE_FILE)
 
 # Readers that can reject a line put its text in this column, which is null for a sound record.
 REJECTED_LINE = "_rejected_line"

@@ -43,12 +43,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    entries = _paths_of(spark, system.listStatus(location)) if system.exists(location) else []
+    return [path.rpartition("/")[2] for path in entries]
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted, absolute paths that match a pattern."""
+    system, location = locate(spark, qualified(spark, pattern))
+    matches = system.globStatus(location)
+    return [] if matches is None else _paths_of(spark, matches)
+
+
+def _paths_of(spark: SparkSession, entries: JavaObject) -> list[str]:
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     # One joined string leaves the JVM much faster than one call per entry.
     joined = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    return sorted(filter(None, joined.split("\0")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -5,15 +5,17 @@ This is the usual base-plus-changes arrangement for Parquet: every batch becomes
 time to time. A batch and the progress it stands for are published in the same version record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from bateia.functions.columns import sql_names, sql_text
 from bateia.operators.joins import drop_orphans, lookup_condition
+from bateia.operators.ranges import covering_ranges
 from bateia.storage import files
 from bateia.storage.publishing import Namespace, Progress, PublishedTable, Version
+from bateia.storage.scratch import materialized
 
 CHANGE = "_change"
 
@@ -36,7 +38,7 @@ class IncrementalTable(PublishedTable[ChangeList]):
     Without `keys` a batch is appended. With them, a batch's rows for a key replace all stored rows
     of that key; rows with a null key are only ever appended. With `precedence` as well, a batch
     holds one row per key, and the greatest row in those columns wins whenever it arrived.
-    Files are sorted by `cluster_by`, so that filters on those columns skip most of the data.
+    Files are sorted by `cluster_by`, or else by key, so that filters on those columns skip most of the data.
     """
 
     kind = "grown by batches"
@@ -54,18 +56,27 @@ class IncrementalTable(PublishedTable[ChangeList]):
         super().__init__(namespace, name)
         self._keys = list(keys)
         self._precedence = list(precedence)
-        self._cluster_by = list(cluster_by)
+        self._cluster_by = list(cluster_by or keys[:1])
         self._max_changes = max_changes
         self._data = f"{self.folder}/data"
 
     def read(self) -> DataFrame:
         return self._resolve(self._published())
 
-    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
-        """New rows together with the same columns of the stored rows of their keys, ready to be merged."""
+    def read_around(self, rows: DataFrame, key: str) -> DataFrame:
+        """The published rows in the ranges of `key` that `rows` covers: all that can match them, and few others."""
+        return self.read().where(covering_ranges(rows, key))
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+    ) -> DataFrame:
+        """Apply what `combine` makes of new rows together with the same columns of their keys' stored rows."""
         if not self.exists():
-            return rows
-        return rows.unionByName(drop_orphans(self.read().select(*rows.columns), rows, self._keys))
+            return self.apply(combine(rows), progress)
+        # Once written, the rows have a known size, so a small batch is joined without any shuffle of the table.
+        with materialized(self.spark, rows) as new:
+            stored = drop_orphans(self.read_around(new, self._keys[0]).select(*new.columns), new, self._keys)
+            return self.apply(combine(new.unionByName(stored)), progress)
 
     def apply(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Publish one batch together with the `progress` it makes, and return the batch as stored.
@@ -112,9 +123,12 @@ class IncrementalTable(PublishedTable[ChangeList]):
         return replace(version, changes=[*kept, self._write(rows.hint("rebalance", *self._cluster_by), version)])
 
     def _resolve(self, version: ChangeList) -> DataFrame:
-        paths = [self._path(change) for change in version.changes]
-        stored = self._reader(version).option("basePath", self._data).load(paths)
-        return self.spark.sql(_current_rows_query("{stored}", version), stored=stored)
+        def scan(changes: Sequence[int]) -> DataFrame:
+            return self._reader(version).option("basePath", self._data).load([self._path(part) for part in changes])
+
+        # The later changes get a scan of their own, from which Spark can tell how small they are.
+        scans = {"stored": scan(version.changes), "later": scan(version.changes[1:])}
+        return self.spark.sql(_current_rows_query("{stored}", "{later}", version), **scans)
 
     def _register(self, version: ChangeList) -> None:
         table = self.namespace.qualify(f"{self.name}_changes")
@@ -124,23 +138,26 @@ class IncrementalTable(PublishedTable[ChangeList]):
         )
         partitions = " ".join(f"PARTITION ({CHANGE} = {change})" for change in version.changes)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        live = f"(SELECT * FROM {table} WHERE {CHANGE} IN ({', '.join(map(str, version.changes))}))"
-        self.namespace.create_view(self.name, _current_rows_query(live, version))
+        stored = f"(SELECT * FROM {table} WHERE {CHANGE} IN ({', '.join(map(str, version.changes))}))"
+        later = f"(SELECT * FROM {stored} WHERE {CHANGE} > {version.changes[0]})"
+        self.namespace.create_view(self.name, _current_rows_query(stored, later, version))
 
 
-def _current_rows_query(stored: str, version: ChangeList) -> str:
-    """SQL for the rows of `stored` that no other batch supersedes. Only changed keys are grouped."""
-    rows = f"SELECT {sql_names(version.schema.names, 'kept')} FROM {stored} AS kept"
+def _current_rows_query(stored: str, later: str, version: ChangeList) -> str:
+    """SQL for the rows of `stored` that no other batch supersedes. `later` is all of it but the base."""
+    columns = sql_names(version.schema.names, "kept")
     if not version.keys or len(version.changes) == 1:
-        return rows
+        return f"SELECT {columns} FROM {stored} AS kept"
     keys = sql_names(version.keys)
-    contenders = f"{stored} WHERE {CHANGE} > {version.changes[0]}"
-    winner = f"max({CHANGE})"
-    if version.precedence:
-        contenders = f"{stored} AS rival LEFT SEMI JOIN (SELECT {keys} FROM {contenders}) AS changed USING ({keys})"
-        winner = f"max_by({CHANGE}, struct({sql_names(version.precedence)}, {CHANGE}))"
-    return f"""{rows}
-        LEFT JOIN (
-            SELECT {keys}, {winner} AS {CHANGE} FROM {contenders} GROUP BY {keys}
-        ) AS winner ON {lookup_condition("kept", "winner", version.keys)}
-        WHERE winner.{CHANGE} IS NULL OR winner.{CHANGE} = kept.{CHANGE}"""
+    last_changes = f"SELECT {keys}, max({CHANGE}) AS {CHANGE} FROM {later} GROUP BY {keys}"
+    changed = f"({last_changes}) AS changed ON {lookup_condition('kept', 'changed', version.keys)}"
+    unchanged = f"SELECT {columns} FROM {stored} AS kept LEFT ANTI JOIN {changed}"
+    if not version.precedence:
+        return f"{unchanged} AND changed.{CHANGE} > kept.{CHANGE}"
+    return f"""{unchanged}
+        UNION ALL
+        SELECT winner.* FROM (
+            SELECT max_by(struct({columns}), struct({sql_names(version.precedence)}, {CHANGE})) AS winner
+            FROM {stored} AS kept LEFT SEMI JOIN {changed}
+            GROUP BY {keys}
+        )"""

@@ -81,14 +81,18 @@ def _record_arrivals(orders: IncrementalTable, batch: Batch, allowed_hours: int)
     """Keep each order's first header time and first notice time, and move the clock on."""
     (latest,) = batch.rows.agg(F.max(F.coalesce("first_seen_at", "first_notice_at"))).first()
     clock = max(orders.progress().get("clock", _BEFORE_ALL), latest.isoformat() if latest else _BEFORE_ALL)
-    firsts = aggregate(
-        orders.with_stored_rows(batch.rows.dropna(subset="order_id")),
-        ["order_id"],
-        first_seen_at=F.min("first_seen_at"),
-        deadline=F.min("first_seen_at") + F.make_dt_interval(hours=F.lit(allowed_hours)),
-        first_notice_at=F.min("first_notice_at"),
-    )
-    orders.apply(firsts.withColumn("changed_in", F.lit(batch.number)), {**batch.progress, "clock": clock})
+
+    def first_times(rows: DataFrame) -> DataFrame:
+        return aggregate(
+            rows,
+            ["order_id"],
+            first_seen_at=F.min("first_seen_at"),
+            deadline=F.min("first_seen_at") + F.make_dt_interval(hours=F.lit(allowed_hours)),
+            first_notice_at=F.min("first_notice_at"),
+            changed_in=F.lit(batch.number),
+        )
+
+    orders.merge(batch.rows.dropna(subset="order_id"), first_times, {**batch.progress, "clock": clock})
 
 
 def _review_alerts(alerts: IncrementalTable, orders: IncrementalTable, batch: Batch) -> None:

@@ -8,6 +8,7 @@ from bateia.plans.ingest import rejected_lines, rejected_table
 from bateia.sources.audit import scanned_file, with_ingestion_metadata
 from bateia.sources.feeds import LANDED_FEEDS, Feed, Feeds, JsonLinesFeed
 from bateia.sources.json_lines import parse_json_lines
+from bateia.sources.landing import feed_path
 from bateia.sources.lines import read_lines
 from bateia.sources.schemas import REJECTED_LINE
 from bateia.storage import files
@@ -27,7 +28,7 @@ def stream_feed(
     options: StreamOptions = StreamOptions(),
     feeds: Feeds = LANDED_FEEDS,
 ) -> DataFrame:
-    """Watch `<landing>/<name>`, append new files' records to the raw table, and quarantine broken lines."""
+    """Watch one feed of the landing zone, append new files' records to its raw table, and quarantine broken lines."""
     spark, feed = warehouse.spark, feeds[name]
     table = IncrementalTable(warehouse.raw, name)
     quarantine = IncrementalTable(warehouse.raw, rejected_table(name))
@@ -47,9 +48,7 @@ def stream_feed(
             append(batch, table, parsed.where(F.col(REJECTED_LINE).isNull()).drop(REJECTED_LINE))
             append(batch, quarantine, rejected_lines(parsed))
 
-    folder = f"{landing}/{name}"
-    files.make_folder(spark, folder)
-    run_batches(_arrivals(options.reader(spark), files.as_pattern(folder), feed), table, load, options)
+    run_batches(_arrivals(options.reader(spark), feed_path(spark, landing, name, feed), feed), table, load, options)
     return table.read()
 
 

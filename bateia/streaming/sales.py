@@ -39,8 +39,7 @@ def stream_fact_sales(
         if batch.is_new_to(headers):
             headers.apply(dedupe(new_headers, ["order_id"], refined.HEADER_PRECEDENCE), batch.progress)
         if batch.is_new_to(sales):
-            best_headers = project(headers.read(), "order_id", header=F.struct(*refined.HEADER_COLUMNS))
-            _update_sales(sales, new_items.withColumn(_ARRIVAL, F.lit(batch.number)), best_headers, batch)
+            _update_sales(sales, headers, new_items.withColumn(_ARRIVAL, F.lit(batch.number)), batch)
 
     streams = [
         options.extract(spark, source, "erp_order_items").withColumn("is_header", F.lit(False)),
@@ -50,17 +49,20 @@ def stream_fact_sales(
     return without_audit(sales.read())
 
 
-def _update_sales(sales: IncrementalTable, new_items: DataFrame, best_headers: DataFrame, batch: Batch) -> None:
+def _update_sales(sales: IncrementalTable, headers: IncrementalTable, new_items: DataFrame, batch: Batch) -> None:
     """Add the batch's items, and restate the stored ones whose header it has superseded."""
+    header = F.struct(*refined.HEADER_COLUMNS)
     if not sales.exists():
-        sales.apply(_as_sales(attach_lookup(new_items, best_headers, "order_id")), batch.progress)
+        best = project(headers.read(), "order_id", header=header)
+        sales.apply(_as_sales(attach_lookup(new_items, best, "order_id")), batch.progress)
         return
     touched = project(batch.rows, order_id=normalize_text("order_id"))
+    nearby = project(headers.read_around(touched, "order_id"), "order_id", header=header)
     # Once written, these headers have a known size, so a small batch is joined without shuffling the fact.
-    with materialized(sales.spark, drop_orphans(best_headers, touched, "order_id")) as headers:
-        is_outdated = ~F.col("has_header") | (F.struct(*refined.HEADER_COLUMNS) != F.col("header"))
-        outdated = splittable_join(sales.read(), headers, "order_id", "inner").where(is_outdated)
-        added = attach_lookup(new_items, headers, "order_id")
+    with materialized(sales.spark, drop_orphans(nearby, touched, "order_id")) as best:
+        is_outdated = ~F.col("has_header") | (header != F.col("header"))
+        outdated = splittable_join(sales.read_around(best, "order_id"), best, "order_id", "inner").where(is_outdated)
+        added = attach_lookup(new_items, best, "order_id")
         sales.apply(_as_sales(added).unionByName(_as_sales(outdated)), batch.progress)
 
 

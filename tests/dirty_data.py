@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT
+from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT, SOURCE_FILE
 
 AMOUNTS = [
     *("12.50", "12,50", "0", "0.00", "-3.75", "-0.005", "0.005", "7.125", "+4", "5.", ".5", "1e2", "2E-2", " 8.10 "),
@@ -182,6 +182,9 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
         "crm_customers": 200,
     }
     tables = {feed: generator.raw_table(feed, count) for feed, count in sizes.items()}
+    for feed, rows in tables.items():
+        for number, row in enumerate(rows):
+            row[SOURCE_FILE] = f"landing/{feed}/{row[LOADED_AT]:%Y-%m}_{number % 2}"
     files = [generator.landed_file(number) for number in range(80)]
     resent = [{**file, "file_name": f"again-{copy}-{file['file_name']}"} for file in files[:6] for copy in range(2)]
     return {

@@ -6,7 +6,6 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bateia.config import DEFAULT_RULES
 from bateia.functions import delimited, json_text, kpis, numbers, text, times
@@ -151,18 +150,11 @@ def test_quoted_fields(check):
     check(fields, cases)
 
 
-def test_json_is_read_whole_and_as_written(check):
-    enclosed = json_text.enclosed_json(json_text.quote_numbers("x"))
-    record = json_text.json_object(enclosed, StructType.fromDDL("a string"))
-    cases = {
-        '{"a": 12.50}': ("12.50",),
-        '{"b": "1\\" 2", "a": -1E+3}': ("-1E+3",),
-        ' {"a": true, "A": 1} ': ("true",),
-        '{"a": "\\u00e9 3"}': ("é 3",),
-        "{}": (None,),
-    }
+def test_json_is_one_whole_object_or_nothing(check):
+    value = json_text.json_object(json_text.enclosed_json(json_text.quote_numbers("x"))).cast("string")
+    cases = {'{"a": 12.50}': '{"a":"12.50"}', ' {"a": ": 1,", "b" :-1E+3} ': '{"a":": 1,","b":"-1E+3"}', "{}": "{}"}
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{1: 2}", '{"a": 01}', "{'a': 1}", "[{}]", "7"]
-    check(record, {**cases, **dict.fromkeys(broken)})
+    check(value, {**cases, **dict.fromkeys(broken)})
 
 
 def test_very_long_texts_do_not_overflow_the_patterns(check):

@@ -14,6 +14,7 @@ from bateia.operators.calendar import calendar_dim
 from bateia.operators.clustering import z_order
 from bateia.operators.components import connected_components
 from bateia.operators.dedupe import dedupe
+from bateia.operators.diff import changed_rows
 from bateia.operators.itemsets import frequent_itemsets
 from bateia.operators.joins import attach_lookup, drop_orphans, find_orphans
 from bateia.operators.shape import local_frame
@@ -125,3 +126,14 @@ def test_z_order_keeps_both_columns_in_narrow_ranges(spark):
     ordered = grid.orderBy(z_order(grid, ["a", "b"])).collect()
     for start in range(0, len(ordered), 64):
         assert [len(set(column)) for column in zip(*ordered[start : start + 64])] == [8, 8]
+
+
+def test_only_differing_rows_are_changes_and_null_equals_null(spark):
+    columns = "key string, a int, b string"
+    before = local_frame(spark, [("same", None, None), ("gone", 1, "x"), ("edited", None, "x")], columns)
+    after = local_frame(spark, [("same", None, None), ("new", None, None), ("edited", 2, None)], columns)
+    assert rows_of(changed_rows(before, after, ["key"])) == [
+        ("edited", "updated", "a,b", 2, None),
+        ("gone", "deleted", None, 1, "x"),
+        ("new", "inserted", None, None, None),
+    ]

@@ -10,10 +10,13 @@ from bateia import open_model
 from bateia.jobs import JOBS
 from bateia.operators.dedupe import dedupe
 from bateia.operators.joins import attach_lookup, drop_orphans, find_orphans
+from bateia.operators.ranges import covering_ranges
+from bateia.operators.shape import local_frame
 from bateia.plans.loads import loaded_between
 from bateia.session import run_concurrently
 from bateia.sources.delimited import DelimitedFiles
 from bateia.sources.extracts import read_extract
+from bateia.storage.incremental import IncrementalTable
 from tests.support import settings, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +77,47 @@ def test_the_filter_for_new_loads_reaches_the_scan(spark, dirty):
         assert re.search(r"PushedFilters: .*GreaterThan\(_ingestion.*LessThanOrEqual\(_ingestion", planned(new_rows))
 
 
+def orders(spark, start: int, end: int) -> DataFrame:
+    return spark.range(start, end).select(F.format_string("O%09d", "id").alias("key"), F.xxhash64("id").alias("n"))
+
+
+@pytest.mark.parametrize("precedence", [[], ["n"]])
+def test_small_changes_are_read_without_shuffling_a_large_base(spark, warehouse, precedence):
+    table = IncrementalTable(warehouse.gold, "t", ["key"], precedence)
+    table.apply(orders(spark, 0, 200_000))
+    table.apply(orders(spark, 199_990, 200_010))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        for rows in (table.read(), spark.table(warehouse.gold.qualify("t"))):
+            assert set(re.findall(r"\w+Join", planned(rows))) == {"BroadcastHashJoin"}
+            assert rows.count() == 200_010
+
+
+def test_a_batch_reads_only_the_stored_keys_around_its_own(spark, warehouse):
+    table = IncrementalTable(warehouse.gold, "t", ["key"])
+    table.apply(orders(spark, 0, 200_000))
+    strays = local_frame(spark, [("O000000005", 0), ("", 0), ("X", 0), (None, 0)], "key string, n bigint")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        nearby = table.read_around(orders(spark, 195_000, 205_000).union(strays), "key")
+        assert re.search(r"PushedFilters: .*StringStartsWith\(key,O000195\)", planned(nearby))
+    assert nearby.count() == 6_000
+
+
+@pytest.mark.parametrize("max_ranges", [1, 2, 5, 100])
+def test_the_ranges_of_any_keys_cover_them_all(spark, max_ranges):
+    texts = ["", "a", "ab", "ab\t", "a%", "ÁGUA", "😀😀", "b" * 50, "b" * 49 + "c", *map(str, range(300))]
+    keys = local_frame(spark, zip([*texts, None]), "key string")
+    condition = covering_ranges(keys, "key", max_ranges)
+    assert keys.where(condition).count() == len(texts)
+    assert str(condition).count("key") <= max_ranges
+    assert keys.where(covering_ranges(keys.where("false"), "key")).isEmpty()
+
+
+def test_a_prefix_length_that_was_seen_only_in_part_is_never_taken(spark):
+    # With 10 ranges, 131 prefixes are looked at: 1 + 10 + 115 of the first three lengths, and 5 of the fourth.
+    keys = spark.range(1150).select(F.expr("format_string('%d%x%d', id % 115 div 12, id % 115 % 12, id)").alias("key"))
+    assert keys.where(covering_ranges(keys, "key", 10)).count() == 1150
+
+
 def test_the_lines_of_large_files_meet_their_headers_without_a_shuffle(spark, tmp_path):
     files = DelimitedFiles(spark, write_files(tmp_path, {"large.csv": "a;b\n1;2\n"}), whole_file_bytes=0)
     plan = planned(files.rows(["a", "b"]))
