@@ -49,7 +49,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def measure_quality(scored: DataFrame, outcome: str, probability: str) -> Quality:
-    """Judge probabilities by the rows whose outcome is known, from a histogram of fixed size."""
+    """Compare probabilities with the rows whose outcome is known, from a histogram of fixed size."""
     histogram = aggregate(
         scored.dropna(subset=outcome),
         named(step=F.floor(F.col(probability) * _SCORE_STEPS)),

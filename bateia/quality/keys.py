@@ -13,6 +13,7 @@ from bateia.operators.shape import aggregate, local_frame, named, project, union
 from bateia.session import run_concurrently
 from bateia.sources.audit import business_fields, without_audit
 from bateia.sources.schemas import LOADED_AT
+from bateia.storage.scratch import materialize
 from bateia.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -98,7 +99,8 @@ def dq_near_miss_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
     known = union_all(known_keys(model, name).unpivot([], name, *key) for name in columns).distinct()
     bare = empty_to_null(F.regexp_replace("key_value", r"[^\p{L}\p{N}]", "")).alias("bare")
-    orphans = used.join(known, key, "left_anti").select("*", bare)
+    # Unless the totals are written first, Spark moves the join and the pattern ahead of them, onto every sale.
+    orphans = materialize(used).join(known, key, "left_anti").select("*", bare)
     candidates = aggregate(known, ["key_column", bare], suggested_key=F.min("key_value"), candidate_count=F.count("*"))
     return splittable_join(orphans, candidates, ["key_column", "bare"], "inner").drop("bare")
 

@@ -33,9 +33,9 @@ def dq_quarantine_order_items(spark: SparkSession, source: Source, warehouse: Wa
         "BAD_TOTAL": F.col("total_item").isNotNull() & parse_decimal("total_item").isNull(),
     }
     matched = attach_lookup(items.withColumn("order_key", order_key), orders, "order_key")
-    judged = project(matched, *items.columns, reasons=empty_to_null(all_issues(checks)))
+    screened = project(matched, *items.columns, reasons=empty_to_null(all_issues(checks)))
     accepted = warehouse.refined.table("order_items_accepted")
-    draft, faulty = accepted.stage_screened(judged, "reasons", evolve_schema=True)
+    draft, faulty = accepted.stage_screened(screened, "reasons", evolve_schema=True)
     quarantined = warehouse.refined.write_table(faulty, "order_items_quarantine", evolve_schema=True)
     accepted.publish(draft)
     return project(quarantined, *FEED_SCHEMAS["erp_order_items"].names, source_file=SOURCE_FILE, reasons="reasons")

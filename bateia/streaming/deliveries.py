@@ -96,13 +96,13 @@ def _record_arrivals(orders: IncrementalTable, batch: Batch, allowed_hours: int)
 
 
 def _review_alerts(alerts: IncrementalTable, orders: IncrementalTable, batch: Batch) -> None:
-    """Judge the orders that this batch changed, and those whose deadline the clock has just passed."""
+    """Decide on the orders that this batch changed, and those whose deadline the clock has just passed."""
     clock, reviewed_until = orders.progress()["clock"], alerts.progress().get("clock", _BEFORE_ALL)
     deadline = F.col("deadline")
-    is_unjudged = (F.col("changed_in") == batch.number) | (deadline >= wall_clock(reviewed_until))
-    due = orders.read().where((deadline < wall_clock(clock)) & is_unjudged).drop("changed_in")
-    judged = due.withColumn("is_raised", F.coalesce(F.col("first_notice_at") > deadline, F.lit(True)))
-    changes = judged.where("is_raised")
+    is_undecided = (F.col("changed_in") == batch.number) | (deadline >= wall_clock(reviewed_until))
+    due = orders.read().where((deadline < wall_clock(clock)) & is_undecided).drop("changed_in")
+    decided = due.withColumn("is_raised", F.coalesce(F.col("first_notice_at") > deadline, F.lit(True)))
+    changes = decided.where("is_raised")
     if alerts.exists():
-        changes = changes.unionByName(drop_orphans(judged.where(~F.col("is_raised")), alerts.read(), "order_id"))
+        changes = changes.unionByName(drop_orphans(decided.where(~F.col("is_raised")), alerts.read(), "order_id"))
     alerts.apply(changes, {**batch.progress, "clock": clock})

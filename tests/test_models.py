@@ -1,4 +1,4 @@
-"""Models, judged on data they have not seen, and checked not to look at what they predict."""
+"""Models, measured on data they have not seen, and checked not to look at what they predict."""
 
 from datetime import date
 

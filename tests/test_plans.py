@@ -127,6 +127,13 @@ def test_the_lines_of_large_files_meet_their_headers_without_a_shuffle(spark, tm
     assert "first_line" in shuffled and "partial_sum" in shuffled
 
 
+def test_many_tiny_files_are_read_by_few_tasks_without_a_shuffle(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = DelimitedFiles(spark, write_files(tmp_path, {f"{n}.csv": "a\n1\n" for n in range(cores * 100)})).rows(["a"])
+    assert "Exchange" not in planned(rows)
+    assert rows.select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_only_an_extract_too_small_to_be_split_is_spread(spark, data_root):
     def is_spread(size: str, name: str) -> bool:
         return "Exchange" in planned(read_extract(spark, str(data_root / size), name, spread=True))

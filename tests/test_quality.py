@@ -124,6 +124,6 @@ def test_rules_learned_from_the_sample_hold_on_its_latest_loads(spark, data_root
     proposals = dq_suggest_contract_rules(spark, data_root / "sf0.01").collect()
     assert {row.rule_type for row in proposals} == {"completeness", "uniqueness", "format", "value_set", "range"}
     assert all(row.past_failure_share <= 0.05 for row in proposals)
-    judged = [row.holds for row in proposals if row.recent_rows >= 100]
-    assert sum(judged) >= 0.95 * len(judged) > 0
+    holding = [row.holds for row in proposals if row.recent_rows >= 100]
+    assert sum(holding) >= 0.95 * len(holding) > 0
     assert dq_suggest_contract_rules(spark, empty).count() == 0
