@@ -75,7 +75,8 @@ def _list_unused(args: argparse.Namespace) -> None:
 
 def _refresh(args: argparse.Namespace) -> DataFrame:
     feeds = ARCHIVED_FEEDS if args.archive else _landed_feeds(args)
-    return full_refresh(args.landing, _warehouse(args), feeds, args.settings.rules, args.run_id)
+    gate = args.settings.gate if args.gate else ()
+    return full_refresh(args.landing, _warehouse(args), feeds, args.settings.rules, args.run_id, gate)
 
 
 def _ingest(args: argparse.Namespace) -> DataFrame:
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("landing", help="folder with one subfolder per feed, or the files that the settings name")
     refresh.add_argument("--archive", action="store_true", help="the files carry their original load times")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to skip what it has finished")
+    refresh.add_argument("--gate", action="store_true", help="stop before the gold layer if a gate rule fails")
     watch.add_argument("feed", choices=LANDED_FEEDS)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--extracts", help="read raw tables from this folder of Parquet extracts")

@@ -1,7 +1,7 @@
 """How likely an order is to arrive late, or to be cancelled.
 
 Both models learn from orders before a day and score those from that day on, so the quality they
-report is measured on a period that they have never seen.
+report is measured on a period that they have never seen. Without `retrain`, the stored model scores.
 """
 
 from collections.abc import Mapping
@@ -43,7 +43,11 @@ def placement_features() -> dict[str, Column]:
 
 
 def predict_delivery_delay(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, score_from: date = SCORE_FROM
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    score_from: date = SCORE_FROM,
+    retrain: bool = True,
 ) -> DataFrame:
     """The probability, known at dispatch, that an order takes longer than the agreed days."""
     model, warehouse = open_job(spark, source, warehouse)
@@ -53,30 +57,35 @@ def predict_delivery_delay(
             "outcome": F.when(F.col("lead_time_days").isNotNull(), F.col("is_delayed")),
         }
     )
-    scores = _learn_and_score(warehouse, "delivery_delay", orders, dispatch_features(), score_from)
+    scores = _learn_and_score(warehouse, "delivery_delay", orders, dispatch_features(), score_from, retrain)
     return project(scores, "order_id", actual_delayed="outcome", delay_probability="probability")
 
 
 def predict_order_cancellation(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, score_from: date = SCORE_FROM
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    score_from: date = SCORE_FROM,
+    retrain: bool = True,
 ) -> DataFrame:
     """The probability, known when an order is placed, that all its items get cancelled."""
     model, warehouse = open_job(spark, source, warehouse)
     orders = attach_lookup(model.orders, model.sellers, "seller_id").withColumns(
         {"day": F.col("order_date"), "outcome": F.col("is_cancelled")}
     )
-    scores = _learn_and_score(warehouse, "order_cancellation", orders, placement_features(), score_from)
+    scores = _learn_and_score(warehouse, "order_cancellation", orders, placement_features(), score_from, retrain)
     return project(scores, "order_id", actual_cancelled="outcome", cancel_probability="probability")
 
 
 def _learn_and_score(
-    warehouse: Warehouse, name: str, orders: DataFrame, features: Mapping[str, Column], score_from: date
+    warehouse: Warehouse, name: str, orders: DataFrame, features: Mapping[str, Column], score_from: date, retrain: bool
 ) -> DataFrame:
     """Store a model of the orders' `outcome`, its scores from `score_from` on, and its quality there."""
     examples = materialize(project(orders, "order_id", "outcome", is_scored=F.col("day") >= score_from, **features))
     past = examples.where(~F.col("is_scored") & F.col("outcome").isNotNull())
-    fitted = classifier.train(past, list(features), "outcome")
+    fitted = classifier.train(past, list(features), "outcome") if retrain else classifier.load_model(warehouse, name)
     scores = classifier.score(fitted, examples.where("is_scored")).select("order_id", "outcome", "probability")
     stored = warehouse.gold.write_table(scores, f"{name}_scores")
-    classifier.publish_model(warehouse, name, fitted, classifier.measure_quality(stored, "outcome", "probability"))
+    if retrain:
+        classifier.publish_model(warehouse, name, fitted, classifier.measure_quality(stored, "outcome", "probability"))
     return stored

@@ -98,8 +98,12 @@ def customer_value_segments(
     warehouse: Warehouse | None = None,
     as_of: date = date(2026, 1, 1),
     segments: int = 5,
+    retrain: bool = True,
 ) -> DataFrame:
-    """Group customers by how recently, how often and how much they bought from the calendar's start to `as_of`."""
+    """Group customers by how recently, how often and how much they bought from the calendar's start to `as_of`.
+
+    Without `retrain`, customers are assigned to the stored segments, whose meaning thus stays the same.
+    """
     model, warehouse = open_job(spark, source, warehouse)
     in_period = (F.col("order_date") >= model.rules.calendar_start) & (F.col("order_date") < as_of)
     customers = aggregate(
@@ -109,6 +113,8 @@ def customer_value_segments(
         order_count=F.count("*"),
         net_revenue=money_sum("net_revenue"),
     )
+    if not retrain:
+        return Segmentation.load(warehouse).assign(customers)
     customers = materialize(customers)
     segmentation = fit_segmentation(customers, segments)
     segmentation.store(warehouse)

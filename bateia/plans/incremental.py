@@ -33,17 +33,19 @@ def incremental_fct_sales(
     source: Source,
     warehouse: Warehouse | None = None,
     cutoffs: Sequence[date] = (date(2025, 11, 1), date(2025, 12, 1)),
+    rebuild: bool = False,
 ) -> DataFrame:
     """Bring the stored sales fact up to date, restating only the orders that new loads touch.
 
     Unapplied loads are taken in steps: those before each of the `cutoffs`, then all others. A step's
     fact rows and its progress are published together, so a stopped run neither loses nor doubles rows.
+    Raw tables that were loaded anew are refused. With `rebuild`, the fact is replaced in a single step.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    fact = IncrementalTable(warehouse.gold, INCREMENTAL_TABLE, keys=["order_id"])
-    state = IncrementalTable(warehouse.refined, ORDER_STATE_TABLE, keys=["order_id"])
+    fact = IncrementalTable(warehouse.gold, INCREMENTAL_TABLE, keys=["order_id"], start_over=rebuild)
+    state = IncrementalTable(warehouse.refined, ORDER_STATE_TABLE, keys=["order_id"], start_over=rebuild)
     sources = {name: model.raw(name) for name in (ITEMS, HEADERS, DELIVERIES)}
-    for loads, progress in pending_increments(fact, sources, cutoffs):
+    for loads, progress in pending_increments(fact, sources, () if rebuild else cutoffs):
         touched = _update_order_state(state, loads, model.rules)
         items = refined.clean_items(loads[ITEMS], model.rules).select(*_ITEM_COLUMNS, LOADED_AT)
         if fact.exists():

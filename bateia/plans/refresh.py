@@ -1,6 +1,7 @@
 """The whole load in one call: landing zone, raw, refined, gold, quality tables, reporting view."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from bateia.config import DEFAULT_RULES, Rules
 from bateia.layers.model import SalesModel
 from bateia.layers.view import VIEW_NAME
 from bateia.operators.shape import project, union_all
-from bateia.plans.build import TABLE_SPECS, store_tables
+from bateia.plans.build import GOLD_TABLES, REFINED_TABLES, TABLE_SPECS, store_tables
 from bateia.plans.ingest import ingest_batch
 from bateia.plans.views import publish_master_view
 from bateia.quality.checks import store_quality_tables
+from bateia.quality.gate import Rule, enforce_rules
 from bateia.sources.feeds import LANDED_FEEDS, Feeds
 from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
@@ -26,20 +28,26 @@ def full_refresh(
     feeds: Feeds = LANDED_FEEDS,
     rules: Rules = DEFAULT_RULES,
     run_id: str | None = None,
+    gate: Sequence[Rule] = (),
 ) -> DataFrame:
     """Rebuild everything from the files under `landing`, and report the rows of each published object.
 
     Every stage reads what the one before has stored, and a failure stops the later ones. Tables are
     replaced whole, so a stopped run can simply be repeated. Repeated under the same `run_id`, it
     skips the raw, refined and gold tables that it had already published. A raw table that a stream
-    keeps current is left to that stream.
+    keeps current is left to that stream. If a rule of the `gate` fails, the star schema stays as it was.
     """
     warehouse.create()
     log.info("loading the raw layer from %s", landing)
     unwatched = {name: feed for name, feed in feeds.items() if isinstance(warehouse.raw.open(name), Table)}
     ingest_batch(landing, warehouse, unwatched, run_id)
-    log.info("building the refined and gold layers")
-    model = store_tables(SalesModel(warehouse.spark, warehouse.raw.read_table, rules), warehouse, TABLE_SPECS, run_id)
+    log.info("building the refined layer")
+    model = SalesModel(warehouse.spark, warehouse.raw.read_table, rules)
+    model = store_tables(model, warehouse, REFINED_TABLES, run_id)
+    if gate:
+        enforce_rules(warehouse, model.table, gate)
+    log.info("building the gold layer")
+    model = store_tables(model, warehouse, GOLD_TABLES, run_id)
     log.info("running the quality checks")
     quality_tables = store_quality_tables(model, warehouse)
     log.info("publishing the reporting view")

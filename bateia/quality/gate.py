@@ -14,6 +14,10 @@ from bateia.session import run_concurrently
 from bateia.storage.warehouse import Warehouse
 
 
+class GateError(RuntimeError):
+    """Too many rows break a rule, so the next layer was not built."""
+
+
 @dataclass(frozen=True)
 class RowRule:
     """Every row must meet a SQL condition. A row for which it is null fails."""
@@ -46,6 +50,8 @@ class ForeignKeyRule:
 Rule = RowRule | UniqueRule | ForeignKeyRule
 Tables = Callable[[str], DataFrame]
 
+ALLOWED_SHARE = 0.05
+
 STANDARD_RULES: tuple[Rule, ...] = (
     RowRule("date_present", "refined_fact_sales", "order_date IS NOT NULL"),
     RowRule("quantity_positive", "refined_fact_sales", "quantity > 0"),
@@ -88,12 +94,29 @@ def _check_key(tables: Tables, rule: UniqueRule | ForeignKeyRule) -> DataFrame:
     return keys.agg(*_outcome(rule, zero_if_null(F.sum("rows")), zero_if_null(F.sum(F.when(fails, F.col("rows"))))))
 
 
+def store_verdicts(warehouse: Warehouse, tables: Tables, rules: Sequence[Rule], allowed_share: float) -> DataFrame:
+    """Replace the gate's report, which has one row per rule, and return it."""
+    passed = F.col("failed_rows") <= F.col("checked_rows") * F.lit(Decimal(str(allowed_share)))
+    promoted = F.bool_and(passed).over(Window.partitionBy("table_name"))
+    verdicts = project(check_rules(warehouse.spark, tables, rules), "*", rule_passed=passed, table_promoted=promoted)
+    return warehouse.gold.write_table(verdicts, "dq_contract_report")
+
+
+def enforce_rules(
+    warehouse: Warehouse, tables: Tables, rules: Sequence[Rule], allowed_share: float = ALLOWED_SHARE
+) -> None:
+    """Store the gate's report, and raise `GateError` unless all rules pass."""
+    failed = store_verdicts(warehouse, tables, rules, allowed_share).where(~F.col("rule_passed")).collect()
+    if failed:
+        raise GateError("; ".join(f"{row.rule_name} fails {row.failed_rows} of {row.checked_rows}" for row in failed))
+
+
 def dq_contract_gate(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
     rules: Sequence[Rule] = STANDARD_RULES,
-    allowed_share: float = 0.05,
+    allowed_share: float = ALLOWED_SHARE,
 ) -> DataFrame:
     """Check tables against their rules, and promote those that pass all to gold as `approved_<table>`.
 
@@ -105,11 +128,10 @@ def dq_contract_gate(
     staged = run_concurrently(spark, lambda name: targets[name].stage(model.table(name), evolve_schema=True), targets)
     drafts = dict(zip(targets, staged))
 
-    outcomes = check_rules(spark, lambda name: drafts[name].rows if name in drafts else model.table(name), rules)
-    passed = F.col("failed_rows") <= F.col("checked_rows") * F.lit(Decimal(str(allowed_share)))
-    promoted = F.bool_and(passed).over(Window.partitionBy("table_name"))
-    verdicts = project(outcomes, "*", rule_passed=passed, table_promoted=promoted)
-    report = warehouse.gold.write_table(verdicts, "dq_contract_report")
+    def candidate(name: str) -> DataFrame:
+        return drafts[name].rows if name in drafts else model.table(name)
+
+    report = store_verdicts(warehouse, candidate, rules, allowed_share)
     for name in {verdict.table_name for verdict in report.collect() if verdict.table_promoted}:
         targets[name].publish(drafts[name])
     return report

@@ -39,6 +39,7 @@ class IncrementalTable(PublishedTable[ChangeList]):
     of that key; rows with a null key are only ever appended. With `precedence` as well, a batch
     holds one row per key, and the greatest row in those columns wins whenever it arrived.
     Files are sorted by `cluster_by`, or else by key, so that filters on those columns skip most of the data.
+    With `start_over`, the table counts as missing until its next batch replaces all that it holds.
     """
 
     kind = "grown by batches"
@@ -52,14 +53,19 @@ class IncrementalTable(PublishedTable[ChangeList]):
         precedence: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
         max_changes: int = 16,
+        start_over: bool = False,
     ):
         super().__init__(namespace, name)
         self._keys = list(keys)
         self._precedence = list(precedence)
         self._cluster_by = list(cluster_by or keys[:1])
         self._max_changes = max_changes
+        self._start_over = start_over
         self._data = f"{self.folder}/data"
 
+    def exists(self) -> bool:
+        return not self._start_over and super().exists()
+
     def read(self) -> DataFrame:
         return self._resolve(self._published())
 
@@ -84,23 +90,27 @@ class IncrementalTable(PublishedTable[ChangeList]):
         Its columns must be those of the first batch.
         """
         previous = self.version()
-        version = previous or ChangeList(
-            file_format=self.namespace.file_format,
-            columns=rows.schema.jsonValue(),
-            keys=self._keys,
-            precedence=self._precedence,
-            changes=[],
-        )
-        change = self._write(self._conform(rows, version), version)
+        version = previous if self.exists() else self._first_version(rows)
+        change = self._write(self._conform(rows, previous or version), version)
         reached = {**version.progress, **(progress or {})}
         version = replace(version, changes=[*version.changes, change], progress=reached)
         self._switch_to(self._fold(version) if len(version.changes) > self._max_changes else version, previous)
+        self._start_over = False
         return self._reader(version).load(self._path(change))
 
     def unused_folders(self) -> list[str]:
         in_use = self._published().changes
         return [self._path(change) for change in self._written_changes() if change not in in_use]
 
+    def _first_version(self, rows: DataFrame) -> ChangeList:
+        return ChangeList(
+            file_format=self.namespace.file_format,
+            columns=rows.schema.jsonValue(),
+            keys=self._keys,
+            precedence=self._precedence,
+            changes=[],
+        )
+
     def _path(self, change: int) -> str:
         return f"{self._data}/{CHANGE}={change}"
 

@@ -106,8 +106,7 @@ class PublishedTable(ABC, Generic[VersionType]):
 
     def progress(self) -> Progress:
         """How far each input had been applied when the current version was published."""
-        version = self.version()
-        return version.progress if version else {}
+        return self._published().progress if self.exists() else {}
 
     def register(self) -> None:
         """Make the published version known to this session's catalog."""

@@ -94,6 +94,8 @@ def test_delays_are_predicted_well_and_the_stored_model_scores_alike(spark, data
     orders = attach_lookup(model.orders, model.sellers, "seller_id").withColumns(dispatch_features())
     again = classifier.score(classifier.load_model(warehouse, "delivery_delay"), orders.join(scores, "order_id"))
     assert rows_of(again, "order_id", "probability") == rows_of(scores, "order_id", "delay_probability")
+    later = predict_delivery_delay(spark, model, warehouse, score_from=date(2025, 12, 1), retrain=False)
+    assert set() < set(rows_of(later)) < set(rows_of(scores))
 
 
 def test_cancellations_are_predicted_without_looking_at_them(spark, data_root):
@@ -150,6 +152,8 @@ def test_segments_are_tight_and_can_be_assigned_again_later(spark, data_root, wa
     assert np.mean(distances.argmin(axis=0) == segments) >= 0.95
     assert np.choose(segments, distances).sum() <= 0.4 * (points**2).sum()
     assert rows_of(Segmentation.load(warehouse).assign(result.drop("segment"))) == rows_of(result)
+    assigned = customer_value_segments(spark, data_root / size, warehouse, segments=2, retrain=False)
+    assert rows_of(assigned) == rows_of(result)
 
 
 def test_fewer_customers_than_segments(spark, tmp_path):

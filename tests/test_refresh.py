@@ -13,7 +13,11 @@ from bateia.definitions import Definitions
 from bateia.jobs import JOBS
 from bateia.layers import gold, refined, view
 from bateia.plans.build import TABLE_SPECS, GrainError, store_tables
+from bateia.plans.incremental import INCREMENTAL_TABLE
+from bateia.plans.ingest import ingest_batch
+from bateia.plans.loads import ReloadedSourceError
 from bateia.plans.refresh import full_refresh
+from bateia.quality.gate import STANDARD_RULES, GateError
 from bateia.session import run_concurrently
 from bateia.sources.extracts import read_extract
 from bateia.sources.schemas import FEED_SCHEMAS
@@ -111,6 +115,24 @@ def test_watched_feeds_are_left_to_their_streams_and_keep_the_incremental_fact_c
         stream_feed(landing, warehouse, "sellers")
 
 
+def test_rows_that_a_refresh_has_stamped_anew_are_not_taken_for_new_ones(spark, landing, warehouse):
+    ingest_batch(landing, warehouse)
+    JOBS["incremental_fct_sales"](spark, warehouse)
+    ingest_batch(landing, warehouse)
+    with pytest.raises(ReloadedSourceError):
+        JOBS["incremental_fct_sales"](spark, warehouse)
+    for rebuild in (True, False):
+        assert rows_of(JOBS["incremental_fct_sales"](spark, warehouse, rebuild=rebuild), "quantity") == [(0,), (3,)]
+    assert spark.table(warehouse.gold.qualify(INCREMENTAL_TABLE)).count() == 2
+
+
+def test_a_failed_gate_rule_stops_a_refresh_before_the_gold_layer(landing, warehouse):
+    with pytest.raises(GateError, match="quantity_positive fails 1 of 2"):
+        full_refresh(landing, warehouse, run_id="monday", gate=STANDARD_RULES)
+    assert warehouse.gold.table_names() == ["dq_contract_report"]
+    assert full_refresh(landing, warehouse, run_id="monday", gate=STANDARD_RULES[:1]).count() == 25
+
+
 def test_reports_on_stored_layers_equal_those_on_extracts(spark, dirty, stored):
     definitions = Definitions()
     names = [name for name, job in JOBS.items() if ".reports." in job.__module__ and name in definitions]
