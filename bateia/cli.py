@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     for command in (watch, run):
         command.add_argument("--every", help="keep a stream running, looking for files this often, as '5 minutes'")
-        command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
+        command.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch, metavar="FILES")
     for command in (refresh, ingest, watch, run):
         command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of settings")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")

@@ -1,24 +1,18 @@
-"""Profiles of the raw layer: what its columns hold, how much arrives each day, and how things are spelled."""
+"""Profiles of the raw layer: what its columns hold, and how things are spelled."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.config import Spellings
 from bateia.functions.columns import sql_name
-from bateia.functions.kpis import first_issue
 from bateia.functions.numbers import zero_if_null
-from bateia.functions.text import default_if_null, normalize_text
-from bateia.layers.model import Source, open_job, open_model
-from bateia.operators.calendar import carry_forward
+from bateia.functions.text import normalize_text
+from bateia.layers.model import Source, open_model
 from bateia.operators.shape import aggregate, local_frame, named, project, union_all
 from bateia.sources.audit import business_fields
-from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT
-from bateia.storage.warehouse import Warehouse
-
-NIGHTLY_FEEDS = ("erp_order_items", "erp_order_headers", "deliveries", "support_tickets")
-ALERT_STATUSES = ("MISSING", "LOW", "HIGH")
+from bateia.sources.schemas import FEED_SCHEMAS
 
 # A spelling shorter than this is within two edits of too many abbreviations to suggest one.
 MIN_SUGGESTION_LENGTH = 5
@@ -64,40 +58,6 @@ def dq_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def dq_load_volume_anomalies(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, baseline_days: int = 7, factor: int = 2
-) -> DataFrame:
-    """Store each nightly feed's rows per day, and alert on days that are missing or far off the days before.
-
-    A day is LOW or HIGH if it differs from the mean of the `baseline_days` before it by more than `factor`.
-    """
-    model, warehouse = open_job(spark, source, warehouse)
-    loads = union_all(
-        project(model.raw(name), source_table=F.lit(name), day=F.to_date(LOADED_AT)) for name in NIGHTLY_FEEDS
-    )
-    loaded_days = aggregate(loads, ["source_table", "day"], rows=F.count("*"))
-    days = project(
-        carry_forward(loaded_days, ["source_table"], "day"),
-        "source_table",
-        load_date="date_key",
-        row_count=F.when(F.col("date_key") == F.col("day"), F.col("rows")).otherwise(0),
-    )
-    before = Window.partitionBy("source_table").orderBy("load_date").rowsBetween(-baseline_days, -1)
-    total = F.when(F.count("*").over(before) == baseline_days, F.sum("row_count").over(before))
-    # Whole numbers are compared, so that a day exactly on a limit is not flagged by a rounding error.
-    scaled = F.col("row_count") * baseline_days
-    findings = {
-        "MISSING": scaled == 0,
-        "WARMUP": total.isNull(),
-        "LOW": scaled * factor < total,
-        "HIGH": scaled > total * factor,
-    }
-    rated = project(days, "*", baseline=total / baseline_days, status=default_if_null(first_issue(findings), "OK"))
-    history = warehouse.gold.write_table(rated, "dq_load_volumes")
-    warehouse.gold.write_table(history.where(F.col("status").isin(*ALERT_STATUSES)), "dq_load_alerts")
-    return history
-
-
 def dq_unmapped_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """List state and region spellings that the mappings lack, each with the nearest one they have."""
     model = open_model(spark, source)

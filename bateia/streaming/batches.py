@@ -21,14 +21,13 @@ class StreamOptions:
     """
 
     every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     rules: Rules = DEFAULT_RULES
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that takes at most `files_per_batch` new files at a time."""
         # By default Spark ignores a file that turns up with a date a week older than the newest one.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=self.files_per_batch)
 
     def extract(self, spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
         """A raw table in a folder of extracts, as a stream."""

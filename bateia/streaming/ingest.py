@@ -60,7 +60,7 @@ def _arrivals(reader: DataStreamReader, folder: str, feed: Feed) -> DataFrame:
 
 
 def _records(spark: SparkSession, feed: Feed, arrivals: DataFrame) -> DataFrame:
-    """The records in one batch of `_arrivals`. Files with a header are read as a batch load reads them."""
+    """The records in one batch of `_arrivals`. Its paths, at most `files_per_batch`, are read as in a whole load."""
     if isinstance(feed, JsonLinesFeed):
         return parse_json_lines(arrivals, feed.schema)
     return feed.read(spark, [files.as_pattern(file.path) for file in arrivals.collect()]).rows

@@ -134,6 +134,12 @@ def test_many_tiny_files_are_read_by_few_tasks_without_a_shuffle(spark, tmp_path
     assert rows.select(F.spark_partition_id()).distinct().count() == cores
 
 
+def test_a_filter_on_size_keeps_larger_files_from_being_opened(spark, tmp_path):
+    files = DelimitedFiles(spark, write_files(tmp_path, {"header.csv": "a;b\n", "rows.csv": "a,b\n1,2\n"}))
+    (tmp_path / "rows.csv").unlink()
+    assert [row.separator for row in files.layouts().where("size <= 4").collect()] == [";"]
+
+
 def test_only_an_extract_too_small_to_be_split_is_spread(spark, data_root):
     def is_spread(size: str, name: str) -> bool:
         return "Exchange" in planned(read_extract(spark, str(data_root / size), name, spread=True))

@@ -9,9 +9,9 @@ from bateia import open_model
 from bateia.quality.checks import ACCEPTABLE, CRITICAL, detailed_gaps, dq_detailed_gaps, reconcile
 from bateia.quality.gate import ForeignKeyRule, RowRule, dq_contract_gate
 from bateia.quality.keys import sales_drop_orphans
-from bateia.quality.profile import dq_load_volume_anomalies
 from bateia.quality.records import dq_quarantine_order_items
 from bateia.quality.suggestions import as_gate_rules, dq_suggest_contract_rules
+from bateia.quality.volumes import dq_load_volume_anomalies
 from bateia.sources.schemas import LOADED_AT
 from bateia.storage.publishing import SchemaChangeError
 from tests.support import add_load, rows_of, write_extracts

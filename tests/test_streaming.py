@@ -34,6 +34,7 @@ STREAMED_FEEDS = {
     "stream_missing_delivery_alerts": ["erp_order_headers", "deliveries"],
     "stream_fact_sales": ["erp_order_items", "erp_order_headers"],
     "stream_category_revenue": ["erp_order_items"],
+    "stream_load_volume_alerts": ["erp_order_items", "support_tickets"],
 }
 
 
