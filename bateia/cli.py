@@ -1,18 +1,21 @@
-"""The command line: load a warehouse from its landing zone, or run one job."""
+"""The command line: load a warehouse from its landing zone, run one job, or query the result."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bateia.errors import BateiaError
 from bateia.jobs import JOBS, Job
 from bateia.layers.model import open_model
+from bateia.layers.view import VIEW_NAME, VIEW_TABLES
 from bateia.plans.ingest import ingest_landing_zone
 from bateia.plans.refresh import full_refresh
+from bateia.plans.views import publish_master_view
 from bateia.session import build_session
 from bateia.settings import Settings, read_settings
 from bateia.sources.feeds import ARCHIVED_FEEDS, LANDED_FEEDS, Feeds, with_patterns
@@ -33,10 +36,13 @@ _PARAMETER_READERS: Mapping[object, Callable[[str], object]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from spark-submit or spark-defaults.conf."""
-    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bateia").setLevel(logging.INFO)
-    result = args.action(args)
+    try:
+        args = _parser().parse_args(argv)
+        result = args.action(args)
+    except BateiaError as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if result is None:
         return
     if args.output:
@@ -54,7 +60,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _landed_feeds(args: argparse.Namespace) -> Feeds:
-    return with_patterns(LANDED_FEEDS, args.settings.files)
+    feeds = {name: replace(feed, file_times=args.file_times) for name, feed in LANDED_FEEDS.items()}
+    return with_patterns(feeds, args.settings.files)
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -91,6 +98,15 @@ def _watch(args: argparse.Namespace) -> DataFrame:
     return stream_feed(args.landing, _warehouse(args), args.feed, _stream_options(args), _landed_feeds(args))
 
 
+def _query(args: argparse.Namespace) -> DataFrame:
+    spark, warehouse = _session(), _warehouse(args)
+    warehouse.register()
+    has_star_schema = set(VIEW_TABLES) <= set(warehouse.gold.table_names())
+    if has_star_schema and not warehouse.gold.is_registered(VIEW_NAME):
+        publish_master_view(open_model(spark, warehouse, args.settings.rules), warehouse)
+    return spark.sql(args.statement)
+
+
 def _run_job(args: argparse.Namespace) -> DataFrame:
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
@@ -142,27 +158,32 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add_command("ingest", _ingest, "load a landing zone into the raw layer and report on each file")
     watch = add_command("watch", _watch, "append a feed's new files to its raw table")
     run = add_command("run", _run_job, "run one job")
+    sql = add_command("sql", _query, "run a SQL query on the warehouse's tables and reporting view")
     jobs = add_command("jobs", _list_jobs, "list the jobs that `run` takes, or describe one")
     unused = add_command("unused", _list_unused, "list data folders that no table needs any more")
 
     jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     for command in (refresh, ingest, watch):
         command.add_argument("landing", help="folder with one subfolder per feed, or the files that the settings name")
+    for command in (refresh, ingest):
+        command.add_argument("--file-times", action="store_true", help="date rows by their file, not by this load")
     refresh.add_argument("--archive", action="store_true", help="the files carry their original load times")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to skip what it has finished")
     refresh.add_argument("--gate", action="store_true", help="stop before the gold layer if a gate rule fails")
     watch.add_argument("feed", choices=LANDED_FEEDS)
+    watch.set_defaults(file_times=False)
+    sql.add_argument("statement")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--extracts", help="read raw tables from this folder of Parquet extracts")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     for command in (watch, run):
         command.add_argument("--every", help="keep a stream running, looking for files this often, as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch, metavar="FILES")
-    for command in (refresh, ingest, watch, run):
+    for command in (refresh, ingest, watch, run, sql):
         command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of settings")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to show")
-    for command in (refresh, ingest, watch, run, unused):
+    for command in (refresh, ingest, watch, run, sql, unused):
         command.add_argument("--warehouse", required=command is not run, help="the warehouse's folder")
         command.add_argument("--format", default="parquet", help="file format of its tables")
         for layer in fields(LayerNames):

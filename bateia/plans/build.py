@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bateia.errors import BateiaError
 from bateia.layers.model import SalesModel
 from bateia.operators.shape import project, union_all
 from bateia.session import run_concurrently
@@ -16,7 +17,7 @@ from bateia.storage.warehouse import Layer, Warehouse
 log = logging.getLogger(__name__)
 
 
-class GrainError(RuntimeError):
+class GrainError(BateiaError):
     """A fact has more or fewer rows than its source, so it was not published."""
 
 

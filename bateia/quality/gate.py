@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bateia.errors import BateiaError
 from bateia.functions.numbers import zero_if_null
 from bateia.layers.model import Source, open_job
 from bateia.operators.shape import aggregate, local_frame, named, project, union_all
@@ -14,7 +15,7 @@ from bateia.session import run_concurrently
 from bateia.storage.warehouse import Warehouse
 
 
-class GateError(RuntimeError):
+class GateError(BateiaError):
     """Too many rows break a rule, so the next layer was not built."""
 
 

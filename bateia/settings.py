@@ -6,11 +6,12 @@ from dataclasses import dataclass, field, fields
 from pathlib import Path
 
 from bateia.config import DEFAULT_RULES, Rules
+from bateia.errors import BateiaError
 from bateia.quality.gate import STANDARD_RULES, ForeignKeyRule, RowRule, Rule, UniqueRule
 from bateia.sources.feeds import LANDED_FEEDS
 
 
-class SettingsError(Exception):
+class SettingsError(BateiaError):
     """A settings file names something that does not exist."""
 
 

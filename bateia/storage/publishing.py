@@ -15,21 +15,22 @@ from typing import Any, Generic, TypeVar
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from bateia.errors import BateiaError
 from bateia.functions.columns import sql_name, sql_text
 from bateia.storage import files
 
 Progress = Mapping[str, Any]
 
 
-class SchemaChangeError(ValueError):
+class SchemaChangeError(BateiaError):
     """A write was refused because its columns differ from the stored table's."""
 
 
-class MissingTableError(LookupError):
+class MissingTableError(BateiaError):
     """A table was read before anything was published under its name."""
 
 
-class TableKindError(TypeError):
+class TableKindError(BateiaError):
     """A table that grows by batches was taken for one that is replaced whole, or the other way around."""
 
 
@@ -50,6 +51,10 @@ class Namespace:
         """Create the schema and its folder unless they exist."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualify()} LOCATION {sql_text(self.folder)}")
 
+    def is_registered(self, name: str) -> bool:
+        """Whether this session's catalog knows a table or view of that name."""
+        return self.spark.catalog.tableExists(self.qualify(name))
+
     def create_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a named view and return its rows."""
         self.create()

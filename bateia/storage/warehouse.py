@@ -89,9 +89,10 @@ class Warehouse:
             layer.create()
 
     def register(self) -> None:
-        """Enter all stored tables into a catalog that does not know them, such as an in-memory one."""
+        """Enter the stored tables into a catalog that does not know them, such as an in-memory one."""
         for table in self._tables():
-            table.register()
+            if not table.namespace.is_registered(table.name):
+                table.register()
 
     def unused_folders(self) -> list[str]:
         """Data folders that no current version needs. They can go once no job is using them."""

@@ -83,3 +83,8 @@ def test_every_job_is_listed_with_its_purpose_and_can_be_described(capsys):
 def test_a_wrong_call_is_explained_before_any_work(arguments, message):
     with pytest.raises(SystemExit, match=message):
         main(["run", *arguments])
+
+
+def test_a_refusal_ends_the_command_with_its_reason(spark, tmp_path):
+    with pytest.raises(SystemExit, match="deliveries has not been built"):
+        main(["run", "dedupe_deliveries", "--warehouse", str(tmp_path)])

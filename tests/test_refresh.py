@@ -1,5 +1,7 @@
 """The whole load on a hand-made landing zone, and jobs on stored layers. All records are made up."""
 
+import os
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal as D
 from pathlib import Path
@@ -20,6 +22,7 @@ from bateia.plans.refresh import full_refresh
 from bateia.quality.gate import STANDARD_RULES, GateError
 from bateia.session import run_concurrently
 from bateia.sources.extracts import read_extract
+from bateia.sources.feeds import LANDED_FEEDS
 from bateia.sources.schemas import FEED_SCHEMAS
 from bateia.storage.publishing import SchemaChangeError, TableKindError
 from bateia.streaming.ingest import stream_feed
@@ -126,6 +129,16 @@ def test_rows_that_a_refresh_has_stamped_anew_are_not_taken_for_new_ones(spark,
     assert spark.table(warehouse.gold.qualify(INCREMENTAL_TABLE)).count() == 2
 
 
+def test_with_file_times_a_later_file_corrects_an_earlier_one_and_nothing_is_new_twice(spark, landing, warehouse):
+    feeds = {name: replace(feed, file_times=True) for name, feed in LANDED_FEEDS.items()}
+    os.utime(f"{landing}/erp_order_headers/headers.csv", (0, 86_400))
+    ingest_batch(landing, warehouse, feeds)
+    JOBS["incremental_fct_sales"](spark, warehouse, cutoffs=())
+    write_files(Path(landing), {"erp_order_headers/correction.csv": "order_id;order_date\nO1;2024-05-01\n"})
+    ingest_batch(landing, warehouse, feeds)
+    assert rows_of(JOBS["incremental_fct_sales"](spark, warehouse), "order_date") == [(date(2024, 5, 1),)] * 2
+
+
 def test_a_failed_gate_rule_stops_a_refresh_before_the_gold_layer(landing, warehouse):
     with pytest.raises(GateError, match="quantity_positive fails 1 of 2"):
         full_refresh(landing, warehouse, run_id="monday", gate=STANDARD_RULES)
@@ -144,6 +157,15 @@ def test_reports_on_stored_layers_equal_those_on_extracts(spark, dirty, stored):
     run_concurrently(spark, compare, names)
 
 
+def test_sql_finds_the_view_although_the_catalog_is_new(spark, stored, tmp_path):
+    spark.sql(f"DROP VIEW IF EXISTS star.{view.VIEW_NAME}")
+    for name in ("bronze.erp_order_items", "star.gold_fct_sales_master"):
+        spark.sql(f"DROP TABLE {name}")
+    where = ["--warehouse", stored.root, "--raw", "bronze", "--refined", "silver", "--gold", "star"]
+    main(["sql", f"SELECT order_id FROM star.{view.VIEW_NAME}", *where, "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == spark.table("bronze.erp_order_items").count() > 0
+
+
 def test_a_multiplied_fact_is_not_published(spark, stored):
     before = stored.gold.table("gold_fct_sales_master").version()
     with patch.object(gold, "chosen_deliveries", lambda notices: notices), pytest.raises(GrainError):
