@@ -16,6 +16,7 @@ from bateia.layers.view import VIEW_NAME, VIEW_TABLES
 from bateia.plans.ingest import ingest_landing_zone
 from bateia.plans.refresh import full_refresh
 from bateia.plans.views import publish_master_view
+from bateia.quality.landing import check_landing_zone
 from bateia.session import build_session
 from bateia.settings import Settings, read_settings
 from bateia.sources.feeds import ARCHIVED_FEEDS, LANDED_FEEDS, Feeds, with_patterns
@@ -76,8 +77,12 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 
 def _list_unused(args: argparse.Namespace) -> None:
-    for folder in _warehouse(args).unused_folders():
-        print(folder)
+    for path in _warehouse(args).unused_paths():
+        print(path)
+
+
+def _check(args: argparse.Namespace) -> DataFrame:
+    return check_landing_zone(_session(), args.landing, _landed_feeds(args))
 
 
 def _refresh(args: argparse.Namespace) -> DataFrame:
@@ -151,19 +156,20 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, file_times=False)
         return command
 
+    check = add_command("check", _check, "look for changed columns and resent files in a landing zone")
     refresh = add_command("refresh", _refresh, "rebuild all layers from a landing zone")
     ingest = add_command("ingest", _ingest, "load a landing zone into the raw layer and report on each file")
     watch = add_command("watch", _watch, "append a feed's new files to its raw table")
     run = add_command("run", _run_job, "run one job")
     sql = add_command("sql", _query, "run a SQL query on the warehouse's tables and reporting view")
     jobs = add_command("jobs", _list_jobs, "list the jobs that `run` takes, or describe one")
-    unused = add_command("unused", _list_unused, "list data folders that no table needs any more")
+    unused = add_command("unused", _list_unused, "list the folders and files that no table needs any more")
 
     jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
-    for command in (refresh, ingest, watch):
+    for command in (check, refresh, ingest, watch):
         command.add_argument("landing", help="folder with one subfolder per feed, or the files that the settings name")
     for command in (refresh, ingest):
         command.add_argument("--file-times", action="store_true", help="date rows by their file, not by this load")
@@ -171,7 +177,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", help="repeat a stopped run's id to skip what it has finished")
     refresh.add_argument("--gate", action="store_true", help="stop before the gold layer if a gate rule fails")
     watch.add_argument("feed", choices=LANDED_FEEDS)
-    watch.set_defaults(file_times=False)
     sql.add_argument("statement")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--extracts", help="read raw tables from this folder of Parquet extracts")
@@ -179,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (watch, run):
         command.add_argument("--every", help="keep a stream running, looking for files this often, as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch, metavar="FILES")
-    for command in (refresh, ingest, watch, run, sql):
+    for command in (check, refresh, ingest, watch, run, sql):
         command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of settings")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to show")

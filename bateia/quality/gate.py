@@ -12,6 +12,7 @@ from bateia.functions.numbers import zero_if_null
 from bateia.layers.model import Source, open_job
 from bateia.operators.shape import aggregate, local_frame, named, project, union_all
 from bateia.session import run_concurrently
+from bateia.storage.tables import Draft
 from bateia.storage.warehouse import Warehouse
 
 
@@ -121,18 +122,20 @@ def dq_contract_gate(
 ) -> DataFrame:
     """Check tables against their rules, and promote those that pass all to gold as `approved_<table>`.
 
-    A rule passes if at most `allowed_share` of the rows fail it. The rules are checked on the very
-    files that would be published; a failing table keeps its last approved version.
+    A rule passes if at most `allowed_share` of the rows fail it. A failing table keeps its last approved
+    version. A table that is not stored yet is written before it is checked, so that it is computed once.
     """
     model, warehouse = open_job(spark, source, warehouse)
     targets = {rule.table: warehouse.gold.table(f"approved_{rule.table}") for rule in rules}
-    staged = run_concurrently(spark, lambda name: targets[name].stage(model.table(name), evolve_schema=True), targets)
-    drafts = dict(zip(targets, staged))
+    candidates = {name: model.table(name) for name in targets}
 
-    def candidate(name: str) -> DataFrame:
-        return drafts[name].rows if name in drafts else model.table(name)
+    def stage(name: str) -> Draft:
+        return targets[name].stage(candidates[name], evolve_schema=True)
 
-    report = store_verdicts(warehouse, candidate, rules, allowed_share)
+    unstored = [name for name in targets if name not in model.stored]
+    drafts = dict(zip(unstored, run_concurrently(spark, stage, unstored)))
+    candidates |= {name: draft.rows for name, draft in drafts.items()}
+    report = store_verdicts(warehouse, lambda name: candidates.get(name) or model.table(name), rules, allowed_share)
     for name in {verdict.table_name for verdict in report.collect() if verdict.table_promoted}:
-        targets[name].publish(drafts[name])
+        targets[name].publish(drafts.get(name) or stage(name))
     return report

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.delimited import CSV_SEPARATORS, field_value, split_fields
-from bateia.layers.model import Source, open_model
+from bateia.layers.model import SalesModel, Source, open_model
 from bateia.operators.joins import splittable_join
 from bateia.operators.shape import aggregate, named, project, union_all
 from bateia.sources.delimited import explode_body, header_of, with_layout
-from bateia.sources.feeds import TEXT_FEEDS, DelimitedFeed
+from bateia.sources.feeds import LANDED_FEEDS, TEXT_FEEDS, DelimitedFeed, Feeds
 from bateia.sources.inference import fitting_types, narrowest_type
+from bateia.sources.landing import read_inbox
 from bateia.storage.scratch import materialize
 
 DELIMITED_FEEDS = {name: feed for name, feed in TEXT_FEEDS.items() if isinstance(feed, DelimitedFeed)}
@@ -74,3 +75,15 @@ def dq_resent_files(spark: SparkSession, source: Source) -> DataFrame:
         .select("file_name", "feed", "landed_at", "first.original_file", "first.original_landed_at")
         .where(F.col("file_name") != F.col("original_file"))
     )
+
+
+def check_landing_zone(spark: SparkSession, landing: str, feeds: Feeds = LANDED_FEEDS) -> DataFrame:
+    """What should be looked at before a landing zone is loaded: missing and extra columns, and resent files."""
+    waiting = SalesModel(spark, {"landing_files": read_inbox(spark, landing, feeds)}.__getitem__)
+    drifts, resent = dq_landing_schema_drift(spark, waiting), dq_resent_files(spark, waiting)
+    return union_all(
+        [
+            project(drifts, "file_name", finding=F.concat("drift", F.lit(" column")), detail="column_name"),
+            project(resent, "file_name", finding=F.lit("copy of"), detail="original_file"),
+        ]
+    )

@@ -118,6 +118,10 @@ class PublishedTable(ABC, Generic[VersionType]):
         self.namespace.create()
         self._register(self._published())
 
+    def unused_paths(self) -> list[str]:
+        """The unused folders, and the records of all versions but the last."""
+        return [*self.unused_folders(), *self._record_paths()[:-1]]
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The published rows. The frame stays on this version when later ones are published."""

@@ -94,9 +94,9 @@ class Warehouse:
             if not table.namespace.is_registered(table.name):
                 table.register()
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that no current version needs. They can go once no job is using them."""
-        return [folder for table in self._tables() for folder in table.unused_folders()]
+    def unused_paths(self) -> list[str]:
+        """Folders and files that no current version needs. They can go once no job is using them."""
+        return [path for table in self._tables() for path in table.unused_paths()]
 
     def _tables(self) -> list[PublishedTable]:
         return [layer.open(name) for layer in self.layers for name in layer.table_names()]

@@ -88,3 +88,14 @@ def test_a_wrong_call_is_explained_before_any_work(arguments, message):
 def test_a_refusal_ends_the_command_with_its_reason(spark, tmp_path):
     with pytest.raises(SystemExit, match="deliveries has not been built"):
         main(["run", "dedupe_deliveries", "--warehouse", str(tmp_path)])
+
+
+def test_a_landing_zone_can_be_checked_before_it_is_loaded(spark, tmp_path):
+    headers = "order_id;order_date;customer_code;vendor\nO1;;;\n"
+    landing = write_files(tmp_path / "landing", {f"erp_order_headers/{name}.csv": headers for name in "ab"})
+    main(["check", landing, "--output", str(tmp_path / "findings")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "findings")).where("file_name LIKE '%b.csv'")) == [
+        ("erp_order_headers/b.csv", "copy of", "erp_order_headers/a.csv"),
+        ("erp_order_headers/b.csv", "extra column", "vendor"),
+        ("erp_order_headers/b.csv", "missing column", "seller_id"),
+    ]

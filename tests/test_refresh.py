@@ -19,11 +19,12 @@ from bateia.plans.incremental import INCREMENTAL_TABLE
 from bateia.plans.ingest import ingest_batch
 from bateia.plans.loads import ReloadedSourceError
 from bateia.plans.refresh import full_refresh
-from bateia.quality.gate import STANDARD_RULES, GateError
+from bateia.quality.gate import STANDARD_RULES, GateError, RowRule
 from bateia.session import run_concurrently
 from bateia.sources.extracts import read_extract
 from bateia.sources.feeds import LANDED_FEEDS
 from bateia.sources.schemas import FEED_SCHEMAS
+from bateia.storage.files import list_names
 from bateia.storage.publishing import SchemaChangeError, TableKindError
 from bateia.streaming.ingest import stream_feed
 from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop_after_publishing, write_files
@@ -69,7 +70,7 @@ def test_a_stopped_refresh_builds_nothing_later_and_resumes_where_it_was(spark,
     counts = dict(rows_of(full_refresh(landing, warehouse, run_id="monday"), "table_name", "row_count"))
     assert len(counts) == 25
     assert (counts["gold_dim_locations"], counts["gold_dim_calendar"], counts["crm_customers"]) == (4, 1096, 0)
-    assert warehouse.unused_folders() == []
+    assert warehouse.unused_paths() == []
     assert spark.table(warehouse.refined.qualify("refined_fact_sales")).count() == 2
     period, seller, order = (2025, 1, "January", 1), ("LOJA", "SUL", "PR,SC"), ("O1", date(2025, 1, 31))
     assert rows_of(spark.table(warehouse.gold.qualify(view.VIEW_NAME))) == [
@@ -166,6 +167,14 @@ def test_sql_finds_the_view_although_the_catalog_is_new(spark, stored, tmp_path)
     assert spark.read.parquet(str(tmp_path / "result")).count() == spark.table("bronze.erp_order_items").count() > 0
 
 
+def test_the_gate_copies_a_stored_table_only_if_it_passes(spark, stored, warehouse):
+    rules = [RowRule("any", "refined_dim_regions", "true"), RowRule("none", "refined_dim_sellers", "false")]
+    JOBS["dq_contract_gate"](spark, stored, warehouse, rules)
+    assert list_names(spark, warehouse.gold.folder) == ["approved_refined_dim_regions", "dq_contract_report"]
+    approved = warehouse.gold.read_table("approved_refined_dim_regions")
+    assert rows_of(approved) == rows_of(stored.refined.read_table("refined_dim_regions"))
+
+
 def test_a_multiplied_fact_is_not_published(spark, stored):
     before = stored.gold.table("gold_fct_sales_master").version()
     with patch.object(gold, "chosen_deliveries", lambda notices: notices), pytest.raises(GrainError):

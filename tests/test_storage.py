@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bateia.operators.shape import local_frame
+from bateia.storage.files import locate
 from bateia.storage.incremental import IncrementalTable
 from bateia.storage.publishing import MissingTableError, SchemaChangeError, TableKindError
 from bateia.storage.scratch import materialize, materialized, shared_folder
@@ -65,7 +66,7 @@ def test_a_table_can_be_replaced_from_itself_and_old_files_stay_for_running_read
     old = table.replace(frame(("a", 1)))
     table.replace(old.withColumn("n", F.col("n") + 1))
     assert (rows_of(old), stored_rows(table)) == ([("a", 1)], [("a", 2)])
-    assert [Path(folder).name for folder in warehouse.unused_folders()] == [Path(old.inputFiles()[0]).parent.name]
+    assert [Path(folder).name for folder in table.unused_folders()] == [Path(old.inputFiles()[0]).parent.name]
 
 
 @pytest.mark.parametrize("faults", [(None, "late"), (None, None), ("late", "")])
@@ -76,7 +77,7 @@ def test_screening_stages_sound_rows_and_hands_back_the_others(warehouse, frame,
     assert not table.exists()
     table.publish(draft)
     assert stored_rows(table) == [(key,) for key, fault in rows if fault is None]
-    assert warehouse.unused_folders() == []
+    assert warehouse.unused_paths() == []
 
 
 def test_a_table_keeps_its_kind(warehouse, frame):
@@ -158,6 +159,19 @@ def test_the_greatest_row_wins_and_small_changes_never_rewrite_a_large_base(spar
     assert len(table.version().changes) == 2
 
 
+def test_tables_go_on_after_all_unused_paths_are_removed(spark, warehouse, frame):
+    plain = warehouse.gold.table("plain")
+    growing = IncrementalTable(warehouse.gold, "growing", keys=["key"], max_changes=2)
+    for n in range(4):
+        plain.replace(frame(("a", n)))
+        growing.apply(frame(("a", n), (str(n), n)))
+        for path in warehouse.unused_paths():
+            system, location = locate(spark, path)
+            system.delete(location, True)
+    assert stored_rows(plain) == [("a", 3)]
+    assert stored_rows(growing) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a", 3)]
+
+
 def test_scratch_data_lies_in_the_configured_shared_folder(spark, tmp_path, frame):
     (tmp_path / "someone-elses").touch()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
