@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from bateia.definitions import Definitions
 from bateia.jobs import JOBS
 from bateia.plans.ingest import rejected_table
+from bateia.sources.feeds import LANDED_FEEDS, with_patterns
 from bateia.sources.schemas import LOADED_AT
 from bateia.streaming.batches import StreamOptions
 from bateia.streaming.deliveries import stream_missing_delivery_alerts
@@ -118,3 +121,23 @@ def test_files_with_a_header_are_appended_once_even_with_an_old_date(tmp_path, w
     write_files(landing, {f"{feed}/restored": content})
     os.utime(landing / feed / "restored", (0, datetime(2001, 1, 1).timestamp()))
     assert loaded() == loaded() == [("7",), ("7",)]
+
+
+def test_a_stream_with_an_interval_takes_matching_files_until_it_is_stopped(spark, tmp_path, warehouse):
+    contents = {"staff_1.csv": "seller_id\nV1\n", "unfinished.csv": "seller_id\nV2\n", "other.csv": "seller_id\nV3\n"}
+    landing, feeds = write_files(tmp_path / "in", contents), with_patterns(LANDED_FEEDS, {"sellers": "staff_*.csv"})
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(stream_feed, landing, warehouse, "sellers", StreamOptions(every="1 second"), feeds)
+        while not spark.streams.active and not watching.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert rows_of(warehouse.raw.read_table("sellers"), "seller_id") == [("V1",)]
+            os.rename(f"{landing}/unfinished.csv", f"{landing}/staff_2.csv")
+            # The first wait may end with a listing that had begun before the file came.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(watching.result(), "seller_id") == [("V1",), ("V2",)]
