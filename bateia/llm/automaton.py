@@ -161,12 +161,15 @@ def _subsets(network: _Network, finals: list[int], restart: bool) -> tuple[np.nd
     membership = [[byte in label for label in labels] for byte in range(256)]
     _, examples, class_of_byte = np.unique(membership, axis=0, return_index=True, return_inverse=True)
     subsets = [network.closure([0])]
+    always = subsets[0] if restart else frozenset()
+    steps = [
+        [network.closure(target for label, target in leaving if byte in label) for byte in examples.tolist()]
+        for leaving in network.byte_moves
+    ]
     numbers, moves = {subsets[0]: 0}, []
     for subset in subsets:
-        leaving = [move for state in subset for move in network.byte_moves[state]]
-        for byte in examples.tolist():
-            reached = network.closure(target for label, target in leaving if byte in label)
-            reached = reached | subsets[0] if restart else reached
+        for targets in zip([()] * len(examples), *(steps[state] for state in subset)):
+            reached = always.union(*targets)
             moves.append(numbers.setdefault(reached, len(subsets)))
             if len(numbers) > len(subsets):
                 subsets.append(reached)

@@ -46,7 +46,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACI
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 512, small_share: float = 0.25
+    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 1024, small_share: float = 1 / 3
 ) -> DataFrame:
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` and a gapless `offset` in it.
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +30,8 @@ GENERIC_RULES = (
 
 # Published formats of service tokens, key files and URLs with a password.
 FORMAT_RULES = (
-    Rule("github_token", rb"gh[pousr]_[A-Za-z0-9]+", 40),
-    Rule("slack_token", rb"xox[abprs]-[A-Za-z0-9-]+", 24),
-    Rule("stripe_key", rb"[sr]k_live_[A-Za-z0-9]+", 32),
-    Rule("google_key", rb"AIza[A-Za-z0-9_-]+", 39),
-    Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
+    Rule("service_token", rb"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]+", 26),
+    Rule("web_token", rb"eyJhbGci[A-Za-z0-9_.-]+", 40),
     Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END", 40),
     Rule("url_password", rb"://[A-Za-z0-9._%-]+:([^\s:/@]+)@", 6),
 )
@@ -48,7 +46,7 @@ class SecretScanner:
 
     def __init__(self, rules: Sequence[Rule] = GENERIC_RULES + FORMAT_RULES):
         self._rules = tuple(rules)
-        self._scanner = Scanner([rule.pattern for rule in rules])
+        self._scanner = _compiled(self._rules)
 
     def spans(self, text: ColumnOrName) -> Column:
         """Each match's `kind`, `start` and exclusive `end` in code points, by start and then in rule order."""
@@ -86,3 +84,8 @@ class SecretScanner:
                 kept.append(content[reached:start])
             reached = max(reached, end)
         return mask.join([*kept, content[reached:-1]]).split(content[-1:])
+
+
+@cache
+def _compiled(rules: tuple[Rule, ...]) -> Scanner:
+    return Scanner([rule.pattern for rule in rules])
