@@ -17,6 +17,7 @@ from bateia.llm.html_tree import HEADINGS, Block, Element, Page
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
+_ARTICLE_CHARS = 300
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
 _PROSE_LINK_DENSITY = 0.25
@@ -57,7 +58,7 @@ class _ScoredPage:
         candidates = [element for element in self.points if self._link_density(element) < 1]
         if not candidates:
             return []
-        best = self._widened(max(candidates, key=self._score))
+        best = self._widened(self._declared(candidates) or max(candidates, key=self._score))
         kept = {best}
         for element in self.page.elements:
             if element in self.clutter or element.tag in _MENUS and self._link_density(element) > _MENU_LINK_DENSITY:
@@ -70,7 +71,7 @@ class _ScoredPage:
         text, element = block.text, block.element
         commas = sum(map(text.count, ",，、"))
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + len(text) / _CHARS_PER_POINT + commas
-        is_container = element.has_children or element.is_content and element.tag not in _PARAGRAPHS
+        is_container = element.tag not in _PARAGRAPHS and (element.is_content or element.end - element.first > 1)
         ancestor = element if is_container else element.parent or element
         for share in _ANCESTOR_SHARES:
             if ancestor:
@@ -86,6 +87,13 @@ class _ScoredPage:
     def _score(self, element: Element) -> float:
         return (self.points.get(element, 0) + _CONTENT_BONUS * element.is_content) * (1 - self._link_density(element))
 
+    def _declared(self, candidates: list[Element]) -> Element | None:
+        """The page's only `article`, if it holds real prose. A long discussion beside it would outscore it."""
+        articles = [element for element in candidates if element.tag == "article"]
+        if len(articles) == 1 and self._size(articles[0]) >= _ARTICLE_CHARS:
+            return articles[0] if self._link_density(articles[0]) < _PROSE_LINK_DENSITY else None
+        return None
+
     def _widened(self, best: Element) -> Element:
         """The enclosing `article` if there is one, or else the outermost wrapper, whose siblings matter."""
         ancestor = best
@@ -93,7 +101,7 @@ class _ScoredPage:
             ancestor = ancestor.parent
         if ancestor:
             return ancestor
-        while best.parent and (best.tag in _PROSE or not best.is_content and self._size(best.parent) == self._size(best)):
+        while best.tag in _PROSE or best.parent and not best.is_content and self._size(best.parent) == self._size(best):
             best = best.parent
         return best
 
@@ -109,17 +117,22 @@ class _ScoredPage:
 
 
 def _clutter(page: Page) -> set[Element]:
-    """The elements that look like clutter or lie in it, except wrappers that hold the page's main part."""
+    """The elements that look like clutter or lie in it, except wrappers that hold the page's main part.
+
+    A headline in an article's own header is moved out of that header, so that it stays with the article.
+    """
     chars = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
     landmarks = (element for tag in ("main", "h1", "article") for element in page.elements if element.tag == tag)
     wrappers, ancestor = set(), next(landmarks, None)
     while ancestor:
         holds_most = chars[ancestor.end] - chars[ancestor.first] > chars[-1] / 2
-        if holds_most and ancestor.tag in ("article", "div", "form") and not chars[ancestor.first] > chars[-1] / 10:
+        if holds_most and ancestor.tag in ("article", "div", "form") and chars[ancestor.first] <= chars[-1] / 10:
             wrappers.add(ancestor)
         ancestor = ancestor.parent
     clutter = set()
     for element in page.elements:
+        if element.tag == "h1" and element.parent.tag == "header" and element.parent.parent.tag == "article":
+            element.parent = element.parent.parent
         if element.parent in clutter or element.is_clutter and element not in wrappers:
             clutter.add(element)
     return clutter

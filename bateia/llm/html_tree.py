@@ -52,7 +52,6 @@ class Element:
     end: int = 0
     is_clutter: bool = False
     is_content: bool = False
-    has_children: bool = False
 
 
 @dataclass(slots=True)
@@ -107,7 +106,6 @@ class Page(HTMLParser):
         self._open.append(tag)
         self._open_counts[tag] += 1
         if tag in _BLOCKS:
-            self._current.has_children = True
             self._current = Element(tag, self._current, len(self.blocks), 0, is_clutter, is_content)
             self.elements.append(self._current)
 
