@@ -36,7 +36,10 @@ class Rules:
     missing_label: str = "NÃO INFORMADO"
     unnamed_carrier: str = "NAO INFORMADO"
     cancelled_status: str = "CANCELADO"
+    in_transit_status: str = "IN TRANSIT"
     delivered_status: str = "DELIVERED"
+    returned_status: str = "RETURNED"
+    lost_status: str = "LOST"
     closed_ticket_status: str = "CLOSED"
     critical_severity: str = "HIGH"
     invalid_region_code: str = "XX"

@@ -14,8 +14,9 @@ WIDE_TOTAL = "decimal(38,2)"
 CENT = Decimal("0.01")
 
 # A cast alone also accepts tabs and non-ASCII digits, and throws internally for every bad value.
-# The exponent is kept to four digits because rescaling 1e-999999999 would stall the task.
-_DECIMAL_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+0*\d{1,4})? *+\z"
+_MANTISSA = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_PLAIN_TEXT = rf"{_MANTISSA} *+\z"
+_SCIENTIFIC_TEXT = rf"({_MANTISSA})[eE]([+-]?+\d++) *+\z"
 _INTEGER_TEXT = r"\A *+[+-]?+\d++ *+\z"
 
 
@@ -28,7 +29,12 @@ def parse_int(text: ColumnOrName) -> Column:
 def parse_decimal(text: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
     """A number with a decimal point, rounded half away from zero; null if unreadable or too large."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(DecimalType(precision, scale).simpleString()))
+    # Rescaling 1e-999999999 would stall the task. Any exponent beyond this limit gives the same result as the limit.
+    limit = F.length(text) + precision
+    exponent = F.greatest(F.least(F.regexp_extract(text, _SCIENTIFIC_TEXT, 2).try_cast("double"), limit), -limit)
+    bounded = F.concat(F.regexp_extract(text, _SCIENTIFIC_TEXT, 1), F.lit("e"), exponent.cast("int"))
+    number = F.when(text.rlike(_PLAIN_TEXT), text).when(text.rlike(_SCIENTIFIC_TEXT), bounded)
+    return number.try_cast(DecimalType(precision, scale).simpleString())
 
 
 def parse_decimal_comma(text: ColumnOrName, strip_thousands: bool = False) -> Column:

@@ -1,32 +1,50 @@
 """Links between texts that are one edit apart, found by equality and never by comparing all pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bateia.operators.joins import drop_orphans
+from bateia.operators.joins import attach_lookup
 from bateia.operators.shape import aggregate, project
 
 
 def one_edit_links(texts: DataFrame, node: str, block: str, text: str) -> DataFrame:
     """Edges `node`-`hub` that connect exactly the texts of a block that chains of single edits connect.
 
-    `texts` has one row per block and text. Each text is written whole and once without each of its
+    `texts` has one row per block and text. Each text is hashed whole and once without each of its
     characters. Texts that agree after losing the same position differ by one replacement; a text
     that equals another's remainder differs by one insertion. Such texts are linked to one of them,
-    which connects them as well as all pairs would. A remainder's group is bounded by its length
-    times the alphabet, however large the block is.
+    which connects them as well as all pairs would, and each link is confirmed on the texts. A
+    remainder's group is bounded by its length times the alphabet, however large the block is.
     """
-    gap, whole = F.col("gap"), F.col(text)
-    remainder = F.concat(F.left(whole, gap - 1), F.substr(whole, gap + 1))
-    variants = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(whole)))).withColumn(
-        "digest", F.xxhash64(block, remainder)
-    )
-    # Nearly all remainders are alone. Their digests tell so without shuffling any text.
-    shared = aggregate(variants, ["digest"], variants=F.count("*")).where(F.col("variants") > 1)
-    candidates = project(drop_orphans(variants, shared, "digest"), block, gap, node=node, remainder=remainder)
-
-    same_remainder = Window.partitionBy(block, "remainder")
-    same_gap = Window.partitionBy(block, "remainder", "gap")
-    is_whole = F.min(F.when(gap == 0, F.col("node"))).over(same_remainder)
-    links = project(candidates, "node", hub=F.coalesce(is_whole, F.min("node").over(same_gap)))
-    return links.where(F.col("node") != F.col("hub"))
+    texts = project(texts, node=node, block=block, text=text)
+    is_whole = F.min(F.when(F.col("gap") == 0, F.col("node"))).over(Window.partitionBy("digest"))
+    hub = F.coalesce(is_whole, F.min("node").over(Window.partitionBy("digest", "gap")))
+    matches = project(_remainder_digests(texts), "node", "gap", hub=hub).where(F.col("node") != F.col("hub"))
+    proposed = aggregate(matches, ["node", "hub"], gap=F.min("gap"))
+
+    hubs = project(texts, hub="node", hub_block="block", hub_text="text")
+    pairs = attach_lookup(attach_lookup(proposed, texts, "node"), hubs, "hub")
+    is_close = _remainder("text").isin(F.col("hub_text"), _remainder("hub_text"))
+    return pairs.where(F.col("block").eqNullSafe(F.col("hub_block")) & is_close).select("node", "hub")
+
+
+def _remainder(text: str) -> Column:
+    return F.concat(F.left(text, F.col("gap") - 1), F.substr(text, F.col("gap") + 1))
+
+
+def _remainder_digests(texts: DataFrame) -> DataFrame:
+    """For each `node` and `gap`, a `digest` of its block and of its text without that character (0: none).
+
+    A digest is the XOR of a hash of each character with its position. Characters after the gap move up
+    by one, so all of a text's digests follow from two running totals, at a cost linear in its length.
+    """
+    letters = F.concat(F.array(F.lit("")), F.regexp_extract_all("text", F.lit("(?s)."), 0))
+    spread = texts.repartition("node")
+    placed = spread.select("node", F.xxhash64("block").alias("seed"), F.posexplode(letters).alias("gap", "letter"))
+    gap, whole = F.col("gap"), Window.partitionBy("node")
+    in_place, moved_up = (F.when(gap > 0, F.xxhash64("letter", gap - shift)).otherwise(0) for shift in (0, 1))
+    so_far = whole.orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    digest = F.when(gap == 0, F.bit_xor(in_place).over(whole)).otherwise(before.bitwiseXOR(after))
+    return project(placed, "node", "gap", digest=digest.bitwiseXOR(F.col("seed")))

@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from bateia.functions.kpis import first_issue
 from bateia.functions.numbers import money_sum, zero_if_null
-from bateia.layers.gold import DELIVERY_PRECEDENCE
-from bateia.layers.model import Source, open_job
-from bateia.operators.dedupe import dedupe
+from bateia.layers.model import SalesModel, Source, open_job
 from bateia.operators.shape import aggregate, project
+from bateia.sources.schemas import LOADED_AT
 from bateia.storage.warehouse import Warehouse
 
 
 def gold_fct_order_lifecycle(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store each order's stage, milestones and full freight, counting every parcel by its latest notice.
+    """Store each order's stage, milestones and full freight, counting every parcel by the carrier's last word.
 
     The sales fact keeps one delivery per order, so it misses a second parcel's freight, and shows an
-    order as delivered while a parcel is still on its way.
+    order as delivered while a parcel is still on its way. One lost parcel makes an order LOST, and
+    otherwise one returned parcel makes it RETURNED, since either needs someone's attention.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    notices = model.refined_fact_logistics.dropna(subset="order_id")
-    parcel = ["order_id", "delivery_id"]
+    rules, outcome = model.rules, F.col("outcome")
     shipping = aggregate(
-        dedupe(notices, parcel, [name for name in DELIVERY_PRECEDENCE if name not in parcel]),
+        _parcels(model),
         ["order_id"],
         parcels=F.count("*"),
-        arrived=F.count("delivered_at"),
+        arrived=F.count_if(outcome == rules.delivered_status),
+        returned=F.count_if(outcome == rules.returned_status),
+        lost=F.count_if(outcome == rules.lost_status),
         freight=money_sum("shipping_cost"),
         first_dispatched_at=F.min("dispatched_at"),
-        last_delivered_at=F.max("delivered_at"),
+        last_delivered_at=F.max(F.when(outcome == rules.delivered_status, F.col("delivered_at"))),
     )
     support = aggregate(model.refined_fact_occurrences, ["order_id"], first_ticket_at=F.min("created_at"))
     orders = model.order_totals.dropna(subset="order_id")
@@ -37,6 +38,8 @@ def gold_fct_order_lifecycle(spark: SparkSession, source: Source, warehouse: War
     stages = {
         "CANCELLED": F.col("is_cancelled") == 1,
         "AWAITING_DISPATCH": F.isnull("parcels"),
+        "LOST": F.col("lost") > 0,
+        "RETURNED": F.col("returned") > 0,
         "IN_TRANSIT": F.col("arrived") == 0,
         "PARTLY_DELIVERED": ~is_complete,
         "DELIVERED": is_complete,
@@ -56,3 +59,26 @@ def gold_fct_order_lifecycle(spark: SparkSession, source: Source, warehouse: War
         net_revenue="net_revenue",
     )
     return warehouse.gold.write_table(lifecycle, "gold_fct_order_lifecycle", evolve_schema=True)
+
+
+def _parcels(model: SalesModel) -> DataFrame:
+    """Each parcel's `outcome`, its last readable bill, and its times.
+
+    A final status beats 'in transit' whenever it was sent, and of final ones the last loaded counts. A notice
+    without a known status counts as delivered if it has a delivery time, but never beats a stated final one.
+    """
+    rules, cost = model.rules, F.col("shipping_cost")
+    known = (rules.lost_status, rules.returned_status, rules.delivered_status, rules.in_transit_status)
+    # Stray tabs and no-break spaces follow some statuses.
+    stated = first_issue({status: F.col("delivery_status").startswith(status) for status in known})
+    assumed = F.when(F.isnull("delivered_at"), rules.in_transit_status).otherwise(rules.delivered_status)
+    outcome = F.coalesce(stated, assumed)
+    weight = F.struct(outcome != rules.in_transit_status, stated.isNotNull(), LOADED_AT, outcome)
+    return aggregate(
+        model.refined_fact_logistics.dropna(subset="order_id"),
+        ["order_id", "delivery_id"],
+        outcome=F.max_by(outcome, weight),
+        shipping_cost=F.max_by(cost, F.struct(cost.isNotNull(), LOADED_AT, cost)),
+        dispatched_at=F.min("dispatched_at"),
+        delivered_at=F.max("delivered_at"),
+    )

@@ -1,12 +1,23 @@
-WITH parcels AS (
-    SELECT * FROM refined_fact_logistics
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY order_id, delivery_id ORDER BY delivered_at DESC, dispatched_at DESC, shipping_cost DESC
-    )
+WITH notices AS (
+    SELECT
+        *,
+        nullif(regexp_extract(delivery_status, '^(LOST|RETURNED|DELIVERED|IN TRANSIT)'), '') AS stated,
+        coalesce(stated, if(delivered_at IS NULL, 'IN TRANSIT', 'DELIVERED')) AS outcome
+    FROM notice_rows
+), parcels AS (
+    SELECT
+        order_id,
+        last(outcome ORDER BY outcome <> 'IN TRANSIT', stated IS NOT NULL, loaded_at, outcome) AS outcome,
+        last(shipping_cost ORDER BY loaded_at, shipping_cost) FILTER (shipping_cost IS NOT NULL) AS shipping_cost,
+        min(dispatched_at) AS dispatched_at,
+        max(delivered_at) AS delivered_at
+    FROM notices
+    GROUP BY order_id, delivery_id
 ), shipments AS (
     SELECT
-        order_id, count(*) AS parcels, sum(shipping_cost) AS freight, bool_and(delivered_at IS NOT NULL) AS is_complete,
-        min(dispatched_at) AS first_dispatched_at, max(delivered_at) AS last_delivered_at
+        order_id, count(*) AS parcels, sum(shipping_cost) AS freight, list(outcome) AS outcomes,
+        bool_and(outcome = 'DELIVERED') AS is_complete, min(dispatched_at) AS first_dispatched_at,
+        max(delivered_at) FILTER (outcome = 'DELIVERED') AS last_delivered_at
     FROM parcels
     GROUP BY order_id
 ), complaints AS (
@@ -16,8 +27,10 @@ SELECT
     order_id, order_date, first_dispatched_at, last_delivered_at, first_ticket_at,
     CASE
         WHEN is_cancelled = 1 THEN 'CANCELLED'
+        WHEN 'LOST' IN outcomes THEN 'LOST'
+        WHEN 'RETURNED' IN outcomes THEN 'RETURNED'
         WHEN is_complete THEN 'DELIVERED'
-        WHEN last_delivered_at IS NOT NULL THEN 'PARTLY_DELIVERED'
+        WHEN 'DELIVERED' IN outcomes THEN 'PARTLY_DELIVERED'
         WHEN parcels > 0 THEN 'IN_TRANSIT'
         ELSE 'AWAITING_DISPATCH'
     END AS stage,

@@ -1,13 +1,15 @@
 """Checks on how data arrives over time: late, twice, or with another mix of values than before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.numbers import WIDE_TOTAL, share, zero_if_null
 from bateia.functions.text import normalize_text
 from bateia.layers.model import Source, open_model
-from bateia.layers.refined import ITEM_COLUMNS
-from bateia.operators.joins import splittable_join
+from bateia.layers.refined import ITEM_COLUMNS, clean_items
+from bateia.operators.joins import attach_lookup, splittable_join
 from bateia.operators.shape import aggregate, named, project, union_all
 from bateia.quality.profile import column_values
 from bateia.sources.schemas import LOADED_AT
@@ -22,31 +24,54 @@ CODE_COLUMNS = {
 
 
 def dq_late_arrivals(spark: SparkSession, source: Source, allowed_days: int = 7) -> DataFrame:
-    """Measure, per source and load month, how many days after the event it tells of a row was loaded.
+    """Measure, per source and load month, how many days after the event it tells of a record first arrived.
 
-    This shows how long a period should stay open, and how far back a backfill has to reach.
+    This shows how long a period should stay open, and how far back a backfill has to reach. A record is an
+    order, an order's distinct item, a parcel, a ticket or a product version; resends, corrections and closings
+    do not count again. Orders and items are dated by the latest header. The percentiles leave out records
+    that are undated or dated after their arrival.
     """
     model = open_model(spark, source)
-    events = {
-        "erp_order_headers": (model.header_versions, F.col("order_date")),
-        "deliveries": (model.refined_fact_logistics, F.greatest("dispatched_at", "delivered_at")),
-        "support_tickets": (model.refined_fact_occurrences, F.col("created_at")),
-        "product_dump": (model.refined_dim_products, F.col("last_api_update")),
+
+    def first_arrivals(rows: DataFrame, keys: Sequence[str], happened: Column) -> DataFrame:
+        """Rows without an id cannot be told to be the same record, except within one load."""
+        unnamed = F.when(F.isnull(keys[0]), F.struct(LOADED_AT, happened)).alias("unnamed")
+        first = aggregate(rows, [*keys, unnamed], first=F.min(F.struct(LOADED_AT, happened.alias("happened"))))
+        return first.select(keys[0], "first.*")
+
+    def by_header(rows: DataFrame, *keys: str) -> DataFrame:
+        arrivals = first_arrivals(rows, ["order_id", *keys], F.lit(0)).drop("happened")
+        return attach_lookup(arrivals, project(model.headers, "order_id", happened="order_date"), "order_id")
+
+    last_step = F.greatest("dispatched_at", "delivered_at")
+    version = ["product_code", "last_api_update"]
+    records = {
+        "erp_order_items": by_header(clean_items(model.raw("erp_order_items"), model.rules), *ITEM_COLUMNS),
+        "erp_order_headers": by_header(model.header_versions),
+        "deliveries": first_arrivals(model.refined_fact_logistics, ["delivery_id"], last_step),
+        "support_tickets": first_arrivals(model.refined_fact_occurrences, ["ticket_id"], F.col("created_at")),
+        "product_dump": first_arrivals(model.refined_dim_products, version, F.col("last_api_update")),
     }
     load_month = F.trunc(F.to_date(LOADED_AT), "month")
     lags = union_all(
-        project(rows, source_table=F.lit(name), load_month=load_month, days=F.datediff(LOADED_AT, happened))
-        for name, (rows, happened) in events.items()
+        project(rows, source_table=F.lit(name), load_month=load_month, days=F.datediff(LOADED_AT, "happened"))
+        for name, rows in records.items()
     )
+
+    def percentile(fraction: float) -> Column:
+        return F.expr(f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY if(days >= 0, days, NULL))").cast("int")
+
     days = F.col("days")
     return aggregate(
         lags,
         ["source_table", "load_month"],
-        row_count=F.count("*"),
-        undated_rows=F.count_if(days.isNull()),
-        future_rows=F.count_if(days < 0),
-        late_rows=F.count_if(days > allowed_days),
-        max_days_late=F.max(days),
+        record_count=F.count("*"),
+        undated_records=F.count_if(days.isNull()),
+        future_records=F.count_if(days < 0),
+        late_records=F.count_if(days > allowed_days),
+        median_days=percentile(0.5),
+        p95_days=percentile(0.95),
+        p99_days=percentile(0.99),
     )
 
 

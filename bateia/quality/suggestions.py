@@ -25,13 +25,6 @@ from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT
 from bateia.storage.scratch import materialize
 from bateia.storage.warehouse import Warehouse
 
-# A value or shape is usual if it has this share of a column's values, so a column has at most 200.
-USUAL_SHARE = 0.005
-MAX_LISTED_VALUES = 50
-MAX_SHAPES = 5
-# Fewer values than this, or fewer repeats of each listed value, are no evidence for a rule.
-MIN_VALUES = 10
-MIN_REPEATS = 5
 # A range leaves out this share of the values at either end.
 RANGE_TAIL = 0.001
 
@@ -50,10 +43,13 @@ class Proposal:
     table_name: str
     column_name: str
     rule_type: str
-    test: str = ""
+    test: str
+    withheld: str | None
 
-    def expression(self) -> str:
-        """The SQL for the gate: a row's condition or, for uniqueness, its key."""
+    def expression(self) -> str | None:
+        """The SQL for the gate: a row's condition or, for uniqueness, its key. A withheld rule has none."""
+        if self.withheld:
+            return None
         text = f"nullif(upper(trim({self.column_name})), '')"
         return text if self.rule_type == "uniqueness" else self._condition(text, _number_sql(self.column_name))
 
@@ -73,33 +69,38 @@ def dq_suggest_contract_rules(
     warehouse: Warehouse | None = None,
     allowed_share: float = 0.05,
     recent_share: float = 0.2,
+    usual_share: float = 0.001,
 ) -> DataFrame:
     """Propose completeness, uniqueness, value-set, format and range rules for every raw column.
 
     The last `recent_share` of each table's load period is held back. A rule is proposed if at most
     `allowed_share` of the earlier rows break it, and `holds` if the held-back rows keep it as well.
+    Every other rule has a row too, with no expression and the reason in `withheld_because`. Value sets
+    and formats list what recurs in at least `usual_share` of a column; anything rarer counts as a breach.
     """
     model, warehouse = open_job(spark, source, warehouse)
     counts = _count_values({name: model.raw(name) for name in FEED_SCHEMAS}, recent_share)
-    proposals = [proposal for column in _summarize(counts) for proposal in _propose(column, 1 - allowed_share)]
+    columns = _summarize(counts, usual_share)
+    considered = [rule for column in columns for rule in _propose(column, 1 - allowed_share, usual_share)]
     rules = local_frame(
         spark,
-        [(rule.table_name, rule.column_name, rule.rule_type, rule.expression()) for rule in proposals],
-        "table_name string, column_name string, rule_type string, expression string",
+        [(rule.table_name, rule.column_name, rule.rule_type, rule.expression(), rule.withheld) for rule in considered],
+        "table_name string, column_name string, rule_type string, expression string, withheld_because string",
     )
+    proposals = [rule for rule in considered if not rule.withheld]
     report = rules.join(_measure(counts, proposals), [*_COLUMN, "rule_type"]).select(
         F.format_string("%s.%s:%s", *_COLUMN, "rule_type").alias("rule_name"),
         "*",
         (F.col("recent_failure_share") <= allowed_share).alias("holds"),
     )
-    return warehouse.gold.write_table(report, "dq_suggested_rules")
+    return warehouse.gold.write_table(report, "dq_suggested_rules", evolve_schema=True)
 
 
 def as_gate_rules(proposals: DataFrame) -> list[RowRule | UniqueRule]:
     """The proposals, or a chosen part of them, as rules that `dq_contract_gate` takes."""
     return [
         (UniqueRule if row.rule_type == "uniqueness" else RowRule)(row.rule_name, row.table_name, row.expression)
-        for row in proposals.collect()
+        for row in proposals.dropna(subset="expression").collect()
     ]
 
 
@@ -126,8 +127,8 @@ def _rows_where(condition: Column, occurrences: str = "past") -> Column:
     return F.sum(F.when(condition, F.col(occurrences)).otherwise(0))
 
 
-def _summarize(counts: DataFrame) -> list[Row]:
-    """One summary of bounded size per column of the past: counts, usual values, usual shapes and numeric range."""
+def _summarize(counts: DataFrame, usual_share: float) -> list[Row]:
+    """Per column of the past: counts, numeric range, and at most `1 / usual_share` usual values and shapes."""
     past = counts.where(F.col("past") > 0)
     is_filled, number = F.col("value").isNotNull(), F.col("number").cast("double")
     # Numbers are rounded outwards to powers of two, which keeps the exact percentile small.
@@ -148,41 +149,40 @@ def _summarize(counts: DataFrame) -> list[Row]:
     )
     candidates = attach_lookup(values.unionByName(shapes), totals, _COLUMN)
     usual = aggregate(
-        candidates.where(F.col("rows") >= F.col("filled") * USUAL_SHARE),
+        candidates.where(F.col("rows") >= F.greatest(F.col("filled") * usual_share, F.lit(2))),
         _COLUMN,
         usual=F.collect_list(F.struct("trait", "text", "rows")),
     )
     return totals.join(usual, _COLUMN, "left").collect()
 
 
-def _propose(column: Row, required: float) -> Iterator[Proposal]:
-    """The rules that at least `required` of a column's rows keep."""
+def _propose(column: Row, required: float, usual_share: float) -> Iterator[Proposal]:
+    """One proposal of each type. A rule that less than `required` of the rows would keep is withheld."""
 
-    def rule(rule_type: str, test: str = "") -> Proposal:
-        return Proposal(column.table_name, column.column_name, rule_type, test)
+    def rule(rule_type: str, test: str, covered: int, total: int, what: str) -> Proposal:
+        reason = None
+        if not column.filled:
+            reason = "the column has no values"
+        elif covered < required * total:
+            reason = f"only {covered} of {total} {what}"
+        return Proposal(column.table_name, column.column_name, rule_type, test, reason)
 
     def usual(trait: str) -> dict[str, int]:
         return {entry.text: entry.rows for entry in column.usual or [] if entry.trait == trait}
 
-    if column.filled < MIN_VALUES:
-        return
-    enough = required * column.filled
-    is_numeric = column.numeric >= enough
-    if column.filled >= required * column.all_rows:
-        yield rule("completeness", "IS NOT NULL")
-    if is_numeric:
-        low, high = column.limits
-        yield rule("range", f"BETWEEN {min(low, 0):.0f} AND {max(high, 0):.0f}")
-    elif column.filled - column.repeated >= enough:
-        yield rule("uniqueness")
+    filled, (low, high) = column.filled, column.limits or (0, 0)
+    in_range = f"BETWEEN {min(low, 0):.0f} AND {max(high, 0):.0f}"
+    yield rule("completeness", "IS NOT NULL", filled, column.all_rows, "rows have a value")
+    yield rule("uniqueness", "", filled - column.repeated, filled, "values occur just once")
+    yield rule("range", in_range, column.numeric, filled, "values are numbers")
 
     values, shapes = usual("value"), usual("shape")
-    is_code_list = not is_numeric and len(values) <= min(MAX_LISTED_VALUES, column.filled / MIN_REPEATS)
-    if is_code_list and sum(values.values()) >= enough:
-        yield rule("value_set", f"IN ({', '.join(map(sql_text, sorted(values)))})")
-    elif len(shapes) <= MAX_SHAPES and sum(shapes.values()) >= enough:
-        patterns = [re.escape(shape).replace("A", r"\p{L}+").replace("9", r"\d+") for shape in sorted(shapes)]
-        yield rule("format", "RLIKE " + sql_text(rf"\A({'|'.join(patterns)})\z"))
+    patterns = [re.escape(shape).replace("A", r"\p{L}+").replace("9", r"\d+") for shape in sorted(shapes)]
+    is_listed = f"IN ({', '.join(map(sql_text, sorted(values)))})"
+    has_shape = "RLIKE " + sql_text(rf"\A({'|'.join(patterns)})\z")
+    is_usual = f"that recurs and makes up {usual_share:.1%} or more"
+    yield rule("value_set", is_listed, sum(values.values()), filled, f"rows have a value {is_usual}")
+    yield rule("format", has_shape, sum(shapes.values()), filled, f"values have a shape {is_usual}")
 
 
 def _measure(counts: DataFrame, proposals: Sequence[Proposal]) -> DataFrame:
@@ -196,8 +196,8 @@ def _measure(counts: DataFrame, proposals: Sequence[Proposal]) -> DataFrame:
             f"WHEN {sql_text(f'{rule.table_name}.{rule.column_name}')} THEN NOT ({rule.keeps(period)})"
             for rule in by_type[rule_type]
         ]
-        breaks = F.expr(f"CASE full_name {' '.join(cases)} END") if cases else F.lit(False)
-        return F.try_divide(_rows_where(breaks, period), F.sum(period))
+        breaks = F.expr(f"CASE full_name {' '.join(cases)} END") if cases else F.lit(None)
+        return F.try_divide(F.sum(breaks.cast("int") * F.col(period)), F.sum(period))
 
     outcomes = [
         F.struct(

@@ -49,22 +49,24 @@ def revenue_restatement(spark: SparkSession, source: Source, closed_on: date = d
 
 
 def revenue_price_volume_bridge(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
-    """Split each category's change in revenue since the year before into volume, price, new and dropped products.
+    """Split each category's change in revenue since the year before into volume, price, range and returns.
 
     For a product sold in both years, the change in units at the earlier year's average price is the
-    volume effect, and the rest is the price effect. Cancelled items, returns and items without a
-    quantity or a value are left out.
+    volume effect, and the rest is the price effect. Returns and items without a quantity have no
+    price, so their change is an effect of its own. Both years' revenue is that of the sales fact.
     """
     model = open_model(spark, source)
     order_year, quantity, revenue = F.year("order_date"), F.col("quantity"), F.col("net_revenue")
     is_sale = (F.col("is_cancelled") == 0) & (quantity > 0) & revenue.isNotNull()
     products = aggregate(
-        model.sales.where(is_sale & order_year.isin(year - 1, year)),
+        model.sales.where(order_year.isin(year - 1, year)),
         ["product_id"],
-        former_units=F.sum(F.when(order_year < year, quantity)),
-        former=money_sum(F.when(order_year < year, revenue)),
-        units=F.sum(F.when(order_year == year, quantity)),
-        current=money_sum(F.when(order_year == year, revenue)),
+        former_total=money_sum(F.when(order_year < year, revenue)),
+        former_units=F.sum(F.when(is_sale & (order_year < year), quantity)),
+        former=money_sum(F.when(is_sale & (order_year < year), revenue)),
+        total=money_sum(F.when(order_year == year, revenue)),
+        units=F.sum(F.when(is_sale & (order_year == year), quantity)),
+        current=money_sum(F.when(is_sale & (order_year == year), revenue)),
     )
 
     def wide_sum(amount: Column) -> Column:
@@ -75,10 +77,11 @@ def revenue_price_volume_bridge(spark: SparkSession, source: Source, year: int =
     return aggregate(
         products.join(model.products, "product_id", "left"),
         ["category"],
-        previous_revenue=money_sum("former"),
+        previous_revenue=money_sum("former_total"),
         volume_effect=wide_sum(volume_effect),
         price_effect=wide_sum(F.col("current") - F.col("former") - volume_effect),
         new_products=money_sum(F.when(F.isnull("former_units"), F.col("current"))),
         dropped_products=money_sum(F.when(F.isnull("units"), -F.col("former"))),
-        net_revenue=money_sum("current"),
+        returns_and_other=money_sum(F.col("total") - F.col("current") - F.col("former_total") + F.col("former")),
+        net_revenue=money_sum("total"),
     )

@@ -68,14 +68,15 @@ def revenue_by_segment_history(spark: SparkSession, source: Source) -> DataFrame
     """Orders and revenue by the segment that the CRM gave the buyer on the order date, and by today's segment.
 
     Reports by today's segment move a customer's whole past with each change. Rows whose two segments
-    differ show how much. A segment is null while the CRM does not know the customer.
+    differ show how much. A segment is null while the CRM does not know the customer, and so is that
+    of an order without a customer or a date. The rows thus add up to the whole sales fact.
     """
     model = open_model(spark, source)
     segment, day = clean_str("segment", model.rules.missing_label), ["customer_id", "order_date"]
     entries = clean_clients(model.raw("crm_customers"), model.rules).withColumn("order_date", F.to_date(LOADED_AT))
     changes = dedupe(entries, day, [LOADED_AT, *CLIENT_ATTRIBUTES]).withColumn("segment_at_order", segment)
     purchases = aggregate(
-        model.order_totals.dropna(subset=day), day, order_count=F.count("*"), net_revenue=money_sum("net_revenue")
+        model.order_totals, day, order_count=F.count("order_id"), net_revenue=money_sum("net_revenue")
     )
     dated = attach_as_of(materialize(purchases), changes, "customer_id", "order_date", "segment_at_order")
     today = project(model.refined_dim_clients, "customer_id", current_segment=segment)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bateia.functions.json_text import enclosed_json, json_object
+from bateia.functions.json_text import enclosed_json, json_object, mark_numbers, unmarked_text
 from bateia.functions.numbers import WIDE_TOTAL, money_sum, share, zero_if_null
 from bateia.functions.text import trim_only
 from bateia.functions.times import parse_iso_timestamp
@@ -83,7 +83,7 @@ def product_attributes_flatten(spark: SparkSession, source: Source) -> DataFrame
         open_model(spark, source).raw("product_dump"),
         product_code=trim_only("product.product_id"),
         last_api_update=parse_iso_timestamp("updated_at"),
-        enclosed=enclosed_json("attributes"),
+        enclosed=enclosed_json(mark_numbers("attributes")),
     )
     members = json_object("enclosed").cast("map<string,variant>")
     opened = versions.select("product_code", "last_api_update", F.explode(members).alias("attribute_name", "member"))
@@ -94,7 +94,7 @@ def product_attributes_flatten(spark: SparkSession, source: Source) -> DataFrame
         "last_api_update",
         "attribute_name",
         element_position=F.when(F.col("elements").isNotNull(), F.col("index") + 1),
-        attribute_value=F.col("element").cast("string"),
+        attribute_value=unmarked_text("element"),
     )
 
 

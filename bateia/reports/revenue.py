@@ -79,13 +79,16 @@ def _kpi_cells(model: SalesModel) -> DataFrame:
         "ticket_total": F.sum(ticket),
         "ticket_items": F.count(ticket),
     }
+    # Stored sales bring their own header and delivery, which may be older than those of the raw layer.
+    is_stored = not model.stored.keys().isdisjoint({"refined_fact_sales", "gold_fct_sales_master"})
+    items = attach_lookup(model.gold_fct_sales_master if is_stored else model.items, model.products, "product_id")
+    context = ["order_date", "seller_id", "dispatched_at", "delivered_at"] if is_stored else []
     # From here on even the largest order has just one row per category, and all steps share one shuffle.
-    order_parts = (
-        aggregate(attach_lookup(model.items, model.products, "product_id"), ["order_id", "category"], **sums)
-        .withColumn("part", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
-        .join(model.headers, "order_id", "left")
-        .join(model.deliveries, "order_id", "left")
+    order_parts = aggregate(items, ["order_id", "category", *context], **sums).withColumn(
+        "part", F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
     )
+    if not is_stored:
+        order_parts = order_parts.join(model.headers, "order_id", "left").join(model.deliveries, "order_id", "left")
     is_delayed = flag_above(lead_time_days("dispatched_at", "delivered_at"), model.rules.sla_days)
     return aggregate(
         attach_lookup(order_parts, model.sellers, "seller_id").select("*", *order_period(model, "year")),

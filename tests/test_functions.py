@@ -58,6 +58,7 @@ def test_integers(check):
 
 def test_amounts_are_rounded_half_away_from_zero(check):
     cases = {"0.005": D("0.01"), "-0.005": D("-0.01"), " 1e2 ": D(100), ".5": D("0.5"), "5.": D(5), "1e-400": D(0)}
+    cases |= {"1e-10000": D(0), "-7E-" + "9" * 400: D(0), "0e999999999": D(0), "1" + "0" * 30 + "e-0030": D(1)}
     unreadable = ["12,50", "1.5\t", "NaN", "1e", "9999999999999999.995", "1e999999999", None]
     check(numbers.parse_decimal("x"), {**cases, **dict.fromkeys(unreadable)})
 

@@ -103,12 +103,18 @@ def test_suggested_rules_describe_the_past_and_notice_a_change(spark, tmp_path,
     items = [{**load(n), "quantity": str(n % 90 + 1)} for n in range(200)]
     source = write_extracts(tmp_path / "extracts", support_tickets=tickets, erp_order_items=items)
     proposals = dq_suggest_contract_rules(spark, source, warehouse)
-    assert dict(rows_of(proposals, "rule_name", "holds")) == {
+    withheld = dict(rows_of(proposals.where("expression IS NULL"), "rule_name", "withheld_because"))
+    assert withheld["support_tickets.order_id:completeness"] == "only 80 of 160 rows have a value"
+    assert withheld["support_tickets.status:format"] == "the column has no values"
+    assert proposals.count() == 5 * (6 + 7) and None not in withheld.values()
+    assert dict(rows_of(proposals.dropna(subset="expression"), "rule_name", "holds")) == {
         "erp_order_items.quantity:completeness": True,
         "erp_order_items.quantity:format": True,
         "erp_order_items.quantity:range": True,
+        "support_tickets.order_id:format": True,
         "support_tickets.order_id:value_set": True,
         "support_tickets.severity:completeness": True,
+        "support_tickets.severity:format": False,
         "support_tickets.severity:value_set": False,
         "support_tickets.ticket_id:completeness": True,
         "support_tickets.ticket_id:format": True,
@@ -120,8 +126,15 @@ def test_suggested_rules_describe_the_past_and_notice_a_change(spark, tmp_path,
     assert rows_of(verdicts.where("NOT rule_passed"), "rule_name") == [("erp_order_items.quantity:range",)]
 
 
+def test_many_values_many_shapes_and_few_rows_all_get_their_rules(spark, tmp_path):
+    sellers = [{"status": f"S{n % 80}", "seller_name": "A-" * (n % 8 + 1)} for n in range(400)]
+    source = write_extracts(tmp_path, sellers=sellers, sales_channels=[{"id_canal": code} for code in "abc"])
+    proposed = {rule.rule_name for rule in dq_suggest_contract_rules(spark, source).collect() if rule.expression}
+    assert {"sellers.status:value_set", "sellers.seller_name:format", "sales_channels.id_canal:uniqueness"} <= proposed
+
+
 def test_rules_learned_from_the_sample_hold_on_its_latest_loads(spark, data_root, empty):
-    proposals = dq_suggest_contract_rules(spark, data_root / "sf0.01").collect()
+    proposals = dq_suggest_contract_rules(spark, data_root / "sf0.01").dropna(subset="expression").collect()
     assert {row.rule_type for row in proposals} == {"completeness", "uniqueness", "format", "value_set", "range"}
     assert all(row.past_failure_share <= 0.05 for row in proposals)
     holding = [row.holds for row in proposals if row.recent_rows >= 100]
