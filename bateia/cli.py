@@ -13,8 +13,9 @@ from bateia.errors import BateiaError
 from bateia.jobs import JOBS, Job
 from bateia.layers.model import open_model
 from bateia.layers.view import VIEW_NAME, VIEW_TABLES
-from bateia.plans.ingest import ingest_landing_zone
-from bateia.plans.refresh import full_refresh
+from bateia.plans.ingest import SourceError, ingest_landing_zone, undeclared_values
+from bateia.plans.refresh import SOURCE_REPORT_TABLE, full_refresh, refresh_required_sources
+from bateia.plans.update import incremental_refresh
 from bateia.plans.views import publish_master_view
 from bateia.quality.landing import check_landing_zone
 from bateia.session import build_session
@@ -44,8 +45,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = args.action(args)
     except BateiaError as refusal:
         raise SystemExit(str(refusal)) from refusal
-    if result is None:
-        return
+    if result is not None:
+        _deliver(result, args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -61,8 +65,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _landed_feeds(args: argparse.Namespace) -> Feeds:
-    feeds = {name: replace(feed, file_times=args.file_times) for name, feed in LANDED_FEEDS.items()}
-    return with_patterns(feeds, args.settings.files)
+    options = {"file_times": args.file_times, "unfinished": args.settings.unfinished}
+    return with_patterns({name: replace(feed, **options) for name, feed in LANDED_FEEDS.items()}, args.settings.files)
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -88,11 +92,29 @@ def _check(args: argparse.Namespace) -> DataFrame:
 def _refresh(args: argparse.Namespace) -> DataFrame:
     feeds = ARCHIVED_FEEDS if args.archive else _landed_feeds(args)
     gate = args.settings.gate if args.gate else ()
-    return full_refresh(args.landing, _warehouse(args), feeds, args.settings.rules, args.run_id, gate)
+    allowed = {"allow_empty": args.allow_empty, "allow_incomplete": args.allow_incomplete}
+    return full_refresh(args.landing, _warehouse(args), feeds, args.settings.rules, args.run_id, gate, **allowed)
+
+
+def _require(args: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(args)
+    report = refresh_required_sources(args.landing, warehouse, _landed_feeds(args), args.settings.rules)
+    if warehouse.raw.table(SOURCE_REPORT_TABLE).progress()["failed"]:
+        _deliver(report, args)
+        raise SourceError("some sources were refused, so the later layers were not built")
+    return report
+
+
+def _update(args: argparse.Namespace) -> DataFrame:
+    return incremental_refresh(args.landing, _warehouse(args), _landed_feeds(args), args.settings.rules)
+
+
+def _list_undeclared(args: argparse.Namespace) -> DataFrame:
+    return undeclared_values(_warehouse(args))
 
 
 def _ingest(args: argparse.Namespace) -> DataFrame:
-    return ingest_landing_zone(args.landing, _warehouse(args), _landed_feeds(args))
+    return ingest_landing_zone(args.landing, _warehouse(args), _landed_feeds(args), args.allow_empty)
 
 
 def _stream_options(args: argparse.Namespace) -> StreamOptions:
@@ -161,18 +183,24 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add_command("check", _check, "look for changed columns and resent files in a landing zone")
     refresh = add_command("refresh", _refresh, "rebuild all layers from a landing zone")
+    require = add_command("require", _require, "load the complete feeds, and rebuild the layers only if all are")
+    update = add_command("update", _update, "carry newly landed files through all layers, without a rebuild")
     ingest = add_command("ingest", _ingest, "load a landing zone into the raw layer and report on each file")
     watch = add_command("watch", _watch, "append a feed's new files to its raw table")
     run = add_command("run", _run_job, "run one job")
     sql = add_command("sql", _query, "run a SQL query on the warehouse's tables and reporting view")
     jobs = add_command("jobs", _list_jobs, "list the jobs that `run` takes, or describe one")
-    unused = add_command("unused", _list_unused, "list the folders and files that no table needs any more")
+    undeclared = add_command("undeclared", _list_undeclared, "list the raw values that lie outside declared columns")
+    unused = add_command("unused", _list_unused, "list the folders that no table needs any more")
 
     jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
-    for command in (check, refresh, ingest, watch):
+    for command in (check, refresh, require, update, ingest, watch):
         command.add_argument("landing", help="folder with one subfolder per feed, or the files that the settings name")
-    for command in (refresh, ingest):
+    for command in (refresh, require, ingest):
         command.add_argument("--file-times", action="store_true", help="date rows by their file, not by this load")
+    for command in (refresh, ingest):
+        command.add_argument("--allow-empty", action="store_true", help="let a feed without files empty its table")
+    refresh.add_argument("--allow-incomplete", action="store_true", help="load columns that text files lack as null")
     refresh.add_argument("--archive", action="store_true", help="the files carry their original load times")
     refresh.add_argument("--run-id", help="repeat a stopped run's id to skip what it has finished")
     refresh.add_argument("--gate", action="store_true", help="stop before the gold layer if a gate rule fails")
@@ -184,11 +212,11 @@ def _parser() -> argparse.ArgumentParser:
     for command in (watch, run):
         command.add_argument("--every", help="keep a stream running, looking for files this often, as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, default=StreamOptions.files_per_batch, metavar="FILES")
-    for command in (check, refresh, ingest, watch, run, sql):
+    for command in (check, refresh, require, update, ingest, watch, run, sql, undeclared):
         command.add_argument("--settings", type=read_settings, default=Settings(), help="TOML file of settings")
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=30, metavar="ROWS", help="how many rows to show")
-    for command in (refresh, ingest, watch, run, sql, unused):
+    for command in (refresh, require, update, ingest, watch, run, sql, undeclared, unused):
         command.add_argument("--warehouse", required=command is not run, help="the warehouse's folder")
         command.add_argument("--format", default="parquet", help="file format of its tables")
         for layer in fields(LayerNames):

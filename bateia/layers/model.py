@@ -208,6 +208,4 @@ def open_job(spark: SparkSession, source: Source, warehouse: Warehouse | None) -
     """What a storing job reads, and where it writes: to `warehouse`, its source, or a temporary one."""
     if warehouse is None:
         warehouse = source if isinstance(source, Warehouse) else Warehouse.temporary(spark)
-    if isinstance(source, str | PathLike):
-        return SalesModel(spark, partial(read_extract, spark, fspath(source), spread=True)), warehouse
     return open_model(spark, source), warehouse

@@ -5,7 +5,7 @@ shuffle. The right side of a lookup has usually just been grouped by the join ke
 that partitioning, and a hot order, or all null keys, land in one task. Joining on a seeded hash of
 the key as well changes no match, but gives each join shuffles of its own, which Spark can split.
 
-No join here is hinted: Spark broadcasts the right side when its size allows, and shuffles otherwise.
+Spark broadcasts the right side when its size allows, and shuffles otherwise.
 """
 
 import zlib
@@ -14,10 +14,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.functions.columns import sql_name, sql_names
+from bateia.functions.columns import sql_name, sql_names, sql_text
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+DOMINANT_SHARE = 0.001
+
 
 def _condition(left: Sequence[str], right: Sequence[str], label: str, null_safe: bool = False) -> str:
     seed = zlib.crc32(label.encode())
@@ -60,6 +62,19 @@ def find_orphans(rows: DataFrame, parent: DataFrame, on: JoinKeys) -> DataFrame:
     return splittable_join(rows, _distinct_keys(parent, on), on, "left_anti")
 
 
+def join_around_dominant_keys(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join with a lookup of one row per text key, in which no key's rows crowd a task.
+
+    Adaptive execution goes by compressed bytes, and misses a hot key whose rows are all alike. Here one pass
+    finds the keys with more than `DOMINANT_SHARE` of the rows. Their rows stay where they are and meet a
+    broadcast of their lookup rows, of which there are at most `1 / DOMINANT_SHARE`. `rows` is read three times.
+    """
+    candidates = [value for value in rows.freqItems([key], DOMINANT_SHARE).first()[0] if value is not None]
+    is_dominant = F.expr(f"{sql_name(key)} IN ({', '.join(map(sql_text, candidates))})" if candidates else "false")
+    dominant = splittable_join(rows.where(is_dominant), F.broadcast(lookup.where(is_dominant)), key, "inner")
+    return splittable_join(rows.where(~is_dominant), lookup, key, "inner").unionByName(dominant)
+
+
 def _distinct_keys(parent: DataFrame, on: JoinKeys) -> DataFrame:
     keys = [on] if isinstance(on, str) else on.values() if isinstance(on, Mapping) else on
     return parent.select(*keys).distinct()

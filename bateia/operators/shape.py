@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,16 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
+def repeat_rows(rows: DataFrame, count: str, chunk_rows: int = 2_000) -> DataFrame:
+    """Each row as often as its positive `count` says. Large counts are dealt out in chunks before they expand."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(chunk_rows).cast("long"))
+    # Chunks are tiny beside the rows they stand for, so Spark must not merge their partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = rows.withColumn("_start", F.explode(starts)).repartition(tasks, *rows.columns, "_start")
+    copies = F.array_repeat(F.lit(0), F.least(F.col(count) - F.col("_start"), F.lit(chunk_rows)).cast("int"))
+    return chunks.withColumn("_start", F.explode(copies)).drop("_start", count)
+
+
 def leaf_names(schema: StructType, prefix: str = "") -> list[str]:
     """The dotted names of all fields that are not structs themselves."""
     names = []

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bateia.functions.text import is_missing
-from bateia.layers.model import Source, open_job
+from bateia.functions.text import is_missing, trim_only
+from bateia.functions.times import utc_wall_clock
+from bateia.layers.model import SalesModel, Source, open_job
 from bateia.layers.refined import CLIENT_ATTRIBUTES, build_dim_products, clean_clients
 from bateia.operators.dedupe import dedupe
+from bateia.operators.joins import drop_orphans
 from bateia.operators.shape import aggregate, project
 from bateia.operators.windows import MAX_GROUP_ROWS, GroupWindows, by_group
+from bateia.plans.build import TABLE_SPECS, layer_of
 from bateia.plans.loads import loaded_after, pending_batches
 from bateia.sources.audit import without_audit
 from bateia.sources.schemas import LOADED_AT
 from bateia.sources.spreadsheets import stringify_source
-from bateia.storage.incremental import IncrementalTable
 from bateia.storage.scratch import materialize
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
 
 # Of several versions of a product, the greatest in these columns is the current one.
@@ -25,13 +28,13 @@ PRODUCT_PRECEDENCE = ("last_api_update", *PRODUCT_ATTRIBUTES)
 def merge_dim_clients(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the CRM workbook into the stored customer dimension, and tell what happened to each customer.
 
-    The dimension starts as the refined one. A customer's last workbook row replaces all attributes;
-    rows without an id are quarantined. Merging the same workbook again changes nothing.
+    It is the refined dimension that reports read. A customer's last workbook row replaces all
+    attributes; rows without an id are quarantined. Merging the same workbook again changes nothing.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    table = IncrementalTable(warehouse.refined, "current_clients", keys=["customer_id"])
+    table = Table(warehouse.refined, "refined_dim_clients", keys=["customer_id"])
     if not table.exists():
-        table.apply(without_audit(model.refined_dim_clients))
+        table.replace(model.refined_dim_clients)
 
     cells = stringify_source(model.raw("crm_workbook"), keep=("sheet_row",))
     lacks_id = is_missing("customer_id", blank=True)
@@ -43,8 +46,8 @@ def merge_dim_clients(spark: SparkSession, source: Source, warehouse: Warehouse
     compared = incoming.join(project(table.read(), "customer_id", former=attributes), "customer_id", "left")
     action = F.when(former.isNull(), "inserted").when(former != attributes, "updated")
     changes = materialize(compared.withColumn("action", action).drop("former").where(F.col("action").isNotNull()))
-    table.apply(changes.drop("action"))
-    merged = table.read().join(changes.select("customer_id", "action"), "customer_id", "left")
+    table.apply(changes.drop("action").withColumn(LOADED_AT, utc_wall_clock(F.current_timestamp())))
+    merged = without_audit(table.read()).join(changes.select("customer_id", "action"), "customer_id", "left")
     return merged.fillna("unchanged", ["action"])
 
 
@@ -54,12 +57,13 @@ def merge_dim_products(
     """Upsert unapplied product dumps, in `batches` steps, into a table with one current row per product.
 
     A version's own time decides, not its arrival, so an old version sent late never wins.
-    Rows without a product code are quarantined.
+    Rows without a product code are quarantined. The products are also restated in the stored refined
+    and gold dimensions, so that the reporting view follows.
     """
     model, warehouse = open_job(spark, source, warehouse)
     feed = "product_dump"
-    table = IncrementalTable(warehouse.refined, "current_products", keys=["product_id"])
-    quarantine = IncrementalTable(warehouse.refined, "current_products_quarantine")
+    table = Table(warehouse.refined, "current_products", keys=["product_id"])
+    quarantine = Table(warehouse.refined, "current_products_quarantine")
     lacks_code = is_missing("product.product_id", blank=True)
     for dump, progress in pending_batches(table, feed, model.raw(feed), batches):
         # The quarantine is published first, so after a stop it may be ahead of the table.
@@ -72,10 +76,22 @@ def merge_dim_products(
             product_id=F.upper("product_code"),
             first_loaded_at=LOADED_AT,
         )
+        _restate_products(model, warehouse, dump)
         table.merge(versions, _current_versions, progress)
     return table.read()
 
 
+def _restate_products(model: SalesModel, warehouse: Warehouse, new: DataFrame) -> None:
+    """Replace all stored versions of the products that `new` names. Doing so twice does no harm."""
+    code = trim_only("product.product_id")
+    versions = drop_orphans(model.raw("product_dump").withColumn("code", code), project(new, code=code), "code")
+    restated = SalesModel(model.spark, lambda _: versions, model.rules)
+    for name in ("refined_dim_products", "gold_dim_products"):
+        table = layer_of(warehouse, name).table(name, keys=[TABLE_SPECS[name].id_column])
+        if table.exists():
+            table.apply(restated.table(name))
+
+
 def _current_versions(versions: DataFrame) -> DataFrame:
     current = aggregate(
         versions,
@@ -96,7 +112,7 @@ def dim_clients_history(
     adds new ones; customers it does not mention are not rewritten.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    table = IncrementalTable(warehouse.refined, "dim_clients_history", keys=["customer_id"])
+    table = Table(warehouse.refined, "dim_clients_history", keys=["customer_id"])
     for customers, progress in pending_batches(table, "crm_customers", model.raw("crm_customers"), batches):
         cleaned = clean_clients(customers, model.rules).withColumnRenamed(LOADED_AT, "valid_from")
         table.merge(cleaned, client_versions, progress)

@@ -1,31 +1,36 @@
-"""Keeping the sales fact current from new loads, instead of rebuilding it.
+"""Keeping the sales tables current from new loads, and taking faulty loads back out, without a rebuild."""
 
-Raw rows are read once, in the increment that brings them. What later increments need of them is
-kept in two tables: the items in the fact itself, and each order's best header and delivery so far
-in a state table, which also holds orders whose items have not come yet.
-"""
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bateia.config import Rules
-from bateia.layers import gold, refined
-from bateia.layers.model import Source, open_job
-from bateia.operators.joins import attach_lookup, splittable_join
+from bateia.functions.numbers import money_sum, zero_if_null
+from bateia.layers.gold import FACT_COLUMNS
+from bateia.layers.model import SalesModel, Source, open_job
+from bateia.operators.joins import find_orphans, splittable_join
 from bateia.operators.shape import aggregate, project, union_all
-from bateia.plans.loads import pending_increments
+from bateia.plans.build import store_tables
+from bateia.plans.ingest import withdrawn_table
+from bateia.plans.loads import loaded_after, loaded_before, loaded_between, pending_marks
+from bateia.plans.restating import (
+    FACT,
+    LAST_CHANGE,
+    LOAD_DAYS_TABLE,
+    ORDER_COLUMNS,
+    ORDER_TABLES,
+    order_mentions,
+    order_tables,
+    restated_tables,
+    take_in,
+)
+from bateia.session import run_concurrently
 from bateia.sources.schemas import LOADED_AT
-from bateia.storage.incremental import IncrementalTable
+from bateia.storage.scratch import materialize
 from bateia.storage.warehouse import Warehouse
 
-INCREMENTAL_TABLE = "gold_fct_sales_incremental"
-ORDER_STATE_TABLE = "incremental_order_state"
-ITEMS, HEADERS, DELIVERIES = "erp_order_items", "erp_order_headers", "deliveries"
-
-_ITEM_COLUMNS = ("order_id", "product_id", "status_item", "quantity", "total_item_value")
+_SHOWN_AFTERWARDS = ("order_date", "customer_id", "seller_id", "carrier_name", "shipping_cost", "delivered_at")
 
 
 def incremental_fct_sales(
@@ -35,49 +40,101 @@ def incremental_fct_sales(
     cutoffs: Sequence[date] = (date(2025, 11, 1), date(2025, 12, 1)),
     rebuild: bool = False,
 ) -> DataFrame:
-    """Bring the stored sales fact up to date, restating only the orders that new loads touch.
+    """Bring the sales fact that reports read up to date, restating only the orders that new loads touch.
 
-    Unapplied loads are taken in steps: those before each of the `cutoffs`, then all others. A step's
-    fact rows and its progress are published together, so a stopped run neither loses nor doubles rows.
-    Raw tables that were loaded anew are refused. With `rebuild`, the fact is replaced in a single step.
+    The refined sales and deliveries are kept in step with it. Unapplied loads are taken in steps: those
+    before each of the `cutoffs`, then all others. Rows and progress are published together, so a stopped
+    run neither loses nor doubles rows. Tables that another job has rebuilt, or all with `rebuild`, are
+    replaced in a single step. Otherwise, raw tables that were loaded anew are refused.
     """
     model, warehouse = open_job(spark, source, warehouse)
-    fact = IncrementalTable(warehouse.gold, INCREMENTAL_TABLE, keys=["order_id"], start_over=rebuild)
-    state = IncrementalTable(warehouse.refined, ORDER_STATE_TABLE, keys=["order_id"], start_over=rebuild)
-    sources = {name: model.raw(name) for name in (ITEMS, HEADERS, DELIVERIES)}
-    for loads, progress in pending_increments(fact, sources, () if rebuild else cutoffs):
-        touched = _update_order_state(state, loads, model.rules)
-        items = refined.clean_items(loads[ITEMS], model.rules).select(*_ITEM_COLUMNS, LOADED_AT)
-        if fact.exists():
-            earlier = fact.read_around(touched, "order_id").select(*_ITEM_COLUMNS)
-            items = union_all([items, splittable_join(earlier, touched, "order_id", "left_semi")], fill_missing=True)
-        fact.apply(_fact_rows(items, touched, model.rules), progress)
-    return fact.read()
-
-
-def _update_order_state(state: IncrementalTable, loads: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """Merge new rows into their orders' state and return those orders. Taking maxima twice does no harm."""
-    headers = refined.clean_headers(loads[HEADERS], rules)
-    notices = refined.build_fact_logistics(loads[DELIVERIES], rules)
-    arrivals = [
-        project(refined.clean_items(loads[ITEMS], rules), "order_id", last_change_at=LOADED_AT),
-        project(headers, "order_id", last_change_at=LOADED_AT, header=F.struct(*refined.HEADER_PRECEDENCE)),
-        project(notices, "order_id", last_change_at=LOADED_AT, delivery=F.struct(*gold.DELIVERY_PRECEDENCE)),
-    ]
-    return state.merge(union_all(arrivals, fill_missing=True).dropna(subset="order_id"), _greatest_by_order)
-
-
-def _greatest_by_order(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, ["order_id"], **{name: F.max(name) for name in ("header", "delivery", "last_change_at")})
-
-
-def _fact_rows(items: DataFrame, orders: DataFrame, rules: Rules) -> DataFrame:
-    """The items as rows of the sales fact, with the time at which anything last came for their order."""
-    completed = project(
-        attach_lookup(items, orders, "order_id"),
-        *_ITEM_COLUMNS,
-        "header.*",
-        "delivery.*",
-        last_change_at=F.coalesce("last_change_at", LOADED_AT),
+    tables, sources = order_tables(warehouse), {name: model.raw(name) for name in ORDER_COLUMNS}
+    steps = {name: table.progress().get("step") for name, table in tables.items()}
+    start_over = rebuild or not all(isinstance(step, dict) for step in steps.values())
+    applied, begun = ({}, {}) if start_over else (steps[FACT], steps[LOAD_DAYS_TABLE])
+    load_times = {name: _load_times(warehouse, name, rows) for name, rows in sources.items()}
+    due = pending_marks(load_times, begun, () if start_over and tables[FACT].exists() else cutoffs)
+    for reached in due if start_over else [begun, *due]:
+        if start_over or reached != applied:
+            so_far = {name: rows.where(loaded_between(None, reached.get(name))) for name, rows in sources.items()}
+            new = {name: rows.where(loaded_after(applied.get(name))) for name, rows in so_far.items()}
+            take_in(SalesModel(spark, so_far.__getitem__, model.rules), warehouse, new, reached, start_over)
+        applied, start_over = reached, False
+    return project(tables[FACT].read(), *FACT_COLUMNS, last_change_at=LAST_CHANGE)
+
+
+def _load_times(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """When a source's rows were loaded. Withdrawn rows count too, or their absence would look like a reload."""
+    withdrawn = warehouse.raw.table(withdrawn_table(name))
+    return rows.select(LOADED_AT).union(withdrawn.read().select(LOADED_AT)) if withdrawn.exists() else rows
+
+
+def withdraw_faulty_loads(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    first_day: date = date(2025, 6, 2),
+    last_day: date = date(2025, 6, 15),
+) -> DataFrame:
+    """Move the items, headers and notices loaded on those days to quarantine, and restate their orders.
+
+    Later loads stay, and the headers and deliveries that the faulty rows had displaced count again. The
+    result compares each such order before and after. Tables that are not stored yet are first built from
+    the source. The orders are read from the quarantine, so a stopped run can simply be repeated.
+    """
+    model, warehouse = open_job(spark, source, warehouse)
+    tables = order_tables(warehouse)
+    unstored = [name for name in ORDER_COLUMNS if not warehouse.raw.table(name).exists()]
+    run_concurrently(spark, lambda name: warehouse.raw.write_table(model.raw(name), name), unstored)
+    unbuilt = [name for name in ORDER_TABLES if not tables[name].exists()]
+    store_tables(SalesModel(spark, warehouse.raw.read_table, model.rules), warehouse, unbuilt)
+
+    is_faulty = ~loaded_before(first_day) & loaded_before(last_day + timedelta(days=1))
+    moved = run_concurrently(spark, lambda name: _quarantine(warehouse, name, is_faulty), ORDER_COLUMNS)
+    mentions = order_mentions(dict(zip(ORDER_COLUMNS, moved)))
+    orders = materialize(aggregate(mentions, ["order_id"], withdrawn_rows=F.count("*")))
+    before = tables[FACT].read()
+    if not orders.isEmpty():
+        _restate_remaining(SalesModel(spark, warehouse.raw.read_table, model.rules), warehouse, orders)
+    return _compare_orders(orders, before, tables[FACT].read())
+
+
+def _quarantine(warehouse: Warehouse, name: str, is_faulty: Column) -> DataFrame:
+    """Move a raw table's faulty rows to its quarantine, and return all faulty rows that lie there."""
+    table, quarantine = warehouse.raw.table(name), warehouse.raw.table(withdrawn_table(name))
+    version, rows = table.version(), table.read()
+    if not (quarantine.exists() and rows.where(is_faulty).isEmpty()):
+        faulty = rows.where(is_faulty)
+        if quarantine.progress().get("from_version") == version.number:
+            # A run has stopped between copying rows of this very version and removing them.
+            faulty = faulty.exceptAll(quarantine.read().select(*rows.columns))
+        quarantine.apply(faulty, {"from_version": version.number})
+        table.replace(rows.where(~is_faulty.eqNullSafe(True)), progress=version.progress)
+    return quarantine.read().where(is_faulty)
+
+
+def _restate_remaining(model: SalesModel, warehouse: Warehouse, orders: DataFrame) -> None:
+    """An order may lose all its rows, which no batch can express, so the other orders' rows are copied over."""
+    remaining, tables = {name: model.raw(name) for name in ORDER_COLUMNS}, order_tables(warehouse)
+    mentions = splittable_join(order_mentions(remaining), orders, "order_id", "left_semi")
+    surviving = materialize(aggregate(mentions, ["order_id"], **{LAST_CHANGE: F.max(LOADED_AT)}))
+    for name, rows in restated_tables(model, surviving, remaining).items():
+        version = tables[name].version()
+        others = find_orphans(tables[name].read().dropna(subset="order_id"), orders, "order_id")
+        everything = union_all([others, rows], fill_missing=True)
+        tables[name].replace(everything, partition_by=version.parts[0].partition_by, progress=version.progress)
+
+
+def _compare_orders(orders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    def totals(fact: DataFrame, state: str, attributes: Sequence[str] = ()) -> DataFrame:
+        own = splittable_join(fact, orders, "order_id", "left_semi", null_safe=True)
+        sums = {f"items_{state}": F.count("*"), f"revenue_{state}": F.sum("net_revenue")}
+        return aggregate(own, ["order_id", *attributes], **sums)
+
+    return aggregate(
+        union_all([orders, totals(before, "before"), totals(after, "after", _SHOWN_AFTERWARDS)], fill_missing=True),
+        ["order_id"],
+        **{name: zero_if_null(F.sum(name)) for name in ("withdrawn_rows", "items_before", "items_after")},
+        **{name: money_sum(name) for name in ("revenue_before", "revenue_after")},
+        **{name: F.max(name) for name in _SHOWN_AFTERWARDS},
     )
-    return gold.as_sales_fact(completed, rules, extra=["last_change_at"])

@@ -11,12 +11,11 @@ from bateia.layers import gold, refined
 from bateia.layers.model import Source, open_job, open_model
 from bateia.operators.diff import changed_rows
 from bateia.operators.shape import aggregate, project, union_all
-from bateia.plans.loads import model_as_of
+from bateia.plans.loads import loaded_before, model_as_of
+from bateia.plans.restating import DELIVERIES, HEADERS, ITEMS, ORDER_COLUMNS, model_of_orders, order_mentions
 from bateia.sources.schemas import AUDIT_COLUMNS, LOADED_AT, SOURCE_FILE
 from bateia.storage.warehouse import Warehouse
 
-ITEMS, HEADERS, DELIVERIES = "erp_order_items", "erp_order_headers", "deliveries"
-
 
 def source_file_lineage(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store for every item, header and delivery file how much of the sales fact rests on it.
@@ -62,6 +61,9 @@ def order_change_feed(spark: SparkSession, source: Source, since: date = date(20
 
     A system that keeps its own copy of the order summary can apply these rows instead of fetching
     all. Rows that were sent again, or that lost against an earlier version, are no change.
+    Only the orders that those loads name are built, once as they were and once as they are.
     """
     model = open_model(spark, source)
-    return changed_rows(model_as_of(model, since).orders, model.orders, ["order_id"])
+    recent = {name: model.raw(name).where(~loaded_before(since)) for name in ORDER_COLUMNS}
+    touched = model_of_orders(model, order_mentions(recent))
+    return changed_rows(model_as_of(touched, since).orders, touched.orders, ["order_id"])

@@ -1,4 +1,4 @@
-"""Copies of the sales fact that are kept by period: by month for reading, by quarter for restating."""
+"""The sales fact by period: a copy by month for reading, and restating it a quarter at a time."""
 
 from datetime import date
 
@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.numbers import money_sum
-from bateia.layers.model import SalesModel, Source, open_job
+from bateia.layers.model import Source, open_job
 from bateia.operators.clustering import z_order
-from bateia.operators.shape import aggregate
+from bateia.operators.shape import aggregate, project, union_all
 from bateia.plans.build import require_stored
 from bateia.plans.loads import model_as_of
+from bateia.plans.restating import FACT, SALES, model_of_orders
 from bateia.storage.warehouse import Warehouse
 
 MONTHLY_TABLE = "gold_fct_sales_by_month"
-QUARTERLY_TABLE = "gold_fct_sales_by_quarter"
+
+_QUARTER = "_quarter_start"
 
 
 def gold_sales_partitioned_layout(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -50,32 +52,38 @@ def backfill_sales_quarter(
     quarter_start: date = date(2025, 4, 1),
     first_load_before: date = date(2025, 7, 1),
 ) -> DataFrame:
-    """Rebuild one quarter of the stored fact from all raw rows, and compare every quarter before and after.
+    """Rebuild one quarter of the sales fact that reports read, and compare every quarter before and after.
 
-    The other quarters' files are not touched. If the table does not exist yet, it is first built
+    Only the orders whose latest header falls in the quarter are built, and no other stored file is touched.
+    The refined sales follow, if they are stored. A fact that does not exist yet is first stored by quarter,
     from the rows loaded before `first_load_before`.
     """
     if quarter_start.day != 1 or quarter_start.month % 3 != 1:
         raise ValueError(f"{quarter_start} is not the first day of a quarter")
     model, warehouse = open_job(spark, source, warehouse)
-    table = warehouse.gold.table(QUARTERLY_TABLE)
-    if not table.exists():
-        early = model_as_of(model, first_load_before)
-        table.replace(_by_quarter(early).hint("rebalance", "quarter_start"), partition_by="quarter_start")
-    before = table.read()
-    restated = _by_quarter(SalesModel(spark, model.raw, model.rules)).where(F.col("quarter_start") == quarter_start)
-    after = table.replace_partition(quarter_start, restated.hint("rebalance"))
+    fact, sales, quarter = warehouse.gold.table(FACT), warehouse.refined.table(SALES), F.trunc("order_date", "quarter")
+    if not fact.exists():
+        early = model_as_of(model, first_load_before).gold_fct_sales_master.withColumn(_QUARTER, quarter)
+        fact.replace(early.hint("rebalance", _QUARTER), partition_by=_QUARTER)
+    before = fact.read()
+
+    in_quarter = f"order_date >= DATE '{quarter_start}' AND order_date < add_months(DATE '{quarter_start}', 3)"
+    restated = model_of_orders(model, model.headers.where(in_quarter))
+    if sales.exists():
+        sales.apply(restated.refined_fact_sales, replacing=in_quarter)
+    rebuilt = fact.apply(restated.gold_fct_sales_master.withColumn(_QUARTER, quarter), replacing=in_quarter)
 
-    is_after = F.col("is_after")
+    # The other quarters' files are the same before and after, so one scan of them counts for both.
+    was, stays, revenue = F.col("was"), F.col("stays"), F.col("net_revenue")
+    states = [
+        project(before, "order_date", revenue, was=F.lit(True), stays=F.expr(f"({in_quarter}) IS NOT TRUE")),
+        project(rebuilt, "order_date", revenue, was=F.lit(False), stays=F.lit(True)),
+    ]
     return aggregate(
-        before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True))),
-        ["quarter_start"],
-        rows_before=F.count_if(~is_after),
-        rows_after=F.count_if(is_after),
-        revenue_before=money_sum(F.when(~is_after, F.col("net_revenue"))),
-        revenue_after=money_sum(F.when(is_after, F.col("net_revenue"))),
+        union_all(states),
+        [quarter.alias("quarter_start")],
+        rows_before=F.count_if(was),
+        rows_after=F.count_if(stays),
+        revenue_before=money_sum(F.when(was, revenue)),
+        revenue_after=money_sum(F.when(stays, revenue)),
     )
-
-
-def _by_quarter(model: SalesModel) -> DataFrame:
-    return model.gold_fct_sales_master.withColumn("quarter_start", F.trunc("order_date", "quarter"))

@@ -1,7 +1,8 @@
 """The whole load in one call: landing zone, raw, refined, gold, quality tables, reporting view."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,23 @@ from pyspark.sql import functions as F
 from bateia.config import DEFAULT_RULES, Rules
 from bateia.layers.model import SalesModel
 from bateia.layers.view import VIEW_NAME
-from bateia.operators.shape import project, union_all
+from bateia.operators.shape import aggregate, local_frame, project, union_all
 from bateia.plans.build import GOLD_TABLES, REFINED_TABLES, TABLE_SPECS, store_tables
-from bateia.plans.ingest import ingest_batch
+from bateia.plans.ingest import SourceError, is_watched, load_feeds, refuse_emptying
 from bateia.plans.views import publish_master_view
 from bateia.quality.checks import store_quality_tables
 from bateia.quality.gate import Rule, enforce_rules
 from bateia.sources.feeds import LANDED_FEEDS, Feeds
-from bateia.storage.tables import Table
+from bateia.sources.landing import LandingZone, some_names
+from bateia.sources.schemas import SOURCE_FILE
+from bateia.storage import files
 from bateia.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SOURCE_FAULTS_TABLE = "source_faults"
+SOURCE_REPORT_TABLE = "source_report"
+
 
 def full_refresh(
     landing: str,
@@ -29,18 +35,40 @@ def full_refresh(
     rules: Rules = DEFAULT_RULES,
     run_id: str | None = None,
     gate: Sequence[Rule] = (),
+    allow_empty: bool = False,
+    allow_incomplete: bool = False,
 ) -> DataFrame:
     """Rebuild everything from the files under `landing`, and report the rows of each published object.
 
-    Every stage reads what the one before has stored, and a failure stops the later ones. Tables are
-    replaced whole, so a stopped run can simply be repeated. Repeated under the same `run_id`, it
-    skips the raw, refined and gold tables that it had already published. A raw table that a stream
-    keeps current is left to that stream. If a rule of the `gate` fails, the star schema stays as it was.
+    Nothing is changed if a filled table's feed has no files, or if a text file's header lacks a column,
+    unless `allow_empty` or `allow_incomplete` says so. Every stage reads what the one before has stored,
+    and a failure stops the later ones. Tables are replaced whole, so a stopped run can simply be repeated.
+    Repeated under the same `run_id`, it skips the tables that it had already published. A raw table that
+    a stream keeps current is left to that stream. If a rule of the `gate` fails, gold stays as it was.
     """
     warehouse.create()
+    files.make_folder(warehouse.spark, landing)
+    zone, run_id = LandingZone.scan(warehouse.spark, landing, feeds), run_id or uuid4().hex
+    unwatched = [name for name in feeds if not is_watched(warehouse, name)]
+    if not allow_empty:
+        refuse_emptying(zone, warehouse, unwatched)
+    if not allow_incomplete and (faults := _describe(incomplete_files(zone, unwatched))):
+        raise SourceError(faults)
+    if zone.unclaimed().count:
+        log.warning("no feed claims these files, so they are not loaded: %s", some_names(zone.unclaimed().listing))
     log.info("loading the raw layer from %s", landing)
-    unwatched = {name: feed for name, feed in feeds.items() if isinstance(warehouse.raw.open(name), Table)}
-    ingest_batch(landing, warehouse, unwatched, run_id)
+    load_feeds(zone, warehouse, unwatched, run_id)
+    raw = [("raw", name, warehouse.raw.read_table(name)) for name in feeds]
+    return union_all(
+        project(rows, layer=F.lit(layer), table_name=F.lit(name), row_count=F.count("*"))
+        for layer, name, rows in (*raw, *build_layers(warehouse, rules, run_id, gate))
+    )
+
+
+def build_layers(
+    warehouse: Warehouse, rules: Rules = DEFAULT_RULES, run_id: str | None = None, gate: Sequence[Rule] = ()
+) -> list[tuple[str, str, DataFrame]]:
+    """Rebuild all that rests on the stored raw tables. Returns each object's layer, name and rows."""
     log.info("building the refined layer")
     model = SalesModel(warehouse.spark, warehouse.raw.read_table, rules)
     model = store_tables(model, warehouse, REFINED_TABLES, run_id)
@@ -48,18 +76,69 @@ def full_refresh(
         enforce_rules(warehouse, model.table, gate)
     log.info("building the gold layer")
     model = store_tables(model, warehouse, GOLD_TABLES, run_id)
-    log.info("running the quality checks")
-    quality_tables = store_quality_tables(model, warehouse)
-    log.info("publishing the reporting view")
-    view = publish_master_view(model, warehouse)
-
-    published = [
-        *(("raw", name, model.raw(name)) for name in feeds),
+    log.info("running the quality checks and publishing the reporting view")
+    further = {**store_quality_tables(model, warehouse), VIEW_NAME: publish_master_view(model, warehouse)}
+    return [
         *((spec.layer, name, model.table(name)) for name, spec in TABLE_SPECS.items()),
-        *(("gold", name, rows) for name, rows in quality_tables.items()),
-        ("gold", VIEW_NAME, view),
+        *(("gold", name, rows) for name, rows in further.items()),
     ]
-    return union_all(
-        project(rows, layer=F.lit(layer), table_name=F.lit(name), row_count=F.count("*"))
-        for layer, name, rows in published
+
+
+def refresh_required_sources(
+    landing: str, warehouse: Warehouse, feeds: Feeds = LANDED_FEEDS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Replace every raw table whose feed has files, all of them with all columns, and report on each feed.
+
+    The other tables keep their rows. In that case the load counts as failed, as its stored report's
+    progress says, and no later layer is built. The table `source_faults` names each feed and file at fault.
+    """
+    spark, run_id = warehouse.spark, uuid4().hex
+    zone = LandingZone.scan(spark, landing, feeds)
+    absent = local_frame(spark, [(name,) for name in feeds if not zone.files(name).count], "table_name string")
+    found = union_all([incomplete_files(zone, feeds), absent], fill_missing=True)
+    faults = warehouse.raw.write_table(found, SOURCE_FAULTS_TABLE)
+    by_feed = aggregate(
+        project(faults, "table_name", SOURCE_FILE, column=F.explode("missing")),
+        ["table_name"],
+        files=F.count_distinct(SOURCE_FILE),
+        columns=F.array_join(F.sort_array(F.collect_set("column")), ","),
     )
+    lacking = {name: (count, columns, "MISSING_COLUMNS") for name, count, columns in by_feed.collect()}
+
+    def verdict(name: str) -> tuple:
+        count = zone.files(name).count
+        return name, count, *lacking.get(name, (0, None, "LOADED" if count else "NO_SOURCE"))
+
+    def stored_rows(name: str) -> int:
+        return table.read().count() if (table := warehouse.raw.table(name)).exists() else 0
+
+    verdicts, before = list(map(verdict, feeds)), run_concurrently(spark, stored_rows, feeds)
+    loaded = load_feeds(zone, warehouse, [name for name, *_, status in verdicts if status == "LOADED"], run_id)
+    after, has_failed = run_concurrently(spark, stored_rows, feeds), len(loaded) < len(feeds)
+    report = local_frame(
+        spark,
+        [(*found, *rows) for found, *rows in zip(verdicts, before, after)],
+        "table_name string, file_count bigint, incomplete_files bigint, missing_columns string, status string, "
+        "rows_before bigint, rows_after bigint",
+    )
+    report = warehouse.raw.table(SOURCE_REPORT_TABLE).replace(report, progress={"run": run_id, "failed": has_failed})
+    if has_failed:
+        log.error("the load has failed, so the later layers stay as they are: %s", _describe(faults))
+    else:
+        build_layers(warehouse, rules, run_id)
+    return report
+
+
+def incomplete_files(zone: LandingZone, names: Iterable[str]) -> DataFrame:
+    """The `table_name`, path and `missing` columns of each file of those feeds whose header lacks any."""
+    found = [local_frame(zone.listing.sparkSession, [], f"table_name string, {SOURCE_FILE} string, missing array<string>")]
+    for name in names:
+        feed, landed = zone.feeds[name], zone.files(name)
+        if landed.count and (headers := feed.headers(landed)) is not None:
+            found.append(project(headers, SOURCE_FILE, table_name=F.lit(name), missing=feed.missing_columns("names")))
+    return union_all(found).where(F.size("missing") > 0)
+
+
+def _describe(faults: DataFrame) -> str:
+    lacks_columns = F.concat(SOURCE_FILE, F.lit(" does not give "), F.array_join("missing", ", "))
+    return some_names(faults, F.coalesce(lacks_columns, F.concat("table_name", F.lit(" has no files"))))

@@ -1,19 +1,28 @@
 """Checks on files that are waiting to be loaded.
 
-They read `landing_files`, the inbox that has one row per file: its name, feed, arrival and content.
+The jobs read `landing_files`, the inbox that has one row per file: its name, feed, arrival and content.
 """
 
+import hashlib
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.functions.delimited import CSV_SEPARATORS, field_value, split_fields
-from bateia.layers.model import SalesModel, Source, open_model
+from bateia.layers.model import Source, open_model
 from bateia.operators.joins import splittable_join
-from bateia.operators.shape import aggregate, named, project, union_all
+from bateia.operators.shape import aggregate, local_frame, named, project, union_all
+from bateia.operators.tasks import map_partitions, rows_in
 from bateia.sources.delimited import explode_body, header_of, with_layout
 from bateia.sources.feeds import LANDED_FEEDS, TEXT_FEEDS, DelimitedFeed, Feeds
 from bateia.sources.inference import fitting_types, narrowest_type
-from bateia.sources.landing import read_inbox
+from bateia.sources.landing import LandingZone
+from bateia.sources.lines import open_text
+from bateia.sources.listing import FileSet
+from bateia.sources.schemas import SOURCE_FILE
+from bateia.storage.files import qualified
 from bateia.storage.scratch import materialize
 
 DELIMITED_FEEDS = {name: feed for name, feed in TEXT_FEEDS.items() if isinstance(feed, DelimitedFeed)}
@@ -67,7 +76,11 @@ def dq_resent_files(spark: SparkSession, source: Source) -> DataFrame:
     Contents are compared by SHA-256, so they are read once and never shuffled.
     """
     inbox = open_model(spark, source).raw("landing_files").where(F.col("content") != "")
-    files = materialize(project(inbox, "file_name", "feed", "landed_at", digest=F.sha2("content", 256)))
+    return _copies(project(inbox, "file_name", "feed", "landed_at", digest=F.sha2("content", 256)))
+
+
+def _copies(digests: DataFrame) -> DataFrame:
+    files = materialize(digests)
     first = F.min(F.struct(*named(original_landed_at="landed_at", original_file="file_name")))
     copies = aggregate(files, ["feed", "digest"], first=first, copies=F.count("*")).where(F.col("copies") > 1)
     return (
@@ -78,12 +91,31 @@ def dq_resent_files(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_landing_zone(spark: SparkSession, landing: str, feeds: Feeds = LANDED_FEEDS) -> DataFrame:
-    """What should be looked at before a landing zone is loaded: missing and extra columns, and resent files."""
-    waiting = SalesModel(spark, {"landing_files": read_inbox(spark, landing, feeds)}.__getitem__)
-    drifts, resent = dq_landing_schema_drift(spark, waiting), dq_resent_files(spark, waiting)
-    return union_all(
-        [
-            project(drifts, "file_name", finding=F.concat("drift", F.lit(" column")), detail="column_name"),
-            project(resent, "file_name", finding=F.lit("copy of"), detail="original_file"),
-        ]
-    )
+    """What should be looked at before a landing zone is loaded, with files of any size, compressed or not.
+
+    That is feeds without files, files without a feed, missing and extra columns, and resent files.
+    """
+    zone = LandingZone.scan(spark, landing, feeds)
+    absent = [(name, "no files", None) for name in feeds if not zone.files(name).count]
+    findings = [local_frame(spark, absent, "file_name string, finding string, detail string")]
+    name = F.substr(SOURCE_FILE, F.lit(len(qualified(spark, landing)) + 2)).alias("file_name")
+    findings.append(project(zone.unclaimed().listing, name, finding=F.lit("unknown feed")))
+    findings.append(project(zone.listing.where("skipped"), name, finding=F.lit("unfinished upload")))
+    for feed_name, feed in feeds.items():
+        if zone.files(feed_name).count and (headers := feed.headers(zone.files(feed_name))) is not None:
+            kinds = {"missing column": feed.missing_columns("names"), "extra column": feed.extra_columns("names")}
+            drifts = project(headers, name, **kinds).unpivot("file_name", None, "finding", "names")
+            findings.append(project(drifts, "file_name", "finding", detail=F.explode("names")))
+
+    filled = FileSet.of(zone.listing.where("size > 0"))
+    paths = filled.deal(filled.listing.select(SOURCE_FILE))
+    digests = map_partitions(paths, _digests, f"{SOURCE_FILE} string, digest binary")
+    resent = _copies(filled.listing.join(digests, SOURCE_FILE).select(name, "feed", "landed_at", "digest"))
+    findings.append(project(resent, "file_name", finding=F.lit("copy of"), detail="original_file"))
+    return union_all(findings, fill_missing=True)
+
+
+def _digests(paths: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    for (path,) in rows_in(paths):
+        with open_text(path) as stream:
+            yield [path], [hashlib.file_digest(stream, "sha256").digest()]

@@ -1,4 +1,4 @@
-"""Settings from a TOML file: business rules in `[rules]`, file patterns in `[files]`, gate rules in `[[gate]]`."""
+"""Settings from a TOML file: names of `unfinished` uploads, business `[rules]`, `[files]` patterns, a `[[gate]]`."""
 
 import tomllib
 from collections.abc import Mapping
@@ -22,6 +22,7 @@ class Settings:
     rules: Rules = DEFAULT_RULES
     gate: tuple[Rule, ...] = STANDARD_RULES
     files: Mapping[str, str] = field(default_factory=dict)
+    unfinished: tuple[str, ...] = ()
 
 
 def read_settings(path: str) -> Settings:
@@ -32,7 +33,7 @@ def read_settings(path: str) -> Settings:
     if unknown := [name for section, known in sections for name in section if name not in known]:
         raise SettingsError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
     gate = tuple(map(_gate_rule, content["gate"])) if "gate" in content else STANDARD_RULES
-    return Settings(Rules(**rules), gate, files)
+    return Settings(Rules(**rules), gate, files, tuple(content.get("unfinished", ())))
 
 
 def _gate_rule(entry: Mapping[str, str]) -> Rule:

@@ -20,6 +20,11 @@ def file_name(path: ColumnOrName = SOURCE_FILE) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def is_hidden_from_spark(path: ColumnOrName) -> Column:
+    """Whether some part of a relative path starts with '_' or '.', which makes Spark's own readers skip it."""
+    return F.rlike(path, F.lit(r"(?:\A|/)[._]"))
+
+
 def with_ingestion_metadata(rows: DataFrame, source: str | None = None) -> DataFrame:
     """End the rows with their load time and source file, keeping either one if they bring it along.
 

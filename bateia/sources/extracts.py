@@ -6,27 +6,11 @@ from pyspark.sql.streaming import DataStreamReader
 from bateia.sources.schemas import FEED_SCHEMAS, raw_schema
 from bateia.storage import files
 
-# By default Spark makes no split smaller than the first size, though parsing and writing the rows of
-# the second, once decompressed, is already worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_TASK_BYTES = 400 * 1024
 
-
-def read_extract(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """The rows of one extract. Raw tables are read with their declared schema.
-
-    With `spread`, a single file that would keep less than half of the cores busy is dealt out to
-    more of them. A large extract never is: its splits already outnumber the cores.
-    """
-    path = f"{folder}/{name}.parquet"
+def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of one extract. Raw tables are read with their declared schema."""
     reader = spark.read.schema(raw_schema(name)) if name in FEED_SCHEMAS else spark.read
-    rows = reader.parquet(files.as_pattern(path))
-    if spread and files.is_file(spark, path):
-        size = files.size_of(spark, path)
-        tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-        if tasks > 2 * (1 + size // _SMALLEST_SPLIT_BYTES):
-            return rows.repartition(tasks)
-    return rows
+    return reader.parquet(files.as_pattern(f"{folder}/{name}.parquet"))
 
 
 def stream_extract(reader: DataStreamReader, folder: str, name: str) -> DataFrame:

@@ -9,6 +9,10 @@ AUDIT_COLUMNS = (LOADED_AT, SOURCE_FILE)
 # Readers that can reject a line put its text in this column, which is null for a sound record.
 REJECTED_LINE = "_rejected_line"
 
+# The values that a record brings beyond its feed's columns are kept in this audit column.
+UNDECLARED = "_undeclared"
+UNDECLARED_TYPE = "array<struct<name: string, value: string>>"
+
 
 def _record(*fields: str | tuple[str, StructType]) -> StructType:
     """A struct of text fields and nested records."""

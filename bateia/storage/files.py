@@ -1,7 +1,7 @@
 """Listings and small files on any file system that Spark can reach."""
 
 import re
-from uuid import uuid4
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -34,54 +34,37 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a file and not a folder."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).isFile()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = locate(spark, folder)
-    entries = _paths_of(spark, system.listStatus(location)) if system.exists(location) else []
-    return [path.rpartition("/")[2] for path in entries]
-
-
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted, absolute paths that match a pattern."""
-    system, location = locate(spark, qualified(spark, pattern))
-    matches = system.globStatus(location)
-    return [] if matches is None else _paths_of(spark, matches)
-
-
-def _paths_of(spark: SparkSession, entries: JavaObject) -> list[str]:
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    if not system.exists(location):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     # One joined string leaves the JVM much faster than one call per entry.
     joined = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-    return sorted(filter(None, joined.split("\0")))
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; nothing if it is missing."""
+    system, location = _locate_plain(spark, path)
+    if not system.exists(location):
+        return b""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, or overwrite it."""
+    system, location = _locate_plain(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that appears whole or not at all. It must not exist yet."""
+def _locate_plain(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Like `locate`, but without the local file system's checksum files, which a stop could leave outdated."""
     system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job in the meantime")
+    return system.getRawFileSystem() if path.startswith("file:") else system, location
 
 
 def size_of(spark: SparkSession, folder: str) -> int:

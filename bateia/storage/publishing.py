@@ -1,18 +1,17 @@
-"""Publishing a table all at once.
+"""What is published under a table's name, and where that is noted.
 
-Overwriting a Parquet table in place leaves it empty while the job runs, and for good if the job
-fails. Jobs therefore write to a new folder, point Spark's catalog at it, and note the folder in a
-small version record. The record also says how far the table's inputs had been applied, which is
-what a stopped job resumes from, and it lets a later process find the table without a metastore.
+Overwriting a Parquet table in place leaves it empty while the job runs, and for good if the job fails.
+Jobs therefore write a new folder and then note it in a small record. The record also says how far the
+table's inputs had been applied, which is what a stopped job resumes from.
 """
 
 import json
-from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Generic, TypeVar
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bateia.errors import BateiaError
@@ -30,10 +29,6 @@ class MissingTableError(BateiaError):
     """A table was read before anything was published under its name."""
 
 
-class TableKindError(BateiaError):
-    """A table that grows by batches was taken for one that is replaced whole, or the other way around."""
-
-
 @dataclass(frozen=True)
 class Namespace:
     """A catalog schema, optionally as `catalog.schema`, and the folder that holds its tables."""
@@ -43,6 +38,11 @@ class Namespace:
     folder: str
     file_format: str = "parquet"
 
+    @property
+    def parts(self) -> "Namespace":
+        """The schema of the external tables, one per folder of rows, that this schema's names stand for."""
+        return replace(self, schema=f"{self.schema}_parts", folder=f"{self.folder}/_parts")
+
     def qualify(self, *names: str) -> str:
         """The full SQL name of the schema, or of an object in it."""
         return ".".join(sql_name(part) for part in (*self.schema.split("."), *names))
@@ -55,119 +55,54 @@ class Namespace:
         """Whether this session's catalog knows a table or view of that name."""
         return self.spark.catalog.tableExists(self.qualify(name))
 
-    def create_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a named view and return its rows."""
+    def define_view(self, name: str, query: str) -> None:
+        """Create a view or alter it. Replacing it would leave a moment without one."""
         self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
+        self.spark.sql(f"{'ALTER' if self.is_registered(name) else 'CREATE'} VIEW {self.qualify(name)} AS {query}")
+
+    def create_view(self, name: str, query: str) -> DataFrame:
+        """Define a named view and return its rows."""
+        self.define_view(name, query)
         return self.spark.table(self.qualify(name))
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True)
+class Part:
+    """A folder of rows. They may stand in for earlier rows: those of their keys, or those that meet a SQL condition."""
+
+    folder: str
+    partition_by: str | None = None
+    replaces_keys: bool = False
+    replaces_where: str | None = None
+
+
+@dataclass(frozen=True)
 class Version:
-    """What every version record holds. Each kind of table adds where its rows lie."""
+    """The parts that make up a table, oldest first."""
 
+    number: int
     file_format: str
     columns: dict[str, Any]
+    parts: list[Part]
+    keys: list[str] = field(default_factory=list)
+    precedence: list[str] = field(default_factory=list)
     progress: Progress = field(default_factory=dict)
-    number: int = 0
 
     @property
     def schema(self) -> StructType:
         """The stored columns."""
         return StructType.fromJson(self.columns).toNullable()
 
-
-VersionType = TypeVar("VersionType", bound=Version)
-
-
-class PublishedTable(ABC, Generic[VersionType]):
-    """A folder with data and numbered version records. It takes one writer at a time."""
-
-    kind: str
-    _version_type: type[VersionType]
-
-    def __init__(self, namespace: Namespace, name: str):
-        self.namespace = namespace
-        self.spark = namespace.spark
-        self.name = name
-        self.folder = f"{namespace.folder}/{name}"
-
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return bool(self._record_paths())
-
-    def stored_kind(self) -> str | None:
-        """The kind of table that is stored under this name; None if there is none."""
-        return self._last_record().get("kind")
-
-    def version(self) -> VersionType | None:
-        """The last published version; None if there is none."""
-        record = self._last_record()
-        if not record:
-            return None
-        if record["kind"] != self.kind:
-            raise TableKindError(f"{self.name} is {record['kind']}, not {self.kind}")
-        return self._version_type(**record["version"])
-
-    def progress(self) -> Progress:
-        """How far each input had been applied when the current version was published."""
-        return self._published().progress if self.exists() else {}
-
-    def register(self) -> None:
-        """Make the published version known to this session's catalog."""
-        self.namespace.create()
-        self._register(self._published())
-
-    def unused_paths(self) -> list[str]:
-        """The unused folders, and the records of all versions but the last."""
-        return [*self.unused_folders(), *self._record_paths()[:-1]]
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The published rows. The frame stays on this version when later ones are published."""
-
-    @abstractmethod
-    def unused_folders(self) -> list[str]:
-        """Folders of older or unfinished versions. Removing them is left to housekeeping."""
-
-    @abstractmethod
-    def _register(self, version: VersionType) -> None:
-        """Let the catalog show that version."""
-
-    def _record_paths(self) -> list[str]:
-        folder = f"{self.folder}/_versions"
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-
-    def _last_record(self) -> dict[str, Any]:
-        paths = self._record_paths()
-        return json.loads(files.read_text(self.spark, paths[-1])) if paths else {}
-
-    def _published(self) -> VersionType:
-        version = self.version()
-        if version is None:
-            raise MissingTableError(f"{self.name} has not been built in {self.namespace.folder}")
-        return version
-
-    def _switch_to(self, version: VersionType, previous: VersionType | None) -> None:
-        """Publish `version` as the successor of `previous`; fails if another job got there first.
-
-        The record comes last. A job that stops before it does this step again when it is resumed.
-        """
-        if self.version() != previous:
-            raise FileExistsError(f"{self.name} was written by another job in the meantime")
-        self.namespace.create()
-        self._register(version)
-        number = previous.number + 1 if previous else 1
-        record = {"kind": self.kind, "version": asdict(replace(version, number=number))}
-        files.write_new_text(self.spark, f"{self.folder}/_versions/{number:010d}.json", json.dumps(record))
-
-    def _reader(self, version: Version) -> DataFrameReader:
-        return self.spark.read.format(version.file_format).schema(version.schema)
-
-    def _conform(self, rows: DataFrame, version: Version) -> DataFrame:
-        """The rows in the stored column order, provided that names and types are the stored ones."""
-        stored = {column.name: column.dataType.simpleString() for column in version.schema}
-        differing = sorted({name for name, _ in set(stored.items()) ^ set(rows.dtypes)})
-        if differing:
-            raise SchemaChangeError(f"{self.name} would change in {', '.join(differing)}")
-        return rows.select(*map(sql_name, stored))
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Commit this version. Two files take turns, so a write that is cut off leaves the last version whole."""
+        files.write_bytes(spark, f"{folder}/_version.{self.number % 2}.json", json.dumps(asdict(self)).encode())
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Version | None":
+        """The last version that was written to its end; None if there is none."""
+        versions = []
+        for slot in range(2):
+            with suppress(json.JSONDecodeError):
+                record = json.loads(files.read_bytes(spark, f"{folder}/_version.{slot}.json"))
+                versions.append(cls(**record | {"parts": [Part(**part) for part in record["parts"]]}))
+        return max(versions, key=lambda version: version.number, default=None)

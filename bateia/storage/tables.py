@@ -1,25 +1,27 @@
-"""Catalog tables that are replaced whole or by partition. Rows can be checked before readers see them."""
+"""Stored tables, which are replaced whole or take batches of rows, in either case all at once.
+
+In Spark's catalog a table is a view over its folders. The view is altered only after the version has
+been committed, so SQL readers never see rows that a resumed job would not find.
+"""
 
 import dataclasses
-import json
-from dataclasses import dataclass, field
+import hashlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bateia.functions.columns import sql_name, sql_text
+from bateia.functions.columns import sql_name, sql_names, sql_text
+from bateia.operators.joins import drop_orphans, lookup_condition
 from bateia.storage import files
-from bateia.storage.publishing import Progress, PublishedTable, Version
-
-
-@dataclass(frozen=True, kw_only=True)
-class Snapshot(Version):
-    """The folder that holds a table's rows, and by value the folders of partitions replaced since."""
+from bateia.storage.publishing import MissingTableError, Namespace, Part, Progress, SchemaChangeError, Version
+from bateia.storage.scratch import materialized
 
-    data: str
-    partition_by: str | None = None
-    replaced_partitions: dict[str, str] = field(default_factory=dict)
+# The first part is rewritten only once the later ones have grown to this share of its size.
+_REWRITE_BASE_AT = 0.25
 
 
 @dataclass(frozen=True)
@@ -27,17 +29,46 @@ class Draft:
     """Rows that are written but not yet visible."""
 
     rows: DataFrame
-    version: Snapshot
-    previous: Snapshot | None
+    version: Version
 
 
-class Table(PublishedTable[Snapshot]):
-    """A table that is replaced whole or by partition, or appended to."""
+class Table:
+    """A folder of rows that takes one writer at a time.
 
-    kind = "replaced whole"
-    _version_type = Snapshot
+    Without `keys` a batch is appended. With them, a batch's rows for a key replace all stored rows of
+    that key; rows with a null key are only ever appended. With `precedence` as well, a batch holds one
+    row per key, and the greatest row in those columns wins whenever it arrived. A batch's files are
+    sorted by `cluster_by`. Audit columns, whose names start with '_', may differ from write to write.
+    """
+
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        keys: Sequence[str] = (),
+        precedence: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        max_parts: int = 8,
+    ):
+        self.namespace, self.spark, self.name = namespace, namespace.spark, name
+        self.folder = f"{namespace.folder}/{name}"
+        self._upserts = {"keys": list(keys), "precedence": list(precedence)} if keys else {}
+        self._cluster_by, self._max_parts = list(cluster_by), max_parts
+
+    def version(self) -> Version | None:
+        """The last published version; None if there is none."""
+        return Version.read(self.spark, self.folder)
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self.version() is not None
+
+    def progress(self) -> Progress:
+        """How far each input had been applied when the current version was published."""
+        return version.progress if (version := self.version()) else {}
 
     def read(self) -> DataFrame:
+        """The published rows. The frame stays on this version when later ones are published."""
         return self._read(self._published())
 
     def replace(
@@ -53,115 +84,171 @@ class Table(PublishedTable[Snapshot]):
     def stage(self, rows: DataFrame, evolve_schema: bool = False, partition_by: str | None = None) -> Draft:
         """Write the next version without showing it. Changed columns need `evolve_schema`."""
         previous = self.version()
-        if previous and not evolve_schema:
-            rows = self._conform(rows, previous)
-        return self._draft(rows, self._write(rows, self.namespace.file_format, partition_by), previous, partition_by)
+        rows = rows if evolve_schema else self._conform(rows, previous)
+        return self._draft(rows, self._write(rows, self.namespace.file_format, partition_by), previous)
 
-    def stage_screened(self, rows: DataFrame, fault: str, evolve_schema: bool = False) -> tuple[Draft, DataFrame]:
+    def stage_screened(self, rows: DataFrame, fault: str) -> tuple[Draft, DataFrame]:
         """Stage the rows whose column `fault` is null, without that column, and return the others beside them.
 
         One write sorts the rows into two folders, so they are computed once and not once per outcome.
         """
-        previous = self.version()
-        sound = rows.drop(fault)
-        if previous and not evolve_schema:
-            sound = self._conform(sound, previous)
+        previous, file_format = self.version(), self.namespace.file_format
+        sound = self._conform(rows.drop(fault), previous)
         outcome = F.when(F.col(fault).isNull(), "sound").otherwise("faulty")
-        data = self._write(rows.withColumn("screening", outcome), self.namespace.file_format, "screening")
-        sound_data, faulty_data = f"{data}/screening=sound", f"{data}/screening=faulty"
-        for part in (sound_data, faulty_data):
+        both = self._write(rows.withColumn("screening", outcome), file_format, "screening")
+        kept, faulty = (Part(f"{both.folder}/screening={name}") for name in ("sound", "faulty"))
+        for part in (kept, faulty):
             files.make_folder(self.spark, self._path(part))
-        faulty = self.spark.read.load(self._path(faulty_data), self.namespace.file_format, rows.schema)
-        return self._draft(sound, sound_data, previous), faulty
+        return self._draft(sound, kept, previous), self._draft(rows, faulty, previous).rows
 
     def publish(self, draft: Draft, progress: Progress | None = None) -> DataFrame:
         """Switch readers to a staged version and return its rows."""
-        self._switch_to(dataclasses.replace(draft.version, progress=dict(progress or {})), draft.previous)
+        self._switch_to(dataclasses.replace(draft.version, progress=dict(progress or {})))
         return draft.rows
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows with the stored columns. Repeating the call repeats the rows."""
+    def apply(self, rows: DataFrame, progress: Progress | None = None, replacing: str | None = None) -> DataFrame:
+        """Publish one batch together with the `progress` it makes, and return the batch as stored.
+
+        With `replacing`, a SQL condition, the stored rows that meet it give way to the batch.
+        """
+        previous = self.version()
+        version = previous or Version(0, self.namespace.file_format, rows.schema.jsonValue(), [])
+        added = [column for column in rows.schema if column.name not in version.schema.names]
+        written = self._write(self._conform(rows, previous), version.file_format)
+        part = Part(written.folder, replaces_keys=bool(self._upserts), replaces_where=replacing)
+        columns = StructType([*version.schema, *added]).jsonValue()
+        version = self._after(version, progress, columns=columns, parts=[*version.parts, part], **self._upserts)
+        self._switch_to(self._fold(version) if len(version.parts) > self._max_parts else version)
+        return self._scan(version, part)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
+    ) -> DataFrame:
+        """Apply what `combine` makes of new rows together with the same columns of their keys' stored rows."""
+        if not self.exists():
+            return self.apply(combine(rows), progress)
+        # Once written, the rows have a known size, so a small batch is joined without any shuffle of the table.
+        with materialized(self.spark, rows) as new:
+            stored = drop_orphans(self.read().select(*new.columns), new, self._upserts["keys"])
+            return self.apply(combine(new.unionByName(stored)), progress)
+
+    def note(self, progress: Progress) -> None:
+        """Record progress that changed no row."""
+        self._after(self._published(), progress).write(self.spark, self.folder)
+
+    def register(self) -> None:
+        """Let this session's catalog show the published version, whether it knew none or an older one."""
+        version = self._published()
+        self.namespace.parts.create()
+        entries = self._entries(version)
+        for entry, part in zip(entries, version.parts):
+            layout = f"PARTITIONED BY ({sql_name(part.partition_by)})" if part.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {entry} ({version.schema.toDDL()}) "
+                f"USING {version.file_format} {layout} LOCATION {sql_text(self._path(part))}"
+            )
+            if part.partition_by:
+                self.spark.catalog.recoverPartitions(entry)
+        self.namespace.define_view(self.name, _current_rows_query(version, entries))
+
+    def unused_paths(self) -> list[str]:
+        """Folders of older or unfinished versions. Removing them is left to housekeeping."""
+        in_use = {part.folder.partition("/")[0] for part in self._published().parts}
+        names = files.list_names(self.spark, f"{self.folder}/data")
+        return [self._path(Part(name)) for name in names if name not in in_use]
+
+    def _published(self) -> Version:
         version = self.version()
         if version is None:
-            return self.replace(rows)
-        if version.partition_by:
-            raise ValueError(f"{self.name} is partitioned: use replace_partition")
-        self._conform(rows, version).write.save(self._path(version.data), version.file_format, "append")
+            raise MissingTableError(f"{self.name} has not been built in {self.namespace.folder}")
+        return version
+
+    def _after(self, version: Version, progress: Progress | None, **changes: object) -> Version:
+        reached = {**version.progress, **(progress or {})}
+        return dataclasses.replace(version, number=version.number + 1, progress=reached, **changes)
+
+    def _switch_to(self, version: Version) -> None:
+        previous, name = self.version(), self.namespace.qualify(self.name)
+        if version.number != (previous.number + 1 if previous else 1):
+            raise FileExistsError(f"{self.name} was written by another job in the meantime")
+        if self.namespace.is_registered(self.name) and self.spark.catalog.getTable(name).tableType != "VIEW":
+            raise ValueError(f"{name} already exists and is not a table of this warehouse")
+        version.write(self.spark, self.folder)
         self.register()
-        return self._read(version)
-
-    def replace_partition(self, value: object, rows: DataFrame) -> DataFrame:
-        """Replace one partition by those of `rows` that belong in it, even if there are none."""
-        previous = self._published()
-        column = previous.partition_by
-        if column is None:
-            raise ValueError(f"{self.name} is not partitioned")
-        inside = self._conform(rows, previous).where(F.col(column) == value).drop(column)
-        replaced = {**previous.replaced_partitions, str(value): self._write(inside, previous.file_format)}
-        version = dataclasses.replace(previous, replaced_partitions=replaced)
-        self._switch_to(version, previous)
-        return self._read(version)
-
-    def unused_folders(self) -> list[str]:
-        version = self._published()
-        in_use = {version.data.partition("/")[0], *version.replaced_partitions.values()}
-        names = files.list_names(self.spark, f"{self.folder}/data")
-        return [self._path(name) for name in names if name not in in_use]
-
-    def _path(self, data: str) -> str:
-        return f"{self.folder}/data/{data}"
-
-    def _write(self, rows: DataFrame, file_format: str, partition_by: str | None = None) -> str:
-        data = uuid4().hex
-        rows.write.save(self._path(data), file_format, partitionBy=partition_by)
-        return data
-
-    def _draft(self, rows: DataFrame, data: str, previous: Snapshot | None, partition_by: str | None = None) -> Draft:
-        version = Snapshot(
-            file_format=self.namespace.file_format,
-            columns=rows.schema.jsonValue(),
-            data=data,
-            partition_by=partition_by,
-        )
-        return Draft(self._read(version), version, previous)
-
-    def _read(self, version: Snapshot) -> DataFrame:
-        rows = self._reader(version).load(self._path(version.data))
-        column = version.partition_by
-        if column is None:
+        for entry in set(self._entries(previous or version)) - set(self._entries(version)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+    def _entries(self, version: Version) -> list[str]:
+        digests = (hashlib.sha256(f"{part.folder}{version.schema.names}".encode()) for part in version.parts)
+        return [self.namespace.parts.qualify(f"{self.name}_{digest.hexdigest()[:12]}") for digest in digests]
+
+    def _conform(self, rows: DataFrame, version: Version | None) -> DataFrame:
+        """The rows in the stored column order, provided that names and types are the stored ones."""
+        if version is None:
             return rows
-        for text, data in version.replaced_partitions.items():
-            value = F.lit(text).cast(version.schema[column].dataType)
-            replacement = self._reader(version).load(self._path(data)).withColumn(column, value)
-            rows = rows.where(~F.col(column).eqNullSafe(value)).unionByName(replacement)
-        return rows.select(*map(sql_name, version.schema.names))
-
-    def _register(self, version: Snapshot) -> None:
-        name = self.namespace.qualify(self.name)
-        if not self.spark.catalog.tableExists(name):
-            self._create_entry(name, version)
-            return
-        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        if entry["type"] != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not a table of this warehouse")
-        same_columns = self.spark.table(name).schema.simpleString() == version.schema.simpleString()
-        partitioned = version.partition_by or entry.get("partition_columns")
-        if same_columns and entry["provider"] == version.file_format and not partitioned:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(self._path(version.data))}")
-            return
-        # A new entry is completed under another name, so that nobody reads it with partitions missing.
-        prepared = self.namespace.qualify(f"{self.name}_{uuid4().hex[:8]}")
-        self._create_entry(prepared, version)
-        self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {name}")
-
-    def _create_entry(self, name: str, version: Snapshot) -> None:
-        column, location = version.partition_by, sql_text(self._path(version.data))
-        layout = f"USING {version.file_format}" + (f" PARTITIONED BY ({sql_name(column)})" if column else "")
-        self.spark.sql(f"CREATE TABLE {name} ({version.schema.toDDL()}) {layout} LOCATION {location}")
-        if column:
-            self.spark.catalog.recoverPartitions(name)
-        for value, data in version.replaced_partitions.items():
-            partition = f"PARTITION ({sql_name(column)} = {sql_text(value)})"
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql_text(self._path(data))}")
+        stored, given = {column.name: column.dataType.simpleString() for column in version.schema}, dict(rows.dtypes)
+        optional = {name for name in stored.keys() ^ given.keys() if name.startswith("_")}
+        if differing := sorted({name for name, _ in stored.items() ^ given.items()} - optional):
+            raise SchemaChangeError(f"{self.name} would change in {', '.join(differing)}")
+        return rows.select(*(sql_name(name) for name in stored | given if name in given))
+
+    def _path(self, part: Part) -> str:
+        return f"{self.folder}/data/{part.folder}"
+
+    def _write(self, rows: DataFrame, file_format: str, partition_by: str | None = None) -> Part:
+        part = Part(uuid4().hex, partition_by)
+        rows = rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
+        rows.write.save(self._path(part), file_format, partitionBy=partition_by)
+        return part
+
+    def _draft(self, rows: DataFrame, part: Part, previous: Version | None) -> Draft:
+        number = previous.number + 1 if previous else 1
+        version = Version(number, self.namespace.file_format, rows.schema.jsonValue(), [part])
+        return Draft(self._read(version), version)
+
+    def _scan(self, version: Version, part: Part) -> DataFrame:
+        rows = self.spark.read.load(files.as_pattern(self._path(part)), version.file_format, version.schema)
+        return rows.select(*map(sql_name, version.schema.names)) if part.partition_by else rows
+
+    def _read(self, version: Version) -> DataFrame:
+        scans = {f"part{number}": self._scan(version, part) for number, part in enumerate(version.parts)}
+        if len(scans) == 1:
+            return scans["part0"]
+        return self.spark.sql(_current_rows_query(version, [f"{{{name}}}" for name in scans]), **scans)
+
+    def _fold(self, version: Version) -> Version:
+        """Write the later parts as one; together with the first, if they are large or of several kinds."""
+        base, *later = [files.size_of(self.spark, self._path(part)) for part in version.parts]
+        kinds = {(part.replaces_keys, part.replaces_where) for part in version.parts[1:]}
+        kept = version.parts[:1] if len(kinds) == 1 and sum(later) < _REWRITE_BASE_AT * base else []
+        first, *_ = folded = version.parts[len(kept) :]
+        rows = self._read(dataclasses.replace(version, parts=folded)).hint("rebalance", *self._cluster_by)
+        folder = self._write(rows, version.file_format, first.partition_by).folder
+        return dataclasses.replace(version, parts=[*kept, dataclasses.replace(first, folder=folder)])
+
+
+def _current_rows_query(version: Version, sources: Sequence[str]) -> str:
+    """SQL for the rows that no other part replaces, given the name by which to select from each part."""
+    if len(sources) == 1:
+        return f"SELECT {sql_names(version.schema.names)} FROM {sources[0]}"
+    columns, keys, selects = sql_names(version.schema.names, "kept"), sql_names(version.keys), []
+    for number, source in enumerate(sources):
+        replaced = " OR ".join(f"({part.replaces_where})" for part in version.parts[number + 1 :] if part.replaces_where)
+        remaining = f"{source} AS kept WHERE ({replaced or 'false'}) IS NOT TRUE"
+        selects.append(f"SELECT {columns}, {number} AS _part FROM {remaining}")
+    stored = f"({' UNION ALL '.join(selects)}) AS kept"
+    upserts = [select for select, part in zip(selects[1:], version.parts[1:]) if part.replaces_keys]
+    if not upserts:
+        return f"SELECT {columns} FROM {stored}"
+    last_parts = f"SELECT {keys}, max(_part) AS _part FROM ({' UNION ALL '.join(upserts)}) GROUP BY {keys}"
+    changed = f"({last_parts}) AS changed ON {lookup_condition('kept', 'changed', version.keys)}"
+    unchanged = f"SELECT {columns} FROM {stored} LEFT ANTI JOIN {changed}"
+    if not version.precedence:
+        return f"{unchanged} AND changed._part > kept._part"
+    return f"""{unchanged}
+        UNION ALL
+        SELECT winner.* FROM (
+            SELECT max_by(struct({columns}), struct({sql_names(version.precedence)}, _part)) AS winner
+            FROM {stored} LEFT SEMI JOIN {changed}
+            GROUP BY {keys}
+        )"""

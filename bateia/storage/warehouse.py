@@ -1,6 +1,7 @@
 """The three layers of a warehouse: raw as received, refined as cleaned, gold as reported on."""
 
 import atexit
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import astuple, dataclass
 from uuid import uuid4
@@ -10,8 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from bateia.storage import files
-from bateia.storage.incremental import IncrementalTable
-from bateia.storage.publishing import Namespace, PublishedTable
+from bateia.storage.publishing import Namespace
 from bateia.storage.scratch import scratch_path
 from bateia.storage.tables import Table
 
@@ -28,14 +28,9 @@ class LayerNames:
 class Layer(Namespace):
     """The tables and views of one layer."""
 
-    def table(self, name: str) -> Table:
-        """The table of that name, whether or not it has been written yet."""
-        return Table(self, name)
-
-    def open(self, name: str) -> PublishedTable:
-        """The stored table of that name, of whichever kind it is."""
-        table = self.table(name)
-        return IncrementalTable(self, name) if table.stored_kind() == IncrementalTable.kind else table
+    def table(self, name: str, **options: Sequence[str]) -> Table:
+        """The table of that name, whether or not it has been written yet. The options say how it takes batches."""
+        return Table(self, name, **options)
 
     def table_names(self) -> list[str]:
         """The names of the layer's published tables."""
@@ -43,7 +38,7 @@ class Layer(Namespace):
 
     def read_table(self, name: str) -> DataFrame:
         """The published rows of a table."""
-        return self.open(name).read()
+        return self.table(name).read()
 
     def write_table(
         self, rows: DataFrame, name: str, mode: str = "overwrite", evolve_schema: bool = False
@@ -56,7 +51,8 @@ class Layer(Namespace):
         if mode == "overwrite":
             return self.table(name).replace(rows, evolve_schema)
         if mode == "append" and not evolve_schema:
-            return self.table(name).append(rows)
+            self.table(name).apply(rows)
+            return self.read_table(name)
         raise ValueError("mode must be 'overwrite', or 'append' without evolve_schema")
 
     def publish_table(self, name: str, target: "Layer", target_name: str | None = None) -> DataFrame:
@@ -89,21 +85,20 @@ class Warehouse:
             layer.create()
 
     def register(self) -> None:
-        """Enter the stored tables into a catalog that does not know them, such as an in-memory one."""
+        """Enter the stored tables into a catalog that does not know them, or that a stopped job left behind."""
         for table in self._tables():
-            if not table.namespace.is_registered(table.name):
-                table.register()
+            table.register()
 
     def unused_paths(self) -> list[str]:
         """Folders and files that no current version needs. They can go once no job is using them."""
         return [path for table in self._tables() for path in table.unused_paths()]
 
-    def _tables(self) -> list[PublishedTable]:
-        return [layer.open(name) for layer in self.layers for name in layer.table_names()]
+    def _tables(self) -> list[Table]:
+        return [layer.table(name) for layer in self.layers for name in layer.table_names()]
 
 
 def _drop_trial_schemas(warehouse: Warehouse) -> None:
     """Take a trial's schemas out of a lasting metastore, unless the session has already stopped."""
     with suppress(Py4JError, PySparkException, OSError):
-        for layer in warehouse.layers:
-            warehouse.spark.sql(f"DROP SCHEMA IF EXISTS {layer.qualify()} CASCADE")
+        for schema in (*warehouse.layers, *(layer.parts for layer in warehouse.layers)):
+            warehouse.spark.sql(f"DROP SCHEMA IF EXISTS {schema.qualify()} CASCADE")

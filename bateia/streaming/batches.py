@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bateia.config import DEFAULT_RULES, Rules
 from bateia.sources.extracts import stream_extract
-from bateia.storage.publishing import Progress, PublishedTable
+from bateia.storage.publishing import Progress
+from bateia.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,13 @@ class Batch:
         """What a table records when it takes this batch."""
         return {"batch": self.number}
 
-    def is_new_to(self, table: PublishedTable) -> bool:
+    def is_new_to(self, table: Table) -> bool:
         """False if the table took this batch before the stream was stopped."""
         return table.progress().get("batch", -1) < self.number
 
 
 def run_batches(
-    stream: DataFrame, table: PublishedTable, handle: Callable[[Batch], None], options: StreamOptions
+    stream: DataFrame, table: Table, handle: Callable[[Batch], None], options: StreamOptions
 ) -> None:
     """Pass each micro-batch to `handle`, going on from where the last run for `table` ended.
 

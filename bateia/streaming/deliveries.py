@@ -13,7 +13,7 @@ from bateia.operators.joins import drop_orphans
 from bateia.operators.shape import aggregate, project, union_all
 from bateia.sources.audit import without_audit
 from bateia.sources.schemas import LOADED_AT
-from bateia.storage.incremental import IncrementalTable
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
 from bateia.streaming.batches import Batch, StreamOptions, run_batches
 
@@ -28,7 +28,7 @@ def stream_order_delivery_upsert(
     The table itself lets the most advanced notice win, so a batch is written without reading it.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    table = IncrementalTable(warehouse.gold, "streamed_order_deliveries", ["order_id"], gold.DELIVERY_PRECEDENCE)
+    table = Table(warehouse.gold, "streamed_order_deliveries", ["order_id"], gold.DELIVERY_PRECEDENCE)
 
     def upsert(batch: Batch) -> None:
         if batch.is_new_to(table):
@@ -59,8 +59,8 @@ def stream_missing_delivery_alerts(
     comes, and withdrawn if a notice turns up that was loaded in time after all.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    orders = IncrementalTable(warehouse.refined, "streamed_order_arrivals", ["order_id"], cluster_by=["deadline"])
-    alerts = IncrementalTable(warehouse.gold, "streamed_delivery_alerts", ["order_id"])
+    orders = Table(warehouse.refined, "streamed_order_arrivals", ["order_id"], cluster_by=["deadline"])
+    alerts = Table(warehouse.gold, "streamed_delivery_alerts", ["order_id"])
 
     def update(batch: Batch) -> None:
         if batch.is_new_to(orders):
@@ -77,7 +77,7 @@ def stream_missing_delivery_alerts(
     return alerts.read().where("is_raised").drop("is_raised")
 
 
-def _record_arrivals(orders: IncrementalTable, batch: Batch, allowed_hours: int) -> None:
+def _record_arrivals(orders: Table, batch: Batch, allowed_hours: int) -> None:
     """Keep each order's first header time and first notice time, and move the clock on."""
     (latest,) = batch.rows.agg(F.max(F.coalesce("first_seen_at", "first_notice_at"))).first()
     clock = max(orders.progress().get("clock", _BEFORE_ALL), latest.isoformat() if latest else _BEFORE_ALL)
@@ -95,7 +95,7 @@ def _record_arrivals(orders: IncrementalTable, batch: Batch, allowed_hours: int)
     orders.merge(batch.rows.dropna(subset="order_id"), first_times, {**batch.progress, "clock": clock})
 
 
-def _review_alerts(alerts: IncrementalTable, orders: IncrementalTable, batch: Batch) -> None:
+def _review_alerts(alerts: Table, orders: Table, batch: Batch) -> None:
     """Decide on the orders that this batch changed, and those whose deadline the clock has just passed."""
     clock, reviewed_until = orders.progress()["clock"], alerts.progress().get("clock", _BEFORE_ALL)
     deadline = F.col("deadline")

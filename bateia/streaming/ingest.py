@@ -1,23 +1,26 @@
 """Appending landed files to their raw table as they come, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from bateia.plans.ingest import rejected_lines, rejected_table
-from bateia.sources.audit import scanned_file, with_ingestion_metadata
-from bateia.sources.feeds import LANDED_FEEDS, Feed, Feeds, JsonLinesFeed
-from bateia.sources.json_lines import parse_json_lines
-from bateia.sources.landing import feed_path
-from bateia.sources.lines import read_lines
-from bateia.sources.schemas import REJECTED_LINE
+from bateia.functions.times import utc_wall_clock
+from bateia.operators.shape import project
+from bateia.plans.ingest import SourceError, is_watched, raw_records, rejected_lines, rejected_table
+from bateia.sources.audit import is_hidden_from_spark, scanned_file
+from bateia.sources.feeds import LANDED_FEEDS, Feeds
+from bateia.sources.landing import LandingZone, feed_path, some_names
+from bateia.sources.listing import FileSet
+from bateia.sources.schemas import REJECTED_LINE, SOURCE_FILE
 from bateia.storage import files
-from bateia.storage.incremental import IncrementalTable
-from bateia.storage.publishing import TableKindError
 from bateia.storage.scratch import materialized
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
 from bateia.streaming.batches import Batch, StreamOptions, run_batches
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
@@ -28,39 +31,41 @@ def stream_feed(
     options: StreamOptions = StreamOptions(),
     feeds: Feeds = LANDED_FEEDS,
 ) -> DataFrame:
-    """Watch one feed of the landing zone, append new files' records to its raw table, and quarantine broken lines."""
+    """Watch one feed of the landing zone, append new files' records to its raw table, and quarantine broken lines.
+
+    A watched file may be seen while it is being written. A name that starts with '_' or '.' therefore marks
+    an unfinished upload, which is taken once it is renamed. Such files are named in a warning at the start.
+    """
     spark, feed = warehouse.spark, feeds[name]
-    table = IncrementalTable(warehouse.raw, name)
-    quarantine = IncrementalTable(warehouse.raw, rejected_table(name))
-    if table.stored_kind() not in (None, table.kind):
-        raise TableKindError(f"{name} is loaded whole; watching it as well would load its files twice")
+    table, quarantine = warehouse.raw.table(name), warehouse.raw.table(rejected_table(name))
+    if table.exists() and not is_watched(warehouse, name):
+        raise SourceError(f"{name} is loaded in batch; watching it as well would load its files twice")
+    if not feed.pattern:
+        files.make_folder(spark, f"{landing}/{name}")
+    landed = LandingZone.scan(spark, landing, feeds).listing
+    if waiting := some_names(landed.where((F.col("feed") == name) & is_hidden_from_spark("file_name"))):
+        log.warning("unfinished uploads wait until they are renamed: %s", waiting)
 
-    def append(batch: Batch, target: IncrementalTable, rows: DataFrame) -> None:
+    def append(batch: Batch, target: Table, rows: DataFrame) -> None:
         if batch.is_new_to(target):
             target.apply(rows, batch.progress)
 
     def load(batch: Batch) -> None:
-        records = with_ingestion_metadata(_records(spark, feed, batch.rows))
-        if REJECTED_LINE not in records.columns:
-            append(batch, table, records)
-            return
-        with materialized(spark, records) as parsed:
-            append(batch, table, parsed.where(F.col(REJECTED_LINE).isNull()).drop(REJECTED_LINE))
-            append(batch, quarantine, rejected_lines(parsed))
+        with materialized(spark, batch.rows) as listing:
+            records = raw_records(feed, FileSet.of(listing))
+            if REJECTED_LINE not in records.columns:
+                append(batch, table, records)
+                return
+            with materialized(spark, records) as parsed:
+                append(batch, table, parsed.where(F.col(REJECTED_LINE).isNull()).drop(REJECTED_LINE))
+                append(batch, quarantine, rejected_lines(parsed))
 
-    run_batches(_arrivals(options.reader(spark), feed_path(spark, landing, name, feed), feed), table, load, options)
+    reader = options.reader(spark).option("recursiveFileLookup", True)
+    arrivals = project(
+        reader.load(feed_path(landing, name, feed), "binaryFile", _BINARY_FILE_SCHEMA),
+        scanned_file().alias(SOURCE_FILE),
+        size="length",
+        landed_at=utc_wall_clock(F.col("modificationTime")),
+    )
+    run_batches(arrivals, table, load, options)
     return table.read()
-
-
-def _arrivals(reader: DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    """A stream of lines if each line stands alone, else one of file paths, whose content is not read yet."""
-    if isinstance(feed, JsonLinesFeed):
-        return read_lines(reader, folder)
-    return reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA).select(scanned_file().alias("path"))
-
-
-def _records(spark: SparkSession, feed: Feed, arrivals: DataFrame) -> DataFrame:
-    """The records in one batch of `_arrivals`. Its paths, at most `files_per_batch`, are read as in a whole load."""
-    if isinstance(feed, JsonLinesFeed):
-        return parse_json_lines(arrivals, feed.schema)
-    return feed.read(spark, [files.as_pattern(file.path) for file in arrivals.collect()]).rows

@@ -12,8 +12,8 @@ from bateia.operators.joins import attach_lookup, drop_orphans, splittable_join
 from bateia.operators.shape import aggregate, project, union_all
 from bateia.sources.audit import without_audit
 from bateia.sources.schemas import LOADED_AT, SOURCE_FILE
-from bateia.storage.incremental import IncrementalTable
 from bateia.storage.scratch import materialized
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
 from bateia.streaming.batches import Batch, StreamOptions, run_batches
 
@@ -29,9 +29,9 @@ def stream_fact_sales(
     order, only the stored items that it changes are written again.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    headers = IncrementalTable(warehouse.refined, "streamed_order_headers", ["order_id"], refined.HEADER_PRECEDENCE)
+    headers = Table(warehouse.refined, "streamed_order_headers", ["order_id"], refined.HEADER_PRECEDENCE)
     # With the arrival in the key, a new item joins its order without rewriting the earlier ones.
-    sales = IncrementalTable(warehouse.refined, "streamed_fact_sales", ["order_id", _ARRIVAL])
+    sales = Table(warehouse.refined, "streamed_fact_sales", ["order_id", _ARRIVAL])
 
     def update(batch: Batch) -> None:
         new_items = refined.clean_items(batch.rows.where(~F.col("is_header")), options.rules)
@@ -49,19 +49,18 @@ def stream_fact_sales(
     return without_audit(sales.read())
 
 
-def _update_sales(sales: IncrementalTable, headers: IncrementalTable, new_items: DataFrame, batch: Batch) -> None:
+def _update_sales(sales: Table, headers: Table, new_items: DataFrame, batch: Batch) -> None:
     """Add the batch's items, and restate the stored ones whose header it has superseded."""
     header = F.struct(*refined.HEADER_COLUMNS)
+    current = project(headers.read(), "order_id", header=header)
     if not sales.exists():
-        best = project(headers.read(), "order_id", header=header)
-        sales.apply(_as_sales(attach_lookup(new_items, best, "order_id")), batch.progress)
+        sales.apply(_as_sales(attach_lookup(new_items, current, "order_id")), batch.progress)
         return
     touched = project(batch.rows, order_id=normalize_text("order_id"))
-    nearby = project(headers.read_around(touched, "order_id"), "order_id", header=header)
     # Once written, these headers have a known size, so a small batch is joined without shuffling the fact.
-    with materialized(sales.spark, drop_orphans(nearby, touched, "order_id")) as best:
+    with materialized(sales.spark, drop_orphans(current, touched, "order_id")) as best:
         is_outdated = ~F.col("has_header") | (header != F.col("header"))
-        outdated = splittable_join(sales.read_around(best, "order_id"), best, "order_id", "inner").where(is_outdated)
+        outdated = splittable_join(sales.read(), best, "order_id", "inner").where(is_outdated)
         added = attach_lookup(new_items, best, "order_id")
         sales.apply(_as_sales(added).unionByName(_as_sales(outdated)), batch.progress)
 

@@ -8,7 +8,7 @@ from bateia.layers import gold, refined
 from bateia.operators.joins import drop_orphans, splittable_join
 from bateia.operators.shape import aggregate
 from bateia.sources.audit import without_audit
-from bateia.storage.incremental import IncrementalTable
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Warehouse
 from bateia.streaming.batches import Batch, StreamOptions, run_batches
 
@@ -30,7 +30,7 @@ def stream_dedupe_tickets(
     days. The fact's files are sorted by day, and those of other days are skipped unread.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    fact = IncrementalTable(warehouse.gold, "streamed_customer_experience", cluster_by=[_DAY])
+    fact = Table(warehouse.gold, "streamed_customer_experience", cluster_by=[_DAY])
 
     def append_unseen(batch: Batch) -> None:
         if not batch.is_new_to(fact):
@@ -59,7 +59,7 @@ def stream_critical_ticket_windows(
     too. A batch adds to a window, however long ago it ended, only the tickets that are new to it.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    sightings = IncrementalTable(warehouse.refined, "streamed_ticket_days", cluster_by=["ticket_id"])
+    sightings = Table(warehouse.refined, "streamed_ticket_days", cluster_by=["ticket_id"])
     counts = warehouse.gold.table("streamed_ticket_windows")
 
     def count(batch: Batch) -> None:
@@ -67,7 +67,7 @@ def stream_critical_ticket_windows(
         if batch.is_new_to(counts):
             seen = batch.rows.withColumn("is_counted", F.lit(False))
             if sightings.exists():
-                earlier = drop_orphans(sightings.read_around(batch.rows, "ticket_id"), batch.rows, "ticket_id")
+                earlier = drop_orphans(sightings.read(), batch.rows, "ticket_id")
                 seen = seen.unionByName(earlier.withColumn("is_counted", F.lit(True)))
             rows = _gains_by_ticket(seen, window_days)
             if counts.exists():

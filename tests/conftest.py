@@ -8,7 +8,8 @@ import pytest
 
 from bateia import LayerNames, Warehouse, build_session
 from tests.dirty_data import dirty_tables
-from tests.support import write_extracts
+from tests.landed import LANDED
+from tests.support import write_extracts, write_files
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample extracts at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,6 +46,12 @@ def empty(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def landing(tmp_path) -> str:
+    """A landing zone with files for every feed but the customers."""
+    return write_files(tmp_path / "landing", LANDED)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse whose schemas no other test uses."""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bateia.sources.schemas import FEED_SCHEMAS, LOADED_AT, SOURCE_FILE, raw_schema
-from bateia.storage.publishing import PublishedTable, Version
+from bateia.storage.publishing import Version
+from bateia.storage.tables import Table
 
 SCHEMAS = {
     **{name: to_arrow_schema(raw_schema(name)) for name in FEED_SCHEMAS},
@@ -115,6 +117,28 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_rows_by_task(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each task of the block has read from shuffles."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = finished.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        counts += [found.get().shuffleReadMetrics().recordsRead() for found in metrics if found.isDefined()]
+
+
+def written_rows(table: Table) -> int:
+    """How many rows have ever been written for a table, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -122,12 +146,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_after_publishing(name: str | None = None) -> Iterator[None]:
     """Stop the job right after it has published a new version of the named table, or of any."""
-    publish = PublishedTable._switch_to
+    publish = Table._switch_to
 
-    def publish_and_stop(table: PublishedTable, *versions: Version | None) -> None:
-        publish(table, *versions)
+    def publish_and_stop(table: Table, version: Version) -> None:
+        publish(table, version)
         if name in (None, table.name):
             raise Stopped(f"stopped after {table.name}")
 
-    with patch.object(PublishedTable, "_switch_to", publish_and_stop):
+    with patch.object(Table, "_switch_to", publish_and_stop):
         yield

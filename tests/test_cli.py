@@ -1,5 +1,6 @@
 """The command line and its settings file."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from bateia.jobs import JOBS
 from bateia.quality.gate import STANDARD_RULES, ForeignKeyRule, RowRule, UniqueRule
 from bateia.settings import SettingsError, read_settings
 from tests.support import rows_of, write_extracts, write_files
+from tests.workbooks import workbook_bytes
 
 SETTINGS = """
 [rules]
@@ -92,10 +94,19 @@ def test_a_refusal_ends_the_command_with_its_reason(spark, tmp_path):
 
 def test_a_landing_zone_can_be_checked_before_it_is_loaded(spark, tmp_path):
     headers = "order_id;order_date;customer_code;vendor\nO1;;;\n"
-    landing = write_files(tmp_path / "landing", {f"erp_order_headers/{name}.csv": headers for name in "ab"})
-    main(["check", landing, "--output", str(tmp_path / "findings")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "findings")).where("file_name LIKE '%b.csv'")) == [
-        ("erp_order_headers/b.csv", "copy of", "erp_order_headers/a.csv"),
-        ("erp_order_headers/b.csv", "extra column", "vendor"),
-        ("erp_order_headers/b.csv", "missing column", "seller_id"),
+    contents = {
+        "erp_order_headers/a.csv": headers,
+        "erp_order_headers/b.csv.gz": gzip.compress(headers.encode()),
+        "sales_channels/c.xlsx": workbook_bytes([("Nome_Canal",), ("Loja",)]),
+        "invoices/d.csv": "number\n",
+    }
+    main(["check", write_files(tmp_path / "landing", contents), "--output", str(tmp_path / "findings")])
+    findings = spark.read.parquet(str(tmp_path / "findings"))
+    assert rows_of(findings.where("file_name RLIKE '/[b-d]|sellers'")) == [
+        ("erp_order_headers/b.csv.gz", "copy of", "erp_order_headers/a.csv"),
+        ("erp_order_headers/b.csv.gz", "extra column", "vendor"),
+        ("erp_order_headers/b.csv.gz", "missing column", "seller_id"),
+        ("invoices/d.csv", "unknown feed", None),
+        ("sales_channels/c.xlsx", "missing column", "id_canal"),
+        ("sellers", "no files", None),
     ]

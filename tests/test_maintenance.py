@@ -10,13 +10,9 @@ from bateia.jobs import JOBS
 from bateia.layers.refined import CLIENT_ATTRIBUTES, clean_clients
 from bateia.operators.dedupe import dedupe
 from bateia.plans.dimensions import client_versions, merge_dim_clients, merge_dim_products
-from bateia.plans.incremental import INCREMENTAL_TABLE, incremental_fct_sales
-from bateia.plans.partitions import (
-    MONTHLY_TABLE,
-    QUARTERLY_TABLE,
-    backfill_sales_quarter,
-    gold_sales_partitioned_layout,
-)
+from bateia.plans.incremental import incremental_fct_sales
+from bateia.plans.partitions import MONTHLY_TABLE, backfill_sales_quarter, gold_sales_partitioned_layout
+from bateia.plans.restating import FACT
 from bateia.sources.extracts import read_extract
 from bateia.sources.schemas import LOADED_AT
 from tests.dirty_data import dirty_tables
@@ -29,6 +25,7 @@ from tests.support import (
     run_sql,
     stop_after_publishing,
     write_extracts,
+    written_rows,
 )
 
 DEFINITIONS = Definitions()
@@ -58,8 +55,8 @@ def test_an_increment_writes_only_the_orders_it_touches(spark, tmp_path, warehou
     add_load(source, "deliveries", [{"order_ref": "o1", "cost": "5", LOADED_AT: datetime(2025, 9, 1)}])
     fact = incremental_fct_sales(spark, source, warehouse, cutoffs=())
     assert rows_of(fact, "order_id", "shipping_cost") == [(None, 0), ("O1", 5), ("O1", 5), ("O2", 0)]
-    assert spark.table(warehouse.gold.qualify(f"{INCREMENTAL_TABLE}_changes")).count() == 6
-    progress = warehouse.gold.open(INCREMENTAL_TABLE).progress()
+    assert written_rows(warehouse.gold.table(FACT)) == 6
+    progress = warehouse.gold.table(FACT).progress()["step"]
     assert progress == {"erp_order_items": "2025-01-01T00:00:00", "deliveries": "2025-09-01T00:00:00"}
 
 
@@ -87,7 +84,7 @@ def test_history_is_the_same_when_a_customer_is_too_large_for_one_task(spark, di
 
 def test_a_backfill_touches_one_quarter_and_can_be_repeated(spark, dirty, warehouse):
     def files_of_other_quarters():
-        others = warehouse.gold.read_table(QUARTERLY_TABLE).where("NOT quarter_start <=> '2025-04-01'")
+        others = warehouse.gold.read_table(FACT).where("NOT _quarter_start <=> '2025-04-01'")
         return rows_of(others.select(F.input_file_name()).distinct())
 
     with stop_after_publishing(), pytest.raises(Stopped):

@@ -1,6 +1,9 @@
 """Properties of the physical plans that decide whether jobs still work on a thousand times the data."""
 
+import gzip
+import random
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,14 +13,14 @@ from bateia import open_model
 from bateia.jobs import JOBS
 from bateia.operators.dedupe import dedupe
 from bateia.operators.joins import attach_lookup, drop_orphans, find_orphans
-from bateia.operators.ranges import covering_ranges
-from bateia.operators.shape import local_frame
-from bateia.plans.loads import loaded_between
+from bateia.plans.loads import loaded_between, loaded_on
 from bateia.session import run_concurrently
 from bateia.sources.delimited import DelimitedFiles
 from bateia.sources.extracts import read_extract
-from bateia.storage.incremental import IncrementalTable
-from tests.support import settings, write_files
+from bateia.sources.listing import FileSet
+from bateia.sources.schemas import LOADED_AT
+from bateia.storage.tables import Table
+from tests.support import settings, shuffled_rows_by_task, write_extracts, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -83,7 +86,7 @@ def orders(spark, start: int, end: int) -> DataFrame:
 
 @pytest.mark.parametrize("precedence", [[], ["n"]])
 def test_small_changes_are_read_without_shuffling_a_large_base(spark, warehouse, precedence):
-    table = IncrementalTable(warehouse.gold, "t", ["key"], precedence)
+    table = Table(warehouse.gold, "t", ["key"], precedence)
     table.apply(orders(spark, 0, 200_000))
     table.apply(orders(spark, 199_990, 200_010))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
@@ -92,60 +95,49 @@ def test_small_changes_are_read_without_shuffling_a_large_base(spark, warehouse,
             assert rows.count() == 200_010
 
 
-def test_a_batch_reads_only_the_stored_keys_around_its_own(spark, warehouse):
-    table = IncrementalTable(warehouse.gold, "t", ["key"])
-    table.apply(orders(spark, 0, 200_000))
-    strays = local_frame(spark, [("O000000005", 0), ("", 0), ("X", 0), (None, 0)], "key string, n bigint")
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        nearby = table.read_around(orders(spark, 195_000, 205_000).union(strays), "key")
-        assert re.search(r"PushedFilters: .*StringStartsWith\(key,O000195\)", planned(nearby))
-    assert nearby.count() == 6_000
+@pytest.fixture(scope="module")
+def hot_order(tmp_path_factory) -> str:
+    """Extracts in which one order of an unknown seller has a third of 90,000 items, all alike, and is corrected."""
+    items = [{"order_id": f"O{n % 3 and n // 6}", "quantity": "1", "total_item": "2"} for n in range(90_000)]
+    headers = [{"order_id": f"O{n}", "seller_id": "V1" if n else "V9"} for n in range(15_000)]
+    headers.append({"order_id": "O0", "seller_id": "V8", LOADED_AT: datetime(2025, 12, 24)})
+    folder = tmp_path_factory.mktemp("hot")
+    return write_extracts(folder, erp_order_items=items, erp_order_headers=headers, sellers=[{"seller_id": "V1"}])
 
 
-@pytest.mark.parametrize("max_ranges", [1, 2, 5, 100])
-def test_the_ranges_of_any_keys_cover_them_all(spark, max_ranges):
-    texts = ["", "a", "ab", "ab\t", "a%", "ÁGUA", "😀😀", "b" * 50, "b" * 49 + "c", *map(str, range(300))]
-    keys = local_frame(spark, zip([*texts, None]), "key string")
-    condition = covering_ranges(keys, "key", max_ranges)
-    assert keys.where(condition).count() == len(texts)
-    assert str(condition).count("key") <= max_ranges
-    assert keys.where(covering_ranges(keys.where("false"), "key")).isEmpty()
+@pytest.mark.parametrize("name, rows", [("dq_detailed_gaps", 30_004), ("incremental_fct_sales", 90_000)])
+def test_no_task_gets_a_tenth_of_the_items_although_one_order_has_a_third(spark, hot_order, name, rows):
+    unmerged = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_BROADCAST | unmerged), shuffled_rows_by_task(spark) as counts:
+        result = JOBS[name](spark, hot_order)
+    assert result.count() == rows
+    assert 0 < max(counts) <= 9_000
 
 
-def test_a_prefix_length_that_was_seen_only_in_part_is_never_taken(spark):
-    # With 10 ranges, 131 prefixes are looked at: 1 + 10 + 115 of the first three lengths, and 5 of the fourth.
-    keys = spark.range(1150).select(F.expr("format_string('%d%x%d', id % 115 div 12, id % 115 % 12, id)").alias("key"))
-    assert keys.where(covering_ranges(keys, "key", 10)).count() == 1150
+def test_the_filter_on_load_days_reaches_the_scan(spark, dirty):
+    days = [date(2025, 1, 1) + timedelta(n) for n in (0, 1, 2, 9)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = planned(read_extract(spark, dirty, "deliveries").where(loaded_on(days)))
+    assert re.findall(r"2025-01-(\d\d)", plan.partition("PushedFilters")[2]) == ["01", "04", "10", "11"]
 
 
-def test_the_lines_of_large_files_meet_their_headers_without_a_shuffle(spark, tmp_path):
-    files = DelimitedFiles(spark, write_files(tmp_path, {"large.csv": "a;b\n1;2\n"}), whole_file_bytes=0)
-    plan = planned(files.rows(["a", "b"]))
-    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
-    # The only shuffle carries each task's count of the lines that read like a header.
-    (shuffled,) = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
-    assert "first_line" in shuffled and "partial_sum" in shuffled
+def test_delimited_files_are_scanned_once_and_their_lines_are_never_shuffled(spark, tmp_path):
+    files = FileSet.under(spark, write_files(tmp_path, {"large.csv": "a;b\n" + "1;2\n" * 100}))
+    above, *scans = planned(DelimitedFiles(files, split_bytes=50).rows(["a", "b"])).split("MapInArrow")
+    assert len(scans) == 1 and not re.search("Exchange|Join|Aggregate", above)
 
 
-def test_many_tiny_files_are_read_by_few_tasks_without_a_shuffle(spark, tmp_path):
+def test_many_tiny_files_are_read_by_few_tasks(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    rows = DelimitedFiles(spark, write_files(tmp_path, {f"{n}.csv": "a\n1\n" for n in range(cores * 100)})).rows(["a"])
-    assert "Exchange" not in planned(rows)
-    assert rows.select(F.spark_partition_id()).distinct().count() == cores
-
-
-def test_a_filter_on_size_keeps_larger_files_from_being_opened(spark, tmp_path):
-    files = DelimitedFiles(spark, write_files(tmp_path, {"header.csv": "a;b\n", "rows.csv": "a,b\n1,2\n"}))
-    (tmp_path / "rows.csv").unlink()
-    assert [row.separator for row in files.layouts().where("size <= 4").collect()] == [";"]
-
+    files = FileSet.under(spark, write_files(tmp_path, {f"{n}.csv": "a\n1\n" for n in range(cores * 100)}))
+    assert DelimitedFiles(files).rows(["a"]).select(F.spark_partition_id()).distinct().count() == cores
 
-def test_only_an_extract_too_small_to_be_split_is_spread(spark, data_root):
-    def is_spread(size: str, name: str) -> bool:
-        return "Exchange" in planned(read_extract(spark, str(data_root / size), name, spread=True))
 
-    assert is_spread("sf0.1", "erp_order_items") == (spark.sparkContext.defaultParallelism > 2)
-    assert not is_spread("sf0.001", "erp_order_items")
+def test_a_header_is_found_without_reading_the_rest_of_its_file(spark, tmp_path):
+    # The file is cut off on purpose, so that reading it to the end would fail.
+    content = gzip.compress(b"a;b\n" + random.Random(0).randbytes(3_000_000))[:2_000_000]
+    files = FileSet.under(spark, write_files(tmp_path, {"cut.csv.gz": content}))
+    assert [row.separator for row in DelimitedFiles(files).layouts().collect()] == [";"]
 
 
 def test_no_report_needs_a_broadcast_a_cross_join_or_python(spark, dirty):

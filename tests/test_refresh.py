@@ -15,42 +15,21 @@ from bateia.definitions import Definitions
 from bateia.jobs import JOBS
 from bateia.layers import gold, refined, view
 from bateia.plans.build import TABLE_SPECS, GrainError, store_tables
-from bateia.plans.incremental import INCREMENTAL_TABLE
-from bateia.plans.ingest import ingest_batch
+from bateia.plans.ingest import SourceError, ingest_batch
 from bateia.plans.loads import ReloadedSourceError
-from bateia.plans.refresh import full_refresh
+from bateia.plans.refresh import SOURCE_FAULTS_TABLE, SOURCE_REPORT_TABLE, full_refresh, refresh_required_sources
 from bateia.quality.gate import STANDARD_RULES, GateError, RowRule
 from bateia.session import run_concurrently
+from bateia.sources.audit import file_name
 from bateia.sources.extracts import read_extract
 from bateia.sources.feeds import LANDED_FEEDS
 from bateia.sources.schemas import FEED_SCHEMAS
 from bateia.storage.files import list_names
-from bateia.storage.publishing import SchemaChangeError, TableKindError
+from bateia.storage.publishing import SchemaChangeError
 from bateia.streaming.ingest import stream_feed
 from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop_after_publishing, write_files
 from tests.workbooks import workbook_bytes
 
-LANDED = {
-    "erp_order_items/items.csv": "order_id;product_code;quantity;unit_price;total_item;item_status\n"
-    " o1 ;p1;3;3,33;10.00;Faturado\nO1;P2;0;1;5.00; cancelado \n",
-    "erp_order_headers/headers.csv": "order_id,order_date,customer_code,seller_id\nO1,31/01/2025,C1,v1\nO1,bad,C1,V9\n",
-    "sellers/sellers.csv": "seller_id,seller_name,canal_id,status,regional_code,hire_date\n"
-    "V1,Ana,1,Ativo,Sul,2020/01/02\nV2,Beto,7,Ativo,S,\n",
-    "legacy_regions/regions.txt": "regional_code|active_flag|regional_name|manager_name|state\n"
-    "S|S|Região Sul|Caio|Sta Catarina\nsul|S|Sul|Caio|Paraná\nXX|N|Teste||SP\n",
-    "product_dump/products.json": '{"product": {"product_id": "p1", "name": "Cabo", "category": "Eletrônicos"}}\n',
-    "deliveries/notices.json": '{"order_ref": "O1", "cost": 7.5, "timestamps": '
-    '{"shipped_at": "01/02/2025 23:00", "delivered_at": "2025-02-05"}}\n'
-    '{"order_ref": "O1", "cost": 1, "timestamps": {"shipped_at": "2025-02-09"}}\n',
-    "support_tickets/tickets.json": '{"ticket_id": "T1", "order_id": "O1", "severity": "High "}\n',
-    "sales_channels/channels.xlsx": workbook_bytes([("id_canal", "nome_canal"), (1, "Loja")]),
-}
-
-
-@pytest.fixture
-def landing(tmp_path) -> str:
-    return write_files(tmp_path / "landing", LANDED)
-
 
 @pytest.fixture(scope="module")
 def stored(spark, dirty, tmp_path_factory) -> Warehouse:
@@ -115,7 +94,7 @@ def test_watched_feeds_are_left_to_their_streams_and_keep_the_incremental_fact_c
 
     full_refresh(landing, warehouse)
     assert rows_of(warehouse.gold.read_table("gold_fct_sales_master"), "product_id", "seller_id") == expected
-    with pytest.raises(TableKindError, match="twice"):
+    with pytest.raises(SourceError, match="twice"):
         stream_feed(landing, warehouse, "sellers")
 
 
@@ -127,7 +106,7 @@ def test_rows_that_a_refresh_has_stamped_anew_are_not_taken_for_new_ones(spark,
         JOBS["incremental_fct_sales"](spark, warehouse)
     for rebuild in (True, False):
         assert rows_of(JOBS["incremental_fct_sales"](spark, warehouse, rebuild=rebuild), "quantity") == [(0,), (3,)]
-    assert spark.table(warehouse.gold.qualify(INCREMENTAL_TABLE)).count() == 2
+    assert spark.table(warehouse.gold.qualify("gold_fct_sales_master")).count() == 2
 
 
 def test_with_file_times_a_later_file_corrects_an_earlier_one_and_nothing_is_new_twice(spark, landing, warehouse):
@@ -140,6 +119,32 @@ def test_with_file_times_a_later_file_corrects_an_earlier_one_and_nothing_is_new
     assert rows_of(JOBS["incremental_fct_sales"](spark, warehouse), "order_date") == [(date(2024, 5, 1),)] * 2
 
 
+def test_a_refresh_changes_nothing_if_a_file_lacks_a_column(landing, warehouse):
+    write_files(Path(landing), {"erp_order_headers/2026/_new.csv": "ORDER_ID;order_date;customer_code; seller_id\n"})
+    with pytest.raises(SourceError, match="_new.csv does not give seller_id$"):
+        full_refresh(landing, warehouse)
+    assert warehouse.raw.table_names() == []
+
+
+def test_complete_sources_load_but_the_layers_wait_for_all_of_them(spark, landing, dirty, warehouse):
+    JOBS["ingest_crm_workbook"](spark, dirty, warehouse)
+    write_files(Path(landing), {"sellers/.new.csv": "Seller_ID,status,canal_id,regional_code\nV3,,,\n"})
+    report = refresh_required_sources(landing, warehouse)
+    assert rows_of(report.where("table_name IN ('crm_customers', 'deliveries', 'sellers')")) == [
+        ("crm_customers", 0, 0, None, "NO_SOURCE", 60, 60),
+        ("deliveries", 1, 0, None, "LOADED", 0, 2),
+        ("sellers", 2, 1, "hire_date,seller_name", "MISSING_COLUMNS", 0, 0),
+    ]
+    faults = warehouse.raw.read_table(SOURCE_FAULTS_TABLE).select("table_name", file_name())
+    assert rows_of(faults) == [("crm_customers", None), ("sellers", ".new.csv")]
+    assert warehouse.raw.table(SOURCE_REPORT_TABLE).progress()["failed"] and warehouse.refined.table_names() == []
+
+    customers = workbook_bytes([[name.title() for name in FEED_SCHEMAS["crm_customers"].names], ["c1"], ["c2"]])
+    write_files(Path(landing), {"sellers/.new.csv": "", "crm_customers/export.xlsx": customers})
+    assert set(rows_of(refresh_required_sources(landing, warehouse), "status")) == {("LOADED",)}
+    assert rows_of(warehouse.refined.read_table("refined_dim_clients"), "customer_id") == [("C1",), ("C2",)]
+
+
 def test_a_failed_gate_rule_stops_a_refresh_before_the_gold_layer(landing, warehouse):
     with pytest.raises(GateError, match="quantity_positive fails 1 of 2"):
         full_refresh(landing, warehouse, run_id="monday", gate=STANDARD_RULES)
@@ -161,7 +166,7 @@ def test_reports_on_stored_layers_equal_those_on_extracts(spark, dirty, stored):
 def test_sql_finds_the_view_although_the_catalog_is_new(spark, stored, tmp_path):
     spark.sql(f"DROP VIEW IF EXISTS star.{view.VIEW_NAME}")
     for name in ("bronze.erp_order_items", "star.gold_fct_sales_master"):
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP VIEW {name}")
     where = ["--warehouse", stored.root, "--raw", "bronze", "--refined", "silver", "--gold", "star"]
     main(["sql", f"SELECT order_id FROM star.{view.VIEW_NAME}", *where, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == spark.table("bronze.erp_order_items").count() > 0
@@ -213,6 +218,11 @@ def test_each_business_unit_sees_exactly_its_own_sales(spark, stored):
         assert (unit.row_count, unit.net_revenue) == (len(own), sum(sale.net_revenue or 0 for sale in own))
 
 
+def test_a_broken_unit_view_shows_in_its_figures(spark, stored):
+    with patch("bateia.plans.views.sql_text", return_value="NULL"):
+        assert set(rows_of(JOBS["business_unit_views"](spark, stored), "row_count", "net_revenue")) == {(0, 0)}
+
+
 def test_the_dictionary_describes_every_published_column(spark, dirty, stored):
     entries = JOBS["gold_data_dictionary"](spark, stored).collect()
     expected, unfilled = [], (None, "", "NÃO INFORMADO", "NAO INFORMADO")

@@ -1,19 +1,21 @@
 """Stored tables: schema guard, all-or-nothing publishing, upserts, and scratch space."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from bateia.operators.shape import local_frame
-from bateia.storage.files import locate
-from bateia.storage.incremental import IncrementalTable
-from bateia.storage.publishing import MissingTableError, SchemaChangeError, TableKindError
+from bateia.storage import files
+from bateia.storage.publishing import MissingTableError, SchemaChangeError, Version
 from bateia.storage.scratch import materialize, materialized, shared_folder
+from bateia.storage.tables import Table
 from bateia.storage.warehouse import Layer
-from tests.support import rows_of, settings
+from tests.support import Stopped, rows_of, settings
 
 
 @pytest.fixture
@@ -66,7 +68,7 @@ def test_a_table_can_be_replaced_from_itself_and_old_files_stay_for_running_read
     old = table.replace(frame(("a", 1)))
     table.replace(old.withColumn("n", F.col("n") + 1))
     assert (rows_of(old), stored_rows(table)) == ([("a", 1)], [("a", 2)])
-    assert [Path(folder).name for folder in table.unused_folders()] == [Path(old.inputFiles()[0]).parent.name]
+    assert [Path(folder).name for folder in table.unused_paths()] == [Path(old.inputFiles()[0]).parent.name]
 
 
 @pytest.mark.parametrize("faults", [(None, "late"), (None, None), ("late", "")])
@@ -80,13 +82,50 @@ def test_screening_stages_sound_rows_and_hands_back_the_others(warehouse, frame,
     assert warehouse.unused_paths() == []
 
 
-def test_a_table_keeps_its_kind(warehouse, frame):
-    warehouse.gold.write_table(frame(("a", 1)), "whole")
-    IncrementalTable(warehouse.gold, "growing").apply(frame(("a", 1)))
-    with pytest.raises(TableKindError):
-        IncrementalTable(warehouse.gold, "whole").apply(frame(("b", 2)))
-    with pytest.raises(TableKindError):
-        warehouse.gold.write_table(frame(("b", 2)), "growing")
+def test_a_table_can_be_upserted_after_a_replace_and_replaced_again(spark, warehouse, frame):
+    table = warehouse.gold.table("t", keys=["key"])
+    table.replace(frame(("a", 1), ("b", 2)))
+    table.apply(frame(("b", 3, "new"), columns="key string, n int, _note string"))
+    assert stored_rows(table) == [("a", 1, None), ("b", 3, "new")]
+    table.replace(frame(("c", 4)))
+    assert stored_rows(table) == [("c", 4)]
+    assert len(spark.catalog.listTables(warehouse.gold.parts.schema)) == 1
+
+
+@pytest.mark.parametrize("columns", ["key string, n int", "key string, m bigint"])
+def test_a_stop_at_any_step_shows_no_uncommitted_rows_and_no_missing_table(spark, warehouse, frame, columns):
+    def stopping(step):
+        def run(*arguments, **options):
+            if next(steps_left) <= 0:
+                raise Stopped
+            return step(*arguments, **options)
+
+        return run
+
+    for allowed in count():
+        table, steps_left = warehouse.gold.table(f"t{allowed}"), count(allowed, -1)
+        table.replace(frame(("old", 1)))
+        draft = table.stage(frame(("new", 2), columns=columns), evolve_schema=True)
+        with patch.object(spark, "sql", stopping(spark.sql)), patch.object(Version, "write", stopping(Version.write)):
+            with suppress(Stopped):
+                table.publish(draft)
+                break
+        assert rows_of(spark.table(warehouse.gold.qualify(table.name))) in ([("old", 1)], rows_of(table.read()))
+        table.register()
+        assert stored_rows(table) == ([("new", 2)] if allowed else [("old", 1)])
+    assert allowed > 3
+
+
+def test_a_record_that_was_cut_off_leaves_the_last_version_and_nothing_is_ever_listed(warehouse, frame):
+    table = warehouse.gold.table("t")
+    with patch.object(files, "list_names", side_effect=AssertionError("a batch has listed a folder")):
+        for n in range(3):
+            table.apply(frame(("a", n)))
+    record = Path(table.folder.removeprefix("file:"), "_version.0.json")
+    record.write_bytes(record.read_bytes()[:20])
+    assert stored_rows(table) == [("a", 0), ("a", 1), ("a", 2)]
+    table.apply(frame(("a", 3)))
+    assert len(stored_rows(table)) == 4
 
 
 def test_the_slower_of_two_writers_fails(warehouse, frame):
@@ -107,15 +146,15 @@ def test_a_foreign_managed_table_is_never_dropped(spark, warehouse, frame):
     assert rows_of(spark.table(warehouse.gold.qualify("t"))) == [("theirs", 1)]
 
 
-def test_one_partition_can_be_replaced_added_or_emptied(warehouse, frame):
+@pytest.mark.parametrize("max_parts", [2, 8])
+def test_one_partition_can_be_replaced_added_or_emptied(warehouse, frame, max_parts):
     january, april, july = (date(2025, month, 1) for month in (1, 4, 7))
-    table, columns = warehouse.gold.table("t"), "quarter date, n int"
+    table, columns = Table(warehouse.gold, "t", max_parts=max_parts), "quarter date, n int"
     table.replace(frame((january, 1), (april, 2), (None, 3), columns=columns), partition_by="quarter")
-    restated = frame((april, 20), (july, 70), (None, 30), columns=columns)
-    table.replace_partition(april, restated)
+    table.apply(frame((april, 20), columns=columns), replacing=f"quarter = '{april}'")
     assert stored_rows(table) == [(None, 3), (january, 1), (april, 20)]
-    table.replace_partition(july, restated)
-    table.replace_partition(january, restated)
+    table.apply(frame((july, 70), columns=columns), replacing=f"quarter = '{july}'")
+    table.apply(frame(columns=columns), replacing=f"quarter = '{january}'")
     assert stored_rows(table) == [(None, 3), (april, 20), (july, 70)]
 
 
@@ -127,19 +166,20 @@ def test_a_copy_in_another_layer_may_have_another_format(spark, warehouse, frame
 
 
 def test_a_new_catalog_finds_the_stored_tables_again(spark, warehouse, frame):
-    plain, incremental = warehouse.gold.table("plain"), IncrementalTable(warehouse.gold, "growing", keys=["key"])
+    plain, incremental = warehouse.gold.table("plain"), Table(warehouse.gold, "growing", keys=["key"])
     plain.replace(frame(("a", 1)))
     for n in (1, 2):
         incremental.apply(frame(("a", n)))
-    for kind, name in (("TABLE", "plain"), ("VIEW", "growing"), ("TABLE", "growing_changes")):
-        spark.sql(f"DROP {kind} {warehouse.gold.qualify(name)}")
+    for kind, schema in (("VIEW", warehouse.gold), ("TABLE", warehouse.gold.parts)):
+        for entry in spark.catalog.listTables(schema.schema):
+            spark.sql(f"DROP {kind} {schema.qualify(entry.name)}")
     warehouse.register()
     assert (stored_rows(plain), stored_rows(warehouse.gold.open("growing"))) == ([("a", 1)], [("a", 2)])
 
 
-@pytest.mark.parametrize("max_changes", [2, 16])
-def test_a_batch_replaces_all_rows_of_its_keys_and_appends_null_keys(warehouse, frame, max_changes):
-    table = IncrementalTable(warehouse.gold, "t", keys=["key"], max_changes=max_changes)
+@pytest.mark.parametrize("max_parts", [2, 16])
+def test_a_batch_replaces_all_rows_of_its_keys_and_appends_null_keys(warehouse, frame, max_parts):
+    table = Table(warehouse.gold, "t", keys=["key"], max_parts=max_parts)
     table.apply(frame(("a", 1), ("a", 2), ("b", 3), (None, 4)), {"left": 1})
     table.apply(frame(("a", 5), (None, 4)), {"right": 2})
     table.apply(frame(("c", 6), ("c", 6)), {"left": 3})
@@ -148,7 +188,7 @@ def test_a_batch_replaces_all_rows_of_its_keys_and_appends_null_keys(warehouse,
 
 
 def test_the_greatest_row_wins_and_small_changes_never_rewrite_a_large_base(spark, warehouse, frame):
-    table = IncrementalTable(warehouse.gold, "t", keys=["key"], precedence=["n"], max_changes=2)
+    table = Table(warehouse.gold, "t", keys=["key"], precedence=["n"], max_parts=2)
     filler = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("n"))
     table.apply(filler.unionByName(frame(("a", 5), ("b", None), ("c", 7))))
     base_files = set(table.read().inputFiles())
@@ -156,17 +196,17 @@ def test_the_greatest_row_wins_and_small_changes_never_rewrite_a_large_base(spar
         table.apply(frame(*batch))
     assert [row for row in stored_rows(table) if row[1] != 0] == [("a", 5), ("b", 2), ("c", 7), ("d", None)]
     assert base_files < set(table.read().inputFiles())
-    assert len(table.version().changes) == 2
+    assert len(table.version().parts) == 2
 
 
 def test_tables_go_on_after_all_unused_paths_are_removed(spark, warehouse, frame):
     plain = warehouse.gold.table("plain")
-    growing = IncrementalTable(warehouse.gold, "growing", keys=["key"], max_changes=2)
+    growing = Table(warehouse.gold, "growing", keys=["key"], max_parts=2)
     for n in range(4):
         plain.replace(frame(("a", n)))
         growing.apply(frame(("a", n), (str(n), n)))
         for path in warehouse.unused_paths():
-            system, location = locate(spark, path)
+            system, location = files.locate(spark, path)
             system.delete(location, True)
     assert stored_rows(plain) == [("a", 3)]
     assert stored_rows(growing) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a", 3)]

@@ -27,6 +27,7 @@ from tests.support import (
     stop_after_publishing,
     write_extracts,
     write_files,
+    written_rows,
 )
 from tests.workbooks import workbook_bytes
 
@@ -71,7 +72,7 @@ def test_items_do_not_wait_for_a_header_and_only_outdated_ones_are_written_again
     add_load(source, "erp_order_headers", [{"order_id": "O1", "seller_id": "V9", LOADED_AT: datetime(2025, 1, 1)}])
     add_load(source, "erp_order_items", [{"order_id": "O1"}])
     assert sales() == [("O1", "V2", True), ("O1", "V2", True), ("O2", None, False)]
-    assert spark.table(warehouse.refined.qualify("streamed_fact_sales_changes")).count() == 4
+    assert written_rows(warehouse.refined.table("streamed_fact_sales")) == 4
 
 
 def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path, warehouse):
@@ -105,7 +106,7 @@ def test_each_landed_file_is_appended_once(tmp_path, warehouse):
     "feed, column, content",
     [
         ("sellers", "seller_id", "status;seller_id\nAtivo;7\n"),
-        ("sales_channels", "id_canal", workbook_bytes([["id_canal"], [7]])),
+        ("sales_channels", "id_canal", workbook_bytes([["id_canal", "nome_canal"], [7]])),
     ],
     ids=["csv", "xlsx"],
 )
@@ -116,7 +117,7 @@ def test_files_with_a_header_are_appended_once_even_with_an_old_date(tmp_path, w
         return rows_of(stream_feed(str(landing), warehouse, feed), column)
 
     assert loaded() == []
-    write_files(landing, {f"{feed}/first [1] 50%": content, f"{feed}/empty": ""})
+    write_files(landing, {f"{feed}/2026/first [1] 50%": content, f"{feed}/empty": ""})
     assert loaded() == [("7",)]
     write_files(landing, {f"{feed}/restored": content})
     os.utime(landing / feed / "restored", (0, datetime(2001, 1, 1).timestamp()))
