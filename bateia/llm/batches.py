@@ -1,25 +1,18 @@
 """Running numpy code on the executors, one Arrow batch of bounded size at a time."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
 
 from bateia.functions.columns import ColumnOrName
 from bateia.llm.arrays import run_offsets
-from bateia.storage import files
-from bateia.storage.scratch import scratch_path
+from bateia.operators.tasks import map_column, map_partitions
 
 BATCH_BYTES = 2 << 20
 
@@ -86,28 +79,11 @@ def text_column(
     text: ColumnOrName, function: Callable[[pa.Array], Sequence], result_type: str, max_bytes: int = BATCH_BYTES
 ) -> Column:
     """A column computed by a function from a batch of texts to one value per text. Null counts as empty."""
-    _ship_library(SparkSession.active())
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def compute(texts: pa.Array) -> pa.Array:
-        parts = [_as_arrow(function(texts[rows]), arrow_type) for rows in slices(texts, max_bytes)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def compute(texts: pa.Array) -> Iterator[Sequence]:
+        return (function(texts[rows]) for rows in slices(texts, max_bytes))
 
-    return F.arrow_udf(compute, result_type)(text_or_empty(text))
-
-
-def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
-) -> DataFrame:
-    """Like `mapInArrow`, but the function yields plain lists of columns, which take the schema's types."""
-    _ship_library(rows.sparkSession)
-    fields = to_arrow_schema(DataType.fromDDL(schema))
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.record_batch([_as_arrow(*pair) for pair in zip(columns, fields.types, strict=True)], fields)
-
-    return rows.mapInArrow(compute, schema)
+    return map_column(text_or_empty(text), compute, result_type)
 
 
 def map_batches(
@@ -145,27 +121,3 @@ def map_groups(
         yield from map(function, unfinished)
 
     return map_partitions(rows.repartition(key).sortWithinPartitions(key), compute, schema)
-
-
-def _as_arrow(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
-    return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python, whether or not it is installed there."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark)}.zip"
-    system, location = files.locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(location.toUri().toString())

@@ -7,17 +7,9 @@ rows of one attempt only, so files of lost or speculative attempts are never lis
 from typing import BinaryIO
 from uuid import uuid4
 
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
 
-from bateia.storage import files
-
-
-def uri_of(spark: SparkSession, path: str) -> str:
-    """The path as a URI that means the same on every machine."""
-    system, location = files.locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+from bateia.operators.tasks import locate_in_task
 
 
 def attempt_name(suffix: str) -> str:
@@ -25,13 +17,13 @@ def attempt_name(suffix: str) -> str:
     return f"{TaskContext.get().partitionId():08d}-{uuid4().hex}{suffix}"
 
 
-def create(uri: str) -> BinaryIO:
+def create(path: str) -> BinaryIO:
     """A new file, open for writing."""
-    system, path = FileSystem.from_uri(uri)
-    return system.open_output_stream(path, compression=None)
+    system, location = locate_in_task(path)
+    return system.open_output_stream(location, compression=None)
 
 
-def open_seekable(uri: str) -> BinaryIO:
+def open_seekable(path: str) -> BinaryIO:
     """An existing file, open for reading at any position."""
-    system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
+    system, location = locate_in_task(path)
+    return system.open_input_file(location)

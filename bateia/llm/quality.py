@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from bateia.functions.columns import ColumnOrName
 from bateia.llm.arrays import mix, owners, run_offsets
-from bateia.llm.batches import END_MARK, Packed, id_and_text, map_batches, map_partitions, text_column
+from bateia.llm.batches import END_MARK, Packed, id_and_text, map_batches, text_column
 from bateia.llm.words import chain, hash_spans
+from bateia.operators.tasks import map_partitions
 from bateia.storage.scratch import materialize
 
 _SPACE, _WORD, _PUNCTUATION, _BREAK, _END = range(5)

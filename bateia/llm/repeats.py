@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bateia.llm.arrays import offsets_of, owners, ranges, run_offsets
+from bateia.llm.arrays import offsets_of, owners, run_offsets
 from bateia.llm.batches import Packed, id_and_text, map_batches, map_groups
 from bateia.llm.minimizers import cut_segments
 from bateia.llm.stages import stage

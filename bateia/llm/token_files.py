@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 
 from bateia.llm import blobs
 from bateia.llm.arrays import offsets_of, run_offsets
-from bateia.llm.batches import BATCH_BYTES, Packed, id_and_text, map_partitions, slices
+from bateia.llm.batches import BATCH_BYTES, Packed, id_and_text, slices
 from bateia.llm.seekable import SeekableReader, SeekableWriter
 from bateia.llm.tokens import ENCODED_BATCH_BYTES, ID_TYPE, encoder
 from bateia.operators.joins import attach_lookup, drop_orphans
+from bateia.operators.tasks import map_partitions
 from bateia.storage import files
 
 _INDEX = "doc_id long, shard string, offset long, n_tokens long"
@@ -37,7 +38,7 @@ def write_token_files(
     spark = documents.sparkSession
     id_bytes = 2 if max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values()) < 1 << 16 else 4
     files.make_folder(spark, f"{folder}/data")
-    data_folder = blobs.uri_of(spark, f"{folder}/data")
+    data_folder = files.qualified(spark, f"{folder}/data")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODED_BATCH_BYTES))
@@ -72,7 +73,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     index = _read(spark, folder, "index", _INDEX)
     index = index if wanted is None else drop_orphans(index, wanted, "doc_id")
     places = attach_lookup(index, _read(spark, folder, "shards", _SHARDS), "shard")
-    data_folder = blobs.uri_of(spark, f"{folder}/data")
+    data_folder = files.qualified(spark, f"{folder}/data")
 
     def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:

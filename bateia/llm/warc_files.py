@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bateia.llm import blobs
-from bateia.llm.batches import BATCH_BYTES, map_partitions
+from bateia.llm.batches import BATCH_BYTES
+from bateia.operators.tasks import map_partitions
 from bateia.storage import files
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -25,7 +26,7 @@ def write_warc_files(records: DataFrame, folder: str) -> DataFrame:
     """
     spark = records.sparkSession
     files.make_folder(spark, folder)
-    target = blobs.uri_of(spark, folder)
+    target = files.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         contents = (record.as_py() for batch in batches for record in batch["record"].drop_null())
@@ -41,7 +42,7 @@ def write_warc_files(records: DataFrame, folder: str) -> DataFrame:
 
 
 def read_warc_files(paths: DataFrame) -> DataFrame:
-    """Each `record` of the plain or `.gz` files whose URIs the column `path` lists. A broken file fails the job."""
+    """Each `record` of the plain or `.gz` files in the column `path`, given with their schemes. A broken one fails."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         held, size = [], 0
