@@ -131,7 +131,8 @@ def refresh_required_sources(
 
 def incomplete_files(zone: LandingZone, names: Iterable[str]) -> DataFrame:
     """The `table_name`, path and `missing` columns of each file of those feeds whose header lacks any."""
-    found = [local_frame(zone.listing.sparkSession, [], f"table_name string, {SOURCE_FILE} string, missing array<string>")]
+    columns = f"table_name string, {SOURCE_FILE} string, missing array<string>"
+    found = [local_frame(zone.listing.sparkSession, [], columns)]
     for name in names:
         feed, landed = zone.feeds[name], zone.files(name)
         if landed.count and (headers := feed.headers(landed)) is not None:

@@ -4,6 +4,7 @@ import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bateia.storage import files
 
+_INTERMEDIATES: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session can do without one."""
@@ -31,7 +34,22 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, without lineage and with a known size."""
-    return _write_and_read(rows.sparkSession, rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    _INTERMEDIATES.get([]).append(path)
+    return _write_and_read(rows.sparkSession, rows, path)
+
+
+@contextmanager
+def keeping_only_last(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove all that it has materialized but the last result, which no longer needs the rest."""
+    paths = []
+    outer = _INTERMEDIATES.set(paths)
+    try:
+        yield
+    finally:
+        _INTERMEDIATES.reset(outer)
+        for path in paths[:-1]:
+            _discard(spark, path)
 
 
 @contextmanager

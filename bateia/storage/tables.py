@@ -233,8 +233,8 @@ def _current_rows_query(version: Version, sources: Sequence[str]) -> str:
         return f"SELECT {sql_names(version.schema.names)} FROM {sources[0]}"
     columns, keys, selects = sql_names(version.schema.names, "kept"), sql_names(version.keys), []
     for number, source in enumerate(sources):
-        replaced = " OR ".join(f"({part.replaces_where})" for part in version.parts[number + 1 :] if part.replaces_where)
-        remaining = f"{source} AS kept WHERE ({replaced or 'false'}) IS NOT TRUE"
+        replaced = [f"({part.replaces_where})" for part in version.parts[number + 1 :] if part.replaces_where]
+        remaining = f"{source} AS kept WHERE ({' OR '.join(replaced) or 'false'}) IS NOT TRUE"
         selects.append(f"SELECT {columns}, {number} AS _part FROM {remaining}")
     stored = f"({' UNION ALL '.join(selects)}) AS kept"
     upserts = [select for select, part in zip(selects[1:], version.parts[1:]) if part.replaces_keys]

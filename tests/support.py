@@ -61,9 +61,8 @@ def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in (path for path in Path(folder).glob("*.parquet") if path.stem in statement):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 

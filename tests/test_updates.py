@@ -118,8 +118,8 @@ def test_a_backfill_and_both_merges_show_in_the_view_and_the_reports(spark, tmp_
     JOBS["merge_dim_products"](spark, warehouse, batches=1)
     assert shown(warehouse, "order_id", "category") == [(None, None), ("O1", "NEW"), ("O2", None)]
 
-    workbook = write_extracts(tmp_path / "crm", crm_workbook=[{"sheet_row": 1, "customer_id": "c1", "segmento": "Governo"}])
-    JOBS["merge_dim_clients"](spark, workbook, warehouse)
+    cells = [{"sheet_row": 1, "customer_id": "c1", "segmento": "Governo"}]
+    JOBS["merge_dim_clients"](spark, write_extracts(tmp_path / "crm", crm_workbook=cells), warehouse)
     segments = JOBS["revenue_by_client_segment"](spark, warehouse)
     assert rows_of(segments, "segment", "net_revenue") == [(None, 6), ("GOVERNO", 10)]
 

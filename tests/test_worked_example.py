@@ -165,8 +165,8 @@ def test_reports_add_up_to_the_fact_on_dirty_data(spark, dirty):
     by_year = dict(fact.groupBy(F.year("order_date")).sum("net_revenue").collect())
 
     def total(name: str) -> object:
-        rows = JOBS[name](spark, dirty)
-        return rows.where("total_level = 15" if name == "sales_kpi_cube" else "true").agg(F.sum("net_revenue")).first()[0]
+        rows = JOBS[name](spark, dirty).where("total_level = 15" if name == "sales_kpi_cube" else "true")
+        return rows.agg(F.sum("net_revenue")).first()[0]
 
     reports = ["revenue_by_region_quarter", "sales_kpi_cube", "revenue_by_segment_history", "revenue_by_client_segment"]
     assert set(run_concurrently(spark, total, reports)) == {sum(filter(None, by_year.values()))}
@@ -183,7 +183,7 @@ def test_repeating_every_header_notice_and_dimension_row_changes_no_report(spark
     def compare(name: str) -> None:
         assert rows_of(JOBS[name](spark, doubled)) == rows_of(JOBS[name](spark, dirty)), name
 
-    run_concurrently(spark, compare, [name for name in EXPECTED if name not in ("source_file_lineage", "dq_detailed_gaps")])
+    run_concurrently(spark, compare, EXPECTED.keys() - {"source_file_lineage", "dq_detailed_gaps"})
 
 
 def test_attribute_numbers_keep_the_way_they_were_written(spark, tmp_path):
