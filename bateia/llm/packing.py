@@ -10,14 +10,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bateia.llm.arrays import offsets_of, owners, ranges
 from bateia.llm.batches import Packed, id_and_text, map_batches
 from bateia.llm.packing_plan import Run, plan_packing
 from bateia.llm.tokens import ENCODED_BATCH_BYTES, ID_TYPE, encoder
-from bateia.operators.windows import SlicedWindows
+from bateia.operators.shape import aggregate, project
 from bateia.storage.scratch import materialize
 
 CAPACITY = 2048
@@ -61,8 +61,7 @@ def pack_pieces(
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram, capacity, groups, small_share)))
 
-    nested = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = SlicedWindows(["length"]).running(nested, ["doc_id", "piece"], rank=F.lit(1))
+    ranked = _ranked_by_length(pieces)
     # Each length splits at most three runs, so the capacity bounds the number of slots.
     placed = ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank"))
     return placed.selectExpr(
@@ -87,6 +86,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_by_length(pieces: DataFrame) -> DataFrame:
+    """Each `row` with its `rank` among those of its `length`. Pieces are salted, since many have the full length."""
+    salts = 4 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt, cell, size = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)), ["length", "salt"], F.count("*")
+    salted = project(pieces, "length", "doc_id", "piece", salt=salt, row=F.struct("*"))
+    earlier = aggregate(salted, cell, earlier=F.sum(size).over(Window.partitionBy("length").orderBy("salt")) - size)
+    in_cell = salted.withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("doc_id", "piece")))
+    return in_cell.join(earlier, cell).withColumn("rank", F.col("earlier") + F.col("rank"))
+
+
 def _slots(runs: list[Run]) -> pa.Table:
     """For each place in a run's layout, the ranks (from 1) of the pieces of that length that go there."""
     rows, ranks, sequence = [], Counter(), 0
