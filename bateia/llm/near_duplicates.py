@@ -24,6 +24,7 @@ from bateia.llm.stages import stage
 from bateia.operators.components import connected_components
 from bateia.operators.joins import attach_lookup, drop_orphans, splittable_join
 from bateia.operators.shape import aggregate, project
+from bateia.storage.scratch import keeping_only_last
 
 _ROW_KEY = ["doc_id", "version"]
 
@@ -57,11 +58,12 @@ class NearDuplicates:
 
     def drop(self, documents: DataFrame) -> DataFrame:
         """One row of each group, that with the smallest id, with all its columns. A repeated row stays once."""
-        leaders = self._with_leaders(documents).select("leader.doc_id", "leader.version").distinct()
+        with keeping_only_last(documents.sparkSession):
+            leaders = stage(self._with_leaders(documents).select("leader.doc_id", "leader.version").distinct())
         rows = project(documents, "doc_id", version=F.xxhash64(text_or_empty("text")), row=F.struct("*"))
         same_row = F.expr("rows.doc_id <=> leaders.doc_id AND rows.version = leaders.version")
         once = rows.dropDuplicates(_ROW_KEY).alias("rows")
-        return once.join(stage(leaders).alias("leaders"), same_row, "left_semi").select("row.*")
+        return once.join(leaders.alias("leaders"), same_row, "left_semi").select("row.*")
 
     def _with_leaders(self, documents: DataFrame) -> DataFrame:
         texts = id_and_text(documents).withColumn("version", F.xxhash64("text"))
@@ -101,7 +103,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """`node`, `bucket` and `size` for all buckets of several nodes. A half key of one node only can make none."""
     shared = _not_alone(nodes.select("node", F.explode("halves").alias("half")), "half")
     halves = aggregate(shared, ["node"], halves=F.collect_list("half"))
-    sides = halves.selectExpr("node", "filter(halves, h -> h & 1 = 0) AS lows", "filter(halves, h -> h & 1 = 1) AS highs")
+    lows, highs = (F.expr(f"filter(halves, half -> half & 1 = {side})") for side in (0, 1))
+    sides = project(halves, "node", lows=lows, highs=highs)
     paired = sides.withColumn("low", F.explode("lows")).withColumn("high", F.explode("highs"))
     return stage(_not_alone(project(paired, "node", bucket=F.xxhash64("low", "high")), "bucket"))
 

@@ -48,10 +48,10 @@ class Training:
     epochs: int = 3
     min_updates: int = 1_500
     """A shard with fewer examples goes over them several times per epoch."""
-    alpha: float = 0.5
-    beta: float = 0.5
-    l1: float = 0.05
-    l2: float = 0.1
+    alpha: float = 2.0
+    beta: float = 1.0
+    l1: float = 0.1
+    l2: float = 0.01
 
     def weights(self, z: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far. Those with little evidence are zero."""

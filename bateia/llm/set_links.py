@@ -56,7 +56,8 @@ def _rare_shingle_stars(sets: DataFrame, threshold: Fraction) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
     shared = aggregate(splittable_join(entries, frequencies, "shingle", "inner"), ["node"], shared=by_rarity)
     sized = attach_lookup(shared, project(sets, "node", "label", size=F.size("shingles").cast("long")), "node")
-    ranked = project(sized, "node", "label", "size", F.posexplode("shared").alias("rarer", "shingle"), n=F.size("shared"))
+    each_shingle = F.posexplode("shared").alias("rarer", "shingle")
+    ranked = project(sized, "node", "label", "size", each_shingle, n=F.size("shared"))
     most_shared = (F.col("n") - F.col("rarer")).cast("long")
     prefixes = stage(ranked.where(overlap_suffices(most_shared, F.col("size") + most_shared, threshold)))
 

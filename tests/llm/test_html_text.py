@@ -33,7 +33,7 @@ CASES = {
         f"<article><section>{BODY}</section><section><ul><li>One<li>Two</ul></section></article>",
         f"{TEXT}\n\nOne\n\nTwo",
     ),
-    "headline in a header": (f"<article><header><h1>Title</h1><p>By me</p></header>{BODY}</article>", f"Title\n\n{TEXT}"),
+    "headline in a header": (f"<article><header><h1>Title</h1>By me</header>{BODY}</article>", f"Title\n\n{TEXT}"),
     "layout table": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Site</table>", TEXT),
     "breaks as paragraphs": (f"<div>{LINKS}</div><div>{A}<br> <br/>{B}<br>end</div><div>© Site</div>", f"{TEXT} end"),
     "form around everything": (f"<form><div class='has-sidebar'><h1>Title</h1>{BODY}</div></form>", f"Title\n\n{TEXT}"),

@@ -17,7 +17,7 @@ from bateia.llm.token_files import read_token_files, write_token_files
 from bateia.llm.tokens import Encoder, default_tokenizer
 from tests.llm.support import ODD_ROWS, in_any_order, prose, table
 
-FRAGMENTS = [*" \n\t\r.,!?'sdtaé×7\xa0\x85 　汉", "  ", "'ll", "<|endoftext|>", "word", "\x1c"]
+FRAGMENTS = [*" \n\t\r.,!?'sdtaé×7\xa0\x85\u2003\u3000汉", "  ", "'ll", "<|endoftext|>", "word", "\x1c"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
