@@ -87,13 +87,13 @@ class Table:
         rows = rows if evolve_schema else self._conform(rows, previous)
         return self._draft(rows, self._write(rows, self.namespace.file_format, partition_by), previous)
 
-    def stage_screened(self, rows: DataFrame, fault: str) -> tuple[Draft, DataFrame]:
+    def stage_screened(self, rows: DataFrame, fault: str, evolve_schema: bool = False) -> tuple[Draft, DataFrame]:
         """Stage the rows whose column `fault` is null, without that column, and return the others beside them.
 
         One write sorts the rows into two folders, so they are computed once and not once per outcome.
         """
         previous, file_format = self.version(), self.namespace.file_format
-        sound = self._conform(rows.drop(fault), previous)
+        sound = self._conform(rows.drop(fault), None if evolve_schema else previous)
         outcome = F.when(F.col(fault).isNull(), "sound").otherwise("faulty")
         both = self._write(rows.withColumn("screening", outcome), file_format, "screening")
         kept, faulty = (Part(f"{both.folder}/screening={name}") for name in ("sound", "faulty"))
