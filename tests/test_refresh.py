@@ -175,7 +175,7 @@ def test_sql_finds_the_view_although_the_catalog_is_new(spark, stored, tmp_path)
 def test_the_gate_copies_a_stored_table_only_if_it_passes(spark, stored, warehouse):
     rules = [RowRule("any", "refined_dim_regions", "true"), RowRule("none", "refined_dim_sellers", "false")]
     JOBS["dq_contract_gate"](spark, stored, warehouse, rules)
-    assert list_names(spark, warehouse.gold.folder) == ["approved_refined_dim_regions", "dq_contract_report"]
+    assert list_names(spark, warehouse.gold.folder) == ["_parts", "approved_refined_dim_regions", "dq_contract_report"]
     approved = warehouse.gold.read_table("approved_refined_dim_regions")
     assert rows_of(approved) == rows_of(stored.refined.read_table("refined_dim_regions"))
 
