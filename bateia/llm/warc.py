@@ -55,9 +55,8 @@ def archive_records(records: DataFrame, folder: str) -> None:
 
     Repeated records are kept. A value that is null or no WARC record fails the job.
     """
-    parts = split_records(records)
-    address = F.when(F.length("payload") > 0, _address("payload"))
-    _write(project(parts, "head", address=address), parts, folder)
+    parts, has_payload = split_records(records), F.length("payload") > 0
+    _write(project(parts, "head", address=F.when(has_payload, _address("payload"))), parts.where(has_payload), folder)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
