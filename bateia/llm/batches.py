@@ -102,7 +102,12 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Sequence], schema: str, sized_by: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    sized_by: str,
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Like `map_batches`, on batches that are sorted by a numeric key and hold whole groups of it.
 
@@ -112,7 +117,7 @@ def map_groups(
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         unfinished = []
         for batch in batches:
-            for part in slices(batch[sized_by]):
+            for part in slices(batch[sized_by], max_bytes):
                 gathered = pa.concat_batches([*unfinished, batch[part]])
                 last_group = run_offsets(gathered[key].to_numpy())[-2]
                 unfinished = [gathered[last_group:]]

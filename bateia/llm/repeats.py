@@ -2,8 +2,8 @@
 
 One suffix array of a corpus fits no machine, so the work is divided without losing a match. A window is
 a string of `min_bytes`, and its key is the smallest hash among its anchors (its substrings of a fixed
-length). Equal windows have equal keys. Neighbouring windows with one key form a segment; the segments
-of a key are sorted in one suffix array, where equal windows are neighbours. A key seen once needs none.
+length). Equal windows have equal keys. Neighbouring windows with one key form a segment; the distinct
+segments of a key are sorted in one suffix array, where equal windows are neighbours.
 
 A crowded key, as of a passage in millions of documents, never goes to one task. Its identical segments
 are reduced to their first, and the others are keyed again by longer anchors, at last by whole windows.
@@ -12,6 +12,7 @@ Hashes only route the segments: whether two strings are equal is always decided
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ from bateia.operators.shape import aggregate, project, union_all
 
 _DOCUMENT = ["rank", "version"]
 _PLACE = [*_DOCUMENT, "start"]
-_SEGMENT = "rank long, version int, start int, key long"
+_SEGMENT = "rank long, version int, start int, key long, weight int"
+_GROUPED_BYTES = 12 << 20
+_SORTED_AT_ONCE_BYTES = 3 << 19
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, max_segments: int = 24) -> DataFrame:
@@ -53,8 +56,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, max_segments: int
 
 def _repeated_spans(texts: DataFrame, width: int, max_segments: int) -> Iterator[DataFrame]:
     first_anchor, *longer_anchors = -(-width // 3), width - width // 8, width
-    places = map_batches(texts, partial(_place_segments, width, first_anchor), f"{_SEGMENT}, weight int, length int")
-    place = F.struct("start", "length", "key", "crowded")
+    places = map_batches(texts, partial(_place_segments, width, first_anchor), f"{_SEGMENT}, length int")
+    place = F.struct("start", "length", "key", "weight", "crowded")
     wanted = stage(aggregate(_shared(places, max_segments), _DOCUMENT, places=F.collect_set(place)))
     with_places = splittable_join(texts, wanted, _DOCUMENT, "inner")
     segments = stage(map_batches(with_places, _fetch_segments, f"{_SEGMENT}, crowded boolean, text binary"))
@@ -65,24 +68,24 @@ def _repeated_spans(texts: DataFrame, width: int, max_segments: int) -> Iterator
         crowded = segments.where("crowded")
         if crowded.isEmpty():
             break
-        firsts = stage(aggregate(crowded, ["key", "text"], first=F.min(F.struct(*_PLACE))))
+        firsts = stage(aggregate(crowded, ["key", "text"], first=F.min(F.struct(*_PLACE)), heaviest=F.max("weight")))
         later = attach_lookup(crowded, firsts, ["key", "text"]).where(F.struct(*_PLACE) > F.col("first"))
         yield stage(project(later, *_PLACE, end=F.col("start") + F.length("text")))
-        firsts = firsts.select("first.*", "key", "text")
+        firsts = project(firsts, "first.*", "key", "text", weight="heaviest")
         if anchor is None:
             sortable.append(firsts)
         else:
-            parts = map_batches(firsts, partial(_recut, width, anchor), f"{_SEGMENT}, weight int, text binary")
+            parts = map_batches(firsts, partial(_recut, width, anchor), f"{_SEGMENT}, text binary")
             segments = stage(_shared(parts, max_segments))
     schema = "rank long, version int, start int, end int"
-    yield map_groups(union_all(sortable), "key", partial(_later_windows, width), schema, sized_by="text")
+    yield map_groups(union_all(sortable), "key", partial(_later_spans, width), schema, "text", _GROUPED_BYTES)
 
 
 def _shared(segments: DataFrame, max_segments: int) -> DataFrame:
     """The segments whose key occurs more than once, and whether it is `crowded`."""
     totals = aggregate(segments, ["key"], total=F.sum("weight")).where("total > 1")
     keys = stage(project(totals, "key", crowded=F.col("total") > max_segments))
-    return splittable_join(segments.drop("weight"), keys, "key", "inner")
+    return splittable_join(segments, keys, "key", "inner")
 
 
 def _documents(batch: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:
@@ -101,9 +104,9 @@ def _place_segments(width: int, anchor: int, batch: pa.RecordBatch) -> Sequence:
 
 def _fetch_segments(batch: pa.RecordBatch) -> Sequence:
     texts, rows = Packed.of(batch["text"]), batch["places"].value_parent_indices().to_numpy()
-    start, length, key, crowded = batch["places"].flatten().flatten()
+    start, length, key, weight, crowded = batch["places"].flatten().flatten()
     content = _substrings(texts.data, texts.offsets[rows] + start.to_numpy(), length.to_numpy())
-    return *_documents(batch, rows), start, key, crowded, content
+    return *_documents(batch, rows), start, key, weight, crowded, content
 
 
 def _recut(width: int, anchor: int, batch: pa.RecordBatch) -> Sequence:
@@ -113,8 +116,33 @@ def _recut(width: int, anchor: int, batch: pa.RecordBatch) -> Sequence:
     return *_documents(batch, cut.row), batch["start"].to_numpy()[cut.row] + cut.start, cut.key, cut.weight, content
 
 
-def _later_windows(width: int, batch: pa.RecordBatch) -> Sequence:
-    """The spans of the windows that have an earlier equal among the segments of their key."""
+def _later_spans(width: int, batch: pa.RecordBatch) -> Sequence:
+    """The spans that have an earlier equal under their key. Identical segments are sorted once, as their first."""
+    key, weight, *place = (batch[name].to_numpy() for name in ("key", "weight", *_PLACE))
+    identity = owners(run_offsets(key)) * len(batch) + batch["text"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort([*place[::-1], identity])
+    equals = run_offsets(identity[order])
+    firsts = order[equals[:-1]]
+    copies = order[np.any([part[order] != part[firsts].repeat(np.diff(equals)) for part in place], axis=0)]
+    spans = [(copies, np.zeros_like(copies), np.diff(Packed.of(batch["text"]).offsets)[copies])]
+
+    keys = run_offsets(key[firsts])
+    contested = firsts[np.add.reduceat(weight[firsts], keys[:-1]).repeat(np.diff(keys)) > 1]
+    for group in _whole_keys(batch.take(contested)):
+        rows, *ends = _later_windows(width, batch.take(contested[group]))
+        spans.append((contested[group][rows], *ends))
+    rows, starts, ends = map(np.concatenate, zip(*spans))
+    return *_documents(batch, rows), place[-1][rows] + starts, place[-1][rows] + ends
+
+
+def _whole_keys(batch: pa.RecordBatch) -> Iterator[slice]:
+    keys = run_offsets(batch["key"].to_numpy())
+    cuts = keys[run_offsets(Packed.of(batch["text"]).offsets[keys[1:]] // _SORTED_AT_ONCE_BYTES)]
+    return (slice(*ends) for ends in pairwise(cuts))
+
+
+def _later_windows(width: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Row, start and end in that row, of each run of windows that have an earlier equal in their suffix array."""
     segments = Packed.of(batch["text"])
     segment_at = owners(segments.offsets)
     suffixes = suffix_arrays(segments.data, segments.offsets[run_offsets(batch["key"].to_numpy())])
@@ -131,7 +159,7 @@ def _later_windows(width: int, batch: pa.RecordBatch) -> Sequence:
     runs = run_offsets(later - np.arange(len(later)) + segment_at[later])
     first, last = later[runs[:-1]], later[runs[1:] - 1]
     rows = segment_at[first]
-    return *_documents(batch, rows), first + shift[rows], last + shift[rows] + width
+    return rows, first - segments.offsets[rows], last + width - segments.offsets[rows]
 
 
 def _cut_out(batch: pa.RecordBatch) -> Sequence:
