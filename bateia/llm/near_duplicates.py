@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from bateia.llm.batches import id_and_text, map_batches, text_or_empty
 from bateia.llm.minhash import Tensoring, shingle_sets
 from bateia.llm.set_links import overlap_suffices, remaining_links
-from bateia.llm.stages import stage
+from bateia.llm.stages import possibly_among, stage
 from bateia.operators.components import connected_components
 from bateia.operators.joins import attach_lookup, drop_orphans, splittable_join
 from bateia.operators.shape import aggregate, project
@@ -75,7 +75,8 @@ class NearDuplicates:
 
         members = _bucket_members(nodes)
         suspects = stage(drop_orphans(nodes, members, "node").select("node", "first.doc_id", "first.version"))
-        fetched = splittable_join(texts, suspects, _ROW_KEY, "inner", null_safe=True).dropDuplicates(["node"])
+        likely = texts.where(possibly_among(suspects, "version"))
+        fetched = splittable_join(likely, suspects, _ROW_KEY, "inner", null_safe=True).dropDuplicates(["node"])
         sets = stage(map_batches(fetched.select("node", "text"), self._shingle, "node long, shingles array<long>"))
         roots = connected_components(_confirmed_links(members, sets, Fraction(str(self.threshold))), "node", "other")
 

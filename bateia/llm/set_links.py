@@ -44,7 +44,7 @@ def remaining_links(sets: DataFrame, threshold: Fraction, block_shingles: int =
     """
     roots = connected_components(_rare_shingle_stars(sets, threshold), "node", "hub")
     clusters = roots.unionByName(project(roots, node="root", root="root").distinct())
-    clustered = splittable_join(sets, clusters, "node", "inner")
+    clustered = stage(splittable_join(sets, clusters, "node", "inner"))
     tiles = _tiles(clustered, block_shingles)
     return stage(map_groups(tiles, "tile", partial(_link_tiles, threshold), "node long, other long", "shingles"))
 

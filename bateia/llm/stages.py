@@ -1,9 +1,18 @@
-"""Intermediate results of operators that shuffle several times."""
+"""Keeping down the disk use of operators that shuffle several times."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bateia.operators.tasks import map_column
 from bateia.storage.scratch import materialize
 
+MAX_FILTER_BITS = 1 << 28
+
+_BITS_PER_HASH = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,3 +30,21 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, "false")
+
+
+def possibly_among(hashes: DataFrame, column: str) -> Column:
+    """A filter to put before a join: true for each 64-bit hash in the column, and for about one in 30 others.
+
+    It tests one bit of a bitmap of at most `MAX_FILTER_BITS`. Too many hashes only let more of the others pass.
+    """
+    words = min(hashes.count() * _BITS_PER_HASH, MAX_FILTER_BITS) // 64 + 1
+    filled = hashes.groupBy(F.expr(f"pmod({column} >> 6, {words})")).agg(F.expr(f"bit_or(1L << int({column} & 63))"))
+    bitmap, (places, bits) = np.zeros(words, np.int64), filled.toArrow().columns
+    bitmap[places.to_numpy()] = bits.to_numpy()
+    shared = hashes.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_set(batch: pa.Array) -> Iterator[np.ndarray]:
+        values = batch.to_numpy()
+        yield shared.value[(values >> 6) % words] >> (values & 63) & 1 == 1
+
+    return map_column(F.col(column), is_set, "boolean")
