@@ -20,6 +20,7 @@ from bateia.plans.restating import (
     LOAD_DAYS_TABLE,
     ORDER_COLUMNS,
     ORDER_TABLES,
+    last_changes,
     order_mentions,
     order_tables,
     restated_tables,
@@ -117,8 +118,7 @@ def _restate_remaining(model: SalesModel, warehouse: Warehouse, orders: DataFram
     """An order may lose all its rows, which no batch can express, so the other orders' rows are copied over."""
     remaining, tables = {name: model.raw(name) for name in ORDER_COLUMNS}, order_tables(warehouse)
     mentions = splittable_join(order_mentions(remaining), orders, "order_id", "left_semi")
-    surviving = materialize(aggregate(mentions, ["order_id"], **{LAST_CHANGE: F.max(LOADED_AT)}))
-    for name, rows in restated_tables(model, surviving, remaining).items():
+    for name, rows in restated_tables(model, last_changes(mentions), remaining).items():
         version = tables[name].version()
         others = find_orphans(tables[name].read().dropna(subset="order_id"), orders, "order_id")
         everything = union_all([others, rows], fill_missing=True)

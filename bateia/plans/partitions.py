@@ -11,7 +11,15 @@ from bateia.operators.clustering import z_order
 from bateia.operators.shape import aggregate, project, union_all
 from bateia.plans.build import require_stored
 from bateia.plans.loads import model_as_of
-from bateia.plans.restating import FACT, SALES, model_of_orders
+from bateia.plans.restating import (
+    FACT,
+    ORDER_COLUMNS,
+    SALES,
+    last_changes,
+    model_of_orders,
+    order_mentions,
+    restated_tables,
+)
 from bateia.storage.warehouse import Warehouse
 
 MONTHLY_TABLE = "gold_fct_sales_by_month"
@@ -68,10 +76,12 @@ def backfill_sales_quarter(
     before = fact.read()
 
     in_quarter = f"order_date >= DATE '{quarter_start}' AND order_date < add_months(DATE '{quarter_start}', 3)"
-    restated = model_of_orders(model, model.headers.where(in_quarter))
+    own = model_of_orders(model, model.headers.where(in_quarter))
+    raw = {name: own.raw(name) for name in ORDER_COLUMNS}
+    restated = restated_tables(own, last_changes(order_mentions(raw)), raw)
     if sales.exists():
-        sales.apply(restated.refined_fact_sales, replacing=in_quarter)
-    rebuilt = fact.apply(restated.gold_fct_sales_master.withColumn(_QUARTER, quarter), replacing=in_quarter)
+        sales.apply(restated[SALES], replacing=in_quarter)
+    rebuilt = fact.apply(restated[FACT].withColumn(_QUARTER, quarter), replacing=in_quarter)
 
     # The other quarters' files are the same before and after, so one scan of them counts for both.
     was, stays, revenue = F.col("was"), F.col("stays"), F.col("net_revenue")

@@ -48,6 +48,8 @@ def full_refresh(
     a stream keeps current is left to that stream. If a rule of the `gate` fails, gold stays as it was.
     """
     warehouse.create()
+    if run_id:
+        warehouse.register()
     files.make_folder(warehouse.spark, landing)
     zone, run_id = LandingZone.scan(warehouse.spark, landing, feeds), run_id or uuid4().hex
     unwatched = [name for name in feeds if not is_watched(warehouse, name)]

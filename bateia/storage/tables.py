@@ -237,7 +237,8 @@ def _current_rows_query(version: Version, sources: Sequence[str]) -> str:
         remaining = f"{source} AS kept WHERE ({' OR '.join(replaced) or 'false'}) IS NOT TRUE"
         selects.append(f"SELECT {columns}, {number} AS _part FROM {remaining}")
     stored = f"({' UNION ALL '.join(selects)}) AS kept"
-    upserts = [select for select, part in zip(selects[1:], version.parts[1:]) if part.replaces_keys]
+    keyed = [number for number, part in enumerate(version.parts) if number and part.replaces_keys]
+    upserts = [f"SELECT {keys}, {number} AS _part FROM {sources[number]}" for number in keyed]
     if not upserts:
         return f"SELECT {columns} FROM {stored}"
     last_parts = f"SELECT {keys}, max(_part) AS _part FROM ({' UNION ALL '.join(upserts)}) GROUP BY {keys}"

@@ -158,6 +158,14 @@ def test_one_partition_can_be_replaced_added_or_emptied(warehouse, frame, max_pa
     assert stored_rows(table) == [(None, 3), (april, 20), (july, 70)]
 
 
+def test_replacing_an_upserted_row_does_not_bring_its_predecessor_back(warehouse, frame):
+    table = warehouse.gold.table("t", keys=["key"])
+    table.replace(frame(("a", 1)))
+    table.apply(frame(("a", 10)))
+    warehouse.gold.table("t").apply(frame(("a", 11)), replacing="n >= 10")
+    assert stored_rows(table) == [("a", 11)]
+
+
 def test_a_copy_in_another_layer_may_have_another_format(spark, warehouse, frame):
     target = Layer(spark, warehouse.gold.schema, warehouse.gold.folder, file_format="orc")
     warehouse.refined.write_table(frame(("a", 1)), "t")
@@ -174,7 +182,7 @@ def test_a_new_catalog_finds_the_stored_tables_again(spark, warehouse, frame):
         for entry in spark.catalog.listTables(schema.schema):
             spark.sql(f"DROP {kind} {schema.qualify(entry.name)}")
     warehouse.register()
-    assert (stored_rows(plain), stored_rows(warehouse.gold.open("growing"))) == ([("a", 1)], [("a", 2)])
+    assert (stored_rows(plain), stored_rows(warehouse.gold.table("growing"))) == ([("a", 1)], [("a", 2)])
 
 
 @pytest.mark.parametrize("max_parts", [2, 16])

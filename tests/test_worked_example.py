@@ -143,6 +143,15 @@ EXPECTED = {
     ),
     "dq_resent_order_items": ("true", "order_id resent_rows overstated_revenue", [("O3", 1, 50)]),
     "dq_detailed_gaps": ("table_name = 'FACT_SALES'", "record_id", [(None,), ("O4",)]),
+    "dq_near_miss_keys": ("true", "key_value suggested_key item_rows net_revenue", [("V-1", "V1", 1, 9)]),
+    "dq_unreadable_values": ("true", "column_name example", [("order_date", "soon"), ("quantity", "three")]),
+    "dq_unattributed_revenue": (
+        "view_column != 'channel_name'",
+        "view_column cause item_count net_revenue",
+        [("region_name", "NO_SELLER", 1, 2), ("region_name", "UNKNOWN_SELLER", 1, 9), ("year", "NO_DATE", 2, 6)],
+    ),
+    "dq_value_drift": ("has_drifted", "column_name load_month distance", [("status", date(2025, 4, 1), 1)]),
+    "ticket_resolution_times": ("true", "ticket_count open_tickets max_days_to_close", [(1, 0, 41)]),
     "dedupe_orders": ("order_id = 'O2'", "order_date", [(date(2025, 3, 1),)]),
     "dedupe_deliveries": ("order_id >= 'O3'", "order_id delivery_id shipping_cost", [("O3", "D3", 9), ("O4", "D4", 1)]),
     "gold_dim_clients": ("true", "customer_id segment is_inferred", [("C1", "GOVERNO", False)]),
