@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bateia.functions.columns import ColumnOrName
+from bateia.functions.columns import ColumnOrName, as_column
 from bateia.llm.arrays import run_offsets
 from bateia.operators.tasks import map_column, map_partitions
 
@@ -61,7 +61,7 @@ class Packed(NamedTuple):
 
 def text_or_empty(text: ColumnOrName) -> Column:
     """The column as text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
