@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers, in Spark SQL functions alone.
 
-A k-mer is a closed syncmer if the smallest of its s-mers, by hash, is its first or its last (Edgar,
+A k-mer is a closed syncmer if its smallest s-mer by hash, the leftmost of equals, is its first or last (Edgar,
 "Syncmers are more sensitive than minimizers", 2021). The choice depends on the k-mer alone, so a copied
 passage has the same anchors wherever it stands, and every passage of 2k - s bytes has at least one.
 """
@@ -67,27 +67,30 @@ class Syncmers:
 
     def _each_anchor(self, text: ColumnOrName, describe: Callable[[Column, Column], Column]) -> Column:
         def of_bytes(data: Column) -> Column:
-            count = F.length(data) - self.k + 1
-            starts = F.sequence(F.lit(1), F.length(data) - self.s + 1)
-            smers = F.transform(starts, lambda start: F.hash(F.substring(data, start, F.lit(self.s))))
-            kmers = F.sequence(F.lit(0), count - 1)
-            chosen = _once(smers, lambda hashes: F.filter(kmers, lambda at: self._is_closed(hashes, at)))
-            positions = F.when(count > 0, chosen).otherwise(F.array().cast("array<int>"))
-            return F.transform(positions, lambda at: describe(F.substring(data, at + 1, F.lit(self.k)), at))
+            def rank(start: Column) -> Column:
+                """The s-mer's hash in the high half and its start in the low one, so the leftmost of equals is less."""
+                return F.shiftleft(F.hash(F.substring(data, start, F.lit(self.s))).cast("long"), 32) + start
+
+            ranks = F.transform(F.sequence(F.lit(1), F.length(data) - self.s + 1), rank)
+            starts = F.when(F.length(data) >= self.k, _once(ranks, self._closed_starts))
+            starts = starts.otherwise(F.array().cast("array<int>"))
+            return F.transform(starts, lambda start: describe(F.substring(data, start, F.lit(self.k)), start - 1))
 
         return _once(text_or_empty(text).cast("binary"), of_bytes)
 
-    def _is_closed(self, hashes: Column, position: Column) -> Column:
-        """Whether an edge is the smallest. The tests nest to the right, so most k-mers end after a few."""
-        smers = [F.get(hashes, position + step if step else position) for step in range(self.k - self.s + 1)]
+    def _closed_starts(self, ranks: Column) -> Column:
+        """An s-mer opens a syncmer if it is less than all that follow within a k-mer, and closes one likewise."""
+        reach = self.k - self.s
+
+        def edges(direction: int, offset: int) -> Column:
+            def is_least(own: Column, index: Column) -> Column:
+                # The tests nest to the right, so that most s-mers are ruled out after a few.
+                tests = [own < F.get(ranks, index + direction * step) for step in range(reach, 0, -1)]
+                return reduce(lambda later, test: test & later, tests)
 
-        def is_smallest(edge: Column, others: list[Column]) -> Column:
-            return reduce(lambda later, test: test & later, [edge <= other for other in reversed(others)])
+            return F.transform(F.filter(ranks, is_least), lambda rank: rank.bitwiseAND(2**32 - 1).cast("int") - offset)
 
-        first, *inner, last = smers
-        if not inner:
-            return F.lit(True)
-        return F.when(first <= last, is_smallest(first, inner)).otherwise(is_smallest(last, inner))
+        return F.sort_array(F.concat(edges(1, 0), edges(-1, reach)))
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -20,7 +20,7 @@ def test_anchors_equal_those_of_the_definition(spark, syncmers):
         data, expected = contents[key], []
         for start in range(len(data) - k + 1):
             inner = [order[data[at : at + s]] for at in range(start, start + k - s + 1)]
-            if min(inner) in (inner[0], inner[-1]):
+            if inner.index(min(inner)) in (0, k - s):
                 expected.append(start)
         assert positions == expected
         assert all(later - earlier <= k - s for earlier, later in zip(positions, positions[1:]))
