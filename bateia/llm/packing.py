@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bateia.llm.arrays import offsets_of, owners, ranges
 from bateia.llm.batches import Packed, id_and_text, map_batches
 from bateia.llm.packing_plan import Run, plan_packing
-from bateia.llm.tokens import ENCODED_BATCH_BYTES, ID_TYPE, encoder
+from bateia.llm.tokens import ID_TYPE, encoder
 from bateia.operators.shape import aggregate, project
 from bateia.storage.scratch import materialize
 
@@ -42,7 +42,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACI
         return batch["doc_id"].take(row), piece, start, np.diff(cuts), Packed(ids.data, cuts).to_arrow()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_batches(id_and_text(documents), cut, schema, max_bytes=ENCODED_BATCH_BYTES)
+    return map_batches(id_and_text(documents), cut, schema)
 
 
 def pack_pieces(

@@ -34,6 +34,7 @@ _KIND_OF_BYTE = bytes(_KINDS.get(byte, _WORD) for byte in range(256))
 _CASE_OF_BYTE = np.array([bytes([byte]).isupper() + 2 * bytes([byte]).isdigit() for byte in range(256)])
 _REPEATED_WORD = 1 << 10
 _BIAS = 0
+_BATCH_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class QualityModel:
             features, values = hashed_ngrams(texts, bits)
             return _sigmoid(np.add.reduceat(weights[features.data] * values, features.offsets[:-1]))
 
-        return text_column(text, probabilities, "double", max_bytes=1 << 19)
+        return text_column(text, probabilities, "double", _BATCH_BYTES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new Parquet folder."""
@@ -100,7 +101,8 @@ def train_quality_model(
         return batch["doc_id"], batch["label"], features.to_arrow(), Packed(values, features.offsets).to_arrow()
 
     sample = _labelled_sample(id_and_text(documents), labels, label, training.max_examples)
-    vectors = materialize(map_batches(sample, vectorize, "doc_id long, label double, features binary, values binary"))
+    schema = "doc_id long, label double, features binary, values binary"
+    vectors = materialize(map_batches(sample, vectorize, schema, max_bytes=_BATCH_BYTES))
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(training.shards)).cast("int"))
     shards = sharded.repartitionById(training.shards, "shard").sortWithinPartitions("doc_id")
     state = np.zeros((2, 1 << training.feature_bits))

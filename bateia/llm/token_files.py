@@ -18,7 +18,7 @@ from bateia.llm import blobs
 from bateia.llm.arrays import offsets_of, run_offsets
 from bateia.llm.batches import BATCH_BYTES, Packed, id_and_text, slices
 from bateia.llm.seekable import SeekableReader, SeekableWriter
-from bateia.llm.tokens import ENCODED_BATCH_BYTES, ID_TYPE, encoder
+from bateia.llm.tokens import ID_TYPE, encoder
 from bateia.operators.joins import attach_lookup, drop_orphans
 from bateia.operators.tasks import map_partitions
 from bateia.storage import files
@@ -41,7 +41,7 @@ def write_token_files(
     data_folder = files.qualified(spark, f"{folder}/data")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        parts = (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODED_BATCH_BYTES))
+        parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
         if (first := next(parts, None)) is None:
             return
         shard, written = blobs.attempt_name(".zst"), 0

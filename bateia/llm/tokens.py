@@ -20,9 +20,9 @@ from bateia.llm.batches import END_MARK, Packed, text_column
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
-ENCODED_BATCH_BYTES = 6 << 20
 
-_REMEMBERED_CHUNKS = 600_000
+_CHUNKS_AT_ONCE = 1_000
+_REMEMBERED_CHUNKS = 170_000
 _REMEMBERED_CHUNK_BYTES = 32
 
 # A text may be cut between a byte of the first kind and one of the second.
@@ -49,11 +49,11 @@ def token_ids(text: ColumnOrName, tokenizer_file: str, end_id: int = 0) -> Colum
 
     A null or empty text gives `end_id` alone. Every executor must have the tokenizer file at that path.
     """
-    return text_column(text, lambda texts: encoder(tokenizer_file, end_id).encode(texts), "binary", ENCODED_BATCH_BYTES)
+    return text_column(text, lambda texts: encoder(tokenizer_file, end_id).encode(texts), "binary")
 
 
 class Encoder:
-    """Encodes batches of texts, and remembers the ids of a bounded number of chunks between them."""
+    """Encodes batches of texts, and remembers the ids of a bounded number of chunks that recur within one."""
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -67,17 +67,23 @@ class Encoder:
         texts = Packed.marked(column)
         cuts = _word_ends(texts) if self._may_cut else np.union1d(texts.offsets, texts.offsets[1:] - 1)
         chunks = Packed(texts.data, cuts).to_arrow().dictionary_encode()
-        ids = Packed.of(self._encode_distinct(chunks.dictionary).take(chunks.indices))
+        counts = np.bincount(chunks.indices.to_numpy()).tolist()
+        ids = Packed.of(self._encode_distinct(chunks.dictionary, counts).take(chunks.indices))
         return Packed(ids.data, ids.offsets[np.searchsorted(cuts, texts.offsets)]).to_arrow()
 
-    def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
+    def _encode_distinct(self, distinct: pa.Array, counts: list[int]) -> pa.Array:
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, chunks))
         new = [place for place, known in enumerate(ids) if known is None]
-        texts = [chunks[place].decode(errors="replace") for place in new]
-        for place, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids[place] = array("I", encoding.ids).tobytes()
-            if len(self._known) < _REMEMBERED_CHUNKS and len(chunks[place]) <= _REMEMBERED_CHUNK_BYTES:
+        # The library's result for one chunk takes a kilobyte, so only a few are held at a time.
+        for low in range(0, len(new), _CHUNKS_AT_ONCE):
+            places = new[low : low + _CHUNKS_AT_ONCE]
+            texts = [chunks[place].decode(errors="replace") for place in places]
+            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids[place] = array("I", encoding.ids).tobytes()
+        for place in new:
+            is_worth_keeping = counts[place] > 1 and len(chunks[place]) <= _REMEMBERED_CHUNK_BYTES
+            if is_worth_keeping and len(self._known) < _REMEMBERED_CHUNKS:
                 self._known[chunks[place]] = ids[place]
         return pa.array(ids, pa.large_binary())
 
