@@ -41,13 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def keeping_only_last(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove all that it has materialized but the last result, which no longer needs the rest."""
+    """When the block ends, remove all that it has materialized but the last result, which no longer needs the rest.
+
+    Inside another such block, that result counts as one of the outer block's.
+    """
     paths = []
     outer = _INTERMEDIATES.set(paths)
     try:
         yield
     finally:
         _INTERMEDIATES.reset(outer)
+        _INTERMEDIATES.get([]).extend(paths[-1:])
         for path in paths[:-1]:
             _discard(spark, path)
 

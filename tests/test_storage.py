@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bateia.operators.shape import local_frame
 from bateia.storage import files
 from bateia.storage.publishing import MissingTableError, SchemaChangeError, Version
-from bateia.storage.scratch import materialize, materialized, shared_folder
+from bateia.storage.scratch import keeping_only_last, materialize, materialized, shared_folder
 from bateia.storage.tables import Table
 from bateia.storage.warehouse import Layer
 from tests.support import Stopped, rows_of, settings
@@ -231,6 +231,16 @@ def test_scratch_data_lies_in_the_configured_shared_folder(spark, tmp_path, fram
     assert (tmp_path / "someone-elses").exists()
 
 
+def test_nested_blocks_leave_only_the_very_last_result(spark, frame):
+    with keeping_only_last(spark):
+        with keeping_only_last(spark):
+            first = materialize(frame(("a", 1)))
+            second = materialize(first)
+        last = materialize(second)
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (first, second, last)] == [False, False, True]
+    assert rows_of(last) == [("a", 1)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
