@@ -2,9 +2,11 @@
 
 Paragraphs earn points for length and commas and pass them to their ancestors, less with each level. An
 element's points are discounted by the share of its text that lies in links. The best element is kept,
-together with the siblings that score well too or read like prose.
+together with the siblings that score well too or read like prose. Markup that names the content only
+weighs on the scores, so a teaser in an `article` element does not displace a long story beside it.
 """
 
+import re
 from collections import defaultdict
 from itertools import accumulate
 
@@ -18,6 +20,7 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
 _ARTICLE_CHARS = 300
+_ARTICLE_WEIGHT = 4
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
 _PROSE_LINK_DENSITY = 0.25
@@ -26,6 +29,14 @@ _PARAGRAPHS = HEADINGS | {"p", "pre"}
 _PROSE = _PARAGRAPHS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
 _MENUS = {"div", "dl", "ol", "section", "table", "ul"}
 
+# Usual titles of comment threads, adverts and lists of other pages, in English, German, French and Spanish.
+_CLUTTER_TITLE = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|advertisement|sponsored"
+    r"|related (?:articles|posts|stories)|kommentare|anzeige|commentaires|publicité|comentarios|publicidad)"
+    r"(?: ?\(\d+\))? ?:?",
+    re.IGNORECASE,
+)
+
 
 def main_text(html: ColumnOrName) -> Column:
     """The article of each whole page: its blocks in page order, joined by blank lines.
@@ -53,12 +64,13 @@ class _ScoredPage:
         for block, keep in zip(page.blocks, wanted):
             if keep:
                 self._pass_points(block)
+        self._weigh_markup()
 
     def article(self) -> list[Block]:
         candidates = [element for element in self.points if self._link_density(element) < 1]
         if not candidates:
             return []
-        best = self._widened(self._declared(candidates) or max(candidates, key=self._score))
+        best = self._widened(max(candidates, key=self._score))
         kept = {best}
         for element in self.page.elements:
             if element in self.clutter or element.tag in _MENUS and self._link_density(element) > _MENU_LINK_DENSITY:
@@ -78,6 +90,14 @@ class _ScoredPage:
                 self.points[ancestor] += points * share
                 ancestor = ancestor.parent
 
+    def _weigh_markup(self) -> None:
+        """Favour elements named as content, and most of all a page's only `article`, against a long discussion."""
+        for element in self.points:
+            self.points[element] += _CONTENT_BONUS * element.is_content
+        articles = [element for element in self.points if element.tag == "article"]
+        if len(articles) == 1 and self._size(articles[0]) >= _ARTICLE_CHARS:
+            self.points[articles[0]] *= _ARTICLE_WEIGHT
+
     def _size(self, element: Element) -> int:
         return self.chars[element.end] - self.chars[element.first]
 
@@ -85,7 +105,7 @@ class _ScoredPage:
         return (self.link_chars[element.end] - self.link_chars[element.first]) / max(self._size(element), 1)
 
     def _score(self, element: Element) -> float:
-        return (self.points.get(element, 0) + _CONTENT_BONUS * element.is_content) * (1 - self._link_density(element))
+        return self.points.get(element, 0) * (1 - self._link_density(element))
 
     def _declared(self, candidates: list[Element]) -> Element | None:
         """The page's only `article`, if it holds real prose. A long discussion beside it would outscore it."""
@@ -129,10 +149,22 @@ def _clutter(page: Page) -> set[Element]:
         if holds_most and ancestor.tag in ("article", "div", "form") and chars[ancestor.first] <= chars[-1] / 10:
             wrappers.add(ancestor)
         ancestor = ancestor.parent
-    clutter = set()
+    clutter = _titled_as_clutter(page)
     for element in page.elements:
         if element.tag == "h1" and element.parent.tag == "header" and element.parent.parent.tag == "article":
             element.parent = element.parent.parent
         if element.parent in clutter or element.is_clutter and element not in wrappers:
             clutter.add(element)
     return clutter
+
+
+def _titled_as_clutter(page: Page) -> set[Element]:
+    """The boxes that open with a heading such as '12 comments', unless the page's headline follows in them."""
+    headlines = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
+    boxes = set()
+    for place, block in enumerate(page.blocks):
+        if block.element.tag in HEADINGS and _CLUTTER_TITLE.fullmatch(block.text):
+            box = block.element.parent
+            if box.parent and not box.is_content and box.first == place and headlines[box.end] == headlines[place]:
+                boxes.add(box)
+    return boxes

@@ -101,6 +101,8 @@ class Page(HTMLParser):
         if tag in _VOID or tag in _FRAME:
             return
         is_hidden, is_clutter, is_content = _classify(tag, dict(attrs))
+        # In a listing, names such as 'comment' are those of a syntax highlighter.
+        is_clutter = is_clutter and not (tag == "span" and (self._open_counts["pre"] or self._open_counts["code"]))
         if self._hidden_from is None and (is_hidden or is_clutter and tag not in _BLOCKS):
             self._hidden_from = len(self._open)
         self._open.append(tag)

@@ -20,6 +20,19 @@ CASES = {
     "no hints at all": (f"<div>{LINKS}</div><div>{BODY}<p>Ok.</p></div><div><div>© Site</div></div>", f"{TEXT}\n\nOk."),
     "longer comments": (f"<div class=post><p>Short.</p></div><section id=userComments>{REMARKS}</section>", "Short."),
     "unmarked remarks": (f"<main><article>{BODY}</article><div>{REMARKS}</div></main>", TEXT),
+    "teaser marked as the article": (
+        f"<div><div>{BODY * 15}</div></div><div>{LINKS}<article><p>{NOISE}</p><p>{C}</p></article></div>",
+        "\n\n".join([TEXT] * 15),
+    ),
+    "remarks known by their title": (f"<div>{BODY}</div><div><h3>12 Comments</h3>{REMARKS}</div>", TEXT),
+    "a heading about comments": (
+        f"<div><p>{A}</p><h2>Comments</h2><p>{B}</p></div>",
+        f"{A}\n\nComments\n\n{B}",
+    ),
+    "highlighted listing": (
+        f"<div>{BODY}<pre><code>x = 1 <span class='hljs-comment'># one</span></code></pre></div>",
+        f"{TEXT}\n\nx = 1 # one",
+    ),
     "clutter inside": (
         f"<article><p>{A}</p><div class='advert'>{NOISE}</div><form><p>{NOISE}</p></form><div>{LINKS}</div>"
         f"<script>var p = '</p>';</script><!-- <p>x</p> --><p hidden>x<p style='display: none'>x</p><p>{B}</article>",
