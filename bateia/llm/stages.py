@@ -1,13 +1,15 @@
-"""Keeping down the disk use of operators that shuffle several times."""
+"""Writing a long job's steps to shared storage: to keep its disk use down, and to resume it after a stop."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bateia.operators.tasks import map_column
+from bateia.storage import files
 from bateia.storage.scratch import materialize
 
 MAX_FILTER_BITS = 1 << 28
@@ -32,6 +34,19 @@ def stage(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, "false")
 
 
+def stage_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier run finished writing under `folder`, or else those of `compute`, written there now.
+
+    Each attempt has a subfolder of its own, so what a stopped one left behind is neither read nor overwritten.
+    """
+    attempts = (f"{folder}/{name}" for name in files.list_names(spark, folder))
+    path = next((path for path in attempts if files.exists(spark, f"{path}/_SUCCESS")), None)
+    if path is None:
+        path = f"{folder}/{uuid4().hex}"
+        compute().write.parquet(path)
+    return spark.read.parquet(files.as_pattern(path))
+
+
 def possibly_among(hashes: DataFrame, column: str) -> Column:
     """A filter to put before a join: true for each 64-bit hash in the column, and for about one in 30 others.
 

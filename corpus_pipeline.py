@@ -5,6 +5,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 stays null, a repeated row survives once, and an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from bateia.llm.near_duplicates import NearDuplicates
 from bateia.llm.packing import cut_pieces, pack_pieces
 from bateia.llm.queries import MIN_QUALITY, quality_model
 from bateia.llm.secret_scan import SecretScanner
-from bateia.llm.stages import stage
+from bateia.llm.stages import stage, stage_once
 from bateia.llm.tokens import default_tokenizer
 from bateia.sources.extracts import read_extract
+from bateia.storage.scratch import keeping_only_last
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read again by the next stage.
+
+    Results go to the shared scratch folder, and only the last one stays until the process ends. With a
+    `work_folder` all stay there, and a run that is repeated on it goes on after the last finished stage.
+    """
     docs = read_extract(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with keeping_only_last(spark):
+        for name, apply in STAGES:
+            compute = partial(apply, spark, docs, sf_dir)
+            with keeping_only_last(spark):
+                docs = stage_once(spark, f"{work_folder}/{name}", compute) if work_folder else stage(compute())
     return docs

@@ -3,11 +3,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bateia.llm.tokens import default_tokenizer
 from tests.llm.support import ODD_ROWS, in_any_order, prose, table
+from tests.support import Stopped, write_files
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -54,3 +56,19 @@ def test_masking_keeps_nulls_and_updates_the_length(spark):
 
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    folder = write_corpus(spark, tmp_path, [(1, "token=not-a-real-one")], [], [])
+    work = write_files(tmp_path / "work[1]", {"packing/unfinished/part-0.parquet": "cut off"})
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", corpus_pipeline.mask_secrets), ("packing", stop)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, work)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", stop), ("packing", corpus_pipeline.pack_sequences)])
+    (piece,) = corpus_pipeline.run(spark, folder, work).collect()
+    ids = np.frombuffer(piece.ids, "<u4").tolist()
+    assert Tokenizer.from_file(default_tokenizer()).decode(ids[:-1]) == "token=<SECRET>"
