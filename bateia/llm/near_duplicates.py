@@ -59,11 +59,12 @@ class NearDuplicates:
     def drop(self, documents: DataFrame) -> DataFrame:
         """One row of each group, that with the smallest id, with all its columns. A repeated row stays once."""
         with keeping_only_last(documents.sparkSession):
-            leaders = stage(self._with_leaders(documents).select("leader.doc_id", "leader.version").distinct())
-        rows = project(documents, "doc_id", version=F.xxhash64(text_or_empty("text")), row=F.struct("*"))
-        same_row = F.expr("rows.doc_id <=> leaders.doc_id AND rows.version = leaders.version")
-        once = rows.dropDuplicates(_ROW_KEY).alias("rows")
-        return once.join(leaders.alias("leaders"), same_row, "left_semi").select("row.*")
+            led = self._with_leaders(documents)
+            leaders = stage(project(led, key=F.struct("leader.doc_id", "leader.version")).distinct())
+        # Both steps go by one key, in which null ids are equal, so the texts are shuffled only once.
+        key = F.struct("doc_id", F.xxhash64(text_or_empty("text"))).cast(leaders.schema["key"].dataType)
+        once = project(documents, key=key, row=F.struct("*")).dropDuplicates(["key"])
+        return once.join(leaders, "key", "left_semi").select("row.*")
 
     def _with_leaders(self, documents: DataFrame) -> DataFrame:
         texts = id_and_text(documents).withColumn("version", F.xxhash64("text"))

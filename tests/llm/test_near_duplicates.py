@@ -15,6 +15,7 @@ from bateia.llm.near_duplicates import NearDuplicates
 from bateia.llm.set_links import remaining_links
 from bateia.operators.shape import local_frame
 from tests.llm.support import ODD_ROWS, in_any_order, prose, table
+from tests.support import executed_plan, settings
 
 
 def shingles(text: str | None) -> set:
@@ -99,5 +100,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order([rows[1], *rows[4:]])
 
 
+def test_dropping_shuffles_the_documents_once_and_keeps_a_null_id(spark):
+    documents = table(spark, [(None, "a b"), (None, "a b"), (1, "c"), (2, "c")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = NearDuplicates().drop(documents)
+        # One of the two shuffles is that of the leaders' keys.
+        assert executed_plan(kept).count("Exchange") == 2
+        assert in_any_order(row[:2] for row in kept.collect()) == in_any_order([(None, "a b"), (1, "c")])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert NearDuplicates().groups(table(spark, [])).collect() == []
