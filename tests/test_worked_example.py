@@ -10,7 +10,7 @@ from bateia.jobs import JOBS
 from bateia.session import run_concurrently
 from bateia.sources.schemas import LOADED_AT, SOURCE_FILE
 from tests.dirty_data import dirty_tables
-from tests.support import rows_of, write_extracts
+from tests.support import assert_same_table, rows_of, write_extracts
 
 
 def loaded(day: str) -> dict:
@@ -189,8 +189,13 @@ def test_repeating_every_header_notice_and_dimension_row_changes_no_report(spark
     repeated = ("erp_order_headers", "deliveries", "product_dump", "sellers", "legacy_regions", "crm_customers")
     doubled = write_extracts(tmp_path, **tables | {name: tables[name] * 2 for name in repeated})
 
+    # These checks count raw rows, so for a repeated table those columns double and nothing else changes.
+    raw_counts = {"dq_unreadable_values": ["row_count"], "dq_value_drift": ["row_count", "previous_rows"]}
+    copies = F.when(F.col("table_name").isin(*repeated), 2).otherwise(1)
+
     def compare(name: str) -> None:
-        assert rows_of(JOBS[name](spark, doubled)) == rows_of(JOBS[name](spark, dirty)), name
+        scaled = {column: F.col(column) * copies for column in raw_counts.get(name, [])}
+        assert_same_table(JOBS[name](spark, doubled), JOBS[name](spark, dirty).withColumns(scaled).toArrow(), name)
 
     run_concurrently(spark, compare, EXPECTED.keys() - {"source_file_lineage", "dq_detailed_gaps"})
 
