@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from bateia.functions.columns import ColumnOrName
 from bateia.llm.arrays import mix, owners, run_offsets
+from bateia.llm.bands import combined_bands, fill_from_bands
 from bateia.llm.batches import END_MARK, Packed, id_and_text, map_batches, text_column
 from bateia.llm.words import chain, hash_spans
-from bateia.operators.tasks import map_partitions
 from bateia.storage.scratch import materialize
 
 _SPACE, _WORD, _PUNCTUATION, _BREAK, _END = range(5)
@@ -108,10 +108,9 @@ def train_quality_model(
     state = np.zeros((2, 1 << training.feature_bits))
     for epoch in range(training.epochs):
         shared = spark.sparkContext.broadcast(state)
-        learned = map_partitions(shards, partial(_learn, training, shared, epoch), "state binary").collect()
-        shared.unpersist()
-        if learned:
-            state = np.mean([np.frombuffer(row.state).reshape(state.shape) for row in learned], axis=0)
+        averaged = combined_bands(shards, partial(_learn, training, shared, epoch), np.mean, "f8")
+        fill_from_bands(state.ravel(), averaged.collect())
+        shared.destroy()
     return QualityModel(training.weights(*state))
 
 
@@ -167,15 +166,15 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_ex
     return documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def _learn(training: Training, shared: Broadcast, epoch: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    """One epoch of FTRL-Proximal on one shard, starting from the shared state."""
+def _learn(training: Training, shared: Broadcast, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+    """The shared state after one epoch of FTRL-Proximal on one shard; None if the shard is empty."""
     examples = [
         (np.frombuffer(row["features"], np.int32), np.frombuffer(row["values"], np.float32), row["label"])
         for batch in batches
         for row in batch.to_pylist()
     ]
     if not examples:
-        return
+        return None
     z, squares = state = shared.value.copy()
     order = np.random.default_rng(epoch).permutation(max(len(examples), training.min_updates))
     for turn in order % len(examples):
@@ -186,4 +185,4 @@ def _learn(training: Training, shared: Broadcast, epoch: int, batches: Iterator[
         after = before + gradient * gradient
         z[features] = own_z + gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
         squares[features] = after
-    yield [[state.tobytes()]]
+    return state.ravel()
