@@ -1,7 +1,8 @@
 """Finding and masking credentials. All rules are compiled into one automaton that reads each byte once."""
 
 import re
-from collections.abc import Sequence
+from base64 import urlsafe_b64decode
+from collections.abc import Callable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -20,6 +21,16 @@ class Rule(NamedTuple):
     kind: str
     pattern: bytes
     min_length: int = 1
+    confirm: Callable[[bytes], bool] = bool
+    """A further test of the secret, for a structure that would multiply the automaton's states."""
+
+
+def _is_web_token(secret: bytes) -> bool:
+    """Three or more parts with JSON claims or a header that names `alg`; if `alg` comes first, also a cut-off token."""
+    header, *rest = secret.split(b".")
+    names_algorithm = b'"alg"' in urlsafe_b64decode(header[: len(header) // 4 * 4])
+    has_claims = any(part.startswith(b"eyJ") for part in rest[:-1])
+    return has_claims or (names_algorithm and len(rest) >= 2) or b"eyJhbGci" in secret
 
 
 GENERIC_RULES = (
@@ -31,7 +42,7 @@ GENERIC_RULES = (
 # Published formats of service tokens, key files and URLs with a password.
 FORMAT_RULES = (
     Rule("service_token", rb"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]+", 26),
-    Rule("web_token", rb"eyJhbGci[A-Za-z0-9_.-]+", 40),
+    Rule("web_token", rb"eyJ[A-Za-z0-9_.-]+", 40, _is_web_token),
     Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END", 40),
     Rule("url_password", rb"://[A-Za-z0-9._%-]+:([^\s:/@]+)@", 6),
 )
@@ -41,7 +52,7 @@ class SecretScanner:
     """Column functions over whole texts. A null text counts as an empty one, which holds no secret.
 
     Each rule takes its leftmost, longest matches that do not overlap, and then drops those whose secret
-    is too short. Matches of different rules may overlap. Rows are judged one by one, by their text alone.
+    is too short or unconfirmed. Matches of different rules may overlap. Each row is judged by its text alone.
     """
 
     def __init__(self, rules: Sequence[Rule] = GENERIC_RULES + FORMAT_RULES):
@@ -60,9 +71,10 @@ class SecretScanner:
         """Start, rule number, end and the secret's own range, all as positions in the batch's bytes."""
         findings = []
         for start, number, end in self._scanner.matches(texts.data):
-            pattern = re.compile(self._rules[number].pattern)
+            rule = self._rules[number]
+            pattern = re.compile(rule.pattern)
             low, high = pattern.fullmatch(texts.data, start, end).span(pattern.groups)
-            if high - low >= self._rules[number].min_length:
+            if high - low >= rule.min_length and rule.confirm(texts.data[low:high].tobytes()):
                 findings.append((start, number, end, (low, high)))
         return sorted(findings)
 

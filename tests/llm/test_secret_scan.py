@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from base64 import urlsafe_b64encode
 
 import numpy as np
 import pytest
@@ -81,6 +82,24 @@ def test_spans_are_counted_in_code_points_and_never_cross_rows(spark, tmp_path):
     }
 
 
+def test_web_tokens_are_found_whatever_their_header_starts_with(spark):
+    def token(*parts: bytes) -> str:
+        return ".".join(urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+
+    # These tokens are made up for the test.
+    headers = [b'{"alg":"HS256"}', b'{"typ":"JWT","alg":"HS256"}', b'{"kid":"example","alg":"RS256"}']
+    claims, noise = b'{"sub":"nobody-at-all"}', b"not a real signature"
+    bodies = [(claims, noise), (claims, b""), (b"", noise), (noise,) * 4]
+    tokens = [token(header, *body) for header in headers for body in bodies] + [token(headers[0], claims)]
+    harmless = [token(claims * 3), "keyJoinOperator.someRatherLongFieldName.anotherMethodName"]
+    expected = {f"Bearer {text} ok": ("Bearer <SECRET> ok", ["web_token"]) for text in tokens}
+    expected |= {text: (text, []) for text in harmless}
+
+    texts, scanner = table(spark, list(enumerate(expected))), SecretScanner()
+    found = texts.select("text", scanner.masked("text"), scanner.spans("text").kind).collect()
+    assert {text: (masked, kinds) for text, masked, kinds in found} == expected
+
+
 def test_only_the_secrets_are_masked(spark):
     cases = {
         f"é token: \"{'ab12' * 6}\" and {ACCESS_KEY}": 'é token: "<SECRET>" and <SECRET>',
