@@ -27,7 +27,6 @@ from bateia.storage.scratch import materialize
 _LEAKS = "array<struct<item_id: long, overlap: double, has_answer: boolean, cosine: double>>"
 _CLOSING_WORDS = 5
 _QUERIES_AT_ONCE = 512
-_PASSAGES_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,6 @@ class Decontamination:
     min_excerpt_words: int = 24
     min_words: int = 8
     rank: int = 128
-    fit_passages: int = 50_000
-    """The most corpus passages that the space is fitted to. Frequencies and the search cover all of them."""
     block_bytes: int = 4 << 20
     """A larger benchmark is searched in several blocks of items, each with its own space."""
 
@@ -65,19 +62,15 @@ class Decontamination:
         return documents.where(F.size(self._leaks(documents, benchmark)) == 0)
 
     def indexes(self, documents: DataFrame, benchmark: DataFrame) -> Iterator["ItemIndex"]:
-        """One index per block of items. Items weigh as much in its space as the whole sample of the corpus."""
-        texts = id_and_text(documents)
-        idf, blocks = latent.inverse_frequencies(texts.select("text"))
-        drawn = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(blocks, 1))) < self.fit_passages)
-        sample = materialize(latent.passage_terms(drawn).orderBy(F.xxhash64("terms")).limit(self.fit_passages))
-        sampled = max(sample.count(), 1)
+        """One index per block of items. Its space is fitted to every passage; the items weigh as much as the corpus."""
+        corpus = materialize(latent.text_terms(id_and_text(documents).select("text")))
+        idf, passages = latent.inverse_frequencies(corpus)
         for items in self._blocks(benchmark):
             words = latent.plain_words(items["text"].combine_chunks())
             queries = latent.Passages.of(words).terms()
-            weights = np.full(len(queries), math.sqrt(sampled / max(len(queries), 1)))
+            weights = np.full(len(queries), math.sqrt(max(passages, 1) / max(len(queries), 1)))
             own = documents.sparkSession.createDataFrame(pa.table({"terms": queries, "weight": weights}))
-            tasks = math.ceil((sampled + len(queries)) / _PASSAGES_PER_TASK)
-            rows = sample.withColumn("weight", F.lit(1.0)).unionByName(own).repartition(tasks)
+            rows = latent.in_few_tasks(corpus.withColumn("weight", F.lit(1.0)).union(own), passages + len(queries))
             yield ItemIndex(items, words, idf, latent.term_vectors(rows, idf, self.rank), self)
 
     def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:

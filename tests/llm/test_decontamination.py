@@ -125,3 +125,25 @@ def test_empty_tables(spark):
     search, items = Decontamination(rank=8), table(spark, [(1, prose(1, 30))], "item_id long, text string")
     assert search.mark(table(spark, []), items).collect() == []
     assert search.drop(table(spark, [(1, None), (2, "")]), items.limit(0)).count() == 2
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    # Made up for the test: 75,000 passages, and in each text one word that no other has.
+    texts = [(n, f"only{n} " + "filler " * 4015) for n in range(300)]
+    (index,) = Decontamination(rank=8).indexes(table(spark, texts), table(spark, [(1, prose(1, 30), None)], BENCHMARK))
+    own_terms = latent.terms_of(latent.plain_words(pa.array([f"only{n}" for n in range(300)])).data)
+    assert index._term_vectors[own_terms].any(axis=1).all()
+
+
+def test_whole_texts_give_the_same_space_as_their_passages_one_by_one(spark):
+    texts = [prose(n % 5, 7 * n) for n in range(30)] + ["", "again " * 3000]
+    passages = latent.Passages.of(latent.plain_words(pa.array(texts)))
+    rows = latent.text_terms(table(spark, list(enumerate(texts))).select("text")).selectExpr("*", "1D AS weight")
+    idf, count = latent.inverse_frequencies(rows)
+    basis = latent.term_vectors(rows, idf, rank=4, power_iterations=3)() / np.maximum(idf, 1e-9)[:, None]
+
+    counts = [np.bincount(np.frombuffer(terms, "u2"), minlength=latent.TERMS) for terms in passages.terms().to_pylist()]
+    matrix = np.array(counts) * idf
+    assert count == len(matrix) and np.allclose(passages.squared_lengths(idf), (matrix**2).sum(axis=1))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    assert ((matrix @ basis) ** 2).sum() >= 0.99 * np.linalg.eigvalsh(matrix @ matrix.T)[-4:].sum()
