@@ -40,7 +40,7 @@ def _extract(pages: DataFrame, args: Namespace) -> DataFrame:
 
 
 def _train(documents: DataFrame, args: Namespace) -> None:
-    spark, training = documents.sparkSession, Training(max_examples=args.max_examples)
+    spark, training = documents.sparkSession, Training(shard_examples=args.shard_examples)
     train_quality_model(documents, spark.read.parquet(args.labels), training=training).save(spark, args.output)
 
 
@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     add_command("extract", _extract, "turn pages into documents of their main text")
     train = add_command("train", _train, "fit a quality model and save it")
     train.add_argument("--labels", required=True, help="Parquet table of doc_id and quality, 0 or 1")
-    train.add_argument("--max-examples", type=int, default=Training.max_examples, help="most documents to learn from")
+    train.add_argument("--shard-examples", type=int, default=Training.shard_examples, help="labels per learning task")
     keep = add_command("filter", _filter, "keep the documents that a quality model accepts")
     keep.add_argument("--model", required=True, help="the folder that `train` wrote")
     keep.add_argument("--min-score", type=float, default=MIN_QUALITY, help="lowest score that stays")

@@ -5,10 +5,12 @@ and digits, of punctuation, or of line breaks. Single words and pairs are hashed
 by their shape (case, length, repetition), which carries over to words that no labelled text has.
 """
 
+import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 from bateia.functions.columns import ColumnOrName
 from bateia.llm.arrays import mix, owners, run_offsets
 from bateia.llm.bands import combined_bands, fill_from_bands
-from bateia.llm.batches import END_MARK, Packed, id_and_text, map_batches, text_column
+from bateia.llm.batches import END_MARK, Packed, id_and_text, slices, text_column
+from bateia.llm.stages import possibly_among, stage
 from bateia.llm.words import chain, hash_spans
-from bateia.storage.scratch import materialize
 
 _SPACE, _WORD, _PUNCTUATION, _BREAK, _END = range(5)
 _KINDS = {
@@ -35,17 +37,18 @@ _CASE_OF_BYTE = np.array([bytes([byte]).isupper() + 2 * bytes([byte]).isdigit()
 _REPEATED_WORD = 1 << 10
 _BIAS = 0
 _BATCH_BYTES = 1 << 19
+_EXAMPLES_AT_ONCE = 5_000
 
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted."""
 
-    max_examples: int = 20_000
-    """The most labelled documents to learn from. They are chosen by a hash of their ids."""
     feature_bits: int = 18
     shards: int = 4
-    """Tasks that learn side by side. Their states are averaged after each epoch."""
+    """The fewest tasks that learn side by side. Their states are averaged after each epoch."""
+    shard_examples: int = 20_000
+    """There are as many more tasks as it takes to give each about this many labels at most."""
     epochs: int = 3
     min_updates: int = 1_500
     """A shard with fewer examples goes over them several times per epoch."""
@@ -89,27 +92,17 @@ class QualityModel:
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
 ) -> QualityModel:
-    """Fit a model to the documents that `labels` marks 0 or 1 by `doc_id`.
+    """Fit a model to all documents that `labels` marks 0 or 1 by `doc_id`.
 
     Null labels and ids teach nothing. Several labels of one id are averaged, and of several texts with
     one id the greatest counts. Other columns are ignored. Without examples, every text scores 0.5.
     """
-    spark = documents.sparkSession
-
-    def vectorize(batch: pa.RecordBatch) -> Sequence:
-        features, values = hashed_ngrams(batch["text"], training.feature_bits)
-        return batch["doc_id"], batch["label"], features.to_arrow(), Packed(values, features.offsets).to_arrow()
-
-    sample = _labelled_sample(id_and_text(documents), labels, label, training.max_examples)
-    schema = "doc_id long, label double, features binary, values binary"
-    vectors = materialize(map_batches(sample, vectorize, schema, max_bytes=_BATCH_BYTES))
-    sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(training.shards)).cast("int"))
-    shards = sharded.repartitionById(training.shards, "shard").sortWithinPartitions("doc_id")
+    spark, shards = documents.sparkSession, _labelled_shards(id_and_text(documents), labels, label, training)
     state = np.zeros((2, 1 << training.feature_bits))
     for epoch in range(training.epochs):
         shared = spark.sparkContext.broadcast(state)
         averaged = combined_bands(shards, partial(_learn, training, shared, epoch), np.mean, "f8")
-        fill_from_bands(state.ravel(), averaged.collect())
+        fill_from_bands(state.ravel(), stage(averaged).collect())
         shared.destroy()
     return QualityModel(training.weights(*state))
 
@@ -159,30 +152,40 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    marks = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
-    present = marks.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.hash("doc_id"), "doc_id").limit(max_examples)
-    return documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+def _labelled_shards(documents: DataFrame, labels: DataFrame, label: str, training: Training) -> DataFrame:
+    """Every labelled `text` with its `label`, one shard to a partition. The shuffle that deals them also pairs them."""
+    marks = labels.dropna(subset=["doc_id", label]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    marks = stage(marks.agg(F.avg(label).cast("double").alias("label")).withColumn("hash", F.xxhash64("doc_id")))
+    texts = documents.dropna(subset="doc_id").withColumn("hash", F.xxhash64("doc_id"))
+    both = texts.where(possibly_among(marks, "hash", documents.count())).unionByName(marks, allowMissingColumns=True)
+    count = max(training.shards, math.ceil(marks.count() / training.shard_examples))
+    dealt = both.withColumn("shard", F.pmod("hash", F.lit(count)).cast("int")).repartitionById(count, "shard")
+    paired = dealt.groupBy("shard", "doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
+    return paired.dropna().sortWithinPartitions("shard", "doc_id").select("text", "label")
+
+
+def _examples(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Each row's features, their values and its label. They are larger than the text, so they are never stored."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _BATCH_BYTES)):
+        features, values = hashed_ngrams(part["text"], bits)
+        for (low, high), label in zip(pairwise(features.offsets.tolist()), part["label"].to_pylist()):
+            yield features.data[low:high], values[low:high], label
 
 
 def _learn(training: Training, shared: Broadcast, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
     """The shared state after one epoch of FTRL-Proximal on one shard; None if the shard is empty."""
-    examples = [
-        (np.frombuffer(row["features"], np.int32), np.frombuffer(row["values"], np.float32), row["label"])
-        for batch in batches
-        for row in batch.to_pylist()
-    ]
-    if not examples:
-        return None
+    waiting, chance, updates = _examples(batches, training.feature_bits), np.random.default_rng(epoch), 0
     z, squares = state = shared.value.copy()
-    order = np.random.default_rng(epoch).permutation(max(len(examples), training.min_updates))
-    for turn in order % len(examples):
-        features, values, label = examples[turn]
-        own_z, before = z.take(features), squares.take(features)
-        weights = training.weights(own_z, before)
-        gradient = (_sigmoid(weights @ values) - label) * values
-        after = before + gradient * gradient
-        z[features] = own_z + gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-        squares[features] = after
-    return state.ravel()
+    while examples := list(islice(waiting, _EXAMPLES_AT_ONCE)):
+        order = chance.permutation(max(len(examples), training.min_updates - updates))
+        for turn in order % len(examples):
+            features, values, label = examples[turn]
+            own_z, before = z.take(features), squares.take(features)
+            weights = training.weights(own_z, before)
+            gradient = (_sigmoid(weights @ values) - label) * values
+            after = before + gradient * gradient
+            z[features] = own_z + gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
+            squares[features] = after
+        updates += len(order)
+        examples.clear()
+    return state.ravel() if updates else None

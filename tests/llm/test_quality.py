@@ -58,3 +58,10 @@ def test_without_examples_every_text_scores_one_half(spark):
     model = train_quality_model(table(spark, []), table(spark, [], LABELS), training=QUICK)
     assert table(spark, [(1, "any text")]).select(model.score("text")).first()[0] == 0.5
     assert table(spark, []).select(model.score("text")).collect() == []
+
+
+def test_every_one_of_many_labelled_documents_is_learned_from(spark):
+    documents = spark.range(45_000).selectExpr("id AS doc_id", "concat('only', id) AS text", "int(id % 2) AS quality")
+    model = train_quality_model(documents, documents, training=Training(epochs=1, shards=2, l1=0.0))
+    features, _ = hashed_ngrams(pa.array([f"only{n}" for n in range(45_000)]), 18)
+    assert np.array_equal(np.flatnonzero(model.weights), np.unique(features.data))
