@@ -20,7 +20,7 @@ from bateia.sources.extracts import read_extract
 from bateia.sources.listing import FileSet
 from bateia.sources.schemas import LOADED_AT
 from bateia.storage.tables import Table
-from tests.support import settings, shuffled_rows_by_task, write_extracts, write_files
+from tests.support import add_load, settings, shuffled_rows_by_task, write_extracts, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -149,3 +149,15 @@ def test_no_report_needs_a_broadcast_a_cross_join_or_python(spark, dirty):
     for name, plan in zip(names, plans):
         assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan), name
         assert ("BroadcastExchange" in plan) == (name in sliced), name
+
+
+def test_a_small_load_does_not_shuffle_the_rows_of_untouched_orders(spark, tmp_path, warehouse):
+    old = [{"order_id": f"O{n}", "order_ref": f"O{n}", "seller_id": "V1"} for n in range(10_000)]
+    folder = write_extracts(tmp_path / "extracts", erp_order_items=old, erp_order_headers=old, deliveries=old)
+    JOBS["incremental_fct_sales"](spark, folder, warehouse)
+    corrections = [{"order_id": f" o{n}", "seller_id": "V2", LOADED_AT: datetime(2025, 12, 24)} for n in range(20)]
+    add_load(folder, "erp_order_headers", corrections)
+    with settings(spark, NO_BROADCAST), shuffled_rows_by_task(spark) as counts:
+        fact = JOBS["incremental_fct_sales"](spark, folder, warehouse)
+    assert sum(counts) < 2_000
+    assert dict(fact.groupBy("seller_id").count().collect()) == {"V1": 9_980, "V2": 20}
