@@ -51,7 +51,8 @@ def stream_feed(
             target.apply(rows, batch.progress)
 
     def load(batch: Batch) -> None:
-        with materialized(spark, batch.rows) as listing:
+        # Spark plans as many tasks as reading the files would take, but only their names and sizes are needed here.
+        with materialized(spark, batch.rows.coalesce(spark.sparkContext.defaultParallelism)) as listing:
             records = raw_records(feed, FileSet.of(listing))
             if REJECTED_LINE not in records.columns:
                 append(batch, table, records)

@@ -6,6 +6,7 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from bateia.sources.extracts import read_extract
 from bateia.sources.listing import FileSet
 from bateia.sources.schemas import LOADED_AT
 from bateia.storage.tables import Table
+from bateia.streaming.ingest import stream_feed
 from tests.support import add_load, settings, shuffled_rows_by_task, write_extracts, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -161,3 +163,16 @@ def test_a_small_load_does_not_shuffle_the_rows_of_untouched_orders(spark, tmp_p
         fact = JOBS["incremental_fct_sales"](spark, folder, warehouse)
     assert sum(counts) < 2_000
     assert dict(fact.groupBy("seller_id").count().collect()) == {"V1": 9_980, "V2": 20}
+
+
+def test_a_stream_starts_far_fewer_tasks_than_it_has_files(spark, tmp_path, warehouse):
+    count = spark.sparkContext.defaultParallelism * 50
+    landing = write_files(tmp_path / "landing", {f"erp_order_items/{n}.csv": "order_id\nO1\n" for n in range(count)})
+
+    def next_task_id() -> int:
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    first, before = next_task_id(), spark.conf.getAll
+    assert stream_feed(landing, warehouse, "erp_order_items").count() == count
+    assert next_task_id() - first < count / 4
+    assert spark.conf.getAll == before
