@@ -16,6 +16,7 @@ from bateia.operators.shape import aggregate
 from bateia.storage.scratch import materialize
 
 MAX_GROUP_ROWS = 100_000
+TASK_ROWS = 250_000
 
 Order = Sequence[ColumnOrName]
 _SLICE = "_slice"
@@ -101,15 +102,21 @@ def by_group(
 ) -> DataFrame:
     """Run `calculate` with ordinary windows on ordinary groups, and with sliced ones on the rest.
 
-    A first pass over the keys finds the groups' sizes. All steps on ordinary groups share one shuffle.
+    A first pass over the keys finds the groups' sizes. All steps on ordinary groups share one shuffle. Each
+    step holds a task's rows once more, so that shuffle gets a partition for every `TASK_ROWS` rows at least.
     """
+    spark, sizes = rows.sparkSession, rows.groupBy(*keys).count()
+    total, largest = sizes.select(zero_if_null(F.sum("count")), zero_if_null(F.max("count"))).first()
 
     def in_one_task_each(groups: DataFrame) -> DataFrame:
-        return calculate(groups.repartition(*keys), GroupWindows(keys))
+        if total <= TASK_ROWS * spark.sparkContext.defaultParallelism:
+            return calculate(groups.repartition(*keys), GroupWindows(keys))
+        # With fewer partitions than the session's, a join would shuffle the rows again.
+        tasks = max(-(-total // TASK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return calculate(groups.repartition(tasks, *keys), GroupWindows(keys))
 
-    sizes = rows.groupBy(*keys).count()
-    oversized = materialize(sizes.where(F.col("count") > max_group_rows).select(*keys))
-    if oversized.isEmpty():
+    if largest <= max_group_rows:
         return in_one_task_each(rows)
+    oversized = materialize(sizes.where(F.col("count") > max_group_rows).select(*keys))
     ordinary, large = (splittable_join(rows, oversized, keys, how, null_safe=True) for how in ("anti", "semi"))
     return in_one_task_each(ordinary).unionByName(calculate(materialize(large), SlicedWindows(keys)))

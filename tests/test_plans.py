@@ -176,3 +176,20 @@ def test_a_stream_starts_far_fewer_tasks_than_it_has_files(spark, tmp_path, ware
     assert stream_feed(landing, warehouse, "erp_order_items").count() == count
     assert next_task_id() - first < count / 4
     assert spark.conf.getAll == before
+
+
+@pytest.fixture(scope="module")
+def many_orders(tmp_path_factory) -> str:
+    """Extracts with 10,000 orders of four items each."""
+    items = [{"order_id": f"O{n // 4}", "product_code": f"P{n % 4}", "total_item": "2"} for n in range(40_000)]
+    deliveries = [{"order_ref": f"O{n}", "cost": "1.01"} for n in range(10_000)]
+    return write_extracts(tmp_path_factory.mktemp("many"), erp_order_items=items, deliveries=deliveries)
+
+
+def test_freight_is_allocated_in_as_many_tasks_as_the_items_call_for(spark, many_orders, monkeypatch):
+    monkeypatch.setattr("bateia.operators.windows.TASK_ROWS", 400)
+    with settings(spark, NO_BROADCAST):
+        shares = JOBS["freight_allocation"](spark, many_orders)
+        tasks = shares.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("allocated_freight")).collect()
+    assert max(rows for _, rows, _ in tasks) < 800
+    assert sum(freight for *_, freight in tasks) == 10_100
