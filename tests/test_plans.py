@@ -18,11 +18,12 @@ from bateia.plans.loads import loaded_between, loaded_on
 from bateia.session import run_concurrently
 from bateia.sources.delimited import DelimitedFiles
 from bateia.sources.extracts import read_extract
+from bateia.sources.feeds import ARCHIVED_FEEDS
 from bateia.sources.listing import FileSet
 from bateia.sources.schemas import LOADED_AT
 from bateia.storage.tables import Table
 from bateia.streaming.ingest import stream_feed
-from tests.support import add_load, settings, shuffled_rows_by_task, write_extracts, write_files
+from tests.support import add_load, assert_same_table, settings, shuffled_rows_by_task, write_extracts, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -193,3 +194,13 @@ def test_freight_is_allocated_in_as_many_tasks_as_the_items_call_for(spark, many
         tasks = shares.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("allocated_freight")).collect()
     assert max(rows for _, rows, _ in tasks) < 800
     assert sum(freight for *_, freight in tasks) == 10_100
+
+
+@pytest.mark.parametrize("name", ["erp_order_items", "support_tickets"])
+def test_a_compressed_archive_is_less_than_half_as_large_and_gives_the_same_rows(spark, dirty, tmp_path, name):
+    feed, rows = ARCHIVED_FEEDS[name], read_extract(spark, dirty, name)
+    feed.write(rows, str(tmp_path / "plain"))
+    feed.write(rows, str(tmp_path / "packed"), compress=True)
+    plain, packed = (FileSet.under(spark, str(tmp_path / folder)) for folder in ("plain", "packed"))
+    assert packed.size < plain.size / 2
+    assert_same_table(feed.read(packed), rows.toArrow())
