@@ -204,3 +204,13 @@ def test_a_compressed_archive_is_less_than_half_as_large_and_gives_the_same_rows
     plain, packed = (FileSet.under(spark, str(tmp_path / folder)) for folder in ("plain", "packed"))
     assert packed.size < plain.size / 2
     assert_same_table(feed.read(packed), rows.toArrow())
+
+
+def test_the_first_build_of_an_incremental_fact_shuffles_no_row_just_to_pick_it(spark, tmp_path, warehouse):
+    rows = [{"order_id": f"O{n}", "order_ref": f"O{n}"} for n in range(10_000)]
+    folder = write_extracts(tmp_path / "extracts", erp_order_items=rows, erp_order_headers=rows, deliveries=rows)
+    with settings(spark, NO_BROADCAST), shuffled_rows_by_task(spark) as counts:
+        fact = JOBS["incremental_fct_sales"](spark, folder, warehouse)
+    # Per order: three rows for its load days, three for its header and delivery, and two to join its item.
+    assert sum(counts) < 8.1 * len(rows)
+    assert fact.count() == len(rows)
