@@ -214,3 +214,13 @@ def test_the_first_build_of_an_incremental_fact_shuffles_no_row_just_to_pick_it(
     # Per order: three rows for its load days, three for its header and delivery, and two to join its item.
     assert sum(counts) < 8.1 * len(rows)
     assert fact.count() == len(rows)
+
+
+@pytest.mark.parametrize("name", ["analytics_master_view"])
+def test_the_sales_fact_is_built_in_as_many_tasks_as_its_items_call_for(spark, many_orders, monkeypatch, name):
+    monkeypatch.setattr("bateia.plans.build.TASK_ITEMS", 400)
+    monkeypatch.setattr("bateia.plans.build._TASK_BYTES", 8 << 10)
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+    with settings(spark, NO_BROADCAST | small_tasks), shuffled_rows_by_task(spark) as counts:
+        JOBS[name](spark, many_orders)
+    assert 0 < max(counts) < 2_000
