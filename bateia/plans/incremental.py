@@ -10,6 +10,7 @@ from bateia.functions.numbers import money_sum, zero_if_null
 from bateia.layers.gold import FACT_COLUMNS
 from bateia.layers.model import SalesModel, Source, open_job
 from bateia.operators.joins import find_orphans, splittable_join
+from bateia.operators.key_sets import KeySet
 from bateia.operators.shape import aggregate, project, union_all
 from bateia.plans.build import store_tables
 from bateia.plans.ingest import withdrawn_table
@@ -23,6 +24,7 @@ from bateia.plans.restating import (
     last_changes,
     order_mentions,
     order_tables,
+    raw_rows_of,
     restated_tables,
     take_in,
 )
@@ -117,8 +119,10 @@ def _quarantine(warehouse: Warehouse, name: str, is_faulty: Column) -> DataFrame
 def _restate_remaining(model: SalesModel, warehouse: Warehouse, orders: DataFrame) -> None:
     """An order may lose all its rows, which no batch can express, so the other orders' rows are copied over."""
     remaining, tables = {name: model.raw(name) for name in ORDER_COLUMNS}, order_tables(warehouse)
-    mentions = splittable_join(order_mentions(remaining), orders, "order_id", "left_semi")
-    for name, rows in restated_tables(model, last_changes(mentions), remaining).items():
+    own = raw_rows_of(model, KeySet(orders, "order_id"))
+    changes = last_changes(splittable_join(order_mentions(own), orders, "order_id", "left_semi"))
+    narrowed = SalesModel(model.spark, own.__getitem__, model.rules)
+    for name, rows in restated_tables(narrowed, changes, remaining).items():
         version = tables[name].version()
         others = find_orphans(tables[name].read().dropna(subset="order_id"), orders, "order_id")
         everything = union_all([others, rows], fill_missing=True)

@@ -216,11 +216,22 @@ def test_the_first_build_of_an_incremental_fact_shuffles_no_row_just_to_pick_it(
     assert fact.count() == len(rows)
 
 
-@pytest.mark.parametrize("name", ["analytics_master_view"])
-def test_the_sales_fact_is_built_in_as_many_tasks_as_its_items_call_for(spark, many_orders, monkeypatch, name):
+def test_the_sales_fact_is_built_in_as_many_tasks_as_its_items_call_for(spark, many_orders, monkeypatch):
     monkeypatch.setattr("bateia.plans.build.TASK_ITEMS", 400)
     monkeypatch.setattr("bateia.plans.build._TASK_BYTES", 8 << 10)
     small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
     with settings(spark, NO_BROADCAST | small_tasks), shuffled_rows_by_task(spark) as counts:
-        JOBS[name](spark, many_orders)
+        JOBS["analytics_master_view"](spark, many_orders)
     assert 0 < max(counts) < 2_000
+
+
+def test_a_withdrawal_does_not_shuffle_the_raw_rows_of_other_orders(spark, tmp_path, warehouse):
+    rows = [{"order_id": f"O{n}", "order_ref": f"O{n}"} for n in range(10_000)]
+    items = [*rows, {"order_id": "O1", LOADED_AT: datetime(2025, 6, 3)}]
+    folder = write_extracts(tmp_path / "extracts", erp_order_items=items, erp_order_headers=rows, deliveries=rows)
+    JOBS["withdraw_faulty_loads"](spark, folder, warehouse, date(2020, 1, 1), date(2020, 1, 1))
+    with settings(spark, NO_BROADCAST), shuffled_rows_by_task(spark) as counts:
+        orders = JOBS["withdraw_faulty_loads"](spark, folder, warehouse)
+    # Only the three derived tables are shuffled, as they are copied.
+    assert sum(counts) < 3.1 * len(rows)
+    assert [(row.order_id, row.items_before, row.items_after) for row in orders.collect()] == [("O1", 2, 1)]
