@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from bateia.llm import blobs
-from bateia.llm.arrays import offsets_of, owners, ranges, run_offsets
+from bateia.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
 from bateia.llm.bands import BANDS, combined_bands, fill_from_bands
 from bateia.llm.batches import Packed, map_batches, slices
 from bateia.llm.words import folding, hash_words
@@ -32,6 +32,7 @@ PASSAGE_WORDS = 2 * BLOCK_WORDS
 
 _PADDING = 0
 _OVERSAMPLING = 8
+_SKETCH_ENTRIES = 4
 _BATCH_BYTES = 1 << 19
 _ROWS_IN_CACHE = 1 << 10
 _FEWEST_TASK_PASSAGES = 25_000
@@ -159,9 +160,9 @@ def term_vectors(passages: DataFrame, idf: np.ndarray, rank: int, power_iteratio
     Each passage in a row's `terms` stands for a TF-IDF vector of length `weight`. The rows stay on the executors.
     """
     width = rank + _OVERSAMPLING
-    basis = partial(_random_basis, idf, width)
-    for remaining in range(power_iterations, -1, -1):
-        basis = _next_basis(passages, idf, basis, width, is_last=not remaining)
+    basis = _next_basis(passages, idf, partial(_random_basis, idf, width), width, partial(_sketch, idf, width))
+    for done in range(1, power_iterations + 1):
+        basis = _next_basis(passages, idf, basis, width, partial(_multiply, idf, basis), done == power_iterations)
     return partial(_leading_columns, basis, rank)
 
 
@@ -179,22 +180,45 @@ def _leading_columns(basis: Basis, rank: int) -> np.ndarray:
     return np.ascontiguousarray(basis()[:, -rank:])
 
 
-def _next_basis(passages: DataFrame, idf: np.ndarray, basis: Basis, width: int, is_last: bool) -> Basis:
-    """An orthonormal basis of Y = A'AB. The tasks' products are added up by bands of terms. Without rows, B stays.
-
-    The last one consists of the eigenvectors of Y (B'Y)^-1 Y', which approximates A'A without another pass over A.
+def _sketch(idf: np.ndarray, width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """A'S for a sparse random S, whose few entries for a passage follow from a hash of its terms."""
+    product = np.zeros((TERMS, width), np.float32)
+    for passages, scales in _scaled_passages(idf, batches):
+        terms = np.hstack([passages.blocks[passages.first], passages.blocks[passages.first + 1]])
+        hashes, origins = mix(terms.view(np.uint64)).sum(axis=1), terms.astype(np.intp) * width
+        for _ in range(_SKETCH_ENTRIES):
+            hashes = mix(hashes)
+            places = origins + (hashes % width).astype(np.intp)[:, None]
+            values = (np.sqrt(scales) * (hashes.view(np.int64) / 2.0**63)).astype(np.float32)
+            np.add.at(product.ravel(), places.ravel(), values.repeat(PASSAGE_WORDS))
+    return np.multiply(product, idf[:, None], out=product)
+
+
+def _multiply(idf: np.ndarray, basis: Basis, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """A'AB. Neighbouring passages share a block, which is projected and added back only once."""
+    vectors = basis()
+    product = np.zeros_like(vectors)
+    for passages, scales in _scaled_passages(idf, batches):
+        sums = _sum_rows(vectors, passages.blocks)
+        # Row i belongs to the passage that ends with block i. Where there is none, its factor is zero.
+        rows, factors = (np.zeros((len(sums) + 1, columns), np.float32) for columns in (sums.shape[1], 1))
+        np.add(sums[:-1], sums[1:], out=rows[1:-1])
+        factors[passages.first + 1, 0] = scales
+        rows *= factors
+        _add_to_terms(product, passages.blocks, np.add(rows[:-1], rows[1:], out=sums))
+    return np.multiply(product, idf[:, None], out=product)
+
+
+def _next_basis(
+    passages: DataFrame, idf: np.ndarray, basis: Basis, width: int, multiply: Callable, is_last: bool = False
+) -> Basis:
+    """An orthonormal basis of Y, the tasks' products added up by bands of terms. Without rows, the basis B stays.
+
+    The last Y is A'AB. It gives the eigenvectors of Y (B'Y)^-1 Y', which approximates A'A without another pass.
     """
     folder = scratch_path(passages.sparkSession)
     files.make_folder(passages.sparkSession, folder)
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        product = np.zeros((TERMS, width), np.float32)
-        for some, coordinates, scales in _project_rows(idf, basis(), batches):
-            coordinates *= scales[:, None]
-            _add_to_terms(product, some.blocks, coordinates[:-1] + coordinates[1:])
-        product *= idf[:, None]
-        return product
-
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         vectors, path = np.zeros((TERMS, width), np.float32), f"{folder}/{blobs.attempt_name('.f32')}"
         fill_from_bands(vectors, rows_in(batches))
@@ -226,18 +250,11 @@ def _whiten(vectors: np.ndarray, others: np.ndarray) -> None:
         band[:] = band @ (rotation / lengths)
 
 
-def _project_rows(idf: np.ndarray, basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per batch: the passages, their coordinates, and the squared factors that give them their lengths.
-
-    Row i belongs to the passage that ends with block i. Where there is none, its factor is zero.
-    """
+def _scaled_passages(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Passages, np.ndarray]]:
+    """Per batch of bounded size: the passages, and the squared factors that give them their lengths."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["terms"], _BATCH_BYTES)):
         passages = Passages.of_terms(part["terms"])
-        sums = _sum_rows(basis, passages.blocks)
-        coordinates, scales = np.zeros((len(sums) + 1, sums.shape[1]), np.float32), np.zeros(len(sums) + 1, np.float32)
-        np.add(sums[:-1], sums[1:], out=coordinates[1:-1])
-        scales[passages.first + 1] = part["weight"].to_numpy()[passages.row] ** 2 / passages.squared_lengths(idf)
-        yield passages, coordinates, scales
+        yield passages, part["weight"].to_numpy()[passages.row] ** 2 / passages.squared_lengths(idf)
 
 
 def _add_to_terms(totals: np.ndarray, blocks: np.ndarray, vectors: np.ndarray) -> None:
