@@ -7,7 +7,7 @@ from bateia.config import Rules
 from bateia.layers.model import Source, open_job
 from bateia.layers.view import VIEW_NAME
 from bateia.operators.shape import named, union_all
-from bateia.plans.build import GOLD_TABLES, require_stored
+from bateia.plans.build import GOLD_TABLES, require_stored, tasks_sized_for
 from bateia.plans.views import publish_master_view
 from bateia.sources.audit import without_audit
 from bateia.storage.warehouse import Warehouse
@@ -89,4 +89,6 @@ def gold_data_dictionary(spark: SparkSession, source: Source, warehouse: Warehou
     published = {name: model.table(name) for name in GOLD_TABLES}
     published[VIEW_NAME] = publish_master_view(model, warehouse)
     entries = union_all(describe_table(name, rows, model.rules) for name, rows in published.items())
-    return warehouse.gold.write_table(entries, "gold_data_dictionary")
+    # Reading the view sorts the whole sales fact for each dimension that is too large to broadcast.
+    with tasks_sized_for(spark, model.gold_fct_sales_master.count()):
+        return warehouse.gold.write_table(entries, "gold_data_dictionary")

@@ -14,6 +14,7 @@ from bateia import open_model
 from bateia.jobs import JOBS
 from bateia.operators.dedupe import dedupe
 from bateia.operators.joins import attach_lookup, drop_orphans, find_orphans
+from bateia.plans.build import tasks_sized_for
 from bateia.plans.loads import loaded_between, loaded_on
 from bateia.session import run_concurrently
 from bateia.sources.delimited import DelimitedFiles
@@ -225,6 +226,34 @@ def test_the_sales_fact_is_built_in_as_many_tasks_as_its_items_call_for(spark, m
     assert 0 < max(counts) < 2_000
 
 
+def test_the_dictionary_reads_the_view_in_small_tasks_although_keys_are_hot(spark, tmp_path, monkeypatch):
+    # A third of the items are of one product, and half of them have neither a seller nor a date.
+    items = [{"order_id": f"O{n // 4}", "product_code": f"P{n % 3 and n}", "total_item": f"{n}"} for n in range(12_000)]
+    headers = [{"order_id": f"O{n}", "seller_id": f"V{n % 100}", "order_date": "2025-01-02"} for n in range(1_500)]
+    products = [{"product": {"product_id": "P0", "name": "Balde"}}]
+    tables = {"erp_order_items": items, "erp_order_headers": headers, "product_dump": products}
+    folder = write_extracts(tmp_path, **tables, sellers=[{"seller_id": "V1"}])
+    monkeypatch.setattr("bateia.plans.build.TASK_ITEMS", 120)
+    monkeypatch.setattr("bateia.plans.build._TASK_BYTES", 16 << 10)
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+    with settings(spark, NO_BROADCAST | small_tasks), shuffled_rows_by_task(spark) as counts:
+        entries = JOBS["gold_data_dictionary"](spark, folder)
+    assert 0 < max(counts) < 2_000
+    shown = {row.column_name: row for row in entries.where("table_name = 'analytics_master_view'").collect()}
+    assert {row.row_count for row in shown.values()} == {12_000}
+    assert [shown[name].filled_rows for name in ("order_id", "year", "product_name")] == [12_000, 6_000, 4_000]
+
+
+@pytest.mark.parametrize("given, used", [("128m", 16 << 20), ("1m", 1 << 20)])
+def test_many_items_are_scanned_in_splits_no_larger_than_the_session_allows(spark, given, used):
+    key = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {key: given}):
+        before = spark.conf.getAll
+        with tasks_sized_for(spark, 10**9):
+            assert spark.conf.get(key) == str(used)
+        assert spark.conf.getAll == before
+
+
 def test_a_withdrawal_does_not_shuffle_the_raw_rows_of_other_orders(spark, tmp_path, warehouse):
     rows = [{"order_id": f"O{n}", "order_ref": f"O{n}"} for n in range(10_000)]
     items = [*rows, {"order_id": "O1", LOADED_AT: datetime(2025, 6, 3)}]
